@@ -36,24 +36,25 @@ def start_of(day: date) -> Column:
 
 def named_month(text: Column) -> Column:
     """1 to 12 for a Spanish month name in any case, otherwise null. Spaces are not trimmed."""
-    place = F.find_in_set(F.lower(text), F.lit(",".join(SPANISH_MONTHS).lower()))
-    return F.nullif(place, F.lit(0))
+    numbers = ", ".join(f"'{name.lower()}', {n}" for n, name in enumerate(SPANISH_MONTHS, start=1))
+    return F.try_element_at(F.expr(f"map({numbers})"), F.lower(text))
 
 
 def written_month(text: Column) -> Column:
-    """The month written as a Spanish name or in digits, otherwise null.
+    """1 to 12 for a month written as its Spanish name or in digits, otherwise null."""
+    digits = F.when(text.rlike(r"\A0*([1-9]|1[0-2])\z"), text).cast("int")
+    return F.coalesce(named_month(text), digits)
 
-    Digits are not checked against the calendar: '13' gives 13, and a number too large to hold
-    gives 0.
-    """
-    number = F.when(text.rlike(r"\A[0-9]+\z"), F.coalesce(text.try_cast("int"), F.lit(0)))
-    return F.coalesce(named_month(text), number)
+
+def assumed_month(text: Column) -> Column:
+    """The written month, or January for other text or none. Digits such as '13' give null."""
+    is_number = text.rlike(r"\A[0-9]+\z")
+    return F.coalesce(written_month(text), F.when(is_number, None).otherwise(1))
 
 
 def first_day(year: Column, month: Column) -> Column:
-    """Day 1 of the month, or null unless the year has four digits and the month is 1 to 12."""
-    is_real = year.between(1000, 9999) & month.between(1, 12)
-    return F.make_date(F.when(is_real, year), month, F.lit(1))
+    """Day 1 of a month from 1 to 12, or null unless the year has four digits."""
+    return F.make_date(F.when(year.between(1000, 9999), year), month, F.lit(1))
 
 
 def iso_day(text: Column) -> Column:

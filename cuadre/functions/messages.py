@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,24 +29,25 @@ def encode_purchase() -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def decode_purchase(payload: Column) -> Column:
-    """A struct of the message fields, or null unless the payload is one UTF-8 JSON object.
+def parse_payload(payload: Column, fields: Iterable[str]) -> Column:
+    """Parse a payload for the given fields. ``purchase_in`` takes the result apart.
 
-    A field that is absent, or a number field that holds another type, is null while the other
-    fields survive.
+    from_json stops after the first value, and gives the same nulls for "{}" as for garbage. So
+    the payload is put in a frame, whose closing mark the parser reaches only if all is valid.
     """
-    # from_json stops after the first value and gives the same nulls for "{}" as for garbage.
-    # Inside a frame, the parser only reaches the closing mark if the whole payload is valid.
-    fields = ", ".join(f"{name}: {kind}" for name, kind in MESSAGE_FIELDS.items())
+    declared = ", ".join(f"{name}: {MESSAGE_FIELDS[name]}" for name in fields)
     text = F.try_validate_utf8(payload.cast("string"))
-    frame = F.from_json(
+    return F.from_json(
         F.concat(F.lit('{"body": ['), text, F.lit('], "closed": true}')),
-        f"body array<struct<{fields}>>, closed boolean",
+        f"body array<struct<{declared}>>, closed boolean",
         _STRICT_JSON,
     )
 
-    def only_object(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.size(parsed["body"]) == 1), F.get(parsed["body"], 0))
 
-    # Passing the frame through a lambda parses it once, however often it is used.
-    return F.transform(F.array(frame), only_object)[0]
+def purchase_in(parsed: Column) -> Column:
+    """The struct of fields in a parsed payload, or null unless it was one UTF-8 JSON object.
+
+    A field that is absent, or a number field that holds another type, is null while the other
+    fields survive.
+    """
+    return F.when(parsed["closed"] & (F.size(parsed["body"]) == 1), F.get(parsed["body"], 0))

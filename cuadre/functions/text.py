@@ -12,30 +12,27 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Latin, Greek and Cyrillic, with their extended blocks.
+# Latin, the combining accents, Greek and Cyrillic, with their extended blocks.
 _ALPHABETS = (range(0x00C0, 0x0500), range(0x1E00, 0x2000))
 
 
 @cache
-def _base_letters(keep: str) -> dict[str, str]:
-    """Map each lower-case letter with a built-in accent, except ``keep``, to its bare letter."""
-    letters = (chr(code) for alphabet in _ALPHABETS for code in alphabet)
-    return {
+def _accent_table(keep: str) -> tuple[str, str]:
+    """Accented letters but for ``keep``, then loose accents; and the bare letters to put instead."""
+    characters = [chr(code) for alphabet in _ALPHABETS for code in alphabet]
+    bare = {
         letter: base
-        for letter in letters
-        if letter.islower() and letter not in keep
+        for letter in characters
+        if letter.isalpha() and letter not in keep
         if (base := unicodedata.normalize("NFD", letter)[0]) != letter
     }
+    accents = [mark for mark in characters if unicodedata.category(mark).startswith("M")]
+    return "".join([*bare, *accents]), "".join(bare.values())
 
 
-def _without_accents(lowered: Column, keep: str = "") -> Column:
-    bases = _base_letters(keep)
-    bare = F.translate(lowered, "".join(bases), "".join(bases.values()))
-    return F.regexp_replace(bare, r"\p{M}", "")
-
-
-def _is_ascii(text: Column) -> Column:
-    return F.octet_length(text) == F.length(text)
+def _fold(text: Column, keep: str = "") -> Column:
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.lower(F.when(is_ascii, text).otherwise(F.translate(text, *_accent_table(keep))))
 
 
 def folded(text: Column) -> Column:
@@ -43,15 +40,15 @@ def folded(text: Column) -> Column:
 
     White space and punctuation are kept.
     """
-    lowered = F.lower(text)
-    return F.when(_is_ascii(text), lowered).otherwise(_without_accents(lowered))
+    return _fold(text)
 
 
 def folded_spanish(text: Column) -> Column:
     """Text without case, accents or trailing spaces, where ñ stays a letter of its own."""
-    lowered = F.lower(F.rtrim(text))
-    composed = F.replace(lowered, F.lit("n\N{COMBINING TILDE}"), F.lit("ñ"))
-    return F.when(_is_ascii(text), lowered).otherwise(_without_accents(composed, keep="ñ"))
+    composed = F.rtrim(text)
+    for letter in "nN":
+        composed = F.replace(composed, F.lit(letter + "\N{COMBINING TILDE}"), F.lit("ñ"))
+    return _fold(composed, keep="ñÑ")
 
 
 def plain_name(text: Column) -> Column:

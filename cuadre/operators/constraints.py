@@ -10,11 +10,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType
 
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import lookup, stack
+from cuadre.sources.schemas import TEXT, schema_of
+
+VIOLATION = schema_of(table_name=TEXT, column_name=TEXT, problem=TEXT, value=TEXT, record=TEXT)
 
 
 @dataclass(frozen=True)
@@ -40,10 +43,6 @@ class Table:
     def key(self) -> str:
         return self.fields[0].name
 
-    @property
-    def schema(self) -> StructType:
-        return StructType([StructField(field.name, field.kind) for field in self.fields])
-
     @property
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.references]
@@ -55,36 +54,47 @@ class Table:
         large for its column becomes null. Text is never cut: ``value_violations`` reports it.
         """
         given = set(rows.columns)
-        return rows.select(
+        defaults = {field.name: F.lit(field.default) for field in self.fields if field.name not in given}
+        return rows.withColumns(defaults).selectExpr(
             *(
-                (F.col(field.name) if field.name in given else F.lit(field.default))
-                .try_cast(field.kind)
-                .alias(field.name)
+                f"TRY_CAST({field.name} AS {field.kind.simpleString()}) AS {field.name}"
                 for field in self.fields
             )
         )
 
 
 def value_violations(table: Table, rows: DataFrame) -> DataFrame:
-    """Required values that are 'missing' and texts that are 'too_long', in one pass."""
-    rules = {(table.key, "missing"): F.isnull(table.key)}
-    for field in table.fields:
-        if field.required:
-            rules[field.name, "missing"] = F.isnull(field.name)
+    """Required values that are 'missing' and texts that are 'too_long', in one pass.
+
+    Columns that the rows do not have yet, such as keys still to be assigned, are not checked.
+    """
+    rules = {}
+    for field in (field for field in table.fields if field.name in rows.columns):
+        if field.required or field.name == table.key:
+            rules[field.name, "missing"] = f"{field.name} IS NULL"
         if field.max_length is not None:
-            rules[field.name, "too_long"] = F.length(field.name) > field.max_length
+            rules[field.name, "too_long"] = f"length({field.name}) > {field.max_length}"
     return _violations(table, rows, rules)
 
 
-def key_violations(table: Table, rows: DataFrame) -> DataFrame:
+def primary_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """``table_name`` and ``key`` for every row of the tables."""
+    return stack(
+        rows.selectExpr(f"'{table.name}' AS table_name", f"CAST({table.key} AS BIGINT) AS key")
+        for table, rows in tables.items()
+    )
+
+
+def key_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """One 'repeated' violation per primary key that several rows hold, with their count."""
-    repeated = rows.groupBy(table.key).agg(F.count("*").alias("row_count"))
-    return repeated.where(F.col("row_count") > 1).select(
-        F.lit(table.name).alias("table_name"),
-        F.lit(table.key).alias("column_name"),
+    key_names = F.create_map(*(F.lit(name) for table in tables for name in (table.name, table.key)))
+    holders = primary_keys(tables).groupBy("table_name", "key").agg(F.count("*").alias("rows"))
+    return holders.where(F.col("rows") > 1).select(
+        "table_name",
+        key_names[F.col("table_name")].alias("column_name"),
         F.lit("repeated").alias("problem"),
-        F.col(table.key).cast("string").alias("value"),
-        F.to_json(F.struct(table.key, "row_count")).alias("record"),
+        F.col("key").cast("string").alias("value"),
+        F.to_json(F.struct("key", "rows")).alias("record"),
     )
 
 
@@ -105,47 +115,40 @@ def reference_usage(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
-def with_orphan_flag(usage: DataFrame, parent_keys: DataFrame) -> DataFrame:
-    """Mark as ``orphan`` the used keys that their ``parent`` table lacks. A null key passes."""
-    known = parent_keys.distinct().withColumn("known", F.lit(True))
+def with_orphan_flag(usage: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
+    """Mark as ``orphan`` the used keys that their parent table lacks. A null key passes."""
+    known = primary_keys(parents).distinct().selectExpr("table_name AS parent", "key", "1 AS known")
     matched = usage.join(known, ["parent", "key"], "left")
     return matched.withColumn("orphan", F.isnotnull("key") & F.isnull("known")).drop("known")
 
 
-def reference_violations(table: Table, rows: DataFrame, orphan_keys: DataFrame) -> DataFrame:
-    """The rows that hold one of the ``orphan_keys``, as 'orphan' violations.
+def reference_violations(
+    table: Table, rows: DataFrame, column: str, usage: DataFrame
+) -> DataFrame:
+    """The rows whose foreign key ``column`` is flagged in ``usage``, as 'orphan' violations.
 
-    Joining to the few bad keys, rather than to each whole dimension, spares the fact a shuffle
-    per foreign key.
+    The rows are joined to the bad keys, which are usually few, and not to the whole parent.
     """
-    rules = {}
-    for field in table.foreign_keys:
-        flag = f"_{field.name}_is_orphan"
-        keys = orphan_keys.where(
-            (F.col("table_name") == table.name) & (F.col("column_name") == field.name)
-        ).select(F.col("key").cast(field.kind).alias(field.name), F.lit(True).alias(flag))
-        rows = lookup(rows, keys, field.name)
-        rules[field.name, "orphan"] = F.isnotnull(flag)
-    return _violations(table, rows, rules)
+    flagged = usage.where(
+        F.col("orphan") & (F.col("table_name") == table.name) & (F.col("column_name") == column)
+    )
+    orphans = lookup(rows, flagged.select(F.col("key").alias(column)), column, "left_semi")
+    return _violations(table, orphans, {(column, "orphan"): "true"})
 
 
-def _violations(
-    table: Table, rows: DataFrame, rules: Mapping[tuple[str, str], Column]
-) -> DataFrame:
-    """One row per row and broken rule. ``rules`` maps a column and a problem to its test."""
-    findings = [
-        F.when(
-            broken,
-            F.struct(
-                F.lit(column).alias("column_name"),
-                F.lit(problem).alias("problem"),
-                F.col(column).cast("string").alias("value"),
-            ),
-        )
+def _violations(table: Table, rows: DataFrame, rules: Mapping[tuple[str, str], str]) -> DataFrame:
+    """One row per row and broken rule. ``rules`` maps a column and a problem to its SQL test."""
+    findings = ", ".join(
+        f"'{column}', '{problem}', CAST({column} AS STRING), {broken}"
         for (column, problem), broken in rules.items()
-    ]
-    return rows.where(F.greatest(F.lit(False), *rules.values())).select(
-        F.lit(table.name).alias("table_name"),
-        F.inline(F.array_compact(F.array(*findings))),
-        F.to_json(F.struct(*table.schema.names)).alias("record"),
+    )
+    return (
+        rows.where(" OR ".join(rules.values()))
+        .selectExpr(
+            f"'{table.name}' AS table_name",
+            f"stack({len(rules)}, {findings}) AS (column_name, problem, value, broken)",
+            f"to_json(struct({', '.join(rows.columns)})) AS record",
+        )
+        .where("broken")
+        .drop("broken")
     )

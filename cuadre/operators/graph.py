@@ -35,7 +35,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Where the two are the same, the component is complete. An edge whose ends disagree on either
     lies on no cycle and is dropped, which breaks the rest into ever smaller parts.
     """
-    edges = materialize(edges.where(F.col("source") != F.col("target")), "edges")
+    edges = materialize(_without_loose_ends(edges.where("source <> target")), "edges")
     found = []
     while True:
         links = materialize(_both_ways(_without_loose_ends(edges)), "links")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, StringType
 
 
 def lookup(
@@ -22,23 +23,27 @@ def lookup(
     No broadcast is forced: Spark broadcasts ``table`` only if its size is under the session's
     threshold, and otherwise shuffles both sides and splits oversized partitions of ``rows``
     over many tasks. It cannot split a join that shares its shuffle with a grouping on the same
-    keys just before or after it, which is how totals are usually joined back. Matching on the
-    keys' hash as well gives the join a shuffle of its own, so the split always applies.
+    keys just before or after it, which is how totals are usually joined back. Matching on a
+    mirror image of the first key gives the join a shuffle of its own, so the split always applies.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    for key in keys:
-        left, right = rows.schema[key].dataType, table.schema[key].dataType
-        if left != right:
-            raise TypeError(f"key {key} is {left.simpleString()} and {right.simpleString()}")
+    keys = [keys] if isinstance(keys, str) else keys
     theirs = {key: f"_{key}_in_table" for key in keys}
-    conditions = [
-        F.col(key).eqNullSafe(F.col(other)) if match_nulls else F.col(key) == F.col(other)
-        for key, other in theirs.items()
-    ]
-    conditions.append(F.hash(*theirs) == F.hash(*theirs.values()))
+    first_type = table.schema[keys[0]].dataType
+    pairs = [(F.col(key), F.col(other)) for key, other in theirs.items()]
+    pairs[0] = tuple(_mirrored(side, first_type) for side in pairs[0])
+    conditions = [ours.eqNullSafe(other) if match_nulls else ours == other for ours, other in pairs]
     return rows.join(table.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
 
 
+def _mirrored(key: Column, kind: DataType) -> Column:
+    """An expression that is equal for two keys exactly when they are."""
+    if isinstance(kind, IntegralType):
+        return F.bitwise_not(key)
+    if isinstance(kind, StringType):
+        return key.cast("binary")
+    return F.when(key.isNotNull(), F.array(key))
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name. A column that a table lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)

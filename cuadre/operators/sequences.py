@@ -64,7 +64,9 @@ class Sequences:
 
     _sliced: DataFrame
     _groups: Sequence[str]
-    _cut_groups: DataFrame | None
+    _cut_groups: DataFrame
+    _slices: int
+    _one_task_per_slice: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, groups: Sequence[str], *order: Column | str) -> Sequences:
@@ -83,7 +85,7 @@ class Sequences:
         sliced, last_slice = materialize_measured(numbered, "slices", F.max(_SLICE))
         # A group that spans slices owns the first row of one, so these are one row per slice.
         first_rows = sliced.where((F.col(_PLACE) == 0) & (F.col(_SLICE) > 0))
-        return cls(sliced, groups, first_rows.select(*groups) if last_slice else None)
+        return cls(sliced, groups, first_rows.select(*groups), (last_slice or 0) + 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -103,11 +105,12 @@ class Sequences:
             for name, earlier in columns.items()
         }
         far = {f"_far_{name}": earlier for name, earlier in columns.items()}
-        return replace(self, _sliced=self._with_earlier_slices(far).withColumns(values).drop(*far))
+        extended = self._with_earlier_slices(far).withColumns(values).drop(*far)
+        return replace(self, _sliced=extended, _one_task_per_slice=True)
 
     def _with_earlier_slices(self, columns: dict[str, Earlier]) -> DataFrame:
         """Add each aggregate as it stood for the row's group at the start of the row's slice."""
-        if self._cut_groups is None:
+        if self._slices == 1:
             return self._sliced.withColumns(dict.fromkeys(columns, F.lit(None)))
         cut = self._sliced
         if self._groups:
@@ -125,7 +128,10 @@ class Sequences:
                 for name, earlier in columns.items()
             }
         )
-        return lookup(self._sliced, F.broadcast(reached), keys, match_nulls=True)
+        rows = self._sliced
+        if not self._one_task_per_slice:
+            rows = rows.repartitionById(self._slices, _SLICE)
+        return lookup(rows, F.broadcast(reached), keys, match_nulls=True)
 
 
 def with_rank(

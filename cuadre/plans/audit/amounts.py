@@ -75,7 +75,9 @@ def monetary_unit_sample(purchases: DataFrame, interval: Decimal) -> DataFrame:
     start, end = F.col("start"), (F.col("start") + amount).cast(MONEY_TOTAL)
 
     def points_up_to(position: Column) -> Column:
-        return F.call_function("div", position, F.lit(interval))
+        # A decimal quotient is rounded, so just below a point it can come out one too high.
+        points = F.floor(position / F.lit(interval)).cast("bigint")
+        return points - (points * F.lit(interval) > position).cast("int")
 
     hits = points_up_to(end) - points_up_to(start)
     drawn = laid_out.select(*positive.columns, end.alias("cumulative"), hits.alias("hits"))

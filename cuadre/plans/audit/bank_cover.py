@@ -12,7 +12,7 @@ from cuadre.operators.joins import lookup
 from cuadre.sources.books import Books, Source
 
 # A company's dealings with one other party, in one direction.
-ACCOUNT = ["kind", "idempresa", "nit_contraparte"]
+ACCOUNT = ["idempresa", "kind", "nit_contraparte"]
 
 
 def all_invoices(books: Books) -> DataFrame:

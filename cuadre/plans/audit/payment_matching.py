@@ -47,18 +47,22 @@ def match_by_amount(invoices: DataFrame, payments: DataFrame, within_days: int)
 
     An invoice takes such payments in order of date for as long as it has anything owing.
     """
-    instalments = [F.round(F.col("amount") / parts, 2).cast(MONEY) for parts in _INSTALMENTS]
-    last_instalments = [
-        (F.col("amount") - each * (parts - 1)).cast(MONEY)
-        for parts, each in zip(_INSTALMENTS, instalments)
-    ]
-    likely = F.array_distinct(F.array("owed", *instalments, *last_instalments))
+    # The last instalment takes up what rounding the others to cents left over.
+    likely = [F.col("owed")]
+    for parts in _INSTALMENTS:
+        each = f"one_of_{parts}"
+        invoices = invoices.withColumn(each, (F.col("amount") / parts).cast(MONEY))
+        likely += [F.col(each), (F.col("amount") - F.col(each) * (parts - 1)).cast(MONEY)]
     offers = invoices.select(
-        *ACCOUNT, "day", "invoice_id",
-        F.explode(likely).alias("funds"), F.struct("invoice_id", "day", "owed").alias("offer"),
+        *ACCOUNT,
+        "day",
+        "invoice_id",
+        F.explode(F.array(*likely)).alias("funds"),
+        F.struct("invoice_id", "day", "owed").alias("offer"),
     ).where(F.col("funds") <= F.col("offer.owed"))
     same_amount = [*ACCOUNT, "funds"]
     offers = lookup(offers, payments.select(same_amount).distinct(), same_amount, "left_semi")
+    offers = materialize(offers, "offers")
     claims = (
         Sequences.of(stack([offers, payments]), same_amount, "day", "iddetalle", "invoice_id")
         .with_earlier(best=Earlier.latest(F.col("offer")))
@@ -97,7 +101,9 @@ def match_oldest_first(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     )
     spans = materialize(spans, "ledger")
     unapplied = spans.where(F.col("allocated") > 0).withColumn("method", F.lit("unapplied"))
-    applied = _overlaps(spans.where(F.col("end") > F.col("start")))
+    reach = spans.where(is_payment).groupBy(ACCOUNT).agg(F.max("end").alias("reach"))
+    reached = lookup(spans, reach, ACCOUNT, "inner").where(F.col("start") < F.least("end", "reach"))
+    applied = _overlaps(reached)
     return stack([applied.withColumn("method", F.lit("oldest_first")), unapplied]).select(_ALLOCATION)
 
 

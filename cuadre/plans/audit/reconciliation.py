@@ -46,9 +46,14 @@ def check_against_sellers(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     number, and one per number and amount, so a much reused number multiplies nothing.
     """
     invoice = ["nitprov", "numfact"]
-    same_amount = sales.groupBy(*invoice, F.col("importetotal").alias("totalfact")).agg(
+    purchases = materialize(
+        purchases.select("idcompra", *invoice, "totalfact", "creditofiscal"), "client-purchases"
+    )
+    cited = lookup(sales, purchases.select(invoice).distinct(), invoice, "left_semi")
+    same_amount = cited.groupBy(*invoice, F.col("importetotal").alias("totalfact")).agg(
         F.count("*").alias("sales"), F.min("idventa").alias("confirming_sale")
     )
+    same_amount = materialize(same_amount, "cited-sales")
     same_number = same_amount.groupBy(invoice).agg(
         F.sum("sales").alias("matches"), F.min("confirming_sale").alias("first_sale")
     )

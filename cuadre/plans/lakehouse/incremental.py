@@ -20,6 +20,9 @@ from cuadre.sources.scratch import materialize, materialize_measured
 
 _SUPPLIER = ["nitprov", "razonsocialprov"]
 
+# Up to this many replaced ids are broadcast, which spares the stored rows a shuffle.
+_BROADCAST_IDS = 1_000_000
+
 
 def merge_purchases(lake: Lake, batch: DataFrame, batch_number: int) -> DataFrame:
     """Merge a batch of ``compra`` rows into the stored silver purchases, and return the table.
@@ -32,21 +35,35 @@ def merge_purchases(lake: Lake, batch: DataFrame, batch_number: int) -> DataFram
         {"first_batch": F.lit(batch_number), "updates": F.lit(0)}
     )
     table = MergedTable(lake, "silver/compras_merged", offered.schema, id_ranges("idcompra"))
-    table.merge(offered, _keep_later_state, keys_from=batch)
+    changes, (effective, replacing) = materialize_measured(
+        _effective_changes(offered, table.read_near(batch)),
+        "purchase-changes",
+        F.array(F.count("*"), F.count_if(F.col("updates") > 0)),
+    )
+    if effective:
+        replaced = changes.where(F.col("updates") > 0).select("idcompra")
+        if replacing <= _BROADCAST_IDS:
+            replaced = F.broadcast(replaced)
+        table.merge(
+            changes,
+            lambda stored, new: stored.join(replaced, "idcompra", "left_anti").unionByName(new),
+            reread=True,
+        )
     return table.read()
 
 
-def _keep_later_state(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    old, new = F.col("old"), F.col("new")
-    replacement = new.withField("first_batch", old["first_batch"]).withField(
-        "updates", old["updates"] + 1
-    )
-    row = F.when(new["updated_at"] > old["updated_at"], replacement).otherwise(F.coalesce(old, new))
+def _effective_changes(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offered rows that are new or later than the stored ones, with their counters carried on."""
+    known = stored.selectExpr("idcompra", "struct(updated_at, first_batch, updates) AS known")
+    counters = {
+        "first_batch": F.coalesce("known.first_batch", "first_batch"),
+        "updates": F.coalesce(F.col("known.updates") + 1, "updates"),
+    }
     return (
-        stored.select("idcompra", F.struct("*").alias("old"))
-        .join(offered.select("idcompra", F.struct("*").alias("new")), "idcompra", "full")
-        .select(row.alias("row"))
-        .select("row.*")
+        offered.join(known, "idcompra", "left")
+        .where(F.isnull("known") | (F.col("updated_at") > F.col("known.updated_at")))
+        .withColumns(counters)
+        .drop("known")
     )
 
 
@@ -125,5 +142,5 @@ def update_gold_suppliers(
     changes = materialize(
         summary_changes(table.read(), current_rows(earlier, "idcompra"), added), "summary-changes"
     )
-    table.merge(changes, apply_changes, mark=mark or table.mark)
+    table.merge(changes, apply_changes, mark=mark or table.mark, reread=True)
     return changes

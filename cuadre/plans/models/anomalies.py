@@ -55,26 +55,22 @@ def _rarity(count: Column, among: Column, choices: int) -> Column:
     return -F.log((count - 1 + 1 / choices) / among)
 
 
-def _usual(level: str, name: str, prior_mean: Column) -> tuple[Column, Column]:
-    """The mean and variance of a value among the level's other purchases and one prior one."""
+def _with_deviation(rows: DataFrame, name: str, level: str) -> DataFrame:
+    """Add ``odd_<name>``: the surprise at a value, given those of the level's other purchases.
+
+    The company's mean counts as one more of them, which carries a supplier with no history.
+    """
     value = F.col(name)
-    others = F.col(f"{level}_{name}_n") - 1
+    company_mean = F.try_divide(F.col(f"company_{name}_sum") - value, F.col(f"company_{name}_n") - 1)
+    count = F.when(value.isNotNull(), F.col(f"{level}_{name}_n"))
     others_sum = F.col(f"{level}_{name}_sum") - value
     others_squares = F.col(f"{level}_{name}_squares") - value * value
-    mean = F.try_divide(others_sum + prior_mean, others + 1)
-    scatter = F.greatest(others_squares - 2 * mean * others_sum + others * mean * mean, F.lit(0.0))
-    return mean, F.try_divide(scatter + _PRIOR_VARIANCE, others + 1)
-
-
-def _deviation(name: str, mean: Column, variance: Column) -> Column:
-    squared = (F.col(name) - mean) ** 2 / variance
-    return (_TAIL_WEIGHT + 1) / 2 * F.log1p(squared / _TAIL_WEIGHT)
-
-
-def _mean_of_others(name: str) -> Column:
-    """The company's mean without this purchase, or the purchase's own value if it is alone."""
-    others_sum = F.col(f"company_{name}_sum") - F.col(name)
-    return F.coalesce(F.try_divide(others_sum, F.col(f"company_{name}_n") - 1), name)
+    mean = F.col("mean")
+    scatter = F.greatest(others_squares - mean * (2 * others_sum - (count - 1) * mean), F.lit(0.0))
+    distance = (value - mean) * (value - mean) * count / (scatter + _PRIOR_VARIANCE)
+    return rows.withColumn("mean", (others_sum + F.coalesce(company_mean, value)) / count).withColumn(
+        f"odd_{name}", (_TAIL_WEIGHT + 1) / 2 * F.log1p(distance / _TAIL_WEIGHT)
+    )
 
 
 def score_purchases(purchases: DataFrame) -> DataFrame:
@@ -92,14 +88,15 @@ def score_purchases(purchases: DataFrame) -> DataFrame:
     described = materialize(described, "described-purchases")
     by_weekday = [F.col(f"company_weekday_{day}") for day in _WEEKDAYS]
     odd_weekday = _rarity(F.array(*by_weekday)[F.col("weekday")], F.nullifzero(sum(by_weekday)), 7)
-    odd_delay = _deviation("delay", *_usual("company", "delay", _mean_of_others("delay")))
     surprises = {
         "supplier": _rarity(F.col("supplier_n"), F.col("company_n"), 2),
         "account": _rarity(F.col("n"), F.col("supplier_n"), 2),
-        "amount": _deviation("size", *_usual("supplier", "size", _mean_of_others("size"))),
-        "timing": odd_weekday + or_zero(odd_delay),
+        "amount": F.col("odd_size"),
+        "timing": odd_weekday + F.col("odd_delay"),
     }
-    scored = lookup(described, _profiles(described), _HABIT, "inner", match_nulls=True).select(
+    compared = lookup(described, _profiles(described), _HABIT, "inner", match_nulls=True)
+    compared = _with_deviation(_with_deviation(compared, "size", "supplier"), "delay", "company")
+    scored = compared.select(
         "idcompra", *_HABIT, "fechaprov", "totalfact",
         *(or_zero(surprise).alias(f"{aspect}_score") for aspect, surprise in surprises.items()),
     )

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.text import folded_spanish
 from cuadre.operators import constraints
-from cuadre.operators.joins import stack
+from cuadre.operators.joins import lookup, stack
 from cuadre.plans.warehouse import dimensions, facts, model
 from cuadre.plans.warehouse.staging import stage_warehouse
+from cuadre.session import run_together
 from cuadre.sources.books import Books, Source
-from cuadre.sources.lake import Lake
+from cuadre.sources.lake import Lake, no_rows
 from cuadre.sources.schemas import id_column
-from cuadre.sources.scratch import materialize
+from cuadre.sources.scratch import materialize, materialize_measured
 
 _KEYED_SOURCES = (
     "compra", "bancarizacion_detalle", "seguimiento", "empresa",
@@ -39,24 +43,49 @@ def repeated_keys(rows: DataFrame, column: str, compared_as: Column | None = Non
     )
 
 
-def foreign_key_usage(tables: model.Tables) -> DataFrame:
-    """Each value of each foreign key, with its number of ``uses`` and whether it is an orphan."""
-    usage = stack(constraints.reference_usage(fact, tables[fact]) for fact in model.FACTS)
-    parent_keys = stack(
-        tables[parent].select(F.lit(parent.name).alias("parent"), F.col(parent.key).alias("key"))
-        for parent in model.DIMENSIONS
+def repeated_ids(books: Books) -> dict[str, DataFrame]:
+    """``repeated_keys`` for each source table that has any.
+
+    The ids of all tables are counted first, so whole rows are compared only where an id repeats.
+    """
+    tables = {name: books.table(name) for name in _KEYED_SOURCES}
+    ids = stack(
+        rows.selectExpr(f"'{name}' AS source", f"{id_column(name)} AS id")
+        for name, rows in tables.items()
     )
-    return constraints.with_orphan_flag(usage, parent_keys)
+    repeated, affected = materialize_measured(
+        ids.groupBy("source", "id").count().where("count > 1"), "repeated-ids", F.collect_set("source")
+    )
+    found = {}
+    for name in sorted(affected):
+        key = id_column(name)
+        suspects = repeated.where(F.col("source") == name).select(F.col("id").alias(key))
+        found[name] = repeated_keys(lookup(tables[name], suspects, key, "left_semi"), key)
+    return found
 
 
-def orphan_rows(tables: model.Tables, usage: DataFrame) -> DataFrame:
-    """The fact rows that point at no dimension row, once per foreign key that they break."""
-    keys = materialize(usage.where("orphan"), "orphan-keys")
-    return stack(constraints.reference_violations(fact, tables[fact], keys) for fact in model.FACTS)
+def check_references(tables: model.Tables) -> tuple[DataFrame, DataFrame]:
+    """How often each foreign key value is used and whether it is an orphan; and the orphan rows.
 
+    A fact is read a second time only for a key that it breaks.
+    """
+    used = stack(constraints.reference_usage(fact, tables[fact]) for fact in model.FACTS)
+    parents = {dimension: tables[dimension] for dimension in model.DIMENSIONS}
+    usage = materialize(constraints.with_orphan_flag(used, parents), "key-usage")
+    bad_keys, broken = materialize_measured(
+        usage.where("orphan"), "orphan-keys", F.collect_set(F.struct("table_name", "column_name"))
+    )
+    orphans = [
+        constraints.reference_violations(fact, tables[fact], field.name, bad_keys)
+        for fact in model.FACTS
+        for field in fact.foreign_keys
+        if (fact.name, field.name) in broken
+    ]
+    return usage, stack([no_rows(usage.sparkSession, constraints.VIOLATION), *orphans])
 
-def all_violations(tables: model.Tables) -> DataFrame:
-    """Every broken primary key, foreign key, required value and length in the nine tables.
+
+def write_violations(tables: model.Tables, lake: Lake) -> DataFrame:
+    """Store every broken primary key, foreign key, required value and length as ``violations``.
 
     Banks that share a tax id are reported too, because each repeats the other's payments.
     """
@@ -66,14 +95,17 @@ def all_violations(tables: model.Tables) -> DataFrame:
         F.lit("repeated").alias("problem"),
         F.col("key_value").alias("value"),
     )
-    return stack(
-        [
-            *(constraints.value_violations(table, rows) for table, rows in tables.items()),
-            *(constraints.key_violations(table, rows) for table, rows in tables.items()),
-            orphan_rows(tables, foreign_key_usage(tables)),
-            shared_tax_ids,
-        ]
-    )
+    checks = {
+        "values": lambda: stack(starmap(constraints.value_violations, tables.items())),
+        "keys": lambda: stack([constraints.key_violations(tables), shared_tax_ids]),
+        "references": lambda: check_references(tables)[1],
+    }
+
+    def write(name: str) -> DataFrame:
+        return lake.replace(f"violations/check={name}", checks[name]())
+
+    run_together(lake.spark, {name: partial(write, name) for name in checks})
+    return lake.read("violations", constraints.VIOLATION)
 
 
 def violations_per_rule(violations: DataFrame) -> DataFrame:
@@ -88,19 +120,22 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     ``distinct_rows`` of 1 means plain copies; more means that the rows disagree.
     """
     books = Books.open(spark, source)
-    found = {name: repeated_keys(books.table(name), id_column(name)) for name in _KEYED_SOURCES}
-    for name, column, fold in [("af_cuentas", "codigo", F.lower), ("entidad", "nit", folded_spanish)]:
-        found[name] = repeated_keys(books.code_list(name), column, fold(F.col(column)))
+    found = repeated_ids(books) | {
+        "af_cuentas": repeated_keys(books.code_list("af_cuentas"), "codigo", F.lower("codigo")),
+        "entidad": repeated_keys(books.code_list("entidad"), "nit", folded_spanish(F.col("nit"))),
+    }
     return stack(keys.select(F.lit(name).alias("source"), "*") for name, keys in found.items())
 
 
 def check_foreign_keys(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Count the null and orphan rows of all ten foreign keys, and store ``orphan_rows``."""
-    lake = Lake.at(spark, target)
-    books = Books.open(spark, source).with_stored_states(spark)
-    tables = stage_warehouse(books, Lake(spark, lake.path("checked_tables")))
-    usage = materialize(foreign_key_usage(tables), "key-usage")
-    lake.replace("orphan_rows", orphan_rows(tables, usage))
+
+    def store_keys(table: constraints.Table, rows: DataFrame) -> DataFrame:
+        keys = [column for column in rows.columns if column.startswith("id_")]
+        return materialize(rows.select(keys) if table in model.FACTS else rows, table.name)
+
+    usage, orphans = check_references(stage_warehouse(spark, Books.open(spark, source), store_keys))
+    Lake.at(spark, target).replace("orphan_rows", orphans)
 
     declared = [
         F.struct(F.lit(fact.name).alias("table_name"), F.lit(field.name).alias("column_name"))
@@ -133,15 +168,13 @@ def check_required_and_lengths(
     and needs no table to be loaded first.
     """
     books = Books.open(spark, source)
-    # Every loadable purchase has a supplier, so the tax id can stand in for its key.
-    purchases = facts.loadable_purchases(books).withColumnRenamed("nit_proveedor", "id_proveedor")
     loads = {
         "dim_company": (model.COMPANY, dimensions.companies(books)),
-        "dim_supplier": (model.SUPPLIER, dimensions.suppliers(books)),
+        "dim_supplier": (model.SUPPLIER, dimensions.distinct_suppliers(books.supplier_mentions)),
         "dim_account": (model.ACCOUNT, dimensions.accounts(books)),
         "dim_bank": (model.BANK, dimensions.banks(books)),
         "dim_staff": (model.STAFF, dimensions.staff(books)),
-        "fact_purchases": (model.PURCHASES, purchases),
+        "fact_purchases": (model.PURCHASES, facts.loadable_purchases(books).drop("name_key")),
         "fact_bank_payments": (model.BANK_PAYMENTS, facts.bank_payments(books)),
     }
     violations = stack(

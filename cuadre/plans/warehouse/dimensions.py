@@ -28,7 +28,7 @@ PERSONNEL_CODES = {
 
 
 def observed_days(books: Books) -> DataFrame:
-    """``fecha`` for every mention of a day in the sources, with repeats.
+    """Each day that the sources mention, once, as ``fecha``.
 
     A follow-up mentions day 1 of its month. Only month names are read here: any other text,
     digits included, stands for January.
@@ -41,13 +41,12 @@ def observed_days(books: Books) -> DataFrame:
         books.filing_times.select(F.to_date("created_at")),
         books.followups.select(first_day(F.col("ano"), month)),
     ]
-    return stack(days.toDF("fecha") for days in mentions).dropna()
+    return stack(days.toDF("fecha") for days in mentions).dropna().distinct()
 
 
 def calendar(books: Books) -> DataFrame:
     """One row per observed day, in key order. The week is the ISO week."""
-    days = observed_days(books).distinct()
-    return days.select(
+    return observed_days(books).select(
         date_key("fecha").alias("id_fecha"),
         "fecha",
         F.year("fecha").alias("anio"),

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuadre.functions.dates import date_key, written_month
+from cuadre.functions.dates import assumed_month, date_key
 from cuadre.functions.followups import APPROVED, followup_status
 from cuadre.functions.money import TRANSACTION_TAX_RATE, or_zero, total
 from cuadre.functions.text import folded, folded_spanish
@@ -16,6 +18,7 @@ from cuadre.operators.keys import packed_key
 from cuadre.plans.warehouse import dimensions, model
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
+from cuadre.sources.schemas import id_column
 from cuadre.sources.scratch import materialize
 
 # Source columns and the fact columns that they feed.
@@ -145,33 +148,34 @@ def fiscal_control(books: Books, days: DataFrame) -> DataFrame:
 def lost_rows(books: Books, days: DataFrame) -> DataFrame:
     """The source records that reach no fact, with the first reason and the amount lost."""
     outlets = books.outlets.select("idpuntoventa", F.lit(True).alias("known_outlet"))
-    return stack(
-        rows.select(
-            F.lit(source).alias("source"),
-            F.col(key).alias("source_id"),
-            reason.alias("reason"),
-            F.col(amount).cast("decimal(21,5)").alias("amount"),
-        ).where(F.isnotnull("reason"))
-        for source, key, amount, rows, reason in [
-            (
-                "compra", "idcompra", "totalfact",
-                lookup(books.purchases, outlets, "idpuntoventa"),
-                F.when(F.isnull("known_outlet"), "unknown_point_of_sale")
-                .when(~_has_supplier(), "no_supplier"),
-            ),
-            (
-                "ventaestandar", "idventa", "importetotal",
-                books.sales.where(F.isnull("fechacliente")),
-                F.lit("no_date"),
-            ),
-            (
-                "seguimiento", "idsgto", "total",
-                _with_calendar_day(books.followups, days),
-                F.when(F.isnull("ano"), "no_year")
-                .when(~F.col("month").between(1, 12), "bad_month")
-                .when(F.isnull("fecha"), "not_in_calendar"),
-            ),
-        ]
+    lost_purchases = _with_reason(
+        "compra",
+        lookup(books.purchases, outlets, "idpuntoventa"),
+        "totalfact",
+        unknown_point_of_sale=F.isnull("known_outlet"),
+        no_supplier=~_has_supplier(),
+    )
+    lost_sales = _with_reason(
+        "ventaestandar", books.sales, "importetotal", no_date=F.isnull("fechacliente")
+    )
+    lost_followups = _with_reason(
+        "seguimiento",
+        _with_calendar_day(books.followups, days),
+        "total",
+        no_year=F.isnull("ano"),
+        bad_month=F.isnull("month"),
+        not_in_calendar=F.isnull("fecha"),
+    )
+    return stack([lost_purchases, lost_sales, lost_followups])
+
+
+def _with_reason(source: str, rows: DataFrame, amount: str, **reasons: Column) -> DataFrame:
+    """The rows to which any of the reasons applies, with the first that does."""
+    return rows.where(reduce(or_, reasons.values())).select(
+        F.lit(source).alias("source"),
+        F.col(id_column(source)).alias("source_id"),
+        F.coalesce(*(F.when(applies, name) for name, applies in reasons.items())).alias("reason"),
+        F.col(amount).cast("decimal(21,5)").alias("amount"),
     )
 
 
@@ -190,17 +194,15 @@ def with_person_in_charge(rows: DataFrame, books: Books) -> DataFrame:
 
 
 def _with_calendar_day(followups: DataFrame, days: DataFrame) -> DataFrame:
-    """Add ``month``, January if unreadable, and ``fecha``, its day 1 if that is among ``days``.
+    """Add the assumed ``month``, and ``fecha``, its day 1 if that is among ``days``.
 
     Digits are read here but not when the calendar is built, so a month in digits is found only
     if something else mentions its first day.
     """
-    month_starts = (
-        days.where(F.dayofmonth("fecha") == 1)
-        .select(F.year("fecha").alias("ano"), F.month("fecha").alias("month"), "fecha")
-        .distinct()
+    month_starts = days.where(F.dayofmonth("fecha") == 1).select(
+        F.year("fecha").alias("ano"), F.month("fecha").alias("month"), "fecha"
     )
-    months = followups.withColumn("month", F.coalesce(written_month(F.col("mes")), F.lit(1)))
+    months = followups.withColumn("month", assumed_month(F.col("mes")))
     # At most twelve rows per calendar year, whatever the size of the books.
     return lookup(months, F.broadcast(month_starts), ["ano", "month"])
 

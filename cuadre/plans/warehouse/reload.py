@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,13 +58,13 @@ def reload_warehouse(books: Books, lake: Lake, database: str, strict: bool = Fal
     started = datetime.now(timezone.utc)
     load = Lake(spark, lake.path(f"load-{started:%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"))
     books = books.with_stored_states(spark)
-    tables = stage_warehouse(books, load)
+    tables = stage_warehouse(spark, books, partial(model.store, load))
     lost = facts.lost_rows(books, tables[model.CALENDAR])
     findings = run_together(
         spark,
         {
-            "violations": lambda: load.replace("violations", checks.all_violations(tables)),
-            "lost_rows": lambda: load.replace("lost_rows", lost),
+            "violations": partial(checks.write_violations, tables, load),
+            "lost_rows": partial(load.replace, "lost_rows", lost),
         },
     )
     if strict and not findings["violations"].isEmpty():

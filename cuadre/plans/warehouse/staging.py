@@ -1,21 +1,26 @@
-"""Building all nine tables in a folder, where they can be checked before anyone reads them."""
+"""Building all nine tables aside, where they can be checked before anyone reads them."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
+from cuadre.operators.constraints import Table
 from cuadre.plans.warehouse import dimensions, facts, model
 from cuadre.session import run_together
 from cuadre.sources.books import Books
-from cuadre.sources.lake import Lake
 
 
-def stage_warehouse(books: Books, lake: Lake) -> model.Tables:
-    """Write the dimensions, then the facts that are keyed to them, and return the stored tables."""
+def stage_warehouse(
+    spark: SparkSession, books: Books, store: Callable[[Table, DataFrame], DataFrame]
+) -> model.Tables:
+    """``store`` the dimensions, then the facts that are keyed to them, and return all as stored."""
 
     def store_all(tables: model.Tables) -> model.Tables:
-        writes = {table: partial(model.store, lake, table, rows) for table, rows in tables.items()}
-        return run_together(lake.spark, writes)
+        writes = {table: partial(store, table, rows) for table, rows in tables.items()}
+        return run_together(spark, writes)
 
     staged = store_all(
         {

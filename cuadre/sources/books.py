@@ -34,6 +34,11 @@ class Books:
         """The books in a folder of ``<table>.parquet`` tables. Open books pass through."""
         return source if isinstance(source, Books) else _FolderBooks(spark, str(source))
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> Books:
+        """Like ``open``, but checking each table's stored schema instead of taking it on trust."""
+        return cls(lambda table: spark.read.parquet(table_path(folder, table)))
+
     @classmethod
     def in_database(cls, spark: SparkSession, database: str) -> Books:
         """The books in a database of Spark's catalog."""

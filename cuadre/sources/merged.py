@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -13,13 +14,14 @@ from pyspark.sql.types import StructType
 
 from cuadre.sources.files import Folder
 from cuadre.sources.lake import Lake, no_rows
+from cuadre.sources.scratch import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 ONE_BUCKET = "0"
 
 
-def id_ranges(column: str, buckets: int = 1024, span: int = 1_000_000) -> str:
+def id_ranges(column: str, buckets: int = 1024, span: int = 250_000) -> str:
     """Bucket by runs of ``span`` ids, so that a batch of recent ids touches few buckets."""
     return f"pmod({column} div {span}, {buckets})"
 
@@ -52,7 +54,7 @@ class MergedTable:
         self.name = name
         self._spark = lake.spark
         self._path = lake.path(name)
-        self._schema = schema
+        self._schema = schema.toNullable()
         self._log = Folder(self._spark, f"{self._path}/_versions")
         self._version = _Version(bucketing)
         if names := self._log.names():
@@ -76,26 +78,27 @@ class MergedTable:
         changes: DataFrame,
         combine: Combine,
         *,
-        keys_from: DataFrame | None = None,
         mark: int | str | None = None,
+        reread: bool = False,
     ) -> None:
         """Replace the touched buckets by ``combine(their stored rows, changes)``.
 
-        The touched buckets are found from ``changes``, or from ``keys_from`` if that holds the
-        same keys and is cheaper to read. ``mark`` is committed together with the rows, so a
-        caller can tell after a failure whether its batch went in.
+        ``mark`` is committed together with the rows, so a caller can tell after a failure whether
+        its batch went in. The changes are needed twice, and are cached unless ``reread`` says
+        that reading them again is cheap.
         """
         version = self._version
-        touched = self._stored_buckets(changes if keys_from is None else keys_from)
         folder = uuid4().hex
-        (
-            combine(self._read(touched), changes)
-            .select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
-            .withColumn("bucket", F.expr(version.bucketing))
-            .hint("rebalance", "bucket")
-            .write.partitionBy("bucket")
-            .parquet(f"{self._path}/{folder}")
-        )
+        with nullcontext() if reread or not version.folders else cached(changes):
+            touched = self._stored_buckets(changes)
+            (
+                combine(self._read(touched), changes)
+                .to(self._schema)
+                .withColumn("bucket", F.expr(version.bucketing))
+                .hint("rebalance", "bucket")
+                .write.partitionBy("bucket")
+                .parquet(f"{self._path}/{folder}")
+            )
         folders = {name: at for name, at in version.folders.items() if name not in touched}
         folders |= dict.fromkeys(self._buckets_in(folder), folder)
         merged = _Version(version.bucketing, version.number + 1, mark, folders)

@@ -93,6 +93,6 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     missing = [name for name in schema.names if name not in present]
     if missing:
         raise ValueError(f"source table {table} lacks the columns {', '.join(missing)}")
-    return rows.select(
-        *(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema)
+    return rows.selectExpr(
+        *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
     )

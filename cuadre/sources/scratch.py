@@ -7,6 +7,8 @@ table's true size when it chooses between a broadcast and a shuffle.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -50,3 +52,13 @@ def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")), label)
     return stored, observation.get["measure"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a few actions use them. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -9,7 +9,8 @@ from cuadre.functions.dates import iso_day
 from cuadre.functions.money import or_zero
 from cuadre.operators.joins import lookup, stack
 from cuadre.sources.schemas import LONG, TEXT, schema_of
-from cuadre.streaming.runner import DRAIN, StreamJob, StreamOptions, cached
+from cuadre.sources.scratch import cached
+from cuadre.streaming.runner import DRAIN, StreamJob, StreamOptions
 from cuadre.streaming.topic import FIELDS, SENDING_ORDER, decode
 
 BRONZE = "bronze/compras_stream"

@@ -114,13 +114,13 @@ def stream_company_daily_intake(
 ) -> DataFrame:
     """Count messages, amounts and invoices reported late, per company and day of sending."""
     job = StreamJob(spark, source, target, options)
-    stored = job.merge_into(
-        "gold/recepcion_diaria",
-        id_ranges("unix_date(dia)", span=64),
-        lambda batch: daily_intake(decode(batch), job.books.table("puntoventa"), late_after_days),
-        _INTAKE.combine,
-    )
-    return _INTAKE.report(stored)
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        decoded = decode(batch, ["idPuntoVenta", "fechaProv", "totalFact"])
+        return daily_intake(decoded, job.books.table("puntoventa"), late_after_days)
+
+    by_days = id_ranges("unix_date(dia)", span=32)
+    return _INTAKE.report(job.merge_into("gold/recepcion_diaria", by_days, summarize, _INTAKE.combine))
 
 
 def stream_threshold_alerts(
@@ -136,8 +136,9 @@ def stream_threshold_alerts(
     does. The stream's state is therefore one small entry per alert.
     """
     job = StreamJob(spark, source, target, options)
-    large = decode(job.messages()).where(F.isnotnull("idcompra") & (F.col("totalFact") >= threshold))
-    return job.append("gold/alertas", large.select("idcompra", "nitProv", "totalFact").distinct())
+    alert = ["idcompra", "nitProv", "totalFact"]
+    invoices = decode(job.messages(), alert).where(F.isnotnull("idcompra")).select(alert)
+    return job.append("gold/alertas", invoices.where(F.col("totalFact") >= threshold).distinct())
 
 
 def stream_outlet_activity_spells(
@@ -152,7 +153,7 @@ def stream_outlet_activity_spells(
     return StreamJob(spark, source, target, options).merge_into(
         "gold/rachas",
         hashed("idPuntoVenta", buckets=buckets),
-        lambda batch: bursts(decode(batch), silence_days),
+        lambda batch: bursts(decode(batch, ["idPuntoVenta"]), silence_days),
         partial(join_spells, silence_days=silence_days),
     )
 
@@ -168,7 +169,7 @@ def approx_frequent_suppliers(
     sketch = StreamJob(spark, source, target, options).merge_into(
         "gold/proveedores_frecuentes",
         ONE_BUCKET,
-        lambda batch: supplier_sketch(decode(batch)),
+        lambda batch: supplier_sketch(decode(batch, ["nitProv"])),
         join_sketches,
     )
     return frequent_suppliers(sketch, min_share)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cuadre.functions.dates import iso_day
 from cuadre.functions.money import or_zero
 from cuadre.sources.merged import MergedTable, hashed, id_ranges
-from cuadre.streaming.runner import DRAIN, StreamJob, StreamOptions, cached, is_merged
+from cuadre.sources.scratch import cached
+from cuadre.streaming.runner import DRAIN, StreamJob, StreamOptions, is_merged
 from cuadre.streaming.topic import FIELDS, MESSAGE_ID, SENDING_ORDER, decode, latest_per_purchase
 from cuadre.streaming.totals import RunningTotals
 
@@ -88,9 +89,9 @@ def stream_supplier_totals(
             # the upsert is harmless to repeat after a failure between the two.
             if not is_merged(totals, number):
                 moves = supplier_moves(counted.read_near(offered), offered)
-                with cached(_SUPPLIER_TOTALS.summarize(moves)) as changes:
-                    totals.merge(changes, _SUPPLIER_TOTALS.combine, mark=number)
-            counted.merge(offered, keep_latest)
+                changes = _SUPPLIER_TOTALS.summarize(moves)
+                totals.merge(changes, _SUPPLIER_TOTALS.combine, mark=number)
+            counted.merge(offered, keep_latest, reread=True)
 
     job.for_each_batch(totals.name, rows, apply)
     report = _SUPPLIER_TOTALS.report(totals.read())

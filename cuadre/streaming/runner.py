@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -111,8 +110,7 @@ class StreamJob:
 
         def apply(batch: DataFrame, number: int) -> None:
             if not is_merged(table, number):
-                with cached(summarize(batch)) as changes:
-                    table.merge(changes, combine, mark=number)
+                table.merge(summarize(batch), combine, mark=number)
 
         self.for_each_batch(name, self.messages(), apply)
         return table.read()
@@ -154,13 +152,3 @@ def is_merged(table: MergedTable, batch_number: int) -> bool:
             "the table and the progress folder do not belong together"
         )
     return batch_number == table.mark
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows while several actions use them, so that its JSON is parsed once."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

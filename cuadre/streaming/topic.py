@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.functions.messages import MESSAGE_FIELDS, decode_purchase, encode_purchase
+from cuadre.functions.messages import MESSAGE_FIELDS, encode_purchase, parse_payload, purchase_in
 from cuadre.operators.dedup import first_per_key
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
@@ -16,11 +18,15 @@ MESSAGE_ID = ["particion", "posicion"]
 SENDING_ORDER = ["enviado", *MESSAGE_ID]
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add the nine fields, and whether the payload was ``readable``, to a batch or a stream."""
+def decode(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Add the payload's fields, and whether it was ``readable``, to a batch or a stream."""
     # Filters are not pushed below a generator, where each would parse the payload once more.
-    parsed = messages.withColumn("message", F.explode(F.array(decode_purchase(F.col("payload")))))
-    return parsed.select(*messages.columns, "message.*", F.isnotnull("message").alias("readable"))
+    parsed = F.explode(F.array(parse_payload(F.col("payload"), fields)))
+    return (
+        messages.withColumn("parsed", parsed)
+        .withColumn("purchase", purchase_in(F.col("parsed")))
+        .select(*messages.columns, "purchase.*", F.isnotnull("purchase").alias("readable"))
+    )
 
 
 def latest_per_purchase(decoded: DataFrame) -> DataFrame:
