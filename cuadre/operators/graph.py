@@ -1,8 +1,8 @@
 """Graph algorithms over edge tables with the bigint columns ``source`` and ``target``.
 
-Every step is a join and a grouped minimum, so a vertex with very many edges is handled by many
-tasks. Steps repeat until nothing changes, and each one is stored, so lineage stays short and a
-lost executor costs one step at most.
+Every hop is a join and a grouped minimum, so a vertex with very many edges is handled by many
+tasks. Hops repeat until nothing changes, and the result is stored after every few, so lineage
+stays short and a lost executor costs little.
 """
 
 from __future__ import annotations
@@ -16,14 +16,16 @@ from cuadre.operators.dedup import first_per_key
 from cuadre.operators.joins import lookup, stack
 from cuadre.sources.scratch import materialize, materialize_measured
 
+# Hops between two stored results. They share one shuffle of the edges.
+_HOPS_PER_STEP = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex`` and ``component`` for every vertex with an edge, ignoring direction.
 
     Component numbers mean nothing beyond being equal within a component.
     """
-    links = materialize(_both_ways(edges).withColumn("way", F.lit(0)), "links")
-    labels = _spread_least_label(links, undirected=True)
+    labels = _spread_least_label(_both_ways(edges).withColumn("way", F.lit(0)), undirected=True)
     return labels.select("vertex", F.col("label").alias("component"))
 
 
@@ -38,8 +40,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_without_loose_ends(edges.where("source <> target")), "edges")
     found = []
     while True:
-        links = materialize(_both_ways(_without_loose_ends(edges)), "links")
-        labels = _spread_least_label(links, undirected=False)
+        labels = _spread_least_label(_both_ways(_without_loose_ends(edges)), undirected=False)
         ends = labels.groupBy("vertex").agg(
             F.min(F.when(F.col("way") == 0, F.col("label"))).alias("upstream"),
             F.min(F.when(F.col("way") == 1, F.col("label"))).alias("downstream"),
@@ -64,24 +65,28 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     ``origins`` has the columns ``vertex`` and ``origin``, a label that travels along the edges.
     A vertex takes the least label among those that reach it in the fewest hops.
     """
-    edges = materialize(edges, "edges")
+    # A loop of no length lets a vertex keep what it has through the same join.
+    links = edges.selectExpr("stack(2, source, target, target, target) AS (source, target)")
+    links = materialize(links.union(origins.select("vertex", "vertex")).distinct(), "links")
+    stays = F.col("source") == F.col("target")
     reached = origins.groupBy("vertex").agg(F.lit(0).alias("hops"), F.min("origin").alias("origin"))
     for hops in count(1):
-        frontier = reached.where(F.col("hops") == hops - 1).withColumnRenamed("vertex", "source")
-        offers = lookup(edges, frontier, "source", "inner").select(
-            F.col("target").alias("vertex"), (F.col("hops") + 1).alias("hops"), "origin"
+        offers = (
+            lookup(links, reached.withColumnRenamed("vertex", "source"), "source", "inner")
+            .where(stays | (F.col("hops") == hops - 1))
+            .select("target", F.when(stays, F.col("hops")).otherwise(hops), "origin")
         )
-        nearest = first_per_key(reached.unionByName(offers), ["vertex"], "hops", "origin")
-        reached, added = materialize_measured(nearest, "reached", F.count_if(F.col("hops") == hops))
-        if not added:
-            return reached
+        reached = first_per_key(offers.toDF(*reached.columns), ["vertex"], "hops", "origin")
+        if hops % _HOPS_PER_STEP == 0:
+            reached, farthest = materialize_measured(reached, "reached", F.max("hops"))
+            if farthest != hops:
+                return reached
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge as it is (way 0) and turned about (way 1)."""
-    return edges.selectExpr(
-        "stack(2, 0, source, target, 1, target, source) AS (way, source, target)"
-    )
+    """Each edge as it is (way 0) and turned about (way 1), and a loop at either end of each."""
+    ways = edges.selectExpr("stack(2, 0, source, target, 1, target, source) AS (way, a, b)")
+    return ways.selectExpr("way", "stack(3, a, b, a, a, b, b) AS (source, target)")
 
 
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
@@ -99,25 +104,28 @@ def _spread_least_label(links: DataFrame, *, undirected: bool) -> DataFrame:
     direction does not matter it passes a better label back to its former one. With these
     shortcuts a long chain takes about as many steps as the logarithm of its length.
     """
-    offers = links.selectExpr(
-        "way",
-        "stack(3, target, source, target, target, source, source) AS (vertex, label)",
-    ).withColumn("former", F.col("vertex"))
+    links = materialize(links.distinct(), "links")
+    stays, improved = F.col("source") == F.col("target"), F.col("label") != F.col("former")
+    labels = links.where(stays).select("way", "source", "source", "source")
+    labels, passed_back = labels.toDF("way", "vertex", "label", "former"), []
     while True:
-        best = offers.groupBy("way", "vertex").agg(
-            F.min_by("label", F.xxhash64("label")).alias("label"), F.min("former").alias("former")
-        )
-        improved = F.col("label") != F.col("former")
-        labels, changes = materialize_measured(best, "labels", F.count_if(improved))
+        for _ in range(_HOPS_PER_STEP):
+            senders = labels.withColumnRenamed("vertex", "source")
+            offers = lookup(links, senders, ["source", "way"], "inner").withColumns(
+                {"vertex": F.col("target"), "former": F.when(stays, F.col("former"))}
+            )
+            labels = stack([offers, *passed_back]).groupBy("way", "vertex").agg(
+                F.min_by("label", F.xxhash64("label")).alias("label"), F.min("former").alias("former")
+            )
+            passed_back = []
+        stored, changes = materialize_measured(labels, "labels", F.count_if(improved))
         if not changes:
-            return labels
-        routes = [links, labels.selectExpr("way", "label AS source", "vertex AS target")]
-        senders = labels.selectExpr("way", "vertex AS source", "label")
-        heard = lookup(stack(routes), senders, ["way", "source"], "inner")
-        parts = [
-            labels.withColumn("former", F.col("label")),
-            heard.selectExpr("way", "target AS vertex", "label"),
-        ]
+            return stored
         if undirected:
-            parts.append(labels.where(improved).selectExpr("way", "former AS vertex", "label"))
-        offers = stack(parts)
+            passed_back = [stored.where(improved).selectExpr("way", "former AS vertex", "label")]
+        labels = lookup(
+            stored.selectExpr("way", "vertex", "label AS former"),
+            stored.selectExpr("way", "vertex AS former", "label"),
+            ["former", "way"],
+            "inner",
+        )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.text import folded
@@ -12,60 +12,55 @@ from cuadre.operators.joins import lookup
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
 
-# A clue's confidence is worked out as if it had been wrong this many more times, so that one
-# seen in few purchases gives way to one that is well attested.
-_DOUBT = 1.0
+# What a purchase shows about its account, from the most telling down: the supplier's tax id,
+# its name, and the name's first word, which is usually its trade ("Farmacia", "Imprenta").
+CLUES = ["tax_id", "name", "trade"]
+NO_CLUE = "none"
 
 
-def _with_clues(purchases: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-    """What a purchase shows about its account, from the most particular to the most general."""
-    name = F.col("folded_name")
-    clues = {
-        "tax_id": F.col("nitprov").cast("string"),
-        "name": F.nullif(F.trim(name), F.lit("")),
-        "trade": F.nullif(F.substring_index(F.ltrim(name), " ", 1), F.lit("")),
-        "any": F.lit(""),
-    }
-    return purchases.withColumn("folded_name", folded(F.col("razonsocialprov"))), clues
+def _with_clues(purchases: DataFrame) -> DataFrame:
+    name = F.trim(folded(F.col("razonsocialprov")))
+    named = purchases.withColumn("name", F.when(F.trim("razonsocialprov") != "", name))
+    return named.withColumns(
+        {"tax_id": F.col("nitprov").cast("string"), "trade": F.substring_index("name", " ", 1)}
+    )
 
 
 def learn_accounts(booked: DataFrame) -> DataFrame:
-    """For each ``clue`` and ``value``, the commonest ``account`` and how often it is right.
+    """For each ``clue`` and ``value``, the commonest ``account`` and the ``confidence`` in it.
 
-    The clues are the supplier's tax id, its name, and the name's first word, which is usually
-    its trade ("Farmacia", "Imprenta").
+    A supplier with few purchases often has a tie, which goes to the account that its trade uses
+    more. Confidence is the account's share as if one more purchase had disagreed.
     """
-    suppliers, clues = _with_clues(booked.groupBy("nitprov", "razonsocialprov", "idcuenta").count())
-    seen = [F.struct(F.lit(name).alias("clue"), clue.alias("value")) for name, clue in clues.items()]
+    suppliers = _with_clues(booked.groupBy("nitprov", "razonsocialprov", "idcuenta").count())
+    in_trade = suppliers.groupBy("trade", "idcuenta").agg(F.sum("count").alias("in_trade"))
     votes = (
-        suppliers.select(F.inline(F.array(*seen)), "idcuenta", "count")
+        lookup(suppliers, in_trade, ["idcuenta", "trade"])
+        .withColumn(NO_CLUE, F.lit(""))
+        .unpivot(["idcuenta", "count", "in_trade"], [*CLUES, NO_CLUE], "clue", "value")
         .where(F.isnotnull("value"))
         .groupBy("clue", "value", "idcuenta")
-        .agg(F.sum("count").alias("votes"))
+        .agg(F.sum("count").alias("votes"), F.max("in_trade").alias("in_trade"))
     )
     return votes.groupBy("clue", "value").agg(
-        F.min_by("idcuenta", F.struct(-F.col("votes"), "idcuenta")).alias("account"),
-        (F.max("votes") / (F.sum("votes") + _DOUBT)).alias("confidence"),
+        F.max_by("idcuenta", F.struct("votes", "in_trade", "idcuenta")).alias("account"),
+        (F.max("votes") / (F.sum("votes") + 1)).alias("confidence"),
     )
 
 
 def suggest_accounts(purchases: DataFrame, learned: DataFrame) -> DataFrame:
-    """Each purchase with the account of its surest clue, beside the one ``booked``, if any."""
-    rows, clues = _with_clues(purchases.select("idcompra", "idcuenta", "nitprov", "razonsocialprov"))
-    opinions = []
-    for name, clue in clues.items():
-        known = learned.where(F.col("clue") == name)
-        opinion = F.struct("confidence", "account").alias(f"by_{name}")
-        if name == "any":
-            opinions.append(known.select(opinion).scalar())
-        else:
-            rows = lookup(rows.withColumn("value", clue), known.select("value", opinion), "value")
-            opinions.append(F.col(f"by_{name}"))
-    surest = F.greatest(*opinions)
-    return rows.select(
+    """Each purchase with the account of its most telling known clue, beside the one ``booked``."""
+    opinion = F.struct("account", "confidence")
+    rows = _with_clues(purchases)
+    for clue in CLUES:
+        known = learned.where(F.col("clue") == clue).select("value", opinion)
+        rows = lookup(rows, known.toDF(clue, f"by_{clue}"), clue)
+    fallback = learned.where(F.col("clue") == NO_CLUE).select(opinion).scalar()
+    best = rows.withColumn("best", F.coalesce(*(f"by_{clue}" for clue in CLUES), fallback))
+    return best.select(
         "idcompra",
-        surest["account"].alias("suggested"),
-        F.coalesce(surest["confidence"], F.lit(0.0)).alias("confidence"),
+        F.col("best.account").alias("suggested"),
+        F.coalesce("best.confidence", F.lit(0.0)).alias("confidence"),
         F.col("idcuenta").alias("booked"),
     )
 

@@ -51,7 +51,8 @@ def segment_companies(activity: DataFrame, segments: int) -> DataFrame:
     points = activity.withColumn("logarithms", array_to_vector(logarithms))
     stages = [
         StandardScaler(inputCol="logarithms", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=1, maxIter=100, tol=5e-3),
+        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+        KMeans(k=segments, seed=1, maxIter=100, tol=5e-3, solver="row"),
     ]
     fitted = Pipeline(stages=stages).fit(points)
     sizes = [centre.sum() for centre in fitted.stages[-1].clusterCenters()]

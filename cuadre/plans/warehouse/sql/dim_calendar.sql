@@ -8,7 +8,7 @@ FROM (
     UNION SELECT CAST(fecha AS DATE) FROM current_payments
     UNION SELECT fechacliente FROM ventaestandar
     UNION SELECT CAST(created_at AS DATE) FROM read_followups
-    UNION SELECT make_date(ano, coalesce(named_month, 1), 1) FROM read_followups
+    UNION SELECT try(make_date(ano, coalesce(named_month, 1), 1)) FROM read_followups
           WHERE mes IS NOT NULL AND ano BETWEEN 1000 AND 9999
 )
 WHERE fecha IS NOT NULL

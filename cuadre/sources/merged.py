@@ -37,7 +37,7 @@ class _Version:
 
     bucketing: str
     number: int = 0
-    mark: int | str | None = None
+    mark: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
 
 
@@ -69,7 +69,7 @@ class MergedTable:
         return self._read(self._stored_buckets(rows))
 
     @property
-    def mark(self) -> int | str | None:
+    def mark(self) -> str | None:
         """How far the input had been read at the last merge, as that merge recorded it."""
         return self._version.mark
 
@@ -78,7 +78,7 @@ class MergedTable:
         changes: DataFrame,
         combine: Combine,
         *,
-        mark: int | str | None = None,
+        mark: str | None = None,
         reread: bool = False,
     ) -> None:
         """Replace the touched buckets by ``combine(their stored rows, changes)``.

@@ -10,7 +10,7 @@ from cuadre.functions.money import or_zero
 from cuadre.operators.joins import lookup, stack
 from cuadre.sources.schemas import LONG, TEXT, schema_of
 from cuadre.sources.scratch import cached
-from cuadre.streaming.runner import DRAIN, StreamJob, StreamOptions
+from cuadre.streaming.runner import DRAIN, Batch, StreamJob, StreamOptions
 from cuadre.streaming.topic import FIELDS, SENDING_ORDER, decode
 
 BRONZE = "bronze/compras_stream"
@@ -101,14 +101,14 @@ def stream_validate_quarantine(
     """
     job = StreamJob(spark, source, target, options)
 
-    def route(batch: DataFrame, number: int) -> None:
+    def route(batch: Batch) -> None:
         # Points of sale are read anew for each batch, so a new one is known without a restart.
-        with cached(with_verdict(decode(batch), job.books.table("puntoventa"))) as judged:
+        with cached(with_verdict(decode(batch.rows), job.books.table("puntoventa"))) as judged:
             good = F.col("verdict") == "ok"
             accepted = judged.where(good).select(*SENDING_ORDER, *FIELDS, "verdict")
             refused = judged.where(~good).select(*SENDING_ORDER, "idcompra", "payload", "verdict")
-            job.lake.replace(f"{ACCEPTED}/batch={number}", accepted)
-            job.lake.replace(f"{QUARANTINE}/batch={number}", refused)
+            job.lake.replace(f"{ACCEPTED}/batch={batch.number}", accepted)
+            job.lake.replace(f"{QUARANTINE}/batch={batch.number}", refused)
 
     job.for_each_batch(ACCEPTED, job.messages(), route)
     verdicts = schema_of(particion=LONG, posicion=LONG, idcompra=LONG, verdict=TEXT)

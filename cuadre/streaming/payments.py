@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.money import BANK_THRESHOLD
 from cuadre.operators.joins import lookup, stack
 from cuadre.sources.schemas import LONG, schema_of
-from cuadre.streaming.runner import DRAIN, StreamJob, StreamOptions
+from cuadre.streaming.runner import DRAIN, Batch, StreamJob, StreamOptions
 from cuadre.streaming.topic import MESSAGE_ID, decode
 
 _ARRIVALS = "silver/facturas_y_pagos"
@@ -62,15 +62,15 @@ def stream_invoice_payment_match(
     job = StreamJob(spark, source, target, options)
     rows = arrivals(decode(job.messages()), job.table_stream("bancarizacion_detalle"), threshold)
 
-    def match(batch: DataFrame, number: int) -> None:
-        new = job.lake.replace(f"{_ARRIVALS}/batch={number}", batch)
+    def match(batch: Batch) -> None:
+        new = job.lake.replace(f"{_ARRIVALS}/batch={batch.number}", batch.rows)
         day = F.unix_date("day")
         first, last = new.agg(F.min(day) - within_days, F.max(day) + within_days).first()
         nearby = job.lake.read(_ARRIVALS, rows.schema).where(
             F.col("day").between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
         )
         found = [matching_pairs(new, nearby, within_days), matching_pairs(nearby, new, within_days)]
-        job.lake.replace(f"{_MATCHES}/batch={number}", stack(found).distinct())
+        job.lake.replace(f"{_MATCHES}/batch={batch.number}", stack(found).distinct())
 
     job.for_each_batch(_MATCHES, rows, match)
     invoices = job.lake.read_or_empty(_ARRIVALS, rows.schema).where(F.isnull("iddetalle"))

@@ -9,7 +9,7 @@ from cuadre.functions.dates import iso_day
 from cuadre.functions.money import or_zero
 from cuadre.sources.merged import MergedTable, hashed, id_ranges
 from cuadre.sources.scratch import cached
-from cuadre.streaming.runner import DRAIN, StreamJob, StreamOptions, is_merged
+from cuadre.streaming.runner import DRAIN, Batch, StreamJob, StreamOptions
 from cuadre.streaming.topic import FIELDS, MESSAGE_ID, SENDING_ORDER, decode, latest_per_purchase
 from cuadre.streaming.totals import RunningTotals
 
@@ -83,14 +83,14 @@ def stream_supplier_totals(
     schema = _SUPPLIER_TOTALS.summarize(supplier_moves(counted.read(), counted.read())).schema
     totals = MergedTable(job.lake, "gold/compras_stream", schema, hashed(*SUPPLIER, buckets=buckets))
 
-    def apply(batch: DataFrame, number: int) -> None:
-        with cached(latest_per_purchase(batch)) as offered:
+    def apply(batch: Batch) -> None:
+        with cached(latest_per_purchase(batch.rows)) as offered:
             # The totals go first. Their difference can only be taken before the upsert, while
             # the upsert is harmless to repeat after a failure between the two.
-            if not is_merged(totals, number):
+            if not batch.is_in(totals):
                 moves = supplier_moves(counted.read_near(offered), offered)
                 changes = _SUPPLIER_TOTALS.summarize(moves)
-                totals.merge(changes, _SUPPLIER_TOTALS.combine, mark=number)
+                totals.merge(changes, _SUPPLIER_TOTALS.combine, mark=batch.mark)
             counted.merge(offered, keep_latest, reread=True)
 
     job.for_each_batch(totals.name, rows, apply)

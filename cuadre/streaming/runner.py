@@ -44,6 +44,29 @@ class StreamOptions:
 DRAIN = StreamOptions()
 
 
+@dataclass(frozen=True)
+class Batch:
+    """A micro-batch: its rows, its number, and the id that its stream keeps across restarts."""
+
+    rows: DataFrame
+    number: int
+    stream: str
+
+    @property
+    def mark(self) -> str:
+        """What a table records when this batch is merged into it."""
+        return f"{self.stream}/{self.number}"
+
+    def is_in(self, table: MergedTable) -> bool:
+        """Whether the table already has this batch, as it may when the batch is replayed."""
+        if table.mark is not None and not table.mark.startswith(self.stream):
+            raise ValueError(
+                f"{table.name} was filled by a stream with another progress folder; "
+                "reading the topic again would count its messages twice"
+            )
+        return table.mark == self.mark
+
+
 class StreamJob:
     """One run of a streaming job: its source folder, its target lake and its options."""
 
@@ -91,11 +114,14 @@ class StreamJob:
         self._run(name, writer.option("path", self.lake.path(name)))
         return self.lake.read_or_empty(name, rows.schema)
 
-    def for_each_batch(
-        self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]
-    ) -> None:
+    def for_each_batch(self, name: str, rows: DataFrame, apply: Callable[[Batch], None]) -> None:
         """Run a stream through ``apply``, which gets its last batch again after a failure."""
-        self._run(name, rows.writeStream.foreachBatch(apply))
+
+        def handle(batch: DataFrame, number: int) -> None:
+            stream = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            apply(Batch(batch, number, stream))
+
+        self._run(name, rows.writeStream.foreachBatch(handle))
 
     def merge_into(
         self,
@@ -108,9 +134,9 @@ class StreamJob:
         schema = summarize(no_rows(self._spark, SOURCE_SCHEMAS[MESSAGES])).schema
         table = MergedTable(self.lake, name, schema, bucketing)
 
-        def apply(batch: DataFrame, number: int) -> None:
-            if not is_merged(table, number):
-                table.merge(summarize(batch), combine, mark=number)
+        def apply(batch: Batch) -> None:
+            if not batch.is_in(table):
+                table.merge(summarize(batch.rows), combine, mark=batch.mark)
 
         self.for_each_batch(name, self.messages(), apply)
         return table.read()
@@ -142,13 +168,3 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("timestamp").cast("timestamp_ntz").alias("enviado"),
         F.col("value").alias("payload"),
     )
-
-
-def is_merged(table: MergedTable, batch_number: int) -> bool:
-    """Whether the table already has this batch, as it may when the batch is replayed."""
-    if table.mark is not None and batch_number < table.mark:
-        raise ValueError(
-            f"{table.name} has batch {table.mark} but its stream is at batch {batch_number}: "
-            "the table and the progress folder do not belong together"
-        )
-    return batch_number == table.mark

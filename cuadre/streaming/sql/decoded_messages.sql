@@ -11,7 +11,6 @@ SELECT particion, posicion, enviado, body IS NOT NULL AS readable,
        CASE WHEN length(fechaProv) = 10 AND TRY_CAST(fechaProv AS DATE)::TEXT = fechaProv
             THEN TRY_CAST(fechaProv AS DATE) END AS invoice_day
 FROM (
-    SELECT *, CASE WHEN try(json_type(decode(payload))) = 'OBJECT'
-                   THEN decode(payload)::JSON END AS body
-    FROM mensajes_compra
+    SELECT *, CASE WHEN json_type(parsed) = 'OBJECT' THEN parsed END AS body
+    FROM (SELECT *, TRY_CAST(try(decode(payload)) AS JSON) AS parsed FROM mensajes_compra)
 )
