@@ -42,7 +42,9 @@ def build_parser() -> argparse.ArgumentParser:
         sources.add_argument("--source", help="folder of <table>.parquet source tables")
         if _takes_books(job):
             sources.add_argument("--source-database", help="database in Spark's catalog")
-            sources.add_argument("--jdbc", type=Path, help="file of url=, user= and password= lines")
+            sources.add_argument(
+                "--jdbc", type=Path, help="file of url=, user= and password= lines"
+            )
             command.add_argument(
                 "--normalized", action="store_true", help="the source has the nineteen-table form"
             )

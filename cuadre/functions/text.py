@@ -18,7 +18,7 @@ _ALPHABETS = (range(0x00C0, 0x0500), range(0x1E00, 0x2000))
 
 @cache
 def _accent_table(keep: str) -> tuple[str, str]:
-    """Accented letters but for ``keep``, then loose accents; and the bare letters to put instead."""
+    """Arguments for ``translate`` that strip accents from every letter not in ``keep``."""
     characters = [chr(code) for alphabet in _ALPHABETS for code in alphabet]
     bare = {
         letter: base

@@ -54,7 +54,9 @@ class Table:
         large for its column becomes null. Text is never cut: ``value_violations`` reports it.
         """
         given = set(rows.columns)
-        defaults = {field.name: F.lit(field.default) for field in self.fields if field.name not in given}
+        defaults = {
+            field.name: F.lit(field.default) for field in self.fields if field.name not in given
+        }
         return rows.withColumns(defaults).selectExpr(
             *(
                 f"TRY_CAST({field.name} AS {field.kind.simpleString()}) AS {field.name}"

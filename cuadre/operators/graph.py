@@ -115,7 +115,9 @@ def _spread_least_label(links: DataFrame, *, undirected: bool) -> DataFrame:
                 {"vertex": F.col("target"), "former": F.when(stays, F.col("former"))}
             )
             labels = stack([offers, *passed_back]).groupBy("way", "vertex").agg(
-                F.min_by("label", F.xxhash64("label")).alias("label"), F.min("former").alias("former")
+                F.min_by(
+                    "label", F.xxhash64("label")
+                ).alias("label"), F.min("former").alias("former")
             )
             passed_back = []
         stored, changes = materialize_measured(labels, "labels", F.count_if(improved))

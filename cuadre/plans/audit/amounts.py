@@ -36,7 +36,9 @@ def far_above_usual(purchases: DataFrame, min_invoices: int) -> DataFrame:
     quartiles = (
         lookup(placed, sizes.where(size >= min_invoices), "nitprov", "inner")
         .groupBy("nitprov")
-        .agg(quartile(1).alias("q1"), quartile(3).alias("q3"), F.max(size).alias("supplier_invoices"))
+        .agg(
+            quartile(1).alias("q1"), quartile(3).alias("q3"), F.max(size).alias("supplier_invoices")
+        )
     )
     fence = F.col("q3") + 3 * (F.col("q3") - F.col("q1"))
     return lookup(ordered.rows, quartiles, "nitprov", "inner").where(amount > fence)
@@ -87,7 +89,7 @@ def monetary_unit_sample(purchases: DataFrame, interval: Decimal) -> DataFrame:
 def purchase_amount_outliers(
     spark: SparkSession, source: Source, min_invoices: int = 20
 ) -> DataFrame:
-    """Flag purchases far above what is usual for their supplier, such as a slipped decimal point."""
+    """Flag purchases far above what is usual for their supplier, as after a slipped decimal."""
     return far_above_usual(Books.open(spark, source).purchases, min_invoices)
 
 

@@ -34,8 +34,8 @@ def repeated_invoices(purchases: DataFrame, outlets: DataFrame) -> DataFrame:
         .where(F.col("entries") > 1)
     )
     repeats = lookup(entries, originals, invoice, "inner").where("idcompra <> original_id")
-    repeats = lookup(repeats, outlets, "idpuntoventa")
-    repeats = lookup(repeats, outlets.toDF("original_outlet", "original_company"), "original_outlet")
+    original_outlets = outlets.toDF("original_outlet", "original_company")
+    repeats = lookup(lookup(repeats, outlets, "idpuntoventa"), original_outlets, "original_outlet")
     same_company = F.col("idempresa") == F.col("original_company")
     return repeats.select(
         "idcompra",
@@ -84,12 +84,14 @@ def arithmetic_faults(purchases: DataFrame, sales: DataFrame, vat_rate: Decimal)
 def numbering_faults(sales: DataFrame) -> DataFrame:
     """Per point of sale, each 'gap' of unused invoice numbers and each 'reused' number."""
     number, before, uses = F.col("numfact"), F.col("before"), F.col("count")
-    numbers = sales.select("idpuntoventa", "numfact").dropna().groupBy("idpuntoventa", number).count()
-    ordered = Sequences.of(numbers, ["idpuntoventa"], number)
+    numbers = sales.select("idpuntoventa", "numfact").dropna()
+    ordered = Sequences.of(numbers.groupBy(numbers.columns).count(), ["idpuntoventa"], number)
 
     def fault(kind: str, first: Column, last: Column, size: Column) -> Column:
         return F.struct(
-            F.lit(kind).alias("kind"), first.alias("desde"), last.alias("hasta"), size.alias("cantidad")
+            F.lit(kind).alias("kind"), first.alias("desde"), last.alias("hasta"), size.alias(
+                "cantidad"
+            )
         )
 
     skips = before + 1 < number

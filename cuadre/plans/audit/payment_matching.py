@@ -25,7 +25,7 @@ _ALLOCATION = ["iddetalle", *ACCOUNT, "invoice_id", "allocated", "method"]
 
 
 def open_invoices(invoices: DataFrame, payments: DataFrame) -> DataFrame:
-    """Dated invoices of a known account, with what is still ``owed`` after payments that cite them."""
+    """Dated invoices of a known account, with what is ``owed`` after the payments citing them."""
     known = invoices.dropna(subset=[*ACCOUNT, "day"]).where(
         (F.col("nit_contraparte") != WALK_IN_BUYER) & (F.col("amount") > 0)
     )
@@ -38,7 +38,9 @@ def uncited_payments(payments: DataFrame) -> DataFrame:
     """Payments of a positive amount, their ``funds``, that give no invoice number."""
     uncited = with_kind(payments).where(F.isnull("numfact") & (F.col("monto_percibido") > 0))
     return uncited.select(
-        *ACCOUNT, "iddetalle", F.to_date("fecha").alias("day"), F.col("monto_percibido").alias("funds")
+        *ACCOUNT, "iddetalle", F.to_date("fecha").alias("day"), F.col(
+            "monto_percibido"
+        ).alias("funds")
     )
 
 
@@ -103,8 +105,8 @@ def match_oldest_first(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     unapplied = spans.where(F.col("allocated") > 0).withColumn("method", F.lit("unapplied"))
     reach = spans.where(is_payment).groupBy(ACCOUNT).agg(F.max("end").alias("reach"))
     reached = lookup(spans, reach, ACCOUNT, "inner").where(F.col("start") < F.least("end", "reach"))
-    applied = _overlaps(reached)
-    return stack([applied.withColumn("method", F.lit("oldest_first")), unapplied]).select(_ALLOCATION)
+    applied = _overlaps(reached).withColumn("method", F.lit("oldest_first"))
+    return stack([applied, unapplied]).select(_ALLOCATION)
 
 
 def _overlaps(spans: DataFrame) -> DataFrame:

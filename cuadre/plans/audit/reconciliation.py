@@ -84,6 +84,7 @@ def client_invoice_cross_check(spark: SparkSession, source: Source) -> DataFrame
     """Check purchases from other clients against their sales, for input VAT that no sale backs."""
     books = Books.open(spark, source)
     sellers = books.companies.select("idempresa", F.col("nit").alias("nitprov"))
-    sales = lookup(books.sales, lookup(books.outlets, sellers, "idempresa"), "idpuntoventa", "inner")
+    outlets = lookup(books.outlets, sellers, "idempresa", "inner")
+    sales = lookup(books.sales, outlets, "idpuntoventa", "inner")
     from_clients = lookup(books.purchases, sellers.select("nitprov").distinct(), "nitprov", "inner")
     return check_against_sellers(from_clients, sales)

@@ -72,5 +72,5 @@ def approx_distinct_suppliers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the median and upper quantiles of purchase amounts per account, for review limits."""
+    """Estimate the median and upper quantiles of amounts per account, to set review limits."""
     return estimate_quantiles(Books.open(spark, source).purchases)

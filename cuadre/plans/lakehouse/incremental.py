@@ -53,7 +53,7 @@ def merge_purchases(lake: Lake, batch: DataFrame, batch_number: int) -> DataFram
 
 
 def _effective_changes(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offered rows that are new or later than the stored ones, with their counters carried on."""
+    """The offered rows that are new or later than the stored ones, with updated counters."""
     known = stored.selectExpr("idcompra", "struct(updated_at, first_batch, updates) AS known")
     counters = {
         "first_batch": F.coalesce("known.first_batch", "first_batch"),

@@ -45,7 +45,9 @@ def _profiles(purchases: DataFrame) -> DataFrame:
     profiles = habits = materialize(habits, "buying-habits")
     measures = [name for name in habits.columns if name not in _HABIT]
     for level, keys in [("supplier", _HABIT[:2]), ("company", _HABIT[:1])]:
-        wider = habits.groupBy(keys).agg(*(F.sum(name).alias(f"{level}_{name}") for name in measures))
+        wider = habits.groupBy(keys).agg(
+            *(F.sum(name).alias(f"{level}_{name}") for name in measures)
+        )
         profiles = lookup(profiles, wider, keys, match_nulls=True)
     return profiles
 
@@ -61,16 +63,18 @@ def _with_deviation(rows: DataFrame, name: str, level: str) -> DataFrame:
     The company's mean counts as one more of them, which carries a supplier with no history.
     """
     value = F.col(name)
-    company_mean = F.try_divide(F.col(f"company_{name}_sum") - value, F.col(f"company_{name}_n") - 1)
+    company_mean = F.try_divide(
+        F.col(f"company_{name}_sum") - value, F.col(f"company_{name}_n") - 1
+    )
     count = F.when(value.isNotNull(), F.col(f"{level}_{name}_n"))
     others_sum = F.col(f"{level}_{name}_sum") - value
     others_squares = F.col(f"{level}_{name}_squares") - value * value
     mean = F.col("mean")
     scatter = F.greatest(others_squares - mean * (2 * others_sum - (count - 1) * mean), F.lit(0.0))
     distance = (value - mean) * (value - mean) * count / (scatter + _PRIOR_VARIANCE)
-    return rows.withColumn("mean", (others_sum + F.coalesce(company_mean, value)) / count).withColumn(
-        f"odd_{name}", (_TAIL_WEIGHT + 1) / 2 * F.log1p(distance / _TAIL_WEIGHT)
-    )
+    centred = rows.withColumn("mean", (others_sum + F.coalesce(company_mean, value)) / count)
+    surprise = (_TAIL_WEIGHT + 1) / 2 * F.log1p(distance / _TAIL_WEIGHT)
+    return centred.withColumn(f"odd_{name}", surprise)
 
 
 def score_purchases(purchases: DataFrame) -> DataFrame:
@@ -102,7 +106,10 @@ def score_purchases(purchases: DataFrame) -> DataFrame:
     )
     parts = {aspect: F.col(f"{aspect}_score") for aspect in surprises}
     largest = F.greatest(
-        *(F.struct(part.alias("score"), F.lit(aspect).alias("aspect")) for aspect, part in parts.items())
+        *(
+            F.struct(part.alias("score"), F.lit(aspect).alias("aspect"))
+            for aspect, part in parts.items()
+        )
     )
     return scored.withColumns({"score": sum(parts.values()), "reason": largest["aspect"]})
 

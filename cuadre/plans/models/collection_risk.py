@@ -40,7 +40,9 @@ class RiskModel:
         """Fit the model to the follow-ups whose outcome is known, and store it in the lake."""
         outcomes = followups.select("idempresa", *_AMOUNTS, _unpaid().cast("int").alias("label"))
         outcomes, (known, unpaid) = materialize_measured(
-            outcomes.dropna(subset="label"), "outcomes", F.array(F.count("*"), or_zero(F.sum("label")))
+            outcomes.dropna(subset="label"), "outcomes", F.array(
+                F.count("*"), or_zero(F.sum("label"))
+            )
         )
         records = outcomes.dropna(subset="idempresa").groupBy("idempresa").agg(
             F.count("*").alias("known"), F.sum("label").alias("left_unpaid")
@@ -100,7 +102,7 @@ def _fit(examples: DataFrame, features: dict[str, Column]) -> dict[str, float]:
 def unpaid_followup_risk(
     spark: SparkSession, source: Source, target: str | None = None, score_from_year: int = 2025
 ) -> DataFrame:
-    """Learn which follow-ups stay unpaid, and score recent ones so collection starts with the worst."""
+    """Learn which follow-ups stay unpaid, and score recent ones to put collection in order."""
     followups = Books.open(spark, source).followups
     recent = F.col("ano") >= score_from_year
     model = RiskModel.learn(followups.where(~recent), Lake.at(spark, target))

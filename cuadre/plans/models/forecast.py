@@ -30,7 +30,7 @@ _SEASON_PRIOR = 50
 
 @dataclass(frozen=True)
 class Smoothing:
-    """A month weighs ``memory`` times the month after it. The average is multiplied by ``scale``."""
+    """A month weighs ``memory`` times the next, and the average is multiplied by ``scale``."""
 
     memory: float = 0.8
     scale: float = 1.0

@@ -91,5 +91,5 @@ def supplier_name_near_matches(spark: SparkSession, source: Source) -> DataFrame
 
 
 def supplier_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the tax ids of one supplier, through the names left by mistyping and re-registration."""
+    """Group the tax ids of one supplier, through names left by mistyping and re-registration."""
     return identity_groups(supplier_names(Books.open(spark, source).supplier_mentions))

@@ -18,7 +18,7 @@ from cuadre.sources.scratch import materialize
 
 
 def client_trade(purchases: DataFrame, companies: DataFrame) -> DataFrame:
-    """Each company (``idempresa``, ``nit``) with each client tax id that it buys from (``seller``)."""
+    """Each company and its ``nit``, with each client tax id (``seller``) that it buys from."""
     companies = companies.select("idempresa", "nit")
     sellers = companies.select(F.col("nit").alias("seller")).distinct()
     bought = purchases.select("idempresa", F.col("nitprov").alias("seller"))

@@ -85,7 +85,7 @@ def largest_suppliers(purchases: DataFrame, count: int) -> DataFrame:
 
 
 def report_purchases_input_vat(spark: SparkSession, source: Source) -> DataFrame:
-    """Purchases, exempt amounts, excise and accumulated input VAT by company, supplier and month."""
+    """Purchases, exemptions, excise and accumulated input VAT by company, supplier and month."""
     books = Books.open(spark, source)
     complete = books.purchases.dropna(subset=["fechaprov", "nitprov", "razonsocialprov"])
     return monthly_input_vat(books.of_known_company(complete))

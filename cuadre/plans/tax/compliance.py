@@ -25,7 +25,7 @@ def compare_declarations(declared: DataFrame, invoiced: DataFrame, tolerance: De
     gap = F.greatest(
         F.abs(F.col("ventas_declaradas") - sold), F.abs(F.col("compras_declaradas") - bought)
     )
-    status = F.when(gap.isNull(), "undeclared").when(gap <= tolerance, "agrees").otherwise("differs")
+    status = F.when(gap.isNull(), "undeclared").when(gap > tolerance, "differs").otherwise("agrees")
     return figures.join(invoiced, COMPANY_MONTH, "full").select(
         *figures.columns,
         sold.alias("ventas_facturadas"),
@@ -74,7 +74,10 @@ def age_debts(declared: DataFrame, as_of: date) -> DataFrame:
         .agg(
             F.count("*").alias("open_count"),
             F.min("periodo").alias("oldest"),
-            *(total(F.when(fits, debt), FISCAL_TOTAL).alias(name) for name, fits in brackets.items()),
+            *(
+                total(F.when(fits, debt), FISCAL_TOTAL).alias(name)
+                for name, fits in brackets.items()
+            ),
             total(debt, FISCAL_TOTAL).alias("owed"),
         )
     )

@@ -30,7 +30,7 @@ def invoiced_months(books: Books) -> DataFrame:
 
 
 def filings(books: Books) -> DataFrame:
-    """The follow-ups that name a company and a readable month, with its first day as ``periodo``."""
+    """The follow-ups that name a company and a readable month, whose day 1 is ``periodo``."""
     return books.followups.withColumn("periodo", followup_period()).dropna(subset=COMPANY_MONTH)
 
 

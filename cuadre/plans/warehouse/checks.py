@@ -54,7 +54,9 @@ def repeated_ids(books: Books) -> dict[str, DataFrame]:
         for name, rows in tables.items()
     )
     repeated, affected = materialize_measured(
-        ids.groupBy("source", "id").count().where("count > 1"), "repeated-ids", F.collect_set("source")
+        ids.groupBy(
+            "source", "id"
+        ).count().where("count > 1"), "repeated-ids", F.collect_set("source")
     )
     found = {}
     for name in sorted(affected):

@@ -111,7 +111,8 @@ def accounts(books: Books) -> DataFrame:
 
 def banks(books: Books) -> DataFrame:
     """One row per listed bank. Its tax id is text."""
-    return model.BANK.coerce(books.code_list("entidad").withColumnRenamed("idcatalogo", "id_entidad"))
+    listed = books.code_list("entidad")
+    return listed.select(F.col("idcatalogo").alias("id_entidad"), "nombre", "sigla", "nit")
 
 
 def with_personnel_names(people: DataFrame, books: Books) -> DataFrame:

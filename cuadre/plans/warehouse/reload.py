@@ -40,7 +40,9 @@ class LoadRefused(Exception):
 
     def __init__(self, violations: DataFrame, path: str):
         broken = sorted(checks.violations_per_rule(violations).collect())
-        rules = "; ".join(f"{table}.{column} {problem}: {n}" for table, column, problem, n in broken)
+        rules = "; ".join(
+            f"{table}.{column} {problem}: {n}" for table, column, problem, n in broken
+        )
         super().__init__(f"the warehouse was left as it was ({rules}). See {path}")
         self.violations = violations
 
@@ -80,7 +82,7 @@ def reload_warehouse(books: Books, lake: Lake, database: str, strict: bool = Fal
 
 
 def summarize(spark: SparkSession, database: str) -> DataFrame:
-    """The ``row_count`` of each table and view in the database, and its ``amount`` if it has one."""
+    """The ``row_count`` of each table and view in the database, and its ``amount`` if any."""
 
     def totals(name: str, amount: str | None) -> DataFrame:
         return spark.table(qualified(database, name)).agg(

@@ -38,8 +38,10 @@ class NormalizedBooks(Books):
     def table(self, name: str) -> DataFrame:
         assemble = {"empresa": self._companies, "persona": self._people, "catalogo": self._codes}
         rows = assemble[name]() if name in assemble else self.raw(name)
-        optional = _OPTIONAL_COLUMNS | (_OPTIONAL_IN_SECOND_BOOK if name == "compraestandar" else set())
-        absent = optional.intersection(SOURCE_SCHEMAS[name].names) - set(map(str.lower, rows.columns))
+        optional = _OPTIONAL_COLUMNS.intersection(SOURCE_SCHEMAS[name].names)
+        if name == "compraestandar":
+            optional |= _OPTIONAL_IN_SECOND_BOOK
+        absent = optional - set(map(str.lower, rows.columns))
         return conform(rows.withColumns(dict.fromkeys(absent, F.lit(None))), name)
 
     @property

@@ -93,5 +93,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     if missing:
         raise ValueError(f"source table {table} lacks the columns {', '.join(missing)}")
     return rows.selectExpr(
-        *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+        *(
+            f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in schema
+        )
     )

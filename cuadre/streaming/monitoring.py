@@ -1,4 +1,4 @@
-"""Watching the stream: intake per company, large invoices, silent outlets and dominant suppliers."""
+"""Watching the stream: daily intake, large invoices, silent outlets and dominant suppliers."""
 
 from __future__ import annotations
 
@@ -120,7 +120,8 @@ def stream_company_daily_intake(
         return daily_intake(decoded, job.books.table("puntoventa"), late_after_days)
 
     by_days = id_ranges("unix_date(dia)", span=32)
-    return _INTAKE.report(job.merge_into("gold/recepcion_diaria", by_days, summarize, _INTAKE.combine))
+    stored = job.merge_into("gold/recepcion_diaria", by_days, summarize, _INTAKE.combine)
+    return _INTAKE.report(stored)
 
 
 def stream_threshold_alerts(

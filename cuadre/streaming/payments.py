@@ -64,11 +64,10 @@ def stream_invoice_payment_match(
 
     def match(batch: Batch) -> None:
         new = job.lake.replace(f"{_ARRIVALS}/batch={batch.number}", batch.rows)
-        day = F.unix_date("day")
-        first, last = new.agg(F.min(day) - within_days, F.max(day) + within_days).first()
-        nearby = job.lake.read(_ARRIVALS, rows.schema).where(
-            F.col("day").between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
+        reach = new.agg(
+            F.date_sub(F.min("day"), within_days), F.date_add(F.max("day"), within_days)
         )
+        nearby = job.lake.read(_ARRIVALS, rows.schema).where(F.col("day").between(*reach.first()))
         found = [matching_pairs(new, nearby, within_days), matching_pairs(nearby, new, within_days)]
         job.lake.replace(f"{_MATCHES}/batch={batch.number}", stack(found).distinct())
 

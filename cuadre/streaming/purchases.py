@@ -26,7 +26,7 @@ _SUPPLIER_TOTALS = RunningTotals(SUPPLIER, ["cantidad_facturas"], list(AMOUNTS.v
 
 
 def cleaned(messages: DataFrame) -> DataFrame:
-    """Messages as silver purchases: missing amounts are zero, and the date is a real one or null."""
+    """Messages as silver purchases: missing amounts are zero, and an invalid date is null."""
     repairs = {amount: or_zero(amount) for amount in AMOUNTS}
     repairs["fechaProv"] = iso_day(F.col("fechaProv"))
     return decode(messages).select(*FIELDS, *SENDING_ORDER).withColumns(repairs)
@@ -46,7 +46,9 @@ def supplier_moves(stored: DataFrame, offered: DataFrame) -> DataFrame:
             F.lit(sign).alias("cantidad_facturas"),
             *((F.col(amount) * sign).alias(total) for amount, total in AMOUNTS.items()),
         )
-        return rows.select("idcompra", F.struct(*SENDING_ORDER).alias(f"{name}_at"), move.alias(name))
+        return rows.select(
+            "idcompra", F.struct(*SENDING_ORDER).alias(f"{name}_at"), move.alias(name)
+        )
 
     return (
         state(offered, "new", 1)
@@ -81,7 +83,9 @@ def stream_supplier_totals(
     rows = cleaned(job.messages())
     counted = MergedTable(job.lake, "silver/compras_sumadas", rows.schema, id_ranges("idcompra"))
     schema = _SUPPLIER_TOTALS.summarize(supplier_moves(counted.read(), counted.read())).schema
-    totals = MergedTable(job.lake, "gold/compras_stream", schema, hashed(*SUPPLIER, buckets=buckets))
+    totals = MergedTable(
+        job.lake, "gold/compras_stream", schema, hashed(*SUPPLIER, buckets=buckets)
+    )
 
     def apply(batch: Batch) -> None:
         with cached(latest_per_purchase(batch.rows)) as offered:

@@ -17,7 +17,8 @@ _HALF_A_CENT = 0.005
 
 def land_messages(job: StreamJob) -> DataFrame:
     """Append each decoded message to bronze together with when and where it was sent."""
-    return job.append("bronze/mensajes_stream", decode(job.messages()).select(*FIELDS, *SENDING_ORDER))
+    rows = decode(job.messages()).select(*FIELDS, *SENDING_ORDER)
+    return job.append("bronze/mensajes_stream", rows)
 
 
 def disagreements(landed: DataFrame, purchases: DataFrame) -> DataFrame:

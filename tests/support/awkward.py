@@ -101,8 +101,12 @@ def awkward_tables(seed):
     largest = Decimal("9999999999999999.99")
 
     def purchase():
-        money = ("totalfact", "totalice", "importexecto", "importeneto", "creditofiscal", "descuentos")
-        return {**v.invoice(), **v.amounts(*money), "fechaprov": v.day(), "idcuenta": v.maybe(range(16))}
+        money = (
+            "totalfact", "totalice", "importexecto", "importeneto", "creditofiscal", "descuentos"
+        )
+        return {
+            **v.invoice(), **v.amounts(*money), "fechaprov": v.day(), "idcuenta": v.maybe(range(16))
+        }
 
     def sale():
         return {
@@ -128,7 +132,9 @@ def awkward_tables(seed):
         }
 
     def followup():
-        money = ("ventas", "compras", "iva", "it", "saldoiva", "saldoiue", "comision", "total", "pago")
+        money = (
+            "ventas", "compras", "iva", "it", "saldoiva", "saldoiue", "comision", "total", "pago"
+        )
         return {
             **v.amounts(*money),
             "ano": v.maybe([2025] * 8 + [2024] * 4 + [2026, 2021, 999, 10000, -1, 2**31 - 1]),
@@ -151,7 +157,9 @@ def awkward_tables(seed):
 
     def person():
         texts = {name: v.maybe([None, *NAMES]) for name in ("paterno", "materno", "nombre", "ci")}
-        codes = {name: v.maybe(range(22)) for name in ("cargo", "area", "relacionlab", "nacionalidad")}
+        codes = {
+            name: v.maybe(range(22)) for name in ("cargo", "area", "relacionlab", "nacionalidad")
+        }
         return {**texts, **codes, **v.amounts("salario"), "fullname": v.choice([None, "Ana", ""])}
 
     def asset():
@@ -179,7 +187,9 @@ def awkward_tables(seed):
         "bancarizacion_detalle": v.states("iddetalle", range(-2, 150), payment),
         "seguimiento": v.states("idsgto", range(-2, 200), followup),
         "empresa": v.states("idempresa", range(2, 14), company),
-        "puntoventa": [{"idempresa": 2}] + [{"idempresa": v.maybe(range(1, 15))} for _ in range(19)],
+        "puntoventa": [{"idempresa": 2}] + [
+            {"idempresa": v.maybe(range(1, 15))} for _ in range(19)
+        ],
         "persona": [{**person(), "idpersona": number} for number in range(2, 25)],
         "activos": [asset() for _ in range(80)],
         "cuenta": [{"cod": code, "nombre": v.maybe(NAMES)} for code in [*CODES, "1.2", None]],

@@ -22,11 +22,15 @@ def test_a_stream_takes_source_target_and_progress(spark, make_books, lake, caps
     assert Path(lake.path("offsets")).exists()
 
 
-def test_a_relational_database_can_be_the_source(spark, make_books, embedded_database, tmp_path, capsys):
+def test_a_relational_database_can_be_the_source(
+    spark, make_books, embedded_database, tmp_path, capsys
+):
     books = Books.open(spark, make_books(catalogo=[{"lista": "entidad", "nombre": "Banco Sol"}]))
     books.table("catalogo").write.jdbc(embedded_database, "catalogo")
     settings = tmp_path / "database.properties"
-    settings.write_text(f"# Derby cannot compare long text.\nurl={embedded_database}\npushDownPredicate=false\n")
+    settings.write_text(
+        f"# Derby cannot compare long text.\nurl={embedded_database}\npushDownPredicate=false\n"
+    )
     main(["dim_bank", "--jdbc", str(settings)])
     assert "Banco Sol" in capsys.readouterr().out
 

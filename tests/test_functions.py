@@ -27,7 +27,9 @@ def test_folding_drops_case_and_accents_but_not_spacing(check):
 
 
 def test_spanish_folding_keeps_enye_and_leading_spaces(check):
-    cases = {"1-Ñ  ": "1-ñ", "1-N\u0303": "1-ñ", "1-N": "1-n", " 1-Á": " 1-a", "1\t": "1\t", None: None}
+    cases = {
+        "1-Ñ  ": "1-ñ", "1-N\u0303": "1-ñ", "1-N": "1-n", " 1-Á": " 1-a", "1\t": "1\t", None: None
+    }
     check(text.folded_spanish, cases)
 
 

@@ -23,7 +23,9 @@ def check_job(spark, name, folder):
 def checks(request, spark):
     """The selected jobs' checks on one set of books. Small jobs mostly wait, so several run at once."""
     folder = request.getfixturevalue(request.param)
-    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    selected = [
+        item.callspec.params for item in request.session.items if "checks" in item.fixturenames
+    ]
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {
             case["job"]: pool.submit(check_job, spark, case["job"], folder)

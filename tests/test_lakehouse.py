@@ -36,7 +36,9 @@ def test_control_totals_count_ids_nulls_characters_and_money(spark, make_books):
         compra=[{"idcompra": 1, "razonsocialprov": "ñ😀 ", "totalfact": "0.10"}] * 2,
         persona=[{"fullname": ""}],
     )
-    totals = {name: rest for name, *rest in bronze.extract_with_control_totals(spark, books).collect()}
+    totals = {
+        name: rest for name, *rest in bronze.extract_with_control_totals(spark, books).collect()
+    }
     assert list(map(str, totals["compra"])) == ["2", "1", "20", "6", "0.20000"]
     assert totals["persona"] == [1, 1, 9, 0, None]
     assert totals["seguimiento"] == [0, 0, 0, 0, 0]
@@ -59,20 +61,26 @@ def test_the_updated_summary_equals_a_rebuild_run_after_run(spark, make_books, l
 
     def update():
         books = make_books(compra=states)
-        changes = rows_of(incremental.update_gold_suppliers(spark, books, lake.root), "nitprov", "change")
+        changes = rows_of(
+            incremental.update_gold_suppliers(spark, books, lake.root), "nitprov", "change"
+        )
         rebuilt = incremental.summarize_suppliers(Books.open(spark, books).purchases)
         assert rows_of(incremental.supplier_summary(lake).read()) == rows_of(rebuilt)
         return changes
 
     assert update() == [(None, "update"), (10, "delete")]
     assert update() == []
-    states.append({"idcompra": 2, "nitprov": 10, "updated_at": datetime(2025, 10, 1, microsecond=1)})
+    states.append(
+        {"idcompra": 2, "nitprov": 10, "updated_at": datetime(2025, 10, 1, microsecond=1)}
+    )
     assert update() == [(None, "update"), (10, "insert")]
 
 
 def test_a_new_export_replaces_the_old_one(spark, make_books, lake):
     export.purchase_book_export(spark, make_books(compra=[{"fechaprov": "2024-05-06"}]), lake.root)
-    export.purchase_book_export(spark, make_books(compra=[{"razonsocialprov": 'Añil, "S"'}]), lake.root)
+    export.purchase_book_export(
+        spark, make_books(compra=[{"razonsocialprov": 'Añil, "S"'}]), lake.root
+    )
     (written,) = Path(lake.path("libro_compras")).rglob("*.csv")
     assert written.parent.name == "period=sin_fecha"
     assert written.read_text(encoding="utf-8").splitlines() == [

@@ -41,7 +41,9 @@ def test_copies_of_a_record_are_dropped_before_the_shuffle(skewed):
 
 
 def test_without_edit_times_the_first_sorted_row_is_kept(spark):
-    rows = spark.createDataFrame([(1, None), (1, 20), (1, 10), (None, 5), (None, 4)], "id int, n int")
+    rows = spark.createDataFrame(
+        [(1, None), (1, 20), (1, 10), (None, 5), (None, 4)], "id int, n int"
+    )
     assert rows_of(current_rows(rows, "id")) == [(None, 4), (1, 10)]
 
 

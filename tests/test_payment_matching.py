@@ -35,7 +35,9 @@ def test_oldest_first_equals_going_through_the_payments_one_by_one(spark):
 
     def table(rows, key, amount):
         schema = f"nit_contraparte bigint, day date, {key} bigint, {amount} decimal(18,2)"
-        return spark.createDataFrame(rows, schema).selectExpr("*", "1L AS idempresa", "'venta' AS kind")
+        return spark.createDataFrame(rows, schema).selectExpr(
+            "*", "1L AS idempresa", "'venta' AS kind"
+        )
 
     invoices, payments = entries(150), entries(150)
     found = payment_matching.match_oldest_first(
@@ -47,7 +49,9 @@ def test_oldest_first_equals_going_through_the_payments_one_by_one(spark):
 
 def test_amounts_are_matched_before_the_rest_goes_to_the_oldest(spark, make_books):
     invoice = {"idpuntoventa": 1, "nitprov": 5, "fechaprov": "2025-03-01"}
-    payment = {"idempresa": 1, "nit_contraparte": 5, "tipo_transaccion": "Compra", "fecha": "2025-03-09"}
+    payment = {
+        "idempresa": 1, "nit_contraparte": 5, "tipo_transaccion": "Compra", "fecha": "2025-03-09"
+    }
     books = make_books(
         puntoventa=[{"idempresa": 1}],
         compra=[{**invoice, "numfact": 1, "totalfact": 500}, {**invoice, "totalfact": 100}],
@@ -79,7 +83,9 @@ def test_no_money_is_lost_and_no_invoice_is_overpaid(spark, awkward_books):
     uncited = payment_matching.uncited_payments(books.payments)
     assert paid == dict(rows_of(uncited, "iddetalle", "funds"))
     invoices = payment_matching.open_invoices(all_invoices(books), books.payments).collect()
-    assert settled and settled <= Counter({(i["kind"], i["invoice_id"]): i["owed"] for i in invoices})
+    assert settled and settled <= Counter(
+        {(i["kind"], i["invoice_id"]): i["owed"] for i in invoices}
+    )
 
 
 def test_hidden_invoice_numbers_are_recovered(spark, sample_books):

@@ -12,7 +12,10 @@ from tests.support.compare import rows_of
 def rows(spark, configure):
     """Half of the rows are in the null group, and a long stretch of them has no value."""
     configure(
-        {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        {
+            "spark.sql.shuffle.partitions": "12",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
     )
     return spark.range(1200).selectExpr(
         "id",
@@ -30,7 +33,8 @@ def test_aggregates_carry_across_slices(rows, groups):
         maximum=Earlier.maximum(value),
         latest=Earlier.latest(value),
     )
-    before = Window.partitionBy(groups).orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(groups).orderBy(F.desc("id"))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = rows.select(
         "*",
         F.count("*").over(before),

@@ -20,7 +20,9 @@ def test_every_pair_one_edit_apart_is_found_once(spark):
     chance = random.Random(1)
     long = "".join(chance.choices("abc", k=3000))
     texts = {"".join(chance.choices("abñ", k=chance.randrange(7))) for _ in range(300)}
-    texts |= {long, long[1:], long[:-1] + "z", long[:1500] + "z" + long[1500:], "a" * 400, "a" * 401}
+    texts |= {
+        long, long[1:], long[:-1] + "z", long[:1500] + "z" + long[1500:], "a" * 400, "a" * 401
+    }
     found = one_edit_pairs(spark.createDataFrame([(text,) for text in texts], "text string"))
     expected = [pair for pair in combinations(sorted(texts), 2) if one_edit_apart(*pair)]
     assert sorted(tuple(sorted(pair)) for pair in found.collect()) == expected
@@ -33,7 +35,9 @@ def test_every_similar_pair_of_sets_is_found(spark, threshold, min_size):
         {int(chance.paretovariate(0.5)) for _ in range(chance.randrange(1, 25))} for _ in range(120)
     ]
     members = [(owner, item) for owner, items in enumerate(sets) for item in items]
-    found = similar_sets(spark.createDataFrame(members, "owner long, item long"), threshold, min_size)
+    found = similar_sets(
+        spark.createDataFrame(members, "owner long, item long"), threshold, min_size
+    )
     expected = [
         (a, b, len(x & y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(enumerate(sets), 2)

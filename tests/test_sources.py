@@ -25,7 +25,9 @@ def test_a_source_that_lacks_a_column_is_refused(spark):
 
 
 def test_source_columns_are_cast_and_named_as_declared(spark):
-    books = Books(lambda _: spark.createDataFrame([(7, "x", 1)], "IdEmpresa int, x string, idPuntoVenta int"))
+    books = Books(
+        lambda _: spark.createDataFrame([(7, "x", 1)], "IdEmpresa int, x string, idPuntoVenta int")
+    )
     assert books.outlets.dtypes == [("idpuntoventa", "bigint"), ("idempresa", "bigint")]
 
 
@@ -68,7 +70,9 @@ def test_delimited_files_give_back_any_text(spark, lake):
 
 
 @pytest.mark.parametrize("connections", [1, 3])
-def test_a_database_table_is_read_whole_however_it_is_divided(spark, embedded_database, connections):
+def test_a_database_table_is_read_whole_however_it_is_divided(
+    spark, embedded_database, connections
+):
     # This midnight does not exist in the session's time zone.
     skipped_hour = datetime(2025, 9, 7, 0, 30, 0, 123456)
     rows = spark.createDataFrame(
@@ -99,7 +103,9 @@ def add_rows(stored, changes):
 
 @pytest.fixture
 def open_table(spark, lake):
-    return lambda span=10: MergedTable(lake, "ids", spark.range(0).schema, id_ranges("id", span=span))
+    return lambda span=10: MergedTable(
+        lake, "ids", spark.range(0).schema, id_ranges("id", span=span)
+    )
 
 
 def test_a_merge_rewrites_only_the_buckets_it_touches(spark, open_table):
@@ -123,30 +129,45 @@ def test_a_merge_that_fails_changes_nothing(spark, open_table):
     open_table().merge(spark.range(30), add_rows, mark="first")
     with pytest.raises(SparkRuntimeException):
         open_table().merge(
-            spark.range(30), lambda rows, _: rows.where("isnull(assert_true(id < 29))"), mark="second"
+            spark.range(30), lambda rows, _: rows.where(
+                "isnull(assert_true(id < 29))"
+            ), mark="second"
         )
     assert (open_table().read().count(), open_table().mark) == (30, "first")
 
 
 def test_the_normalised_form_feeds_the_same_dimensions(spark):
     tables = {
-        "empresa": "(1, 'Alfa', 10, 'Calle 1', 'Libre', 'Marzo'), (2, 'Beta', 20, NULL, 'Libre', NULL)"
-        " AS t(idempresa, razonSocial, nit, direccionFiscal, actividad, mesCierre)",
-        "empresaactividad": "(1, 7), (1, 3) AS t(idempresa, idactividad)",
-        "actividad": "(3, 'Minería'), (7, 'Pesca') AS t(idActividad, nombre)",
-        "bancarizacion_entidades_financieras": "(3, 'Banco', 'B', '90') AS t(identidad, nombre, sigla, nit)",
-        "cuenta": "(1, '1.2', 'Equipos') AS t(idcuenta, cod, nombre)",
-        "af_cuentas": "('1.2', 4.0, 25.0) AS t(codigo, vidautil, pdep)",
-        "persona": "(2, NULL, 'Rojas', 'Paz', 'Ana', '5') AS t(idpersona, fullname, paterno, materno, nombre, ci)",
-        "af_personal": "(2, 3, 3, 3, 9) AS t(idpersonal, cargo, area, relacionlab, nacionalidad)",
-        "af_cargo": "(3, 'Contadora') AS t(idcargo, descripcion)",
-        "af_area": "(3, 'Impuestos') AS t(idarea, descripcion)",
-        "af_laboral": "(3, 'Eventual') AS t(idlaboral, laboral)",
-        "af_nacionalidades": "(3, 'Perú') AS t(idnac, pais)",
-        "compraestandar": "(5, 'Sol') AS t(nitProv, razonSocialProv)",
-        "control_registros": "(TIMESTAMP_NTZ '2025-03-04 05:06:07') AS t(created_at)",
+        "empresa": (
+            "idempresa, razonSocial, nit, direccionFiscal, actividad, mesCierre",
+            "(1, 'Alfa', 10, 'Calle 1', 'Libre', 'Marzo'), (2, 'Beta', 20, NULL, 'Libre', NULL)",
+        ),
+        "empresaactividad": ("idempresa, idactividad", "(1, 7), (1, 3)"),
+        "actividad": ("idActividad, nombre", "(3, 'Minería'), (7, 'Pesca')"),
+        "bancarizacion_entidades_financieras": (
+            "identidad, nombre, sigla, nit",
+            "(3, 'Banco', 'B', '90')",
+        ),
+        "cuenta": ("idcuenta, cod, nombre", "(1, '1.2', 'Equipos')"),
+        "af_cuentas": ("codigo, vidautil, pdep", "('1.2', 4.0, 25.0)"),
+        "persona": (
+            "idpersona, fullname, paterno, materno, nombre, ci",
+            "(2, NULL, 'Rojas', 'Paz', 'Ana', '5')",
+        ),
+        "af_personal": ("idpersonal, cargo, area, relacionlab, nacionalidad", "(2, 3, 3, 3, 9)"),
+        "af_cargo": ("idcargo, descripcion", "(3, 'Contadora')"),
+        "af_area": ("idarea, descripcion", "(3, 'Impuestos')"),
+        "af_laboral": ("idlaboral, laboral", "(3, 'Eventual')"),
+        "af_nacionalidades": ("idnac, pais", "(3, 'Perú')"),
+        "compraestandar": ("nitProv, razonSocialProv", "(5, 'Sol')"),
+        "control_registros": ("created_at", "(TIMESTAMP_NTZ '2025-03-04 05:06:07')"),
     }
-    books = NormalizedBooks(lambda name: spark.sql(f"SELECT * FROM VALUES {tables[name]}"))
+
+    def read(name):
+        columns, rows = tables[name]
+        return spark.sql(f"SELECT * FROM VALUES {rows} AS t({columns})")
+
+    books = NormalizedBooks(read)
     assert rows_of(dimensions.companies(books), "actividad_economica") == [("Libre",), ("Minería",)]
     assert rows_of(dimensions.banks(books)) == [(3, "Banco", "B", "90")]
     assert rows_of(dimensions.accounts(books)) == [(1, "1.2", "Equipos", 4.0, 25.0)]

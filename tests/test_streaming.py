@@ -57,7 +57,8 @@ def test_a_followed_stream_runs_until_stopped_and_a_restart_adds_nothing(spark,
     options = StreamOptions(progress=lake.path("elsewhere"), follow=True)
 
     def wait_for_batch(number):
-        commit, deadline = Path(options.progress, ingest.BRONZE, "commits", str(number)), time.time() + 60
+        commit = Path(options.progress, ingest.BRONZE, "commits", str(number))
+        deadline = time.time() + 60
         while not commit.exists():
             assert time.time() < deadline
             time.sleep(0.05)
@@ -84,7 +85,9 @@ def test_totals_survive_a_failure_between_their_two_tables(spark, make_books, la
         ]
     )
     purchases.stream_supplier_totals(spark, books, lake.root)
-    send(books, "second", [{"posicion": 3, "payload": {"idcompra": 1, "nitProv": 6, "totalFact": 7}}])
+    send(
+        books, "second", [{"posicion": 3, "payload": {"idcompra": 1, "nitProv": 6, "totalFact": 7}}]
+    )
     merge = MergedTable.merge
 
     def merge_totals_only(table, *arguments, **settings):
@@ -139,7 +142,9 @@ def test_published_messages_can_be_streamed_back(spark, awkward_books, lake):
     published = topic.purchase_messages_publish(spark, awkward_books, lake.root)
     for *fields, payload in published.collect():
         assert json.loads(payload) == dict(zip(topic.FIELDS, fields))
-    assert_as_stated(ingest.purchase_stream_ingest(spark, lake.root), "published_fields", awkward_books)
+    assert_as_stated(
+        ingest.purchase_stream_ingest(spark, lake.root), "published_fields", awkward_books
+    )
 
 
 def test_kafka_records_take_the_topic_tables_shape(spark):

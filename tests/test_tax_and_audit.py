@@ -17,7 +17,9 @@ def test_unused_vat_credit_is_carried_over_idle_months(spark, make_books):
     sold = {"2025-01-05": 10, "2025-06-05": 30, "2025-07-05": 50}
     books = make_books(
         ventaestandar=[
-            {"idpuntoventa": 1, "fechacliente": day, "debitofiscal": tax} for day, tax in sold.items()
+            {
+                "idpuntoventa": 1, "fechacliente": day, "debitofiscal": tax
+            } for day, tax in sold.items()
         ],
         compra=[{"idpuntoventa": 1, "fechaprov": "2025-02-10", "creditofiscal": 45}],
         **OUTLET,
@@ -36,7 +38,9 @@ def test_a_purchase_moved_after_filing_changes_the_filed_month(spark, make_books
         seguimiento=[{"idempresa": 1, "ano": 2025, "mes": "01", "created_at": "2025-02-10"}],
         **OUTLET,
     )
-    assert rows_of(vat.closed_period_changes(spark, books), "credit_then", "credit_now") == [(13, 0)]
+    assert rows_of(
+        vat.closed_period_changes(spark, books), "credit_then", "credit_now"
+    ) == [(13, 0)]
 
 
 def test_missing_months_are_reported_as_runs(spark, make_books):
@@ -56,7 +60,9 @@ def test_depreciation_starts_the_month_after_entry_and_adds_up_to_the_cost(spark
         catalogo=[{"lista": "af_cuentas", "codigo": "1.A", "vidautil": 3.0}],
     )
     schedule = rows_of(assets.depreciation_schedule(spark, books), "anio", "depreciacion")
-    assert schedule == [(2025, Decimal("33.33")), (2026, Decimal("33.34")), (2027, Decimal("33.33"))]
+    assert schedule == [
+        (2025, Decimal("33.33")), (2026, Decimal("33.34")), (2027, Decimal("33.33"))
+    ]
 
 
 def test_split_purchases_are_those_within_seven_days(spark, make_books):
@@ -95,7 +101,9 @@ def test_shared_tax_ids_in_rings_and_chains(spark, make_books):
     books = make_books(
         empresa=[{"nit": nit} for nit in tax_ids.values()],
         puntoventa=[{"idempresa": company} for company in tax_ids],
-        compra=[{"idpuntoventa": c, "nitprov": nit, "fechaprov": "2025-05-05"} for c, nit in buys_from],
+        compra=[
+            {"idpuntoventa": c, "nitprov": nit, "fechaprov": "2025-05-05"} for c, nit in buys_from
+        ],
         seguimiento=[{"idempresa": company, "ano": 2025} for company in (1, 2, 4, 6)],
     )
     rings = trade.circular_invoicing_rings(spark, books)

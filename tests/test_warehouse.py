@@ -47,7 +47,9 @@ def test_sales_of_no_known_company_stay_apart_from_the_default_company(spark, ma
 
 def test_the_fiscal_view_takes_purchases_from_invoices_only(spark, make_books):
     declared = {"ano": 2026, "mes": "Julio", "compras": 500, "total": 7}
-    views.view_fiscal_control(spark, make_books(seguimiento=[declared], compra=[PURCHASE], **COMPANY))
+    views.view_fiscal_control(
+        spark, make_books(seguimiento=[declared], compra=[PURCHASE], **COMPANY)
+    )
     shown = rows_of(spark.table("v_control_fiscal"), "total_compras", "total_impuestos_apagar")
     assert shown == [(0, 7), (100, 100)]
 
@@ -60,15 +62,21 @@ def test_purchases_point_at_their_suppliers(spark, awkward_books):
 
 
 def test_checks_store_the_rows_at_fault(spark, make_books, lake):
-    books = make_books(compra=[PURCHASE, {**PURCHASE, "idcuenta": 77, "totalfact": None}], **COMPANY)
+    books = make_books(
+        compra=[PURCHASE, {**PURCHASE, "idcuenta": 77, "totalfact": None}], **COMPANY
+    )
     checks.check_foreign_keys(spark, books, lake.root)
     checks.check_required_and_lengths(spark, books, lake.root)
     for table, column in [("orphan_rows", "id_cuenta"), ("offending_rows", "total_factura")]:
         (stored,) = lake.read(table).collect()
-        assert (stored["column_name"], json.loads(stored["record"])["id_compra_oltp"]) == (column, 2)
+        assert (
+            stored["column_name"], json.loads(stored["record"])["id_compra_oltp"]
+        ) == (column, 2)
 
 
-def test_a_strict_reload_keeps_the_old_tables_and_a_lenient_one_replaces_them(spark, make_books, lake):
+def test_a_strict_reload_keeps_the_old_tables_and_a_lenient_one_replaces_them(
+    spark, make_books, lake
+):
     sound = make_books(compra=[PURCHASE, {**PURCHASE, "nitprov": None}], **COMPANY)
     faulty = make_books(compra=[PURCHASE, {**PURCHASE, "fechaprov": None}], **COMPANY)
 
@@ -94,7 +102,9 @@ def test_a_strict_reload_keeps_the_old_tables_and_a_lenient_one_replaces_them(sp
 def test_a_calendar_load_adds_only_new_days(spark, lake):
     def load(number, *days):
         offered = spark.createDataFrame([(day,) for day in days], "day string")
-        return rows_of(incremental.insert_new_days(lake, offered, number), "id_fecha", "load_number")
+        return rows_of(
+            incremental.insert_new_days(lake, offered, number), "id_fecha", "load_number"
+        )
 
     assert load(1, "2025-01-02 10:00:00", "2025-01-02", None) == [(20250102, 1)]
     assert load(2, "2025-01-01", "2025-01-02") == [(20250101, 2), (20250102, 1)]
