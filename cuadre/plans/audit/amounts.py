@@ -75,15 +75,16 @@ def monetary_unit_sample(purchases: DataFrame, interval: Decimal) -> DataFrame:
     positive = purchases.where(amount > 0).select("idcompra", "nitprov", amount)
     laid_out = Sequences.of(positive, [], "idcompra").with_earlier(start=Earlier.total(amount)).rows
     start, end = F.col("start"), (F.col("start") + amount).cast(MONEY_TOTAL)
-
-    def points_up_to(position: Column) -> Column:
-        # A decimal quotient is rounded, so just below a point it can come out one too high.
-        points = F.floor(position / F.lit(interval)).cast("bigint")
-        return points - (points * F.lit(interval) > position).cast("int")
-
-    hits = points_up_to(end) - points_up_to(start)
-    drawn = laid_out.select(*positive.columns, end.alias("cumulative"), hits.alias("hits"))
-    return drawn.where(F.col("hits") > 0)
+    # Exact division is slow, so floating point first rules out what is clearly between two points.
+    first, last = (position.cast("double") / float(interval) for position in (start, end))
+    near_a_point = F.floor(last * (1 + 1e-12)) > F.floor(first * (1 - 1e-12))
+    hits = F.expr(f"cumulative DIV {interval:f} - start DIV {interval:f}")
+    return (
+        laid_out.where(near_a_point)
+        .withColumn("cumulative", end)
+        .select(*positive.columns, "cumulative", hits.alias("hits"))
+        .where(F.col("hits") > 0)
+    )
 
 
 def purchase_amount_outliers(

@@ -22,9 +22,10 @@ def all_invoices(books: Books) -> DataFrame:
         "numfact", "fechaprov AS day", "totalfact AS amount",
     )
     sales = books.sales.selectExpr(
-        "'venta'", "idventa", "idpuntoventa", "nitcliente", "numfact", "fechacliente", "importetotal"
+        "'venta' AS kind", "idventa AS invoice_id", "idpuntoventa", "nitcliente AS nit_contraparte",
+        "numfact", "fechacliente AS day", "importetotal AS amount",
     )
-    return books.with_company(purchases.union(sales)).drop("idpuntoventa")
+    return books.with_company(purchases.unionByName(sales)).drop("idpuntoventa")
 
 
 def with_kind(payments: DataFrame) -> DataFrame:

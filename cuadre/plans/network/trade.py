@@ -17,12 +17,17 @@ from cuadre.sources.books import Books, Source
 from cuadre.sources.scratch import materialize
 
 
-def client_trade(purchases: DataFrame, companies: DataFrame) -> DataFrame:
+def suppliers_of_companies(books: Books, purchases: DataFrame) -> DataFrame:
+    """The distinct pairs of ``idempresa`` and ``nitprov``. Repeats go before anything is joined."""
+    per_outlet = purchases.select("idpuntoventa", "nitprov").dropna().distinct()
+    return books.of_known_company(per_outlet).select("idempresa", "nitprov").distinct()
+
+
+def client_trade(suppliers: DataFrame, companies: DataFrame) -> DataFrame:
     """Each company and its ``nit``, with each client tax id (``seller``) that it buys from."""
     companies = companies.select("idempresa", "nit")
-    sellers = companies.select(F.col("nit").alias("seller")).distinct()
-    bought = purchases.select("idempresa", F.col("nitprov").alias("seller"))
-    from_clients = lookup(bought, sellers, "seller", "left_semi").distinct()
+    clients = companies.select(F.col("nit").alias("seller")).distinct()
+    from_clients = lookup(suppliers.toDF("idempresa", "seller"), clients, "seller", "left_semi")
     return materialize(lookup(from_clients, companies, "idempresa", "inner"), "client-trade")
 
 
@@ -80,16 +85,17 @@ def downstream_of(suspects: DataFrame, trade: DataFrame) -> DataFrame:
 def circular_invoicing_rings(spark: SparkSession, source: Source) -> DataFrame:
     """Find rings of clients that invoice each other in a circle, a sign of made-up input VAT."""
     books = Books.open(spark, source)
-    return invoicing_rings(client_trade(books.of_known_company(books.purchases), books.companies))
+    suppliers = suppliers_of_companies(books, books.purchases)
+    return invoicing_rings(client_trade(suppliers, books.companies))
 
 
 def non_filer_exposure(spark: SparkSession, source: Source, year: int = 2025) -> DataFrame:
     """Trace who buys, directly or down a chain, from clients that invoiced but filed nothing."""
     books = Books.open(spark, source)
-    purchases = books.of_known_company(books.purchases.where(F.year("fechaprov") == year))
+    suppliers = suppliers_of_companies(books, books.purchases.where(F.year("fechaprov") == year))
     filers = books.followups.where(F.col("ano") == year).select("idempresa").distinct()
     silent = books.companies.join(filers, "idempresa", "left_anti")
-    return downstream_of(silent, client_trade(purchases, books.companies))
+    return downstream_of(silent, client_trade(suppliers, books.companies))
 
 
 def approx_related_companies(
@@ -100,7 +106,6 @@ def approx_related_companies(
     Similarity is the share of their suppliers that both have. No qualifying pair is missed.
     """
     books = Books.open(spark, source)
-    bought = books.of_known_company(books.purchases.where(F.isnotnull("nitprov")))
-    suppliers = bought.selectExpr("idempresa AS owner", "nitprov AS item").distinct()
+    suppliers = suppliers_of_companies(books, books.purchases).toDF("owner", "item")
     pairs = similar_sets(suppliers, similarity, min_suppliers)
     return pairs.withColumnsRenamed({"owner_a": "empresa_a", "owner_b": "empresa_b"})

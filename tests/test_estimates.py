@@ -19,7 +19,7 @@ def many_purchases(spark):
         "IF(id < 3, 2, NULLIF(id % 2, 0)) AS idcuenta",
         "make_date(2023 + id % 2, 1, 1) AS fechaprov",
         "pmod(hash(id), 90000) AS nitprov",
-        "CAST(IF(id < 3, 9999999999999999.99 - id, hash(id) * 0.01) AS DECIMAL(18, 2)) AS totalfact",
+        "IF(id < 3, 9999999999999999.99 - id, hash(id) * 0.01)::DECIMAL(18, 2) AS totalfact",
     )
 
 

@@ -21,7 +21,7 @@ def check_job(spark, name, folder):
 
 @pytest.fixture(scope="module", params=["sample_books", "awkward_books", "empty_books"])
 def checks(request, spark):
-    """The selected jobs' checks on one set of books. Small jobs mostly wait, so several run at once."""
+    """The selected jobs' checks on one set of books. They are small, so several run at once."""
     folder = request.getfixturevalue(request.param)
     selected = [
         item.callspec.params for item in request.session.items if "checks" in item.fixturenames
