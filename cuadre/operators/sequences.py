@@ -18,6 +18,7 @@ from cuadre.sources.scratch import materialize_measured
 
 _SLICE = "_slice"
 _PLACE = "_place_in_slice"
+_ONLY_GROUP = "_only_group"
 
 # monotonically_increasing_id counts the rows of a partition in its low 33 bits.
 _PLACES_PER_SLICE = 2**33
@@ -76,6 +77,8 @@ class Sequences:
         must find the same rows in its slice as the totals were taken from.
         """
         ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+        if not groups:
+            ordered, groups = ordered.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP]
         numbered = ordered.withColumns(
             {
                 _SLICE: F.spark_partition_id(),
@@ -89,7 +92,7 @@ class Sequences:
 
     @property
     def rows(self) -> DataFrame:
-        return self._sliced.drop(_SLICE, _PLACE)
+        return self._sliced.drop(_SLICE, _PLACE, _ONLY_GROUP)
 
     def where(self, condition: Column) -> Sequences:
         """Keep some rows, in the same order."""
@@ -112,10 +115,8 @@ class Sequences:
         """Add each aggregate as it stood for the row's group at the start of the row's slice."""
         if self._slices == 1:
             return self._sliced.withColumns(dict.fromkeys(columns, F.lit(None)))
-        cut = self._sliced
-        if self._groups:
-            cut_groups = F.broadcast(self._cut_groups)
-            cut = lookup(cut, cut_groups, self._groups, "left_semi", match_nulls=True)
+        cut_groups = F.broadcast(self._cut_groups)
+        cut = lookup(self._sliced, cut_groups, self._groups, "left_semi", match_nulls=True)
         keys = [*self._groups, _SLICE]
         # Only the first and last group of a slice can be cut: at most two rows per slice.
         per_slice = cut.groupBy(keys).agg(

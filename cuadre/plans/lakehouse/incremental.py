@@ -14,14 +14,15 @@ from cuadre.operators.joins import lookup
 from cuadre.plans.lakehouse import silver
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
-from cuadre.sources.merged import MergedTable, hashed, id_ranges
+from cuadre.sources.merged import MergedTable
 from cuadre.sources.schemas import LONG, TEXT, schema_of
 from cuadre.sources.scratch import materialize, materialize_measured
 
 _SUPPLIER = ["nitprov", "razonsocialprov"]
 
-# Up to this many replaced ids are broadcast, which spares the stored rows a shuffle.
-_BROADCAST_IDS = 1_000_000
+
+def _latest_states(states: DataFrame) -> DataFrame:
+    return current_rows(states, "idcompra")
 
 
 def merge_purchases(lake: Lake, batch: DataFrame, batch_number: int) -> DataFrame:
@@ -34,91 +35,75 @@ def merge_purchases(lake: Lake, batch: DataFrame, batch_number: int) -> DataFram
     offered = silver.PURCHASES.clean(batch).withColumns(
         {"first_batch": F.lit(batch_number), "updates": F.lit(0)}
     )
-    table = MergedTable(lake, "silver/compras_merged", offered.schema, id_ranges("idcompra"))
-    changes, (effective, replacing) = materialize_measured(
-        _effective_changes(offered, table.read_near(batch)),
-        "purchase-changes",
-        F.array(F.count("*"), F.count_if(F.col("updates") > 0)),
+    table = MergedTable(lake, "silver/compras_merged", offered.schema, _latest_states)
+    known = table.read_matching(batch, "idcompra").select(
+        "idcompra", F.struct("updated_at", "first_batch", "updates").alias("known")
     )
-    if effective:
-        replaced = changes.where(F.col("updates") > 0).select("idcompra")
-        if replacing <= _BROADCAST_IDS:
-            replaced = F.broadcast(replaced)
-        table.merge(
-            changes,
-            lambda stored, new: stored.join(replaced, "idcompra", "left_anti").unionByName(new),
-            reread=True,
-        )
-    return table.read()
-
-
-def _effective_changes(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offered rows that are new or later than the stored ones, with updated counters."""
-    known = stored.selectExpr("idcompra", "struct(updated_at, first_batch, updates) AS known")
     counters = {
         "first_batch": F.coalesce("known.first_batch", "first_batch"),
         "updates": F.coalesce(F.col("known.updates") + 1, "updates"),
     }
-    return (
+    table.merge(
         offered.join(known, "idcompra", "left")
         .where(F.isnull("known") | (F.col("updated_at") > F.col("known.updated_at")))
         .withColumns(counters)
-        .drop("known")
     )
+    return table.read()
 
 
-def supplier_summary(lake: Lake, buckets: int = 8) -> MergedTable:
+def supplier_summary(lake: Lake) -> MergedTable:
     """The stored number and gross total of purchases per supplier tax id and name."""
     schema = schema_of(nitprov=LONG, razonsocialprov=TEXT, invoices=LONG, total=MONEY_TOTAL)
-    return MergedTable(lake, "gold/compras_merged", schema, hashed(*_SUPPLIER, buckets=buckets))
+    return MergedTable(lake, "gold/compras_merged", schema, _net_figures)
 
 
 def summarize_suppliers(purchases: DataFrame) -> DataFrame:
     """The rows of the supplier summary for these purchases."""
-    return purchases.groupBy(_SUPPLIER).agg(
-        F.count("*").alias("invoices"), total("totalfact").alias("total")
+    return _net_figures(_figures(purchases, 1))
+
+
+def _figures(purchases: DataFrame, sign: int) -> DataFrame:
+    return purchases.select(
+        *_SUPPLIER, F.lit(sign).alias("invoices"), (F.col("totalfact") * sign).alias("total")
+    )
+
+
+def _net_figures(figures: DataFrame) -> DataFrame:
+    """The sum of each supplier's figures. A supplier whose figures cancel out has no row."""
+    return (
+        figures.groupBy(_SUPPLIER)
+        .agg(F.sum("invoices").alias("invoices"), total("total").alias("total"))
+        .where("invoices <> 0 OR total <> 0")
     )
 
 
-def summary_changes(summary: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
-    """What must change in the summary when ``added`` purchase states replace ``withdrawn`` ones.
+def update_summary(
+    table: MergedTable, withdrawn: DataFrame, added: DataFrame, mark: str | None = None
+) -> DataFrame:
+    """Let the ``added`` purchase states replace the ``withdrawn`` ones in the stored summary.
 
     Returns one 'insert', 'update' or 'delete' per affected supplier, with its old and new figures.
     """
-    moves = added.selectExpr(*_SUPPLIER, "1 AS step", "totalfact").union(
-        withdrawn.selectExpr(*_SUPPLIER, "-1", "-totalfact")
-    )
-    net = (
-        moves.groupBy(_SUPPLIER)
-        .agg(F.sum("step").alias("more_invoices"), total("totalfact").alias("more_total"))
-        .where((F.col("more_invoices") != 0) | (F.col("more_total") != 0))
-    )
-    new_count = or_zero("invoices") + F.col("more_invoices")
-    new_total = (or_zero("total") + F.col("more_total")).cast(MONEY_TOTAL)
-    change = F.when(F.isnull("invoices"), "insert").when(new_count == 0, "delete")
-    return lookup(net, summary, _SUPPLIER, match_nulls=True).select(
+    net = _net_figures(_figures(added, 1).unionByName(_figures(withdrawn, -1)))
+    net = materialize(net, "summary-changes")
+    before = table.read().toDF(*_SUPPLIER, "old_count", "old_total")
+    table.merge(net, mark)
+
+    new_count = or_zero("old_count") + F.col("invoices")
+    new_total = (or_zero("old_total") + F.col("total")).cast(MONEY_TOTAL)
+    change = F.when(F.isnull("old_count"), "insert").when(new_count == 0, "delete")
+    return lookup(net, before, _SUPPLIER, match_nulls=True).select(
         *_SUPPLIER,
         change.otherwise("update").alias("change"),
-        F.col("invoices").alias("old_count"),
-        F.col("total").alias("old_total"),
+        "old_count",
+        "old_total",
         F.when(new_count > 0, new_count).alias("new_count"),
         F.when(new_count > 0, new_total).alias("new_total"),
     )
 
 
-def apply_changes(summary: DataFrame, changes: DataFrame) -> DataFrame:
-    """The summary after the changes. They carry final figures, so applying them twice is safe."""
-    untouched = lookup(summary, changes.select(_SUPPLIER), _SUPPLIER, "left_anti", match_nulls=True)
-    kept = changes.where(F.col("change") != "delete")
-    return untouched.union(kept.select(*_SUPPLIER, "new_count", "new_total"))
-
-
 def update_gold_suppliers(
-    spark: SparkSession,
-    source: Source,
-    target: str | None = None,
-    since: date = date(2025, 10, 1),
-    buckets: int = 8,
+    spark: SparkSession, source: Source, target: str | None = None, since: date = date(2025, 10, 1)
 ) -> DataFrame:
     """Bring the stored supplier summary up to date, and list the suppliers that changed.
 
@@ -126,21 +111,16 @@ def update_gold_suppliers(
     edited after that are applied. The first run starts it from those before ``since``.
     """
     states = Books.open(spark, source).table("compra")
-    table = supplier_summary(Lake.at(spark, target), buckets)
+    states = states.select("idcompra", *_SUPPLIER, "totalfact", "updated_at")
+    table = supplier_summary(Lake.at(spark, target))
     if table.mark is None:
-        covered = F.col("updated_at") < start_of(since)
-        opening = summarize_suppliers(current_rows(states.where(covered), "idcompra"))
-        table.merge(opening, lambda _, rows: rows, mark=since.isoformat())
-    covered = F.col("updated_at") < F.lit(table.mark).cast("timestamp_ntz")
+        opening = _latest_states(states.where(F.col("updated_at") < start_of(since)))
+        table.merge(summarize_suppliers(opening), mark=since.isoformat())
 
-    recent = states.where(~covered).select("idcompra", *_SUPPLIER, "totalfact", "updated_at")
+    covered = F.col("updated_at") < F.lit(table.mark).cast("timestamp_ntz")
     next_instant = F.max("updated_at") + F.expr("INTERVAL 1 MICROSECOND")
     added, mark = materialize_measured(
-        current_rows(recent, "idcompra"), "recent-purchases", next_instant.cast("string")
+        _latest_states(states.where(~covered)), "recent-purchases", next_instant.cast("string")
     )
     earlier = lookup(states.where(covered), added.select("idcompra"), "idcompra", "left_semi")
-    changes = materialize(
-        summary_changes(table.read(), current_rows(earlier, "idcompra"), added), "summary-changes"
-    )
-    table.merge(changes, apply_changes, mark=mark or table.mark, reread=True)
-    return changes
+    return update_summary(table, _latest_states(earlier), added, mark or table.mark)

@@ -1,8 +1,8 @@
 """Scoring each purchase by how unlike its company's other purchases it is.
 
 Each aspect gives a surprise in nats: minus the logarithm of how likely the purchase's value is,
-given the company's other purchases. The score is their sum. Profiles hold only counts and sums,
-so a purchase's own share is subtracted again and an odd invoice cannot vouch for itself.
+beyond what is usual for its company. The score is their sum. Profiles hold only counts and sums,
+so a purchase's own share can be subtracted again, and an odd invoice cannot vouch for itself.
 """
 
 from __future__ import annotations
@@ -15,8 +15,11 @@ from cuadre.operators.joins import lookup
 from cuadre.sources.books import Books, Source
 from cuadre.sources.scratch import materialize
 
-_HABIT = ["idempresa", "nitprov", "idcuenta"]
-_WEEKDAYS = range(7)
+_COMPANY = ["idempresa"]
+_SUPPLIER = [*_COMPANY, "nitprov"]
+_ACCOUNT = [*_SUPPLIER, "idcuenta"]
+_SHOWN = ["idcompra", *_ACCOUNT, "fechaprov", "totalfact"]
+_WEEKDAYS = [f"weekday_{day}" for day in range(7)]
 
 # With little history, a logarithm is taken to vary by about this much, which is a factor of e.
 _PRIOR_VARIANCE = 1.0
@@ -35,26 +38,30 @@ def _moments(name: str) -> list[Column]:
 
 
 def _profiles(purchases: DataFrame) -> DataFrame:
-    """Per company, supplier and account: its own counts and sums, and those of the wider levels."""
-    habits = purchases.groupBy(_HABIT).agg(
+    """Per company, supplier and account: its own counts and sums, and those of the wider levels.
+
+    A level's ``variety`` is the entropy of its choices among the level below, which is the
+    surprise that one of its purchases gives on average.
+    """
+    accounts = purchases.groupBy(_ACCOUNT).agg(
         F.count("*").alias("n"),
         *_moments("size"),
         *_moments("delay"),
-        *(F.count_if(F.col("weekday") == day).alias(f"weekday_{day}") for day in _WEEKDAYS),
+        *(F.count_if(F.col("weekday") == day).alias(name) for day, name in enumerate(_WEEKDAYS)),
     )
-    profiles = habits = materialize(habits, "buying-habits")
-    measures = [name for name in habits.columns if name not in _HABIT]
-    for level, keys in [("supplier", _HABIT[:2]), ("company", _HABIT[:1])]:
-        wider = habits.groupBy(keys).agg(
-            *(F.sum(name).alias(f"{level}_{name}") for name in measures)
-        )
-        profiles = lookup(profiles, wider, keys, match_nulls=True)
+    profiles = narrower = materialize(accounts, "buying-habits")
+    sums = [F.sum(name).alias(name) for name in accounts.columns if name not in _ACCOUNT]
+    variety = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
+    for level, keys in [("supplier", _SUPPLIER), ("company", _COMPANY)]:
+        narrower = narrower.groupBy(keys).agg(*sums, variety.alias("variety"))
+        labels = {name: f"{level}_{name}" for name in narrower.columns if name not in keys}
+        profiles = lookup(profiles, narrower.withColumnsRenamed(labels), keys, match_nulls=True)
     return profiles
 
 
-def _rarity(count: Column, among: Column, choices: int) -> Column:
-    """The surprise at a choice made ``count`` times in ``among``, this purchase included."""
-    return -F.log((count - 1 + 1 / choices) / among)
+def _rarity(times: Column, among: Column, usual: Column) -> Column:
+    """The surprise, beyond the usual, at a choice made so many ``times`` including this one."""
+    return F.greatest(F.log(among) - F.log(times - 0.5) - usual, F.lit(0.0))
 
 
 def _with_deviation(rows: DataFrame, name: str, level: str) -> DataFrame:
@@ -62,19 +69,18 @@ def _with_deviation(rows: DataFrame, name: str, level: str) -> DataFrame:
 
     The company's mean counts as one more of them, which carries a supplier with no history.
     """
-    value = F.col(name)
-    company_mean = F.try_divide(
-        F.col(f"company_{name}_sum") - value, F.col(f"company_{name}_n") - 1
-    )
+    value, mean = F.col(name), F.col("mean")
+    company_sum, company_count = F.col(f"company_{name}_sum"), F.col(f"company_{name}_n")
+    company_mean = F.coalesce(F.try_divide(company_sum - value, company_count - 1), value)
     count = F.when(value.isNotNull(), F.col(f"{level}_{name}_n"))
     others_sum = F.col(f"{level}_{name}_sum") - value
     others_squares = F.col(f"{level}_{name}_squares") - value * value
-    mean = F.col("mean")
+
     scatter = F.greatest(others_squares - mean * (2 * others_sum - (count - 1) * mean), F.lit(0.0))
     distance = (value - mean) * (value - mean) * count / (scatter + _PRIOR_VARIANCE)
-    centred = rows.withColumn("mean", (others_sum + F.coalesce(company_mean, value)) / count)
     surprise = (_TAIL_WEIGHT + 1) / 2 * F.log1p(distance / _TAIL_WEIGHT)
-    return centred.withColumn(f"odd_{name}", surprise)
+    centred = rows.withColumn("mean", (others_sum + company_mean) / count)
+    return centred.withColumn(f"odd_{name}", or_zero(surprise))
 
 
 def score_purchases(purchases: DataFrame) -> DataFrame:
@@ -84,34 +90,30 @@ def score_purchases(purchases: DataFrame) -> DataFrame:
     nothing. Purchases of no known company are compared with one another.
     """
     described = purchases.select(
-        "idcompra", *_HABIT, "fechaprov", "totalfact",
+        *_SHOWN,
         F.asinh("totalfact").alias("size"),
         F.asinh(F.datediff("updated_at", "fechaprov")).alias("delay"),
         F.weekday("fechaprov").alias("weekday"),
     )
     described = materialize(described, "described-purchases")
-    by_weekday = [F.col(f"company_weekday_{day}") for day in _WEEKDAYS]
-    odd_weekday = _rarity(F.array(*by_weekday)[F.col("weekday")], F.nullifzero(sum(by_weekday)), 7)
+    compared = lookup(described, _profiles(described), _ACCOUNT, "inner", match_nulls=True)
+    compared = _with_deviation(_with_deviation(compared, "size", "supplier"), "delay", "company")
+
+    same_weekday = F.array(*(f"company_{name}" for name in _WEEKDAYS))[F.col("weekday")]
+    odd_weekday = _rarity(same_weekday, F.col("company_delay_n"), F.log(F.lit(len(_WEEKDAYS))))
     surprises = {
-        "supplier": _rarity(F.col("supplier_n"), F.col("company_n"), 2),
-        "account": _rarity(F.col("n"), F.col("supplier_n"), 2),
+        "supplier": _rarity(F.col("supplier_n"), F.col("company_n"), F.col("company_variety")),
+        "account": _rarity(F.col("n"), F.col("supplier_n"), F.col("supplier_variety")),
         "amount": F.col("odd_size"),
         "timing": odd_weekday + F.col("odd_delay"),
     }
-    compared = lookup(described, _profiles(described), _HABIT, "inner", match_nulls=True)
-    compared = _with_deviation(_with_deviation(compared, "size", "supplier"), "delay", "company")
     scored = compared.select(
-        "idcompra", *_HABIT, "fechaprov", "totalfact",
-        *(or_zero(surprise).alias(f"{aspect}_score") for aspect, surprise in surprises.items()),
+        *_SHOWN, *(surprise.alias(f"{aspect}_score") for aspect, surprise in surprises.items())
     )
     parts = {aspect: F.col(f"{aspect}_score") for aspect in surprises}
-    largest = F.greatest(
-        *(
-            F.struct(part.alias("score"), F.lit(aspect).alias("aspect"))
-            for aspect, part in parts.items()
-        )
-    )
-    return scored.withColumns({"score": sum(parts.values()), "reason": largest["aspect"]})
+    largest = F.greatest(*parts.values())
+    reason = F.coalesce(*(F.when(part == largest, aspect) for aspect, part in parts.items()))
+    return scored.withColumns({"score": sum(parts.values()), "reason": reason})
 
 
 def purchase_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,7 +13,7 @@ from cuadre.operators.sequences import Earlier, Sequences
 from cuadre.plans.warehouse.dimensions import SUPPLIER_KEY, distinct_suppliers
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
-from cuadre.sources.merged import MergedTable, id_ranges
+from cuadre.sources.merged import MergedTable, keep_all
 from cuadre.sources.schemas import INT, LONG, TEXT, schema_of
 
 
@@ -32,7 +32,7 @@ def insert_new_days(lake: Lake, moments: DataFrame, load_number: int) -> DataFra
 def numbered_suppliers(lake: Lake) -> MergedTable:
     """The supplier dimension whose keys run from 1 without gaps."""
     schema = schema_of(id_proveedor=LONG, nit_proveedor=LONG, razon_social=TEXT, load_number=INT)
-    return MergedTable(lake, "suppliers_by_load", schema, id_ranges("id_proveedor"))
+    return MergedTable(lake, "suppliers_by_load", schema, keep_all)
 
 
 def add_new_suppliers(table: MergedTable, invoices: DataFrame, load_number: int) -> None:
@@ -50,7 +50,7 @@ def add_new_suppliers(table: MergedTable, invoices: DataFrame, load_number: int)
         "razon_social",
         F.lit(load_number).alias("load_number"),
     )
-    table.merge(numbered, lambda kept, added: kept.unionByName(added))
+    table.merge(numbered)
 
 
 def supplier_keys_extend(

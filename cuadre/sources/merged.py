@@ -1,131 +1,108 @@
-"""A Parquet table that batches are merged into, one bucket of keys at a time."""
+"""A Parquet table that batches are merged into, at a cost that follows the batch's size."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
-from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuadre.sources.files import Folder
 from cuadre.sources.lake import Lake, no_rows
-from cuadre.sources.scratch import cached
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Combine = Callable[[DataFrame], DataFrame]
 
-ONE_BUCKET = "0"
 
-
-def id_ranges(column: str, buckets: int = 1024, span: int = 250_000) -> str:
-    """Bucket by runs of ``span`` ids, so that a batch of recent ids touches few buckets."""
-    return f"pmod({column} div {span}, {buckets})"
-
-
-def hashed(*columns: str, buckets: int) -> str:
-    """Bucket evenly by key, for keys that have no useful order."""
-    return f"pmod(xxhash64({', '.join(columns)}), {buckets})"
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The ``combine`` of a table whose batches only ever bring new keys."""
+    return rows
 
 
 @dataclass(frozen=True)
 class _Version:
-    """The folder that holds each bucket after a merge."""
+    """The table after a merge: its folders with their row counts, oldest first."""
 
-    bucketing: str
     number: int = 0
     mark: str | None = None
-    folders: dict[str, str] = field(default_factory=dict)
+    parts: dict[str, int] = field(default_factory=dict)
 
 
 class MergedTable:
-    """A table with one writer, where a merge rewrites only the buckets that its batch touches.
+    """A keyed table with one writer, which Parquet alone could not update safely.
 
-    New bucket files go to a new folder, and a small version file then names the folders in
-    force. So a merge that stops midway changes nothing, and readers keep a consistent table.
-    ``bucketing`` is a SQL expression over the key columns, from ``id_ranges`` or ``hashed``. It
-    is fixed by the first merge.
+    ``combine`` reduces rows that share a key to one, such as the latest or their sum, and must
+    not depend on how the rows are grouped into steps. A batch is written as a new part, and
+    combined at once with earlier parts of up to twice its size. So a small batch never rewrites
+    a large table, and readers have only a logarithmic number of parts left to combine.
+
+    A small version file, written last, names the parts in force. A merge that stops midway
+    therefore changes nothing, and no file is ever replaced under a reader.
     """
 
-    def __init__(self, lake: Lake, name: str, schema: StructType, bucketing: str):
+    def __init__(self, lake: Lake, name: str, schema: StructType, combine: Combine):
         self.name = name
         self._spark = lake.spark
         self._path = lake.path(name)
         self._schema = schema.toNullable()
+        self._combine = combine
         self._log = Folder(self._spark, f"{self._path}/_versions")
-        self._version = _Version(bucketing)
+        self._version = _Version()
         if names := self._log.names():
             self._version = _Version(**json.loads(self._log.read_text(names[-1])))
 
-    def read(self) -> DataFrame:
-        """The whole table."""
-        return self._read(self._version.folders)
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The part of the table that can hold the keys of ``rows``."""
-        return self._read(self._stored_buckets(rows))
-
     @property
     def mark(self) -> str | None:
         """How far the input had been read at the last merge, as that merge recorded it."""
         return self._version.mark
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Combine,
-        *,
-        mark: str | None = None,
-        reread: bool = False,
-    ) -> None:
-        """Replace the touched buckets by ``combine(their stored rows, changes)``.
+    def read(self) -> DataFrame:
+        """The whole table."""
+        rows = self._read(self._version.parts)
+        return rows if len(self._version.parts) <= 1 else self._combine(rows).to(self._schema)
+
+    def read_matching(self, rows: DataFrame, key: str) -> DataFrame:
+        """The stored rows whose ``key`` occurs in ``rows``. Files outside its range are skipped."""
+        if not self._version.parts:
+            return self.read()
+        in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+        stored = self._read(self._version.parts).where(in_range)
+        return self._combine(stored.join(rows.select(key).distinct(), key, "left_semi"))
+
+    def merge(self, changes: DataFrame, mark: str | None = None) -> None:
+        """Merge a batch that has one row per key.
 
         ``mark`` is committed together with the rows, so a caller can tell after a failure whether
-        its batch went in. The changes are needed twice, and are cached unless ``reread`` says
-        that reading them again is cheap.
+        its batch went in.
         """
-        version = self._version
-        folder = uuid4().hex
-        with nullcontext() if reread or not version.folders else cached(changes):
-            touched = self._stored_buckets(changes)
-            (
-                combine(self._read(touched), changes)
-                .to(self._schema)
-                .withColumn("bucket", F.expr(version.bucketing))
-                .hint("rebalance", "bucket")
-                .write.partitionBy("bucket")
-                .parquet(f"{self._path}/{folder}")
-            )
-        folders = {name: at for name, at in version.folders.items() if name not in touched}
-        folders |= dict.fromkeys(self._buckets_in(folder), folder)
-        merged = _Version(version.bucketing, version.number + 1, mark, folders)
-        self._log.publish_text(f"{merged.number:012d}.json", json.dumps(asdict(merged)))
-        self._version = merged
+        parts = dict(self._version.parts)
+        newest = self._write(changes)
+        while parts and next(reversed(parts.values())) <= 2 * sum(newest.values()):
+            newest.update([parts.popitem()])
+        if len(newest) > 1:
+            newest = self._write(self._combine(self._read(newest)))
+        version = _Version(self._version.number + 1, mark, parts | newest)
+        self._log.publish_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
+        self._version = version
 
     def superseded_paths(self) -> list[str]:
-        """Bucket folders that the table no longer uses, for a retention job to clear."""
-        return [
-            f"{self._path}/{folder}/{bucket}"
-            for folder in Folder(self._spark, self._path).names()
-            for bucket in self._buckets_in(folder)
-            if self._version.folders.get(bucket) != folder
-        ]
-
-    def _buckets_in(self, folder: str) -> list[str]:
-        return Folder(self._spark, f"{self._path}/{folder}").names()
-
-    def _stored_buckets(self, rows: DataFrame) -> set[str]:
-        """The stored buckets that the rows fall in. One value per bucket is collected."""
-        if not self._version.folders:
-            return set()
-        numbers = rows.select(F.expr(self._version.bucketing)).distinct().collect()
-        return {f"bucket={number}" for (number,) in numbers} & self._version.folders.keys()
-
-    def _read(self, buckets: Iterable[str]) -> DataFrame:
-        paths = [f"{self._path}/{self._version.folders[name]}/{name}" for name in sorted(buckets)]
+        """The folders that the table no longer uses, for a retention job to clear."""
+        names = Folder(self._spark, self._path).names()
+        return [f"{self._path}/{name}" for name in names if name not in self._version.parts]
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        """Write a part, and return it with its row count. An empty one is left out."""
+        part, written = uuid4().hex, Observation()
+        counted = rows.to(self._schema).observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(f"{self._path}/{part}")
+        count = written.get["rows"]
+        return {part: count} if count else {}
+
+    def _read(self, parts: Iterable[str]) -> DataFrame:
+        paths = [f"{self._path}/{part}" for part in parts]
         if not paths:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)

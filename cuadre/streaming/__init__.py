@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the topic of purchase messages.
 
-A message may arrive any time after it was sent, so no job sets a watermark. Where that would
-let a state store grow for ever, the job keeps its state in a table instead. Every job can be
-stopped and started again with the same target, without losing or repeating a message.
+A message may arrive any time after it was sent, so no job sets a watermark. Without one a state
+store would grow for ever, so jobs keep their state in tables instead. Every job can be stopped
+and started again with the same target, without losing or repeating a message.
 """

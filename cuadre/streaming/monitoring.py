@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from cuadre.functions.dates import iso_day
 from cuadre.functions.money import BANK_THRESHOLD
 from cuadre.operators.joins import lookup
-from cuadre.sources.merged import ONE_BUCKET, hashed, id_ranges
-from cuadre.streaming.runner import DRAIN, StreamJob, StreamOptions
+from cuadre.sources.merged import MergedTable, keep_all
+from cuadre.sources.scratch import cached
+from cuadre.streaming.runner import DRAIN, Batch, StreamJob, StreamOptions
 from cuadre.streaming.topic import decode
 from cuadre.streaming.totals import RunningTotals
 
@@ -53,17 +54,16 @@ def bursts(decoded: DataFrame, silence_days: int) -> DataFrame:
     )
 
 
-def join_spells(stored: DataFrame, new: DataFrame, silence_days: int) -> DataFrame:
-    """Unite the spells and bursts of an outlet that no longer silence separates.
+def join_spells(stretches: DataFrame, silence_days: int) -> DataFrame:
+    """Unite an outlet's bursts or spells unless more than ``silence_days`` lie between them.
 
-    An outlet has at most one of each per slot, however many messages it sends.
+    Their number per outlet is bounded by the calendar, however many messages the outlet sends.
     """
     in_order = Window.partitionBy("idPuntoVenta").orderBy("first_sent")
     quiet_since = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("first_sent") > quiet_since + F.lit(timedelta(days=silence_days))
     return (
-        stored.unionByName(new)
-        .withColumn("opens", opens)
+        stretches.withColumn("opens", opens)
         .withColumn("spell", F.count_if("opens").over(in_order))
         .groupBy("idPuntoVenta", "spell")
         .agg(
@@ -83,15 +83,11 @@ def supplier_sketch(decoded: DataFrame) -> DataFrame:
     )
 
 
-def join_sketches(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """One sketch for the messages of two."""
-    return (
-        stored.unionByName(new)
-        .coalesce(1)
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_SUPPLIERS})").alias("sketch"),
-            F.sum("total_messages").alias("total_messages"),
-        )
+def join_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch for the messages of the few that a table's parts hold."""
+    return sketches.coalesce(1).agg(
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_SUPPLIERS})").alias("sketch"),
+        F.sum("total_messages").alias("total_messages"),
     )
 
 
@@ -119,9 +115,7 @@ def stream_company_daily_intake(
         decoded = decode(batch, ["idPuntoVenta", "fechaProv", "totalFact"])
         return daily_intake(decoded, job.books.table("puntoventa"), late_after_days)
 
-    by_days = id_ranges("unix_date(dia)", span=32)
-    stored = job.merge_into("gold/recepcion_diaria", by_days, summarize, _INTAKE.combine)
-    return _INTAKE.report(stored)
+    return _INTAKE.report(job.merge_into("gold/recepcion_diaria", summarize, _INTAKE.combine))
 
 
 def stream_threshold_alerts(
@@ -134,12 +128,20 @@ def stream_threshold_alerts(
     """Raise one alert for each purchase that reaches the bank threshold.
 
     A resend raises none, however much later; a correction to another large amount or supplier
-    does. The stream's state is therefore one small entry per alert.
+    does. So each batch is checked against the stored alerts, and only new ones are appended.
     """
     job = StreamJob(spark, source, target, options)
     alert = ["idcompra", "nitProv", "totalFact"]
-    invoices = decode(job.messages(), alert).where(F.isnotnull("idcompra")).select(alert)
-    return job.append("gold/alertas", invoices.where(F.col("totalFact") >= threshold).distinct())
+    invoices = decode(job.messages(), alert).select(alert)
+    large = invoices.where(F.isnotnull("idcompra") & (F.col("totalFact") >= threshold))
+    alerts = MergedTable(job.lake, "gold/alertas", large.schema, keep_all)
+
+    def raise_new(batch: Batch) -> None:
+        with cached(batch.rows.distinct()) as due:
+            alerts.merge(due.subtract(alerts.read_matching(due, "idcompra")))
+
+    job.for_each_batch(alerts.name, large, raise_new)
+    return alerts.read()
 
 
 def stream_outlet_activity_spells(
@@ -148,14 +150,13 @@ def stream_outlet_activity_spells(
     target: str | None = None,
     options: StreamOptions = DRAIN,
     silence_days: int = 7,
-    buckets: int = 8,
 ) -> DataFrame:
     """Track each point of sale's spells of sending invoices, so that silent ones can be chased."""
+    spells = partial(join_spells, silence_days=silence_days)
     return StreamJob(spark, source, target, options).merge_into(
         "gold/rachas",
-        hashed("idPuntoVenta", buckets=buckets),
-        lambda batch: bursts(decode(batch, ["idPuntoVenta"]), silence_days),
-        partial(join_spells, silence_days=silence_days),
+        summarize=lambda batch: spells(bursts(decode(batch, ["idPuntoVenta"]), silence_days)),
+        combine=spells,
     )
 
 
@@ -169,8 +170,7 @@ def approx_frequent_suppliers(
     """Find the suppliers that dominate the message stream, from a sketch of fixed size."""
     sketch = StreamJob(spark, source, target, options).merge_into(
         "gold/proveedores_frecuentes",
-        ONE_BUCKET,
-        lambda batch: supplier_sketch(decode(batch, ["nitProv"])),
-        join_sketches,
+        summarize=lambda batch: supplier_sketch(decode(batch, ["nitProv"])),
+        combine=join_sketches,
     )
     return frequent_suppliers(sketch, min_share)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.dates import iso_day
 from cuadre.functions.money import or_zero
-from cuadre.sources.merged import MergedTable, hashed, id_ranges
+from cuadre.sources.merged import MergedTable
 from cuadre.sources.scratch import cached
 from cuadre.streaming.runner import DRAIN, Batch, StreamJob, StreamOptions
 from cuadre.streaming.topic import FIELDS, MESSAGE_ID, SENDING_ORDER, decode, latest_per_purchase
@@ -32,11 +32,6 @@ def cleaned(messages: DataFrame) -> DataFrame:
     return decode(messages).select(*FIELDS, *SENDING_ORDER).withColumns(repairs)
 
 
-def keep_latest(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """Upsert: a purchase's row is replaced whole, and only by a message that was sent later."""
-    return latest_per_purchase(stored.unionByName(offered))
-
-
 def supplier_moves(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """A row adding each offered purchase that wins, and one withdrawing the state it replaces."""
 
@@ -62,40 +57,43 @@ def supplier_moves(stored: DataFrame, offered: DataFrame) -> DataFrame:
 def stream_upsert_purchases(
     spark: SparkSession, source: str, target: str | None = None, options: StreamOptions = DRAIN
 ) -> DataFrame:
-    """Keep a silver table of purchases current, applying resends and corrections as upserts."""
-    job = StreamJob(spark, source, target, options)
-    purchases = job.merge_into("silver/compras_stream", id_ranges("idcompra"), cleaned, keep_latest)
+    """Keep a silver table of purchases current, applying resends and corrections as upserts.
+
+    A purchase's row is replaced whole, and only by a message that was sent later.
+    """
+    purchases = StreamJob(spark, source, target, options).merge_into(
+        "silver/compras_stream",
+        summarize=lambda batch: latest_per_purchase(cleaned(batch)),
+        combine=latest_per_purchase,
+    )
     return purchases.drop(*MESSAGE_ID)
 
 
 def stream_supplier_totals(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    options: StreamOptions = DRAIN,
-    buckets: int = 8,
+    spark: SparkSession, source: str, target: str | None = None, options: StreamOptions = DRAIN
 ) -> DataFrame:
     """Keep the per-supplier totals live, without counting resent or corrected invoices twice.
 
     A second table remembers what each purchase last added, so a correction can withdraw it.
     """
     job = StreamJob(spark, source, target, options)
-    rows = cleaned(job.messages())
-    counted = MergedTable(job.lake, "silver/compras_sumadas", rows.schema, id_ranges("idcompra"))
-    schema = _SUPPLIER_TOTALS.summarize(supplier_moves(counted.read(), counted.read())).schema
-    totals = MergedTable(
-        job.lake, "gold/compras_stream", schema, hashed(*SUPPLIER, buckets=buckets)
-    )
+    rows = cleaned(job.messages()).select("idcompra", *SUPPLIER, *AMOUNTS, *SENDING_ORDER)
+    counted = MergedTable(job.lake, "silver/compras_sumadas", rows.schema, latest_per_purchase)
+
+    def difference(stored: DataFrame, offered: DataFrame) -> DataFrame:
+        return _SUPPLIER_TOTALS.summarize(supplier_moves(stored, offered))
+
+    schema = difference(counted.read(), counted.read()).schema
+    totals = MergedTable(job.lake, "gold/compras_stream", schema, _SUPPLIER_TOTALS.combine)
 
     def apply(batch: Batch) -> None:
         with cached(latest_per_purchase(batch.rows)) as offered:
-            # The totals go first. Their difference can only be taken before the upsert, while
-            # the upsert is harmless to repeat after a failure between the two.
+            # The totals go first, since their difference can only be taken before the upsert.
             if not batch.is_in(totals):
-                moves = supplier_moves(counted.read_near(offered), offered)
-                changes = _SUPPLIER_TOTALS.summarize(moves)
-                totals.merge(changes, _SUPPLIER_TOTALS.combine, mark=batch.mark)
-            counted.merge(offered, keep_latest, reread=True)
+                stored = counted.read_matching(offered, "idcompra")
+                totals.merge(difference(stored, offered), batch.mark)
+            if not batch.is_in(counted):
+                counted.merge(offered, batch.mark)
 
     job.for_each_batch(totals.name, rows, apply)
     report = _SUPPLIER_TOTALS.report(totals.read())

@@ -124,19 +124,15 @@ class StreamJob:
         self._run(name, rows.writeStream.foreachBatch(handle))
 
     def merge_into(
-        self,
-        name: str,
-        bucketing: str,
-        summarize: Callable[[DataFrame], DataFrame],
-        combine: Combine,
+        self, name: str, summarize: Callable[[DataFrame], DataFrame], combine: Combine
     ) -> DataFrame:
         """Merge a summary of each batch of messages into a table once, and return the table."""
         schema = summarize(no_rows(self._spark, SOURCE_SCHEMAS[MESSAGES])).schema
-        table = MergedTable(self.lake, name, schema, bucketing)
+        table = MergedTable(self.lake, name, schema, combine)
 
         def apply(batch: Batch) -> None:
             if not batch.is_in(table):
-                table.merge(summarize(batch.rows), combine, mark=batch.mark)
+                table.merge(summarize(batch.rows), batch.mark)
 
         self.for_each_batch(name, self.messages(), apply)
         return table.read()

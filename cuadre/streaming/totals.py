@@ -17,7 +17,7 @@ class RunningTotals:
 
     Floating-point sums would drift as amounts are added and withdrawn in varying batches. So
     amounts are held as exact decimals, and only those too large for that are summed beside them
-    as they are. A key is dropped when its first count reaches zero.
+    as they are.
     """
 
     keys: Sequence[str]
@@ -31,20 +31,17 @@ class RunningTotals:
             exact = F.col(name).try_cast("decimal(28,10)")
             parts[name] = or_zero(exact)
             parts[f"{name}_beyond"] = or_zero(F.when(exact.isNull(), F.col(name)))
-        return self._summed(rows.withColumns(parts))
+        return self.combine(rows.withColumns(parts))
 
-    def combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The stored sums after a summarized batch."""
-        return self._summed(stored.unionByName(changes)).where(F.col(self.counts[0]) != 0)
+    def combine(self, sums: DataFrame) -> DataFrame:
+        """One row per key for any number of summarized batches."""
+        names = [*self.counts, *self.amounts, *(f"{name}_beyond" for name in self.amounts)]
+        return sums.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in names))
 
     def report(self, stored: DataFrame) -> DataFrame:
-        """The stored sums, with the amounts as floating-point numbers again."""
+        """The keys whose first count is not zero, with floating-point amounts again."""
         amounts = [
             (F.col(name).cast("double") + F.col(f"{name}_beyond")).alias(name)
             for name in self.amounts
         ]
-        return stored.select(*self.keys, *self.counts, *amounts)
-
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        names = [*self.counts, *self.amounts, *(f"{name}_beyond" for name in self.amounts)]
-        return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in names))
+        return stored.where(F.col(self.counts[0]) != 0).select(*self.keys, *self.counts, *amounts)

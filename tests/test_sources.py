@@ -11,7 +11,7 @@ from cuadre.sources.books import Books
 from cuadre.sources.catalog import attach_table, create_database
 from cuadre.sources.delimited import read_delimited, write_delimited
 from cuadre.sources.jdbc import JdbcDatabase
-from cuadre.sources.merged import MergedTable, id_ranges
+from cuadre.sources.merged import MergedTable
 from cuadre.sources.normalized import NormalizedBooks
 from cuadre.sources.scratch import materialize, shared_folder
 from tests.support.awkward import NAMES
@@ -97,45 +97,42 @@ def test_credentials_stay_out_of_the_printed_form(spark):
     assert "invented" not in repr(database)
 
 
-def add_rows(stored, changes):
-    return stored.union(changes)
-
-
 @pytest.fixture
 def open_table(spark, lake):
-    return lambda span=10: MergedTable(
-        lake, "ids", spark.range(0).schema, id_ranges("id", span=span)
-    )
+    """Opens a table of distinct ids anew, as a later run would."""
+    return lambda: MergedTable(lake, "ids", spark.range(0).schema, lambda rows: rows.distinct())
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, open_table):
-    open_table().merge(spark.range(30), add_rows)
-    before = set(open_table().read().inputFiles())
-    open_table(span=999).merge(spark.range(25, 26), add_rows, mark="second")
+def test_a_small_batch_leaves_a_large_tables_files_alone(spark, open_table):
+    open_table().merge(spark.range(1000))
+    large_part = set(open_table().read().inputFiles())
+    for first in range(998, 1006):
+        open_table().merge(spark.range(first, first + 2), mark=str(first))
 
     table = open_table()
-    assert (table.read().count(), table.mark) == (31, "second")
-    assert {Path(f).parent.name for f in before - set(table.read().inputFiles())} == {"bucket=2"}
-    assert [Path(path).name for path in table.superseded_paths()] == ["bucket=2"]
-
-
-def test_a_merge_can_empty_a_bucket(spark, open_table):
-    open_table().merge(spark.range(11), add_rows)
-    open_table().merge(spark.range(10), lambda stored, gone: stored.subtract(gone))
-    assert rows_of(open_table().read()) == [(10,)]
+    files = set(table.read().inputFiles())
+    assert (rows_of(table.read()), table.mark) == ([(n,) for n in range(1007)], "1005")
+    assert large_part < files and len({Path(file).parent for file in files}) <= 4
+    assert table.superseded_paths()
+    assert not any(path in file for path in table.superseded_paths() for file in files)
+    assert rows_of(table.read_matching(spark.range(999, 2000, 7), "id")) == [(999,), (1006,)]
 
 
 def test_a_merge_that_fails_changes_nothing(spark, open_table):
-    open_table().merge(spark.range(30), add_rows, mark="first")
+    open_table().merge(spark.range(30), mark="first")
     with pytest.raises(SparkRuntimeException):
-        open_table().merge(
-            spark.range(30), lambda rows, _: rows.where(
-                "isnull(assert_true(id < 29))"
-            ), mark="second"
-        )
+        open_table().merge(spark.range(60).where("isnull(assert_true(id < 59))"), mark="second")
     assert (open_table().read().count(), open_table().mark) == (30, "first")
 
 
+def test_a_second_writer_is_refused(spark, open_table):
+    first, second = open_table(), open_table()
+    first.merge(spark.range(3))
+    with pytest.raises(FileExistsError):
+        second.merge(spark.range(9))
+    assert open_table().read().count() == 3
+
+
 def test_the_normalised_form_feeds_the_same_dimensions(spark):
     tables = {
         "empresa": (
