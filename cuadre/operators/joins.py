@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
 
@@ -28,20 +28,20 @@ def lookup(
     """
     keys = [keys] if isinstance(keys, str) else keys
     theirs = {key: f"_{key}_in_table" for key in keys}
-    first_type = table.schema[keys[0]].dataType
-    pairs = [(F.col(key), F.col(other)) for key, other in theirs.items()]
-    pairs[0] = tuple(_mirrored(side, first_type) for side in pairs[0])
-    conditions = [ours.eqNullSafe(other) if match_nulls else ours == other for ours, other in pairs]
-    return rows.join(table.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+    pairs = list(theirs.items())
+    pairs[0] = [_mirrored(side, table.schema[keys[0]].dataType) for side in pairs[0]]
+    equals = " <=> " if match_nulls else " = "
+    condition = F.expr(" AND ".join(equals.join(pair) for pair in pairs))
+    return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def _mirrored(key: Column, kind: DataType) -> Column:
-    """An expression that is equal for two keys exactly when they are."""
+def _mirrored(key: str, kind: DataType) -> str:
+    """A SQL expression that is equal for two keys exactly when they are."""
     if isinstance(kind, IntegralType):
-        return F.bitwise_not(key)
+        return f"~{key}"
     if isinstance(kind, StringType):
-        return key.cast("binary")
-    return F.when(key.isNotNull(), F.array(key))
+        return f"CAST({key} AS BINARY)"
+    return f"IF({key} IS NULL, NULL, array({key}))"
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

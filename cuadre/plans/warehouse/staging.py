@@ -18,24 +18,26 @@ def stage_warehouse(
 ) -> model.Tables:
     """``store`` the dimensions, then the facts that are keyed to them, and return all as stored."""
 
-    def store_all(tables: model.Tables) -> model.Tables:
-        writes = {table: partial(store, table, rows) for table, rows in tables.items()}
-        return run_together(spark, writes)
+    def store_all(builders: dict[Table, Callable[[Books], DataFrame]]) -> model.Tables:
+        def load(table: Table) -> DataFrame:
+            return store(table, builders[table](books))
+
+        return run_together(spark, {table: partial(load, table) for table in builders})
 
     staged = store_all(
         {
-            model.CALENDAR: dimensions.calendar(books),
-            model.COMPANY: dimensions.companies(books),
-            model.SUPPLIER: dimensions.suppliers(books),
-            model.ACCOUNT: dimensions.accounts(books),
-            model.BANK: dimensions.banks(books),
-            model.STAFF: dimensions.staff(books),
+            model.CALENDAR: dimensions.calendar,
+            model.COMPANY: dimensions.companies,
+            model.SUPPLIER: dimensions.suppliers,
+            model.ACCOUNT: dimensions.accounts,
+            model.BANK: dimensions.banks,
+            model.STAFF: dimensions.staff,
         }
     )
     return staged | store_all(
         {
-            model.PURCHASES: facts.purchases(books, staged[model.SUPPLIER]),
-            model.BANK_PAYMENTS: facts.bank_payments(books),
-            model.FISCAL_CONTROL: facts.fiscal_control(books, staged[model.CALENDAR]),
+            model.PURCHASES: partial(facts.purchases, suppliers=staged[model.SUPPLIER]),
+            model.BANK_PAYMENTS: facts.bank_payments,
+            model.FISCAL_CONTROL: partial(facts.fiscal_control, days=staged[model.CALENDAR]),
         }
     )

@@ -7,21 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from cuadre.sources.files import Folder
+
 
 def qualified(*parts: str) -> str:
     """A dotted SQL name with every part quoted."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, path: str) -> str:
+    """A LOCATION clause. The catalog would take a relative path from its own folder, not ours."""
+    escaped = Folder(spark, path).absolute().replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it exists."""
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {qualified(database)} LOCATION {_text_literal(location)}"
-    )
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} {_location(spark, location)}")
 
 
 def attach_table(
@@ -44,9 +46,7 @@ def attach_table(
         spark.sql(f"DROP TABLE {name}")
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} "
-        f"LOCATION {_text_literal(path)}"
-    )
+    location = _location(spark, path)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} {location}")
     if partition_by:
         spark.catalog.recoverPartitions(name)
