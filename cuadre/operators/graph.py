@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.operators.dedup import first_per_key
@@ -65,16 +65,14 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     ``origins`` has the columns ``vertex`` and ``origin``, a label that travels along the edges.
     A vertex takes the least label among those that reach it in the fewest hops.
     """
-    # A loop of no length lets a vertex keep what it has through the same join.
     links = edges.selectExpr("stack(2, source, target, target, target) AS (source, target)")
     links = materialize(links.union(origins.select("vertex", "vertex")).distinct(), "links")
-    stays = F.col("source") == F.col("target")
     reached = origins.groupBy("vertex").agg(F.lit(0).alias("hops"), F.min("origin").alias("origin"))
     for hops in count(1):
         offers = (
             lookup(links, reached.withColumnRenamed("vertex", "source"), "source", "inner")
-            .where(stays | (F.col("hops") == hops - 1))
-            .select("target", F.when(stays, F.col("hops")).otherwise(hops), "origin")
+            .where(_is_loop() | (F.col("hops") == hops - 1))
+            .select("target", F.when(_is_loop(), F.col("hops")).otherwise(hops), "origin")
         )
         reached = first_per_key(offers.toDF(*reached.columns), ["vertex"], "hops", "origin")
         if hops % _HOPS_PER_STEP == 0:
@@ -83,6 +81,11 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
                 return reached
 
 
+def _is_loop() -> Column:
+    """A link from a vertex to itself lets it keep what it has through the same join."""
+    return F.col("source") == F.col("target")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Each edge as it is (way 0) and turned about (way 1), and a loop at either end of each."""
     ways = edges.selectExpr("stack(2, 0, source, target, 1, target, source) AS (way, a, b)")
@@ -105,29 +108,39 @@ def _spread_least_label(links: DataFrame, *, undirected: bool) -> DataFrame:
     shortcuts a long chain takes about as many steps as the logarithm of its length.
     """
     links = materialize(links.distinct(), "links")
-    stays, improved = F.col("source") == F.col("target"), F.col("label") != F.col("former")
-    labels = links.where(stays).select("way", "source", "source", "source")
-    labels, passed_back = labels.toDF("way", "vertex", "label", "former"), []
+    improved = F.col("label") != F.col("former")
+    labels = links.where(_is_loop()).selectExpr(
+        "way", "source AS vertex", "source AS label", "source AS former"
+    )
+    passed_back = []
     while True:
-        for _ in range(_HOPS_PER_STEP):
-            senders = labels.withColumnRenamed("vertex", "source")
-            offers = lookup(links, senders, ["source", "way"], "inner").withColumns(
-                {"vertex": F.col("target"), "former": F.when(stays, F.col("former"))}
-            )
-            labels = stack([offers, *passed_back]).groupBy("way", "vertex").agg(
-                F.min_by(
-                    "label", F.xxhash64("label")
-                ).alias("label"), F.min("former").alias("former")
-            )
-            passed_back = []
+        labels = _hop(links, labels, passed_back)
+        for _ in range(_HOPS_PER_STEP - 1):
+            labels = _hop(links, labels, [])
         stored, changes = materialize_measured(labels, "labels", F.count_if(improved))
         if not changes:
             return stored
         if undirected:
             passed_back = [stored.where(improved).selectExpr("way", "former AS vertex", "label")]
-        labels = lookup(
-            stored.selectExpr("way", "vertex", "label AS former"),
-            stored.selectExpr("way", "vertex AS former", "label"),
-            ["former", "way"],
-            "inner",
-        )
+        labels = _labels_of_labels(stored)
+
+
+def _hop(links: DataFrame, labels: DataFrame, other_offers: list[DataFrame]) -> DataFrame:
+    """Give each vertex the least label that it is offered. ``former`` is carried along its loop."""
+    senders = labels.withColumnRenamed("vertex", "source")
+    offers = lookup(links, senders, ["source", "way"], "inner").withColumns(
+        {"vertex": F.col("target"), "former": F.when(_is_loop(), F.col("former"))}
+    )
+    least = F.min_by("label", F.xxhash64("label"))
+    return (
+        stack([offers, *other_offers])
+        .groupBy("way", "vertex")
+        .agg(least.alias("label"), F.min("former").alias("former"))
+    )
+
+
+def _labels_of_labels(labels: DataFrame) -> DataFrame:
+    """Give each vertex the label of the vertex that is its label, which becomes its ``former``."""
+    own = labels.selectExpr("way", "vertex", "label AS former")
+    theirs = labels.selectExpr("way", "vertex AS former", "label")
+    return lookup(own, theirs, ["former", "way"], "inner")

@@ -23,13 +23,16 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     """
     numbered = materialize(SurrogateKey("id", ["text"]).assign(texts), "texts")
     text, place = F.col("text"), F.col("place")
+    # Each text becomes as many rows as it has characters, which its size on disk does not show.
+    # So the texts are spread over all partitions, and their signatures are never broadcast.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     signatures = (
-        numbered.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+        numbered.repartition(partitions, "id")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
         # Deleting any character of a run gives the same text. Past the end nothing is deleted.
         .where((place == 1) | (F.substring(text, place, 1) != F.substring(text, place - 1, 1)))
         .select("id", F.xxhash64(F.overlay(text, F.lit(""), place, 1)).alias("signature"))
     )
-    # The optimizer does not see that the signatures outnumber the texts, and might broadcast them.
     candidates = (
         _side(signatures, "a", "id")
         .join(_side(signatures, "b", "id").hint("merge"), "signature")

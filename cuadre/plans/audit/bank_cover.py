@@ -14,6 +14,9 @@ from cuadre.sources.books import Books, Source
 # A company's dealings with one other party, in one direction.
 ACCOUNT = ["idempresa", "kind", "nit_contraparte"]
 
+# How a payment names the invoice that it is for.
+_CITATION = [*ACCOUNT, "numfact"]
+
 
 def all_invoices(books: Books) -> DataFrame:
     """Purchases (``kind`` 'compra') and sales ('venta') in one shape, with their company."""
@@ -33,15 +36,17 @@ def with_kind(payments: DataFrame) -> DataFrame:
     return payments.withColumn("kind", F.lower("tipo_transaccion"))
 
 
-def with_citing_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add the number of ``payments`` that cite each invoice, what they ``paid``, and when last."""
-    cited = [*ACCOUNT, "numfact"]
-    per_invoice = with_kind(payments).groupBy(cited).agg(
+def _paid_per_citation(payments: DataFrame) -> DataFrame:
+    return with_kind(payments).groupBy(_CITATION).agg(
         F.count("*").alias("payments"),
         total("monto_percibido").alias("paid"),
         F.max(F.to_date("fecha")).alias("last_paid_on"),
     )
-    return lookup(invoices, per_invoice, cited).withColumns(
+
+
+def with_citing_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add the number of ``payments`` that cite each invoice, what they ``paid``, and when last."""
+    return lookup(invoices, _paid_per_citation(payments), _CITATION).withColumns(
         {"payments": or_zero("payments"), "paid": or_zero("paid")}
     )
 
@@ -107,3 +112,20 @@ def days_to_settle(spark: SparkSession, source: Source) -> DataFrame:
             F.max(days).alias("longest_days"),
         )
     )
+
+
+def unbacked_payments(spark: SparkSession, source: Source) -> DataFrame:
+    """Find bank payments that cite an invoice which is not in the books, or that overpay it.
+
+    One row per cited invoice, whose ``problem`` is 'no_invoice' or 'overpaid'. An invoice booked
+    more than once counts at its greatest amount.
+    """
+    books = Books.open(spark, source)
+    booked = all_invoices(books).groupBy(_CITATION).agg(F.max(or_zero("amount")).alias("amount"))
+    problem = F.when(F.isnull("amount"), "no_invoice").when(F.expr("paid > amount"), "overpaid")
+    return (
+        _paid_per_citation(books.payments.where(F.isnotnull("numfact")))
+        .join(booked, _CITATION, "left")
+        .select(*_CITATION, "payments", "paid", "amount", problem.alias("problem"))
+        .where(F.isnotnull("problem"))
+    )

@@ -84,15 +84,12 @@ def arithmetic_faults(purchases: DataFrame, sales: DataFrame, vat_rate: Decimal)
 def numbering_faults(sales: DataFrame) -> DataFrame:
     """Per point of sale, each 'gap' of unused invoice numbers and each 'reused' number."""
     number, before, uses = F.col("numfact"), F.col("before"), F.col("count")
-    numbers = sales.select("idpuntoventa", "numfact").dropna()
-    ordered = Sequences.of(numbers.groupBy(numbers.columns).count(), ["idpuntoventa"], number)
+    issued = sales.select("idpuntoventa", "numfact").dropna()
+    ordered = Sequences.of(issued.groupBy(issued.columns).count(), ["idpuntoventa"], number)
 
     def fault(kind: str, first: Column, last: Column, size: Column) -> Column:
-        return F.struct(
-            F.lit(kind).alias("kind"), first.alias("desde"), last.alias("hasta"), size.alias(
-                "cantidad"
-            )
-        )
+        numbers = [first.alias("desde"), last.alias("hasta"), size.alias("cantidad")]
+        return F.struct(F.lit(kind).alias("kind"), *numbers)
 
     skips = before + 1 < number
     faults = F.array(

@@ -21,6 +21,9 @@ WALK_IN_BUYER = 0
 # Invoices are commonly paid in this many equal instalments.
 _INSTALMENTS = (2, 3)
 
+# By day, and within a day invoices before payments, since their null iddetalle sorts first.
+_INVOICES_FIRST = ["day", "iddetalle", "invoice_id"]
+
 _ALLOCATION = ["iddetalle", *ACCOUNT, "invoice_id", "allocated", "method"]
 
 
@@ -37,36 +40,38 @@ def open_invoices(invoices: DataFrame, payments: DataFrame) -> DataFrame:
 def uncited_payments(payments: DataFrame) -> DataFrame:
     """Payments of a positive amount, their ``funds``, that give no invoice number."""
     uncited = with_kind(payments).where(F.isnull("numfact") & (F.col("monto_percibido") > 0))
-    return uncited.select(
-        *ACCOUNT, "iddetalle", F.to_date("fecha").alias("day"), F.col(
-            "monto_percibido"
-        ).alias("funds")
+    return uncited.selectExpr(
+        *ACCOUNT, "iddetalle", "to_date(fecha) AS day", "monto_percibido AS funds"
     )
 
 
-def match_by_amount(invoices: DataFrame, payments: DataFrame, within_days: int) -> DataFrame:
-    """Give each payment to the latest earlier invoice that it settles, or is an instalment of.
-
-    An invoice takes such payments in order of date for as long as it has anything owing.
-    """
-    # The last instalment takes up what rounding the others to cents left over.
+def _offers(invoices: DataFrame) -> DataFrame:
+    """Each invoice under every amount, as ``funds``, that a payment for it is likely to have."""
     likely = [F.col("owed")]
     for parts in _INSTALMENTS:
         each = f"one_of_{parts}"
         invoices = invoices.withColumn(each, (F.col("amount") / parts).cast(MONEY))
+        # The last instalment takes up what rounding the others to cents left over.
         likely += [F.col(each), (F.col("amount") - F.col(each) * (parts - 1)).cast(MONEY)]
-    offers = invoices.select(
+    return invoices.select(
         *ACCOUNT,
         "day",
         "invoice_id",
         F.explode(F.array(*likely)).alias("funds"),
         F.struct("invoice_id", "day", "owed").alias("offer"),
     ).where(F.col("funds") <= F.col("offer.owed"))
+
+
+def match_by_amount(invoices: DataFrame, payments: DataFrame, within_days: int) -> DataFrame:
+    """Give each payment to the latest earlier invoice that it settles, or is an instalment of.
+
+    An invoice takes such payments in order of date for as long as it has anything owing.
+    """
     same_amount = [*ACCOUNT, "funds"]
-    offers = lookup(offers, payments.select(same_amount).distinct(), same_amount, "left_semi")
-    offers = materialize(offers, "offers")
+    wanted = payments.select(same_amount).distinct()
+    offers = materialize(lookup(_offers(invoices), wanted, same_amount, "left_semi"), "offers")
     claims = (
-        Sequences.of(stack([offers, payments]), same_amount, "day", "iddetalle", "invoice_id")
+        Sequences.of(stack([offers, payments]), same_amount, *_INVOICES_FIRST)
         .with_earlier(best=Earlier.latest(F.col("offer")))
         .rows.where(F.isnotnull("iddetalle") & (F.datediff("day", "best.day") <= within_days))
         .select(*payments.columns, "best.invoice_id", "best.owed")
@@ -83,30 +88,43 @@ def match_by_amount(invoices: DataFrame, payments: DataFrame, within_days: int)
 def match_oldest_first(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """Spread each payment over its account's oldest open invoices. What is left is 'unapplied'.
 
-    The invoices are laid end to end along a line of money, and so are the payments, leaving out
-    whatever exceeds the amount invoiced by their day. Each overlap is an allocation.
+    The invoices are laid end to end along a line of money, and so are the payments. Each overlap
+    of an invoice and a payment is an allocation.
     """
-    funds, excess = F.col("funds"), F.col("excess")
-    excess_after = F.col("paid") + funds - F.col("invoiced")
+    spans = materialize(_spans(invoices, payments), "spans")
+    reach = spans.where(F.isnotnull("iddetalle")).groupBy(ACCOUNT).agg(F.max("end").alias("reach"))
+    reached = lookup(spans, reach, ACCOUNT, "inner").where(F.col("start") < F.least("end", "reach"))
+    applied = _overlaps(reached).withColumn("method", F.lit("oldest_first"))
+    unapplied = spans.where(F.col("unapplied") > 0).withColumns(
+        {"allocated": F.col("unapplied"), "method": F.lit("unapplied")}
+    )
+    return stack([applied, unapplied]).select(_ALLOCATION)
+
+
+def _spans(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """The ``start`` and ``end`` of each invoice and payment on its account's line of money.
+
+    Money paid beyond what has been invoiced by its day is ``unapplied`` and takes no room on the
+    line. The most that payments have ever run ahead of invoices is all that is unapplied so far.
+    """
+    funds, set_aside = F.col("funds"), or_zero("set_aside")
+    ahead = F.greatest(F.col("paid") + funds - F.col("invoiced"), F.lit(0))
     ledger = (
-        Sequences.of(stack([invoices, payments]), ACCOUNT, "day", "iddetalle", "invoice_id")
+        Sequences.of(stack([invoices, payments]), ACCOUNT, *_INVOICES_FIRST)
         .with_earlier(invoiced=Earlier.total(F.col("owed")), paid=Earlier.total(funds))
-        .with_earlier(excess=Earlier.maximum(F.greatest(excess_after, F.lit(0))))
-        .rows.withColumn("unapplied", F.greatest(excess_after - or_zero(excess), F.lit(0)))
+        .with_earlier(set_aside=Earlier.maximum(ahead))
+        .rows.withColumn("unapplied", F.greatest(ahead - set_aside, F.lit(0)).cast(MONEY))
     )
-    is_payment = F.isnotnull("iddetalle")
-    start = F.when(is_payment, F.col("paid") - or_zero(excess)).otherwise(F.col("invoiced"))
+    start = F.when(funds.isNull(), F.col("invoiced")).otherwise(F.col("paid") - set_aside)
     length = F.coalesce(funds - F.col("unapplied"), "owed")
-    spans = ledger.select(
-        *ACCOUNT, "iddetalle", "invoice_id", F.col("unapplied").cast(MONEY).alias("allocated"),
-        start.cast(MONEY_TOTAL).alias("start"), (start + length).cast(MONEY_TOTAL).alias("end"),
+    return ledger.select(
+        *ACCOUNT,
+        "iddetalle",
+        "invoice_id",
+        "unapplied",
+        start.cast(MONEY_TOTAL).alias("start"),
+        (start + length).cast(MONEY_TOTAL).alias("end"),
     )
-    spans = materialize(spans, "ledger")
-    unapplied = spans.where(F.col("allocated") > 0).withColumn("method", F.lit("unapplied"))
-    reach = spans.where(is_payment).groupBy(ACCOUNT).agg(F.max("end").alias("reach"))
-    reached = lookup(spans, reach, ACCOUNT, "inner").where(F.col("start") < F.least("end", "reach"))
-    applied = _overlaps(reached).withColumn("method", F.lit("oldest_first"))
-    return stack([applied, unapplied]).select(_ALLOCATION)
 
 
 def _overlaps(spans: DataFrame) -> DataFrame:

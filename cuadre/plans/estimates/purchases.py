@@ -27,7 +27,7 @@ def estimate_suppliers(purchases: DataFrame) -> DataFrame:
         F.count("*").alias("facturas"), F.hll_sketch_agg("nitprov", _LOG_REGISTERS).alias("sketch")
     )
     # An empty cell keeps the overall row in the result when there are no purchases.
-    empty_cell = purchases.sparkSession.range(1).select(F.lit(0).alias("facturas"))
+    empty_cell = purchases.sparkSession.sql("SELECT 0 AS facturas")
     return (
         stack([cells, empty_cell])
         .cube("idempresa", "anio")

@@ -16,7 +16,7 @@ from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
 from cuadre.sources.merged import MergedTable
 from cuadre.sources.schemas import LONG, TEXT, schema_of
-from cuadre.sources.scratch import materialize, materialize_measured
+from cuadre.sources.scratch import materialize_measured
 
 _SUPPLIER = ["nitprov", "razonsocialprov"]
 
@@ -84,15 +84,14 @@ def update_summary(
 
     Returns one 'insert', 'update' or 'delete' per affected supplier, with its old and new figures.
     """
-    net = _net_figures(_figures(added, 1).unionByName(_figures(withdrawn, -1)))
-    net = materialize(net, "summary-changes")
     before = table.read().toDF(*_SUPPLIER, "old_count", "old_total")
-    table.merge(net, mark)
+    net = table.stage(_net_figures(_figures(added, 1).unionByName(_figures(withdrawn, -1))))
+    table.commit(net, mark)
 
     new_count = or_zero("old_count") + F.col("invoices")
     new_total = (or_zero("old_total") + F.col("total")).cast(MONEY_TOTAL)
     change = F.when(F.isnull("old_count"), "insert").when(new_count == 0, "delete")
-    return lookup(net, before, _SUPPLIER, match_nulls=True).select(
+    return lookup(net.rows, before, _SUPPLIER, match_nulls=True).select(
         *_SUPPLIER,
         change.otherwise("update").alias("change"),
         "old_count",

@@ -38,11 +38,10 @@ class RiskModel:
     @classmethod
     def learn(cls, followups: DataFrame, lake: Lake) -> RiskModel:
         """Fit the model to the follow-ups whose outcome is known, and store it in the lake."""
-        outcomes = followups.select("idempresa", *_AMOUNTS, _unpaid().cast("int").alias("label"))
+        labelled = followups.select("idempresa", *_AMOUNTS, _unpaid().cast("int").alias("label"))
+        counts = F.array(F.count("*"), or_zero(F.sum("label")))
         outcomes, (known, unpaid) = materialize_measured(
-            outcomes.dropna(subset="label"), "outcomes", F.array(
-                F.count("*"), or_zero(F.sum("label"))
-            )
+            labelled.dropna(subset="label"), "outcomes", counts
         )
         records = outcomes.dropna(subset="idempresa").groupBy("idempresa").agg(
             F.count("*").alias("known"), F.sum("label").alias("left_unpaid")

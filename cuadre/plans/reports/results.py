@@ -48,7 +48,7 @@ def dashboard_totals(entries: DataFrame) -> DataFrame:
     amounts = [total(amount, FISCAL_TOTAL).alias(amount) for amount in _DASHBOARD_AMOUNTS]
     cells = entries.groupBy(_DASHBOARD_LEVELS).agg(F.count("*").alias("registros"), *amounts)
     # An empty cell keeps the grand total in the report when the view has no rows.
-    empty_cell = entries.sparkSession.range(1).select(F.lit(0).alias("registros"))
+    empty_cell = entries.sparkSession.sql("SELECT 0 AS registros")
     level = len(_DASHBOARD_LEVELS) - F.bit_count(F.grouping_id())
     return (
         stack([cells, empty_cell])

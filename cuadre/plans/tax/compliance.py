@@ -83,6 +83,19 @@ def age_debts(declared: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def filed_after_due_day(filed: DataFrame, companies: DataFrame, first_due_day: int) -> DataFrame:
+    """The months whose first follow-up came after the company's due day in the next month."""
+    first = filed.groupBy(COMPANY_MONTH).agg(F.to_date(F.min("created_at")).alias("filed_on"))
+    day = first_due_day + F.pmod("nit", 10).cast("int")
+    return (
+        first.join(companies.select("idempresa", "nit"), "idempresa")
+        .withColumn("due_on", F.date_add(F.last_day("periodo"), day))
+        .select(*COMPANY_MONTH, "due_on", "filed_on")
+        .withColumn("days_late", F.datediff("filed_on", "due_on"))
+        .where(F.col("days_late") > 0)
+    )
+
+
 def declared_vs_invoiced(
     spark: SparkSession, source: Source, tolerance: Decimal = Decimal("1.00")
 ) -> DataFrame:
@@ -103,3 +116,13 @@ def unpaid_tax_aging(
 ) -> DataFrame:
     """Age what each company still owes on its tax follow-ups, for collection."""
     return age_debts(filings_in_force(Books.open(spark, source)), as_of)
+
+
+def late_filings(spark: SparkSession, source: Source, first_due_day: int = 13) -> DataFrame:
+    """List the months that were filed after their due day, and by how many days.
+
+    A tax id that ends in 0 is due on ``first_due_day`` of the next month, and each higher last
+    digit one day later. Weekends and holidays are not allowed for.
+    """
+    books = Books.open(spark, source)
+    return filed_after_due_day(filings(books), books.companies, first_due_day)

@@ -53,11 +53,8 @@ def repeated_ids(books: Books) -> dict[str, DataFrame]:
         rows.selectExpr(f"'{name}' AS source", f"{id_column(name)} AS id")
         for name, rows in tables.items()
     )
-    repeated, affected = materialize_measured(
-        ids.groupBy(
-            "source", "id"
-        ).count().where("count > 1"), "repeated-ids", F.collect_set("source")
-    )
+    repeated = ids.groupBy("source", "id").count().where("count > 1")
+    repeated, affected = materialize_measured(repeated, "repeated-ids", F.collect_set("source"))
     found = {}
     for name in sorted(affected):
         key = id_column(name)
@@ -86,6 +83,30 @@ def check_references(tables: model.Tables) -> tuple[DataFrame, DataFrame]:
     return usage, stack([no_rows(usage.sparkSession, constraints.VIOLATION), *orphans])
 
 
+def foreign_key_counts(usage: DataFrame) -> DataFrame:
+    """Rows, null rows and orphans per foreign key, including the keys of an empty fact."""
+    declared = [
+        F.struct(F.lit(fact.name).alias("table_name"), F.lit(field.name).alias("column_name"))
+        for fact in model.FACTS
+        for field in fact.foreign_keys
+    ]
+    unused = usage.sparkSession.sql("SELECT 0 AS uses").select("*", F.inline(F.array(*declared)))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("uses")).otherwise(0))
+
+    return (
+        stack([usage, unused])
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("uses").alias("row_count"),
+            rows_where(F.isnull("key")).alias("null_rows"),
+            rows_where(F.col("orphan")).alias("orphan_rows"),
+            F.count_if("orphan").alias("orphan_values"),
+        )
+    )
+
+
 def write_violations(tables: model.Tables, lake: Lake) -> DataFrame:
     """Store every broken primary key, foreign key, required value and length as ``violations``.
 
@@ -138,27 +159,7 @@ def check_foreign_keys(spark: SparkSession, source: Source, target: str | None =
 
     usage, orphans = check_references(stage_warehouse(spark, Books.open(spark, source), store_keys))
     Lake.at(spark, target).replace("orphan_rows", orphans)
-
-    declared = [
-        F.struct(F.lit(fact.name).alias("table_name"), F.lit(field.name).alias("column_name"))
-        for fact in model.FACTS
-        for field in fact.foreign_keys
-    ]
-    unused = spark.range(1).select(F.inline(F.array(*declared)), F.lit(0).alias("uses"))
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("uses")).otherwise(0))
-
-    return (
-        stack([usage, unused])
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.sum("uses").alias("row_count"),
-            rows_where(F.isnull("key")).alias("null_rows"),
-            rows_where(F.col("orphan")).alias("orphan_rows"),
-            F.count_if("orphan").alias("orphan_values"),
-        )
-    )
+    return foreign_key_counts(usage)
 
 
 def check_required_and_lengths(

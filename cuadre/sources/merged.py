@@ -22,6 +22,15 @@ def keep_all(rows: DataFrame) -> DataFrame:
     return rows
 
 
+@dataclass(frozen=True)
+class Part:
+    """A stored batch: its folder's name, its number of rows, and those rows."""
+
+    name: str
+    size: int
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class _Version:
     """The table after a merge: its folders with their row counts, oldest first."""
@@ -78,13 +87,25 @@ class MergedTable:
         ``mark`` is committed together with the rows, so a caller can tell after a failure whether
         its batch went in.
         """
-        parts = dict(self._version.parts)
-        newest = self._write(changes)
+        self.commit(self.stage(changes), mark)
+
+    def stage(self, changes: DataFrame) -> Part:
+        """The first half of ``merge``: store a batch without making it part of the table yet."""
+        name, written = uuid4().hex, Observation()
+        counted = changes.to(self._schema).observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(f"{self._path}/{name}")
+        return Part(name, written.get["rows"], self._read([name]))
+
+    def commit(self, batch: Part, mark: str | None = None) -> None:
+        """The second half of ``merge``: make a staged batch part of the table."""
+        parts, newest = dict(self._version.parts), {batch.name: batch.size}
         while parts and next(reversed(parts.values())) <= 2 * sum(newest.values()):
             newest.update([parts.popitem()])
         if len(newest) > 1:
-            newest = self._write(self._combine(self._read(newest)))
-        version = _Version(self._version.number + 1, mark, parts | newest)
+            batch = self.stage(self._combine(self._read(newest)))
+        if batch.size:
+            parts[batch.name] = batch.size
+        version = _Version(self._version.number + 1, mark, parts)
         self._log.publish_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
         self._version = version
 
@@ -93,14 +114,6 @@ class MergedTable:
         names = Folder(self._spark, self._path).names()
         return [f"{self._path}/{name}" for name in names if name not in self._version.parts]
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        """Write a part, and return it with its row count. An empty one is left out."""
-        part, written = uuid4().hex, Observation()
-        counted = rows.to(self._schema).observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self._path}/{part}")
-        count = written.get["rows"]
-        return {part: count} if count else {}
-
     def _read(self, parts: Iterable[str]) -> DataFrame:
         paths = [f"{self._path}/{part}" for part in parts]
         if not paths:

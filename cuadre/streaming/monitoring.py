@@ -85,10 +85,12 @@ def supplier_sketch(decoded: DataFrame) -> DataFrame:
 
 def join_sketches(sketches: DataFrame) -> DataFrame:
     """One sketch for the messages of the few that a table's parts hold."""
-    return sketches.coalesce(1).agg(
+    # Without a grouping, Spark would also combine the nothing in an empty partition, and fail.
+    joined = sketches.groupBy(F.lit("all").alias("scope")).agg(
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_SUPPLIERS})").alias("sketch"),
         F.sum("total_messages").alias("total_messages"),
     )
+    return joined.drop("scope")
 
 
 def frequent_suppliers(sketch: DataFrame, min_share: float) -> DataFrame:
@@ -137,8 +139,8 @@ def stream_threshold_alerts(
     alerts = MergedTable(job.lake, "gold/alertas", large.schema, keep_all)
 
     def raise_new(batch: Batch) -> None:
-        with cached(batch.rows.distinct()) as due:
-            alerts.merge(due.subtract(alerts.read_matching(due, "idcompra")))
+        with cached(batch.rows) as due:
+            alerts.merge(due.distinct().subtract(alerts.read_matching(due, "idcompra")))
 
     job.for_each_batch(alerts.name, large, raise_new)
     return alerts.read()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cuadre.functions.dates import iso_day
 from cuadre.functions.money import or_zero
 from cuadre.sources.merged import MergedTable
-from cuadre.sources.scratch import cached
 from cuadre.streaming.runner import DRAIN, Batch, StreamJob, StreamOptions
 from cuadre.streaming.topic import FIELDS, MESSAGE_ID, SENDING_ORDER, decode, latest_per_purchase
 from cuadre.streaming.totals import RunningTotals
@@ -87,13 +86,14 @@ def stream_supplier_totals(
     totals = MergedTable(job.lake, "gold/compras_stream", schema, _SUPPLIER_TOTALS.combine)
 
     def apply(batch: Batch) -> None:
-        with cached(latest_per_purchase(batch.rows)) as offered:
-            # The totals go first, since their difference can only be taken before the upsert.
-            if not batch.is_in(totals):
-                stored = counted.read_matching(offered, "idcompra")
-                totals.merge(difference(stored, offered), batch.mark)
-            if not batch.is_in(counted):
-                counted.merge(offered, batch.mark)
+        if batch.is_in(counted):
+            return
+        offered = counted.stage(latest_per_purchase(batch.rows))
+        # The totals go first, since their difference can only be taken before the upsert.
+        if not batch.is_in(totals):
+            stored = counted.read_matching(offered.rows, "idcompra")
+            totals.merge(difference(stored, offered.rows), batch.mark)
+        counted.commit(offered, batch.mark)
 
     job.for_each_batch(totals.name, rows, apply)
     report = _SUPPLIER_TOTALS.report(totals.read())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.messages import MESSAGE_FIELDS, encode_purchase, parse_payload, purchase_in
 from cuadre.operators.dedup import first_per_key
+from cuadre.operators.sequences import Earlier, Sequences
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
 from cuadre.streaming.runner import DRAIN, MESSAGES, StreamJob, StreamOptions
@@ -55,6 +56,32 @@ def publish(purchases: DataFrame, lake: Lake, options: StreamOptions = DRAIN) ->
     lake.replace(f"{MESSAGES}.parquet", messages)
 
 
+def partition_health(messages: DataFrame) -> DataFrame:
+    """Per partition: its positions, how many are missing, and how late its messages arrived.
+
+    A message is late by how far it was sent before the latest one that precedes it.
+    """
+    envelopes = messages.select(SENDING_ORDER)
+    in_arrival_order = Sequences.of(envelopes, ["particion"], "posicion")
+    timed = in_arrival_order.with_earlier(newest=Earlier.maximum(F.col("enviado"))).rows
+    lateness = F.greatest(F.timestamp_diff("SECOND", "enviado", "newest"), F.lit(0))
+    return timed.groupBy("particion").agg(
+        F.count("*").alias("messages"),
+        F.min("posicion").alias("first_position"),
+        F.max("posicion").alias("last_position"),
+        (F.max("posicion") - F.min("posicion") + 1 - F.count("*")).alias("missing"),
+        F.count_if(F.col("enviado") < F.col("newest")).alias("late"),
+        F.max(lateness).alias("most_seconds_late"),
+    )
+
+
+def topic_partition_health(
+    spark: SparkSession, source: str, options: StreamOptions = DRAIN
+) -> DataFrame:
+    """Check each partition of the topic for missing positions and messages out of order."""
+    return partition_health(StreamJob(spark, source, None, options).messages_so_far())
+
+
 def purchase_messages_publish(
     spark: SparkSession, source: Source, target: str | None = None, options: StreamOptions = DRAIN
 ) -> DataFrame:

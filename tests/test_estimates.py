@@ -45,9 +45,8 @@ def test_supplier_counts_of_awkward_books(spark, awkward_books):
 def test_each_quantile_is_an_amount_near_its_rank(spark, awkward_books, many_purchases):
     for purchases in (many_purchases, Books.open(spark, awkward_books).purchases):
         amounts = defaultdict(list)
-        for account, amount in rows_of(
-            purchases.dropna(subset="totalfact"), "idcuenta", "totalfact"
-        ):
+        priced = purchases.dropna(subset="totalfact")
+        for account, amount in rows_of(priced, "idcuenta", "totalfact"):
             amounts[account].append(amount)
         estimated = estimates.estimate_quantiles(purchases).collect()
         assert len(estimated) == len(amounts)

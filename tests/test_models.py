@@ -53,9 +53,8 @@ def test_forecasts_beat_repeating_the_last_month_and_ignore_the_future(spark, sa
     sold = Counter()
     for sale in books.of_known_company(books.sales.dropna(subset="fechacliente")).collect():
         sold[sale["idempresa"], sale["fechacliente"].replace(day=1)] += sale["importetotal"] or 0
-    assert len(forecasts) == 3 * len(
-        {company for company, month in sold if month < date(2025, 10, 1)}
-    )
+    companies = {company for company, month in sold if month < date(2025, 10, 1)}
+    assert len(forecasts) == 3 * len(companies)
     assert all(actual == sold[company, month] for company, month, _, actual in forecasts)
     assert all(0 <= row["forecast"] < math.inf for row in forecasts)
     error = sum(abs(row["forecast"] - float(row["actual"])) for row in forecasts)
@@ -137,6 +136,5 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark, make_books):
     books = make_books(compra=[*purchases, {}], puntoventa=[{"idempresa": 1}])
     scored = anomalies.purchase_anomaly_scores(spark, books).orderBy(F.desc("score")).collect()
     assert len(scored) == 305 and all(0 <= row["score"] < math.inf for row in scored)
-    assert sorted(
-        (row["idcompra"], row["reason"]) for row in scored[:4]
-    ) == list(enumerate(planted, 1))
+    highest = {row["idcompra"]: row["reason"] for row in scored[:4]}
+    assert highest == dict(enumerate(planted, start=1))

@@ -88,15 +88,15 @@ def test_totals_survive_a_failure_between_their_two_tables(spark, make_books, la
     send(
         books, "second", [{"posicion": 3, "payload": {"idcompra": 1, "nitProv": 6, "totalFact": 7}}]
     )
-    merge = MergedTable.merge
+    commit = MergedTable.commit
 
-    def merge_totals_only(table, *arguments, **settings):
+    def commit_totals_only(table, *arguments):
         if table.name.startswith("silver"):
             raise OSError("the storage is unavailable")
-        merge(table, *arguments, **settings)
+        commit(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(MergedTable, "merge", merge_totals_only)
+        patch.setattr(MergedTable, "commit", commit_totals_only)
         purchases.stream_supplier_totals(spark, books, lake.root)
     totals = purchases.stream_supplier_totals(spark, books, lake.root)
     assert rows_of(totals, "nitProv", "total_compras_facturadas") == [(5, 0.1), (6, 7.0)]

@@ -17,9 +17,8 @@ def test_unused_vat_credit_is_carried_over_idle_months(spark, make_books):
     sold = {"2025-01-05": 10, "2025-06-05": 30, "2025-07-05": 50}
     books = make_books(
         ventaestandar=[
-            {
-                "idpuntoventa": 1, "fechacliente": day, "debitofiscal": tax
-            } for day, tax in sold.items()
+            {"idpuntoventa": 1, "fechacliente": day, "debitofiscal": tax}
+            for day, tax in sold.items()
         ],
         compra=[{"idpuntoventa": 1, "fechaprov": "2025-02-10", "creditofiscal": 45}],
         **OUTLET,
@@ -38,9 +37,8 @@ def test_a_purchase_moved_after_filing_changes_the_filed_month(spark, make_books
         seguimiento=[{"idempresa": 1, "ano": 2025, "mes": "01", "created_at": "2025-02-10"}],
         **OUTLET,
     )
-    assert rows_of(
-        vat.closed_period_changes(spark, books), "credit_then", "credit_now"
-    ) == [(13, 0)]
+    changed = vat.closed_period_changes(spark, books)
+    assert rows_of(changed, "credit_then", "credit_now") == [(13, 0)]
 
 
 def test_missing_months_are_reported_as_runs(spark, make_books):

@@ -69,9 +69,8 @@ def test_checks_store_the_rows_at_fault(spark, make_books, lake):
     checks.check_required_and_lengths(spark, books, lake.root)
     for table, column in [("orphan_rows", "id_cuenta"), ("offending_rows", "total_factura")]:
         (stored,) = lake.read(table).collect()
-        assert (
-            stored["column_name"], json.loads(stored["record"])["id_compra_oltp"]
-        ) == (column, 2)
+        assert stored["column_name"] == column
+        assert json.loads(stored["record"])["id_compra_oltp"] == 2
 
 
 def test_a_strict_reload_keeps_the_old_tables_and_a_lenient_one_replaces_them(
