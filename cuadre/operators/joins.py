@@ -50,7 +50,7 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_default_row(rows: DataFrame, key: str, default: Mapping[str, object]) -> DataFrame:
-    """Add the row ``default``, given as a value per column, unless its key is already there."""
+    """Add a row with the ``default`` values, and nulls elsewhere, unless its key is taken."""
     holders = rows.where(F.col(key) == default[key]).agg(F.count("*").alias("holders"))
     values = [F.lit(value).alias(column) for column, value in default.items()]
-    return rows.unionByName(holders.where(F.col("holders") == 0).select(values))
+    return stack([rows, holders.where(F.col("holders") == 0).select(values)])

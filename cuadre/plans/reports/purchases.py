@@ -12,34 +12,43 @@ from cuadre.operators.joins import lookup
 from cuadre.sources.books import Books, Source
 from cuadre.sources.scratch import materialize
 
+# Purchase amounts and the monthly totals that they feed.
+_MONTHLY_TOTALS = {
+    "totalfact": "total_compras",
+    "importexecto": "total_exento",
+    "totalice": "total_ice",
+    "creditofiscal": "credito_fiscal",
+}
+
+
+def _shown_names(purchases: DataFrame) -> DataFrame:
+    """Each tax id and spelling with ``proveedor``, the least spelling of the same supplier."""
+    supplier = ["nitprov", "name_key"]
+    spellings = purchases.select("nitprov", "razonsocialprov").distinct()
+    spellings = spellings.withColumn("name_key", folded(F.col("razonsocialprov")))
+    least = spellings.groupBy(supplier).agg(F.min("razonsocialprov").alias("proveedor"))
+    return lookup(spellings, least, supplier).drop("name_key")
+
 
 def monthly_input_vat(purchases: DataFrame) -> DataFrame:
     """Monthly totals per company and supplier, with the input VAT accumulated in the year.
 
     Supplier names are matched without case or accents, and shown in their least spelling.
     """
-    supplier = ["nitprov", "name_key"]
-    months = purchases.groupBy(
-        "idempresa",
-        "nitprov",
-        folded(F.col("razonsocialprov")).alias("name_key"),
-        F.year("fechaprov").alias("anio"),
-        F.month("fechaprov").alias("mes"),
-    ).agg(
-        F.min("razonsocialprov").alias("spelling"),
-        F.count("*").alias("facturas"),
-        total("totalfact").alias("total_compras"),
-        total("importexecto").alias("total_exento"),
-        total("totalice").alias("total_ice"),
-        total("creditofiscal").alias("credito_fiscal"),
-    )
-    months = materialize(months, "supplier-months")
-    names = months.groupBy(supplier).agg(F.min("spelling").alias("proveedor"))
-    year_so_far = Window.partitionBy("idempresa", *supplier, "anio").orderBy("mes")
-    return lookup(months, names, supplier, "inner").select(
-        "idempresa", "nitprov", "proveedor", "anio", "mes", "facturas",
-        "total_compras", "total_exento", "total_ice", "credito_fiscal",
-        F.sum("credito_fiscal").over(year_so_far).cast(MONEY_TOTAL).alias("credito_acumulado"),
+    spelling = ["nitprov", "razonsocialprov"]
+    supplier = ["idempresa", "nitprov", "proveedor"]
+    purchases = purchases.select("idempresa", *spelling, "fechaprov", *_MONTHLY_TOTALS)
+    purchases = materialize(purchases, "reported-purchases")
+    year_so_far = Window.partitionBy(*supplier, "anio").orderBy("mes")
+    accumulated = F.sum("credito_fiscal").over(year_so_far).cast(MONEY_TOTAL)
+    return (
+        lookup(purchases, _shown_names(purchases), spelling)
+        .groupBy(*supplier, F.year("fechaprov").alias("anio"), F.month("fechaprov").alias("mes"))
+        .agg(
+            F.count("*").alias("facturas"),
+            *(total(amount).alias(name) for amount, name in _MONTHLY_TOTALS.items()),
+        )
+        .withColumn("credito_acumulado", accumulated)
     )
 
 
@@ -73,11 +82,12 @@ def totals_along_accounts(purchases: DataFrame, accounts: DataFrame) -> DataFram
 def largest_suppliers(purchases: DataFrame, count: int) -> DataFrame:
     """Each company's largest suppliers per year, and their share of that year's purchases."""
     year = ["idempresa", "anio"]
-    spending = purchases.groupBy("idempresa", F.year("fechaprov").alias("anio"), "nitprov").agg(
+    purchases = purchases.withColumn("anio", F.year("fechaprov"))
+    spending = purchases.groupBy(*year, "nitprov").agg(
         F.count("*").alias("facturas"), total("totalfact").alias("total")
     )
     leaders = top_per_key(spending, year, [F.desc("total"), "nitprov"], count, "puesto")
-    whole_year = spending.groupBy(year).agg(F.sum("total").alias("year_total"))
+    whole_year = purchases.groupBy(year).agg(total("totalfact").alias("year_total"))
     return leaders.join(whole_year, year).select(
         *year, "puesto", "nitprov", "facturas", "total",
         share_of(F.col("total"), F.col("year_total")).alias("share"),

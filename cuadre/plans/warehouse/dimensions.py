@@ -26,6 +26,13 @@ PERSONNEL_CODES = {
     "nacionalidad": ("nacionalidad", "af_nacionalidades", "Boliviano(a)"),
 }
 
+# The staff row that stands for nobody in charge.
+_PLACEHOLDER = {
+    "id_personal": model.UNASSIGNED_PERSON,
+    "nombre_completo": "Sin Responsable Asignado",
+    "ci": "0",
+}
+
 
 def observed_days(books: Books) -> DataFrame:
     """Each day that the sources mention, once, as ``fecha``.
@@ -125,19 +132,16 @@ def with_personnel_names(people: DataFrame, books: Books) -> DataFrame:
     return people
 
 
-def staff(books: Books) -> DataFrame:
-    """One row per person, and a placeholder for unassigned work unless a person has its id."""
+def named_staff(books: Books) -> DataFrame:
+    """Each person by id and name, and a placeholder for unassigned work unless its id is taken."""
     name = person_name(F.col("fullname"), F.col("paterno"), F.col("materno"), F.col("nombre"))
-    people = with_personnel_names(books.people, books).withColumns(
-        {"id_personal": F.col("idpersona"), "nombre_completo": name}
-    )
-    placeholder = {
-        "id_personal": model.UNASSIGNED_PERSON,
-        "nombre_completo": "Sin Responsable Asignado",
-        "ci": "0",
-        **{attribute: unnamed for attribute, (_, _, unnamed) in PERSONNEL_CODES.items()},
-    }
-    return with_default_row(model.STAFF.coerce(people), "id_personal", placeholder)
+    people = books.people.withColumns({"id_personal": F.col("idpersona"), "nombre_completo": name})
+    return with_default_row(people, "id_personal", _PLACEHOLDER)
+
+
+def staff(books: Books) -> DataFrame:
+    """The named staff with their job, area, contract type and nationality."""
+    return model.STAFF.coerce(with_personnel_names(named_staff(books), books))
 
 
 def dim_calendar(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -137,7 +137,7 @@ def fiscal_control_entries(spark: SparkSession, books: Books) -> DataFrame:
     """The rows of the fiscal control view, straight from the books."""
     control = facts.fiscal_control(books, dimensions.observed_days(books))
     tables = _stored(spark, {model.COMPANY: dimensions.companies(books)}) | {
-        model.STAFF: dimensions.staff(books),
+        model.STAFF: dimensions.named_staff(books),
         model.FISCAL_CONTROL: model.with_year(control),
         model.PURCHASES: model.with_year(facts.loadable_purchases(books)),
     }

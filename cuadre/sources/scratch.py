@@ -42,7 +42,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and read them back from storage until the application ends."""
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    # Plain encoding is quicker, and keeps the file size closer to the size in memory.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     Folder(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
