@@ -24,7 +24,7 @@ _WEEKDAYS = [f"weekday_{day}" for day in range(7)]
 # With little history, a logarithm is taken to vary by about this much, which is a factor of e.
 _PRIOR_VARIANCE = 1.0
 
-# Degrees of freedom of the Student's t distribution that amounts and delays are judged by.
+# Degrees of freedom of the Student's t distribution that amounts and delays are taken to follow.
 _TAIL_WEIGHT = 8
 
 

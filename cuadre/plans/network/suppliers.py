@@ -1,4 +1,4 @@
-"""Tax ids that probably belong to one supplier, judged by the names that they were keyed with."""
+"""Tax ids that probably belong to one supplier, going by the names that they were keyed with."""
 
 from __future__ import annotations
 

@@ -103,10 +103,10 @@ def stream_validate_quarantine(
 
     def route(batch: Batch) -> None:
         # Points of sale are read anew for each batch, so a new one is known without a restart.
-        with cached(with_verdict(decode(batch.rows), job.books.table("puntoventa"))) as judged:
+        with cached(with_verdict(decode(batch.rows), job.books.table("puntoventa"))) as checked:
             good = F.col("verdict") == "ok"
-            accepted = judged.where(good).select(*SENDING_ORDER, *FIELDS, "verdict")
-            refused = judged.where(~good).select(*SENDING_ORDER, "idcompra", "payload", "verdict")
+            accepted = checked.where(good).select(*SENDING_ORDER, *FIELDS, "verdict")
+            refused = checked.where(~good).select(*SENDING_ORDER, "idcompra", "payload", "verdict")
             job.lake.replace(f"{ACCEPTED}/batch={batch.number}", accepted)
             job.lake.replace(f"{QUARANTINE}/batch={batch.number}", refused)
 
