@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cuadre.functions.money import or_zero
 from cuadre.operators.dedup import current_rows
@@ -24,7 +25,7 @@ class SilverTable:
 
     def clean(self, states: DataFrame) -> DataFrame:
         """Keep each record's latest state, and turn the listed columns' nulls into zero."""
-        filled = {column: or_zero(column).cast(kind) for column, kind in self.zero_filled.items()}
+        filled = {name: or_zero(F.col(name).cast(kind)) for name, kind in self.zero_filled.items()}
         return current_rows(states, id_column(self.source)).withColumns(filled)
 
     def write(self, lake: Lake, states: DataFrame) -> DataFrame:

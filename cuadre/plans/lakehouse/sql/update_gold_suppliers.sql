@@ -12,8 +12,8 @@ FROM (
     FROM (
         SELECT *, false AS earlier FROM current_purchases
         UNION ALL
-        (SELECT DISTINCT ON (idcompra) *, true FROM compra
-         WHERE updated_at < TIMESTAMP '2025-10-01' ORDER BY updated_at DESC)
+        SELECT *, true FROM compra WHERE updated_at < TIMESTAMP '2025-10-01'
+        QUALIFY row_number() OVER (PARTITION BY idcompra ORDER BY updated_at DESC) = 1
     )
     GROUP BY ALL
 )

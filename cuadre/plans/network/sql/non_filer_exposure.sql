@@ -8,6 +8,6 @@ WITH RECURSIVE supplies AS (
     SELECT buyer, steps + 1, start FROM walks JOIN supplies ON seller = idempresa
     WHERE steps < (SELECT count(DISTINCT buyer) FROM supplies)
 )
-SELECT DISTINCT ON (idempresa) idempresa, steps AS hops, start AS origin
+SELECT idempresa, steps AS hops, start AS origin
 FROM walks
-ORDER BY steps, start
+QUALIFY row_number() OVER (PARTITION BY idempresa ORDER BY steps, start) = 1

@@ -1,11 +1,11 @@
 SELECT row_number() OVER (ORDER BY load_number, nit_proveedor, name_key) AS id_proveedor,
        nit_proveedor, razon_social, load_number
 FROM (
-    SELECT DISTINCT ON (nit_proveedor, name_key)
-           nitprov AS nit_proveedor, lower(strip_accents(razonsocialprov)) AS name_key,
+    SELECT nitprov AS nit_proveedor, lower(strip_accents(razonsocialprov)) AS name_key,
            razonsocialprov AS razon_social,
            if(updated_at < TIMESTAMP '2025-01-01', 1, 2) AS load_number
     FROM compra
     WHERE nitprov IS NOT NULL AND razonsocialprov IS NOT NULL
-    ORDER BY load_number, razon_social
+    QUALIFY row_number() OVER (PARTITION BY nit_proveedor, name_key
+                               ORDER BY load_number, razon_social) = 1
 )

@@ -1 +1,2 @@
-SELECT DISTINCT ON (idempresa) * FROM empresa ORDER BY updated_at DESC
+SELECT * FROM empresa
+QUALIFY row_number() OVER (PARTITION BY idempresa ORDER BY updated_at DESC) = 1

@@ -1 +1,2 @@
-SELECT DISTINCT ON (idsgto) * FROM seguimiento ORDER BY updated_at DESC
+SELECT * FROM seguimiento
+QUALIFY row_number() OVER (PARTITION BY idsgto ORDER BY updated_at DESC) = 1

@@ -1 +1,2 @@
-SELECT DISTINCT ON (iddetalle) * FROM bancarizacion_detalle ORDER BY updated_at DESC
+SELECT * FROM bancarizacion_detalle
+QUALIFY row_number() OVER (PARTITION BY iddetalle ORDER BY updated_at DESC) = 1

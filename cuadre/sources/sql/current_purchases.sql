@@ -1 +1,2 @@
-SELECT DISTINCT ON (idcompra) * FROM compra ORDER BY updated_at DESC
+SELECT * FROM compra
+QUALIFY row_number() OVER (PARTITION BY idcompra ORDER BY updated_at DESC) = 1

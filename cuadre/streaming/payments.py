@@ -33,7 +33,9 @@ def arrivals(decoded: DataFrame, payments: DataFrame, threshold: Decimal) -> Dat
     for_purchases = payments.where(F.lower("tipo_transaccion") == "compra").selectExpr(
         "iddetalle", "nit_contraparte AS nitProv", "numfact", "fecha AS moment"
     )
-    return stack([invoices, for_purchases.dropna()]).withColumn("day", F.to_date("moment"))
+    # A filter on this day number lets Parquet skip the files of other weeks.
+    day = F.unix_date(F.to_date("moment"))
+    return stack([invoices, for_purchases.dropna()]).withColumn("day", day)
 
 
 def matching_pairs(invoice_side: DataFrame, payment_side: DataFrame, days: int) -> DataFrame:
@@ -64,9 +66,7 @@ def stream_invoice_payment_match(
 
     def match(batch: Batch) -> None:
         new = job.lake.replace(f"{_ARRIVALS}/batch={batch.number}", batch.rows)
-        reach = new.agg(
-            F.date_sub(F.min("day"), within_days), F.date_add(F.max("day"), within_days)
-        )
+        reach = new.agg(F.min("day") - within_days, F.max("day") + within_days)
         nearby = job.lake.read(_ARRIVALS, rows.schema).where(F.col("day").between(*reach.first()))
         found = [matching_pairs(new, nearby, within_days), matching_pairs(nearby, new, within_days)]
         job.lake.replace(f"{_MATCHES}/batch={batch.number}", stack(found).distinct())

@@ -1,4 +1,5 @@
 -- uses: decoded_messages
-SELECT DISTINCT ON (idcompra) * FROM decoded_messages
+SELECT * FROM decoded_messages
 WHERE idcompra IS NOT NULL
-ORDER BY enviado DESC, particion DESC, posicion DESC
+QUALIFY row_number() OVER (PARTITION BY idcompra
+                           ORDER BY enviado DESC, particion DESC, posicion DESC) = 1

@@ -4,7 +4,7 @@ SELECT nitprov, razonsocialprov, coalesce(sum(totalfact), 0) AS total_compras_fa
        coalesce(sum(creditofiscal), 0) AS total_credito_fiscal,
        count(*) AS cantidad_facturas, count(*) FILTER (streamed) AS from_stream
 FROM (
-    SELECT DISTINCT ON (idcompra) *
+    SELECT *
     FROM (
         SELECT idcompra, nitprov, razonsocialprov, totalfact, importeneto, creditofiscal,
                updated_at, false AS streamed
@@ -14,6 +14,6 @@ FROM (
                enviado, true
         FROM latest_messages
     )
-    ORDER BY updated_at DESC, streamed
+    QUALIFY row_number() OVER (PARTITION BY idcompra ORDER BY updated_at DESC, streamed) = 1
 )
 GROUP BY ALL

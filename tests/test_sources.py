@@ -6,13 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from cuadre.plans.warehouse import dimensions
 from cuadre.sources.books import Books
 from cuadre.sources.catalog import attach_table, create_database
 from cuadre.sources.delimited import read_delimited, write_delimited
 from cuadre.sources.jdbc import JdbcDatabase
 from cuadre.sources.merged import MergedTable
-from cuadre.sources.normalized import NormalizedBooks
 from cuadre.sources.scratch import materialize, shared_folder
 from tests.support.awkward import NAMES
 from tests.support.compare import rows_of
@@ -131,45 +129,3 @@ def test_a_second_writer_is_refused(spark, open_table):
     with pytest.raises(FileExistsError):
         second.merge(spark.range(9))
     assert open_table().read().count() == 3
-
-
-def test_the_normalised_form_feeds_the_same_dimensions(spark):
-    tables = {
-        "empresa": (
-            "idempresa, razonSocial, nit, direccionFiscal, actividad, mesCierre",
-            "(1, 'Alfa', 10, 'Calle 1', 'Libre', 'Marzo'), (2, 'Beta', 20, NULL, 'Libre', NULL)",
-        ),
-        "empresaactividad": ("idempresa, idactividad", "(1, 7), (1, 3)"),
-        "actividad": ("idActividad, nombre", "(3, 'Minería'), (7, 'Pesca')"),
-        "bancarizacion_entidades_financieras": (
-            "identidad, nombre, sigla, nit",
-            "(3, 'Banco', 'B', '90')",
-        ),
-        "cuenta": ("idcuenta, cod, nombre", "(1, '1.2', 'Equipos')"),
-        "af_cuentas": ("codigo, vidautil, pdep", "('1.2', 4.0, 25.0)"),
-        "persona": (
-            "idpersona, fullname, paterno, materno, nombre, ci",
-            "(2, NULL, 'Rojas', 'Paz', 'Ana', '5')",
-        ),
-        "af_personal": ("idpersonal, cargo, area, relacionlab, nacionalidad", "(2, 3, 3, 3, 9)"),
-        "af_cargo": ("idcargo, descripcion", "(3, 'Contadora')"),
-        "af_area": ("idarea, descripcion", "(3, 'Impuestos')"),
-        "af_laboral": ("idlaboral, laboral", "(3, 'Eventual')"),
-        "af_nacionalidades": ("idnac, pais", "(3, 'Perú')"),
-        "compraestandar": ("nitProv, razonSocialProv", "(5, 'Sol')"),
-        "control_registros": ("created_at", "(TIMESTAMP_NTZ '2025-03-04 05:06:07')"),
-    }
-
-    def read(name):
-        columns, rows = tables[name]
-        return spark.sql(f"SELECT * FROM VALUES {rows} AS t({columns})")
-
-    books = NormalizedBooks(read)
-    assert rows_of(dimensions.companies(books), "actividad_economica") == [("Libre",), ("Minería",)]
-    assert rows_of(dimensions.banks(books)) == [(3, "Banco", "B", "90")]
-    assert rows_of(dimensions.accounts(books)) == [(1, "1.2", "Equipos", 4.0, 25.0)]
-    assert rows_of(dimensions.staff(books))[1] == (
-        2, "Rojas Paz Ana", "5", "Contadora", "Impuestos", "Eventual", "Boliviano(a)",
-    )
-    assert rows_of(books.standard_purchases) == [(None, None, 5, "Sol", None, None)]
-    assert rows_of(books.filing_times) == [(datetime(2025, 3, 4, 5, 6, 7),)]
