@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from cuadre.jobs import Job, all_jobs
+from cuadre.plans.warehouse.reload import LoadRefused
 from cuadre.session import create_session
 from cuadre.sources.books import Books, Source
 from cuadre.sources.jdbc import JdbcDatabase
@@ -24,7 +25,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
     job = all_jobs()[given.job]
     spark = create_session()
-    result = job(spark, _open_source(spark, job, given), **_settings(job, given))
+    try:
+        result = job(spark, _open_source(spark, job, given), **_settings(job, given))
+    except LoadRefused as refusal:
+        raise SystemExit(f"{given.job}: {refusal}") from refusal
     if given.output:
         result.write.parquet(given.output)
     else:

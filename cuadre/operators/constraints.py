@@ -22,14 +22,14 @@ VIOLATION = schema_of(table_name=TEXT, column_name=TEXT, problem=TEXT, value=TEX
 
 @dataclass(frozen=True)
 class Field:
-    """A column with its rules. ``references`` is the table whose key it must hold."""
+    """A column with its rules. ``parent`` is the table whose key it must hold."""
 
     name: str
     kind: DataType
     required: bool = False
     max_length: int | None = None
     default: int | str | None = None
-    references: Table | None = None
+    parent: Table | None = None
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class Table:
 
     @property
     def foreign_keys(self) -> list[Field]:
-        return [field for field in self.fields if field.references]
+        return [field for field in self.fields if field.parent]
 
     def coerce(self, rows: DataFrame) -> DataFrame:
         """Give rows this table's columns and types, as an insert would.
@@ -100,20 +100,17 @@ def key_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
-def reference_usage(table: Table, rows: DataFrame) -> DataFrame:
+def foreign_key_usage(table: Table, rows: DataFrame) -> DataFrame:
     """How many rows hold each value of each foreign key, counted in one pass."""
-    references = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.references.name).alias("parent"),
-            F.col(field.name).cast("bigint").alias("key"),
-        )
-        for field in table.foreign_keys
-    ]
-    return (
-        rows.select(F.inline(F.array(*references)))
-        .groupBy(F.lit(table.name).alias("table_name"), "column_name", "parent", "key")
-        .agg(F.count("*").alias("uses"))
+    columns = [field.name for field in table.foreign_keys]
+    parents = [field.parent.name for field in table.foreign_keys]
+    keys = rows.select(F.posexplode(F.array(*columns).cast("array<bigint>")).alias("nth", "key"))
+    return keys.groupBy("nth", "key").count().select(
+        F.lit(table.name).alias("table_name"),
+        F.lit(columns)[F.col("nth")].alias("column_name"),
+        F.lit(parents)[F.col("nth")].alias("parent"),
+        "key",
+        F.col("count").alias("uses"),
     )
 
 
@@ -124,7 +121,7 @@ def with_orphan_flag(usage: DataFrame, parents: Mapping[Table, DataFrame]) -> Da
     return matched.withColumn("orphan", F.isnotnull("key") & F.isnull("known")).drop("known")
 
 
-def reference_violations(
+def orphan_violations(
     table: Table, rows: DataFrame, column: str, usage: DataFrame
 ) -> DataFrame:
     """The rows whose foreign key ``column`` is flagged in ``usage``, as 'orphan' violations.

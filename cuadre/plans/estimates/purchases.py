@@ -15,6 +15,9 @@ _LOG_REGISTERS = 14
 # A KLL sketch of this size places a value within about 0.02% of its true rank.
 _KLL_SIZE = 16384
 
+# The most tasks that share the first step of merging one account's sketches.
+_MERGE_LANES = 256
+
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -42,16 +45,20 @@ def estimate_suppliers(purchases: DataFrame) -> DataFrame:
 def estimate_quantiles(purchases: DataFrame) -> DataFrame:
     """The number of amounts per account and their estimated quantiles.
 
-    Amounts are sketched as whole cents, so each quantile is exactly one of them.
+    Amounts are sketched as whole cents, so each quantile is exactly one of them. There are few
+    accounts, so their sketches are merged in two steps, lest one task merge all of an account's.
     """
     cents = (F.col("totalfact") * 100).cast("bigint")
-    sketch = F.kll_sketch_agg_bigint(cents, _KLL_SIZE)
+    merged = F.kll_merge_agg_bigint("sketch", _KLL_SIZE)
     accounts = (
         purchases.where(F.isnotnull("totalfact"))
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("idcuenta", "lane")
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"))
         .groupBy("idcuenta")
         .agg(
-            F.count("*").alias("facturas"),
-            F.kll_sketch_get_quantile_bigint(sketch, F.lit([*_QUANTILES.values()])).alias("cents"),
+            F.sum("n").alias("facturas"),
+            F.kll_sketch_get_quantile_bigint(merged, F.lit([*_QUANTILES.values()])).alias("cents"),
         )
     )
     return accounts.select(

@@ -63,19 +63,19 @@ def repeated_ids(books: Books) -> dict[str, DataFrame]:
     return found
 
 
-def check_references(tables: model.Tables) -> tuple[DataFrame, DataFrame]:
+def find_orphans(tables: model.Tables) -> tuple[DataFrame, DataFrame]:
     """How often each foreign key value is used and whether it is an orphan; and the orphan rows.
 
     A fact is read a second time only for a key that it breaks.
     """
-    used = stack(constraints.reference_usage(fact, tables[fact]) for fact in model.FACTS)
+    used = stack(constraints.foreign_key_usage(fact, tables[fact]) for fact in model.FACTS)
     parents = {dimension: tables[dimension] for dimension in model.DIMENSIONS}
     usage = materialize(constraints.with_orphan_flag(used, parents), "key-usage")
     bad_keys, broken = materialize_measured(
         usage.where("orphan"), "orphan-keys", F.collect_set(F.struct("table_name", "column_name"))
     )
     orphans = [
-        constraints.reference_violations(fact, tables[fact], field.name, bad_keys)
+        constraints.orphan_violations(fact, tables[fact], field.name, bad_keys)
         for fact in model.FACTS
         for field in fact.foreign_keys
         if (fact.name, field.name) in broken
@@ -121,7 +121,7 @@ def write_violations(tables: model.Tables, lake: Lake) -> DataFrame:
     checks = {
         "values": lambda: stack(starmap(constraints.value_violations, tables.items())),
         "keys": lambda: stack([constraints.key_violations(tables), shared_tax_ids]),
-        "references": lambda: check_references(tables)[1],
+        "orphans": lambda: find_orphans(tables)[1],
     }
 
     def write(name: str) -> DataFrame:
@@ -157,7 +157,7 @@ def check_foreign_keys(spark: SparkSession, source: Source, target: str | None =
         keys = [column for column in rows.columns if column.startswith("id_")]
         return materialize(rows.select(keys) if table in model.FACTS else rows, table.name)
 
-    usage, orphans = check_references(stage_warehouse(spark, Books.open(spark, source), store_keys))
+    usage, orphans = find_orphans(stage_warehouse(spark, Books.open(spark, source), store_keys))
     Lake.at(spark, target).replace("orphan_rows", orphans)
     return foreign_key_counts(usage)
 

@@ -81,10 +81,10 @@ PURCHASES = Table(
     (
         Field("id_fact_compra", LONG),
         Field("id_compra_oltp", LONG, required=True),
-        Field("id_fecha", INT, required=True, references=CALENDAR),
-        Field("id_empresa", LONG, required=True, references=COMPANY),
-        Field("id_proveedor", LONG, required=True, references=SUPPLIER),
-        Field("id_cuenta", LONG, references=ACCOUNT),
+        Field("id_fecha", INT, required=True, parent=CALENDAR),
+        Field("id_empresa", LONG, required=True, parent=COMPANY),
+        Field("id_proveedor", LONG, required=True, parent=SUPPLIER),
+        Field("id_cuenta", LONG, parent=ACCOUNT),
         Field("total_factura", MONEY, required=True),
         Field("total_ice", MONEY, default=0),
         Field("importe_exento", MONEY, default=0),
@@ -98,9 +98,9 @@ BANK_PAYMENTS = Table(
     (
         Field("id_fact_bancarizacion", LONG),
         Field("id_detalle_oltp", LONG, required=True),
-        Field("id_fecha", INT, required=True, references=CALENDAR),
-        Field("id_empresa", LONG, required=True, references=COMPANY),
-        Field("id_entidad", LONG, references=BANK),
+        Field("id_fecha", INT, required=True, parent=CALENDAR),
+        Field("id_empresa", LONG, required=True, parent=COMPANY),
+        Field("id_entidad", LONG, parent=BANK),
         Field("monto_percibido", MONEY, default=0),
         Field("tipo_transaccion", TEXT, max_length=10),
         Field("forma_pago", TEXT, max_length=10),
@@ -112,9 +112,9 @@ FISCAL_CONTROL = Table(
     (
         Field("id_fact_control", LONG),
         Field("id_registro_oltp", LONG, required=True),
-        Field("id_fecha", INT, required=True, references=CALENDAR),
-        Field("id_empresa", LONG, required=True, references=COMPANY),
-        Field("id_personal", LONG, references=STAFF),
+        Field("id_fecha", INT, required=True, parent=CALENDAR),
+        Field("id_empresa", LONG, required=True, parent=COMPANY),
+        Field("id_personal", LONG, parent=STAFF),
         Field("total_ventas", FISCAL, default=0),
         Field("total_compras", FISCAL, default=0),
         Field("monto_iva", FISCAL, default=0),

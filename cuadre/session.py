@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 
 # No result depends on any of these. They only make the jobs faster or their logs quieter.
 _STARTUP_SETTINGS = {
+    # Beyond 2000 partitions Spark averages block sizes, which would hide a dominant key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -19,7 +19,7 @@ CHILD = Table(
     "child",
     (
         Field("id", LONG),
-        Field("parent_id", LONG, references=PARENT),
+        Field("parent_id", LONG, parent=PARENT),
         Field("name", TEXT, required=True, max_length=3),
         Field("amount", MONEY, default=0),
     ),
@@ -107,11 +107,11 @@ def test_each_kind_of_violation_is_reported(spark):
         [(1, 1, "ñño"), (1, None, None), (2, 9, "four"), (3, 9, "")],
         "id bigint, parent_id bigint, name string",
     )
-    usage = constraints.with_orphan_flag(constraints.reference_usage(CHILD, rows), parents)
+    usage = constraints.with_orphan_flag(constraints.foreign_key_usage(CHILD, rows), parents)
     found = [
         constraints.value_violations(CHILD, rows),
         constraints.key_violations({CHILD: rows, **parents}),
-        constraints.reference_violations(CHILD, rows, "parent_id", usage),
+        constraints.orphan_violations(CHILD, rows, "parent_id", usage),
     ]
     assert [rows_of(each, "column_name", "problem", "value") for each in found] == [
         [("name", "missing", None), ("name", "too_long", "four")],
