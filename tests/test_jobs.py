@@ -26,7 +26,7 @@ def checks(request, spark):
     selected = [
         item.callspec.params for item in request.session.items if "checks" in item.fixturenames
     ]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         yield {
             case["job"]: pool.submit(check_job, spark, case["job"], folder)
             for case in selected

@@ -4,6 +4,7 @@ import json
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from cuadre.plans.warehouse import checks, dimensions, facts, incremental, model, views
@@ -23,6 +24,12 @@ def test_the_iso_week_stands_beside_the_calendar_year(spark, make_books):
     assert rows_of(calendar) == [(20210101, date(2021, 1, 1), 2021, 1, "January", 1, 53)]
 
 
+def test_the_calendar_is_stored_in_key_order(spark, awkward_books, lake):
+    dimensions.dim_calendar(spark, awkward_books, lake.root)
+    keys = pq.read_table(lake.path("d_tiempo"))["id_fecha"].to_pylist()
+    assert len(keys) > 100 and keys == sorted(keys)
+
+
 def test_a_month_in_digits_needs_another_source_for_its_first_day(spark, make_books):
     followups = [{"ano": 2026, "mes": "7"}, {"ano": 2026, "mes": "Setiembre"}]
     alone = make_books(seguimiento=followups)
