@@ -121,9 +121,7 @@ def with_orphan_flag(usage: DataFrame, parents: Mapping[Table, DataFrame]) -> Da
     return matched.withColumn("orphan", F.isnotnull("key") & F.isnull("known")).drop("known")
 
 
-def orphan_violations(
-    table: Table, rows: DataFrame, column: str, usage: DataFrame
-) -> DataFrame:
+def orphan_violations(table: Table, rows: DataFrame, column: str, usage: DataFrame) -> DataFrame:
     """The rows whose foreign key ``column`` is flagged in ``usage``, as 'orphan' violations.
 
     The rows are joined to the bad keys, which are usually few, and not to the whole parent.

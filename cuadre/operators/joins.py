@@ -24,7 +24,7 @@ def lookup(
     threshold, and otherwise shuffles both sides and splits oversized partitions of ``rows``
     over many tasks. It cannot split a join that shares its shuffle with a grouping on the same
     keys just before or after it, which is how totals are usually joined back. Matching on a
-    mirror image of the first key gives the join a shuffle of its own, so the split always applies.
+    mirror image of the first key gives the join a shuffle of its own, which Spark may split.
     """
     keys = [keys] if isinstance(keys, str) else keys
     theirs = {key: f"_{key}_in_table" for key in keys}

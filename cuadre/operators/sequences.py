@@ -26,7 +26,11 @@ _PLACES_PER_SLICE = 2**33
 
 @dataclass(frozen=True)
 class Earlier:
-    """An aggregate of ``value`` over the rows that come before a row in its group."""
+    """An aggregate of ``value`` over the rows that come before a row in its group.
+
+    ``over_rows`` is its window function and ``of_slice`` its plain aggregate. ``combine`` joins
+    the result within the row's slice to the result for the slices before.
+    """
 
     value: Column
     over_rows: Callable[[Column], Column]

@@ -150,14 +150,32 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     return stack(keys.select(F.lit(name).alias("source"), "*") for name, keys in found.items())
 
 
-def check_foreign_keys(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Count the null and orphan rows of all ten foreign keys, and store ``orphan_rows``."""
+def _staged_keys(spark: SparkSession, source: Source) -> model.Tables:
+    """The warehouse in scratch space, with the facts reduced to their keys."""
 
-    def store_keys(table: constraints.Table, rows: DataFrame) -> DataFrame:
+    def store(table: constraints.Table, rows: DataFrame) -> DataFrame:
         keys = [column for column in rows.columns if column.startswith("id_")]
         return materialize(rows.select(keys) if table in model.FACTS else rows, table.name)
 
-    usage, orphans = find_orphans(stage_warehouse(spark, Books.open(spark, source), store_keys))
+    return stage_warehouse(spark, Books.open(spark, source), store)
+
+
+def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the rows and distinct primary keys of all nine tables, which have to be equal."""
+    return stack(
+        rows.agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(table.key).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(table.key).alias("distinct_keys"),
+        )
+        for table, rows in _staged_keys(spark, source).items()
+    )
+
+
+def check_foreign_keys(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Count the null and orphan rows of all ten foreign keys, and store ``orphan_rows``."""
+    usage, orphans = find_orphans(_staged_keys(spark, source))
     Lake.at(spark, target).replace("orphan_rows", orphans)
     return foreign_key_counts(usage)
 

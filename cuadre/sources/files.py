@@ -21,6 +21,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def file_count(self) -> int:
+        return self._files.getContentSummary(self._path).getFileCount() if self.exists() else 0
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries, without hidden ones such as ``_SUCCESS``."""
         if not self.exists():

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from cuadre.functions.money import BANK_THRESHOLD
 from cuadre.operators.joins import lookup, stack
 from cuadre.sources.schemas import LONG, schema_of
-from cuadre.streaming.runner import DRAIN, Batch, StreamJob, StreamOptions
-from cuadre.streaming.topic import MESSAGE_ID, decode
+from cuadre.streaming.runner import DRAIN, MESSAGE_ID, Batch, StreamJob, StreamOptions
+from cuadre.streaming.topic import decode
 
 _ARRIVALS = "silver/facturas_y_pagos"
 _MATCHES = "gold/pagos_conciliados"
@@ -62,7 +62,8 @@ def stream_invoice_payment_match(
 ) -> DataFrame:
     """Match large streamed invoices with bank payments. Unpaid ones have no ``iddetalle``."""
     job = StreamJob(spark, source, target, options)
-    rows = arrivals(decode(job.messages()), job.table_stream("bancarizacion_detalle"), threshold)
+    decoded = decode(job.messages(), ["idcompra", "totalFact", *_INVOICE])
+    rows = arrivals(decoded, job.table_stream("bancarizacion_detalle"), threshold)
 
     def match(batch: Batch) -> None:
         new = job.lake.replace(f"{_ARRIVALS}/batch={batch.number}", batch.rows)

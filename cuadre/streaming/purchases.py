@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cuadre.functions.dates import iso_day
 from cuadre.functions.money import or_zero
 from cuadre.sources.merged import MergedTable
-from cuadre.streaming.runner import DRAIN, Batch, StreamJob, StreamOptions
-from cuadre.streaming.topic import FIELDS, MESSAGE_ID, SENDING_ORDER, decode, latest_per_purchase
+from cuadre.streaming.runner import DRAIN, MESSAGE_ID, Batch, StreamJob, StreamOptions
+from cuadre.streaming.topic import FIELDS, SENDING_ORDER, decode, latest_per_purchase
 from cuadre.streaming.totals import RunningTotals
 
 SUPPLIER = ["nitProv", "razonSocialProv"]

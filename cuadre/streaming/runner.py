@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from cuadre.sources.books import Books, table_path
+from cuadre.sources.files import Folder
 from cuadre.sources.lake import Lake, no_rows
 from cuadre.sources.merged import Combine, MergedTable
 from cuadre.sources.schemas import SOURCE_SCHEMAS
 
 MESSAGES = "mensajes_compra"
+MESSAGE_ID = ["particion", "posicion"]
 
 _TYPICAL_MESSAGE_BYTES = 256
 
@@ -87,14 +89,14 @@ class StreamJob:
     def messages(self) -> DataFrame:
         """The topic as a stream from its first message: partition, position, time and payload."""
         if not self._options.kafka_servers:
-            return self.table_stream(MESSAGES)
+            return self._spread(self.table_stream(MESSAGES))
         limit = max(1, self._options.batch_bytes // _TYPICAL_MESSAGE_BYTES)
         return self._from_kafka(self._spark.readStream.option("maxOffsetsPerTrigger", limit))
 
     def messages_so_far(self) -> DataFrame:
         """The topic as a batch, with the same columns."""
         if not self._options.kafka_servers:
-            return self.books.table(MESSAGES)
+            return self._spread(self.books.table(MESSAGES))
         return self._from_kafka(self._spark.read)
 
     def table_stream(self, name: str) -> DataFrame:
@@ -147,11 +149,18 @@ class StreamJob:
         finally:
             query.stop()
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Shuffle a topic of only a few files over all cores, which costs less than parsing it."""
+        cores = self._spark.sparkContext.defaultParallelism
+        files = Folder(self._spark, table_path(self._source, MESSAGES)).file_count()
+        return messages.repartition(cores, *MESSAGE_ID) if 2 * files <= cores else messages
+
     def _from_kafka(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         settings = {
             "kafka.bootstrap.servers": self._options.kafka_servers,
             "subscribe": self._options.kafka_topic,
             "startingOffsets": "earliest",
+            "minPartitions": self._spark.sparkContext.defaultParallelism,
         }
         return from_kafka_records(reader.format("kafka").options(**settings).load())
 

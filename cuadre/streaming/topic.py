@@ -12,10 +12,9 @@ from cuadre.operators.dedup import first_per_key
 from cuadre.operators.sequences import Earlier, Sequences
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
-from cuadre.streaming.runner import DRAIN, MESSAGES, StreamJob, StreamOptions
+from cuadre.streaming.runner import DRAIN, MESSAGE_ID, MESSAGES, StreamJob, StreamOptions
 
 FIELDS = list(MESSAGE_FIELDS)
-MESSAGE_ID = ["particion", "posicion"]
 SENDING_ORDER = ["enviado", *MESSAGE_ID]
 
 

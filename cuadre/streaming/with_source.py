@@ -9,8 +9,8 @@ from cuadre.functions.money import or_zero
 from cuadre.operators.dedup import first_per_key
 from cuadre.operators.joins import stack
 from cuadre.plans.lakehouse.gold import SUPPLIER_TOTALS
-from cuadre.streaming.runner import DRAIN, StreamJob, StreamOptions
-from cuadre.streaming.topic import FIELDS, MESSAGE_ID, SENDING_ORDER, decode, latest_per_purchase
+from cuadre.streaming.runner import DRAIN, MESSAGE_ID, StreamJob, StreamOptions
+from cuadre.streaming.topic import FIELDS, SENDING_ORDER, decode, latest_per_purchase
 
 _HALF_A_CENT = 0.005
 
