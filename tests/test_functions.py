@@ -1,3 +1,4 @@
+import unicodedata
 from datetime import date
 from decimal import Decimal
 
@@ -26,6 +27,13 @@ def test_folding_drops_case_and_accents_but_not_spacing(check):
     check(text.folded, cases)
 
 
+def test_every_letter_folds_like_its_decomposed_form(spark):
+    letters = [chr(code) for code in (*range(0x500), *range(0x1E00, 0x2000)) if chr(code).isalpha()]
+    forms = [(letter, unicodedata.normalize("NFD", letter)) for letter in letters]
+    both = spark.createDataFrame(forms, "composed string, decomposed string")
+    assert both.where(text.folded(both.composed) != text.folded(both.decomposed)).collect() == []
+
+
 def test_spanish_folding_keeps_enye_and_leading_spaces(check):
     cases = {
         "1-Ñ  ": "1-ñ", "1-N\u0303": "1-ñ", "1-N": "1-n", " 1-Á": " 1-a", "1\t": "1\t", None: None

@@ -4,8 +4,10 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cuadre.plans.models import accounts, anomalies, collection_risk, forecast, segments
@@ -66,6 +68,62 @@ def test_forecasts_beat_repeating_the_last_month_and_ignore_the_future(spark, sa
     assert_same_rows([row[:3] for row in blind], [row[:3] for row in forecasts])
 
 
+def test_forecasts_follow_a_shared_season_and_never_go_negative(spark, make_books):
+    def invoices_in(month):
+        return 30 if month == 12 else 10
+
+    sales = [
+        {"idpuntoventa": outlet, "fechacliente": date(year, month, 9), "importetotal": 100 * outlet}
+        for outlet in (1, 2, 3)
+        for year in (2022, 2023, 2024, 2025)
+        for month in range(1, 13)
+        for _ in range(invoices_in(month))
+    ]
+    odd_sales = [
+        {"idpuntoventa": 4, "fechacliente": "2025-09-30", "importetotal": -500},
+        {"idpuntoventa": 5, "fechacliente": "2025-09-30"},
+        {"idpuntoventa": 6, "fechacliente": "2025-10-01", "importetotal": 500},
+        {"idpuntoventa": 1, "importetotal": 10**9},
+    ]
+    outlets = [{"idempresa": company} for company in range(1, 7)]
+    books = make_books(ventaestandar=sales + odd_sales, puntoventa=outlets)
+    forecasts = rows_of(forecast.sales_forecast(spark, books))
+    assert [company for company, *_ in forecasts] == sorted([1, 2, 3, 4, 5] * 3)
+    for _, _, expected, actual in forecasts:
+        assert expected == pytest.approx(float(actual), rel=0.25)
+
+
+def test_risk_follows_the_record_and_is_middling_without_one(spark, make_books):
+    unpaid_months = {1: 0, 2: 1, 3: 6, 4: 11, 5: 12}
+    history = [
+        {"idempresa": company, "ano": 2024, "cancelado": int(month >= unpaid), "total": 100}
+        for company, unpaid in unpaid_months.items()
+        for month in range(12)
+    ]
+    ignored = [{"idempresa": 1, "cancelado": 0}, {"idempresa": 1, "ano": 2024}]
+    recent = [{"idempresa": company, "ano": 2025, "total": -1} for company in (1, 2, None, 4, 5)]
+    books = make_books(seguimiento=history + ignored + recent)
+    risks = [risk for _, risk, _ in rows_of(collection_risk.unpaid_followup_risk(spark, books))]
+    assert risks == sorted(set(risks)) and len(risks) == 5
+    assert risks[0] < 0.1 and risks[2] == pytest.approx(0.5, abs=0.05) and risks[4] > 0.9
+
+
+def test_five_planted_tiers_become_the_five_segments(spark):
+    chance = random.Random(3)
+    tiers = [company % 5 for company in range(150)]
+
+    def activity(company, tier):
+        count = 20**tier * chance.randrange(10, 13) if tier else 0
+        return company, Decimal(count * 100 - 1), count, Decimal(count * 60), count
+
+    companies = spark.createDataFrame(
+        [activity(company, tier) for company, tier in enumerate(tiers)],
+        ["idempresa", *segments.ACTIVITY],
+    )
+    found = segments.segment_companies(companies, 5)
+    assert rows_of(found, "idempresa", "segment") == list(enumerate(tiers))
+
+
 def test_risk_ranks_as_well_as_the_unpaid_share_and_ignores_the_outcome(spark, sample_books, lake):
     followups = Books.open(spark, sample_books).followups
     scores = collection_risk.unpaid_followup_risk(spark, sample_books, lake.root)
