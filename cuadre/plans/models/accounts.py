@@ -11,6 +11,7 @@ from cuadre.functions.text import folded
 from cuadre.operators.joins import lookup
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
+from cuadre.sources.scratch import materialize
 
 # What a purchase shows about its account, from the most telling down: the supplier's tax id,
 # its name, and the name's first word, which is usually its trade ("Farmacia", "Imprenta").
@@ -32,7 +33,8 @@ def learn_accounts(booked: DataFrame) -> DataFrame:
     A supplier with few purchases often has a tie, which goes to the account that its trade uses
     more. Confidence is the account's share as if one more purchase had disagreed.
     """
-    suppliers = _with_clues(booked.groupBy("nitprov", "razonsocialprov", "idcuenta").count())
+    bookings = booked.groupBy("nitprov", "razonsocialprov", "idcuenta").count()
+    suppliers = materialize(_with_clues(bookings), "supplier-accounts")
     in_trade = suppliers.groupBy("trade", "idcuenta").agg(F.sum("count").alias("in_trade"))
     votes = (
         lookup(suppliers, in_trade, ["idcuenta", "trade"])

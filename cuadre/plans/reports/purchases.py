@@ -26,8 +26,9 @@ def _shown_names(purchases: DataFrame) -> DataFrame:
     supplier = ["nitprov", "name_key"]
     spellings = purchases.select("nitprov", "razonsocialprov").distinct()
     spellings = spellings.withColumn("name_key", folded(F.col("razonsocialprov")))
+    spellings = materialize(spellings, "spellings")
     least = spellings.groupBy(supplier).agg(F.min("razonsocialprov").alias("proveedor"))
-    return lookup(spellings, least, supplier).drop("name_key")
+    return materialize(lookup(spellings, least, supplier).drop("name_key"), "shown-names")
 
 
 def monthly_input_vat(purchases: DataFrame) -> DataFrame:
