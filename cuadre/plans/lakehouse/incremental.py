@@ -13,9 +13,9 @@ from cuadre.operators.dedup import current_rows
 from cuadre.operators.joins import lookup
 from cuadre.plans.lakehouse import silver
 from cuadre.sources.books import Books, Source
-from cuadre.sources.lake import Lake
+from cuadre.sources.lake import Lake, no_rows
 from cuadre.sources.merged import MergedTable
-from cuadre.sources.schemas import LONG, TEXT, schema_of
+from cuadre.sources.schemas import LONG, SOURCE_SCHEMAS, TEXT, schema_of
 from cuadre.sources.scratch import materialize_measured
 
 _SUPPLIER = ["nitprov", "razonsocialprov"]
@@ -25,17 +25,28 @@ def _latest_states(states: DataFrame) -> DataFrame:
     return current_rows(states, "idcompra")
 
 
-def merge_purchases(lake: Lake, batch: DataFrame, batch_number: int) -> DataFrame:
-    """Merge a batch of ``compra`` rows into the stored silver purchases, and return the table.
+def _as_inserted(states: DataFrame, batch_number: int) -> DataFrame:
+    counters = {"first_batch": F.lit(batch_number), "updates": F.lit(0)}
+    return silver.PURCHASES.clean(states).withColumns(counters)
+
+
+def merged_purchases(lake: Lake) -> MergedTable:
+    """The silver purchases that batches are merged into.
+
+    ``first_batch`` records which batch inserted a purchase, and ``updates`` how often it has
+    been replaced.
+    """
+    schema = _as_inserted(no_rows(lake.spark, SOURCE_SCHEMAS["compra"]), 0).schema
+    return MergedTable(lake, "silver/compras_merged", schema, _latest_states)
+
+
+def merge_purchases(table: MergedTable, batch: DataFrame, batch_number: int) -> None:
+    """Merge a batch of ``compra`` rows into the ``merged_purchases``.
 
     A purchase is inserted if new, and replaced only by a strictly later state, so batches may
-    come late or twice. ``first_batch`` records which batch inserted it, and ``updates`` how
-    often it has been replaced.
+    come late or twice.
     """
-    offered = silver.PURCHASES.clean(batch).withColumns(
-        {"first_batch": F.lit(batch_number), "updates": F.lit(0)}
-    )
-    table = MergedTable(lake, "silver/compras_merged", offered.schema, _latest_states)
+    offered = _as_inserted(batch, batch_number)
     known = table.read_matching(batch, "idcompra").select(
         "idcompra", F.struct("updated_at", "first_batch", "updates").alias("known")
     )
@@ -48,7 +59,6 @@ def merge_purchases(lake: Lake, batch: DataFrame, batch_number: int) -> DataFram
         .where(F.isnull("known") | (F.col("updated_at") > F.col("known.updated_at")))
         .withColumns(counters)
     )
-    return table.read()
 
 
 def supplier_summary(lake: Lake) -> MergedTable:
@@ -101,6 +111,15 @@ def update_summary(
     )
 
 
+def merge_purchase_extract(
+    spark: SparkSession, source: Source, target: str | None = None, batch_number: int = 1
+) -> DataFrame:
+    """Merge an extract of new and edited purchases into the stored silver table."""
+    table = merged_purchases(Lake.at(spark, target))
+    merge_purchases(table, Books.open(spark, source).table("compra"), batch_number)
+    return table.read()
+
+
 def update_gold_suppliers(
     spark: SparkSession, source: Source, target: str | None = None, since: date = date(2025, 10, 1)
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.dates import date_key, start_of
 from cuadre.functions.text import folded
 from cuadre.operators.sequences import Earlier, Sequences
-from cuadre.plans.warehouse.dimensions import SUPPLIER_KEY, distinct_suppliers
+from cuadre.plans.warehouse.dimensions import SUPPLIER_KEY, distinct_suppliers, observed_days
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
 from cuadre.sources.merged import MergedTable, keep_all
@@ -53,6 +53,14 @@ def add_new_suppliers(table: MergedTable, invoices: DataFrame, load_number: int)
     table.merge(numbered)
 
 
+def extend_calendar(
+    spark: SparkSession, source: Source, target: str | None = None, load_number: int = 1
+) -> DataFrame:
+    """Add the days that an extract mentions to the stored calendar, skipping those it has."""
+    days = observed_days(Books.open(spark, source))
+    return insert_new_days(Lake.at(spark, target), days, load_number)
+
+
 def supplier_keys_extend(
     spark: SparkSession,
     source: Source,

@@ -39,6 +39,11 @@ class _Version:
     mark: str | None = None
     parts: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def latest_in(cls, log: Folder) -> _Version:
+        names = log.names()
+        return cls(**json.loads(log.read_text(names[-1]))) if names else cls()
+
 
 class MergedTable:
     """A keyed table with one writer, which Parquet alone could not update safely.
@@ -58,10 +63,8 @@ class MergedTable:
         self._path = lake.path(name)
         self._schema = schema.toNullable()
         self._combine = combine
-        self._log = Folder(self._spark, f"{self._path}/_versions")
-        self._version = _Version()
-        if names := self._log.names():
-            self._version = _Version(**json.loads(self._log.read_text(names[-1])))
+        self._log = _version_log(lake, name)
+        self._version = _Version.latest_in(self._log)
 
     @property
     def mark(self) -> str | None:
@@ -109,13 +112,19 @@ class MergedTable:
         self._log.publish_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
         self._version = version
 
-    def superseded_paths(self) -> list[str]:
-        """The folders that the table no longer uses, for a retention job to clear."""
-        names = Folder(self._spark, self._path).names()
-        return [f"{self._path}/{name}" for name in names if name not in self._version.parts]
-
     def _read(self, parts: Iterable[str]) -> DataFrame:
         paths = [f"{self._path}/{part}" for part in parts]
         if not paths:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
+
+
+def superseded_paths(lake: Lake, name: str) -> list[str]:
+    """The folders that a merged table does not use. Ask while it has no writer, to clear them."""
+    in_force = _Version.latest_in(_version_log(lake, name)).parts
+    folders = Folder(lake.spark, lake.path(name)).names()
+    return [lake.path(f"{name}/{folder}") for folder in folders if folder not in in_force]
+
+
+def _version_log(lake: Lake, name: str) -> Folder:
+    return Folder(lake.spark, lake.path(f"{name}/_versions"))

@@ -28,12 +28,14 @@ class StreamOptions:
 
     progress: the folder for its checkpoints; by default ``progress`` under its target.
     follow: keep running until stopped, instead of ending when the input is drained.
+    read_only: start no stream and give the result so far, as while another application follows.
     batch_bytes: about how much input one batch takes, so that a backlog is worked off in steps.
     kafka_servers, kafka_topic: read the messages from Kafka rather than from the source folder.
     """
 
     progress: str | None = None
     follow: bool = False
+    read_only: bool = False
     batch_bytes: int = 64 * 2**30
     kafka_servers: str | None = None
     kafka_topic: str = "compras"
@@ -140,6 +142,8 @@ class StreamJob:
         return table.read()
 
     def _run(self, name: str, writer: DataStreamWriter) -> None:
+        if self._options.read_only:
+            return
         progress = self._options.progress or self.lake.path("progress")
         if not self._options.follow:
             writer = writer.trigger(availableNow=True)

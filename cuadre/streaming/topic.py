@@ -86,6 +86,7 @@ def purchase_messages_publish(
 ) -> DataFrame:
     """Publish the purchases as JSON messages to backfill the stream, and read the topic back."""
     lake = Lake.at(spark, target)
-    publish(Books.open(spark, source).purchases, lake, options)
+    if not options.read_only:
+        publish(Books.open(spark, source).purchases, lake, options)
     published = StreamJob(spark, lake.root, lake.root, options).messages_so_far()
     return decode(published).select(*FIELDS, F.col("payload").cast("string"))

@@ -92,4 +92,4 @@ def stream_and_batch_supplier_totals(
     """Store the supplier summary of the source table and the stream, counting each invoice once."""
     job = StreamJob(spark, source, target, options.drained())
     summary = combined_supplier_totals(land_messages(job), job.books.table("compra"))
-    return job.lake.replace("gold/compras_combinadas", summary)
+    return summary if options.read_only else job.lake.replace("gold/compras_combinadas", summary)

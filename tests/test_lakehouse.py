@@ -48,7 +48,8 @@ def test_batches_merged_in_any_order_end_in_the_latest_states(spark, awkward_boo
     states = Books.open(spark, awkward_books).table("compra")
     for number in (2, 0, 1, 2):
         batch = states.where(F.month("updated_at") % 3 == number)
-        merged = incremental.merge_purchases(lake, batch, number)
+        incremental.merge_purchase_extract(spark, Books({"compra": batch}.get), lake.root, number)
+    merged = incremental.merged_purchases(lake).read()
     assert_as_stated(merged.drop("first_batch", "updates"), "silver_purchases", awkward_books)
 
 

@@ -10,7 +10,7 @@ from cuadre.sources.books import Books
 from cuadre.sources.catalog import attach_table, create_database
 from cuadre.sources.delimited import read_delimited, write_delimited
 from cuadre.sources.jdbc import JdbcDatabase
-from cuadre.sources.merged import MergedTable
+from cuadre.sources.merged import MergedTable, superseded_paths
 from cuadre.sources.scratch import materialize, shared_folder
 from tests.support.awkward import NAMES
 from tests.support.compare import rows_of
@@ -101,7 +101,7 @@ def open_table(spark, lake):
     return lambda: MergedTable(lake, "ids", spark.range(0).schema, lambda rows: rows.distinct())
 
 
-def test_a_small_batch_leaves_a_large_tables_files_alone(spark, open_table):
+def test_a_small_batch_leaves_a_large_tables_files_alone(spark, lake, open_table):
     open_table().merge(spark.range(1000))
     large_part = set(open_table().read().inputFiles())
     for first in range(998, 1006):
@@ -111,8 +111,8 @@ def test_a_small_batch_leaves_a_large_tables_files_alone(spark, open_table):
     files = set(table.read().inputFiles())
     assert (rows_of(table.read()), table.mark) == ([(n,) for n in range(1007)], "1005")
     assert large_part < files and len({Path(file).parent for file in files}) <= 4
-    assert table.superseded_paths()
-    assert not any(path in file for path in table.superseded_paths() for file in files)
+    assert superseded_paths(lake, "ids")
+    assert not any(path in file for path in superseded_paths(lake, "ids") for file in files)
     assert rows_of(table.read_matching(spark.range(999, 2000, 7), "id")) == [(999,), (1006,)]
 
 

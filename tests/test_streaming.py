@@ -6,6 +6,7 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -102,6 +103,17 @@ def test_totals_survive_a_failure_between_their_two_tables(spark, make_books, la
     assert rows_of(totals, "nitProv", "total_compras_facturadas") == [(5, 0.1), (6, 7.0)]
 
 
+def test_reading_only_gives_the_result_so_far(spark, make_books, lake):
+    books = make_books(mensajes_compra=[{"payload": {"idcompra": 1}}])
+    look = partial(
+        purchases.stream_upsert_purchases, spark, books, lake.root, StreamOptions(read_only=True)
+    )
+    assert look().count() == 0
+    purchases.stream_upsert_purchases(spark, books, lake.root)
+    send(books, "second", [{"posicion": 2, "payload": {"idcompra": 2}}])
+    assert rows_of(look(), "idcompra") == [(1,)]
+
+
 def test_a_table_refuses_a_stream_with_other_progress(spark, make_books, lake):
     books = make_books(mensajes_compra=[{"payload": {"idPuntoVenta": 1}}])
     monitoring.stream_outlet_activity_spells(spark, books, lake.root)
