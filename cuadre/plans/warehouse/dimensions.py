@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.functions.dates import date_key, first_day, named_month
+from cuadre.functions.dates import assumed_month, date_key, first_day, named_month
 from cuadre.functions.money import or_zero
 from cuadre.functions.text import folded, person_name
 from cuadre.operators.dedup import first_per_key
@@ -34,21 +36,52 @@ _PLACEHOLDER = {
 }
 
 
-def observed_days(books: Books) -> DataFrame:
+def observed_days(books: Books, leaving_out: Container[str] = ()) -> DataFrame:
     """Each day that the sources mention, once, as ``fecha``.
 
     A follow-up mentions day 1 of its month. Only month names are read here: any other text,
     digits included, stands for January.
     """
     month = F.when(F.isnotnull("mes"), F.coalesce(named_month(F.col("mes")), F.lit(1)))
+    mentions = {
+        "purchases": books.purchases.select("fechaprov"),
+        "sales": books.sales.select("fechacliente"),
+        "payments": books.payments.select(F.to_date("fecha")),
+        "filings": books.filing_times.select(F.to_date("created_at")),
+        "periods": books.followups.select(first_day(F.col("ano"), month)),
+    }
+    days = stack(rows.toDF("fecha") for name, rows in mentions.items() if name not in leaving_out)
+    return days.dropna().distinct()
+
+
+def days_for_followups(books: Books) -> DataFrame:
+    """Enough of the observed days to tell whether each follow-up's month begins on one.
+
+    Sales nearly always mention those days already. So purchases and payments, whose latest
+    states cost a shuffle, are left out unless a scan of their dates shows that they may matter.
+    """
+
+    def month_starts(table: str, day: str, source: str) -> DataFrame:
+        first_days = books.table(table).where(F.dayofmonth(day) == 1)
+        return first_days.select(F.year(day), F.month(day), F.lit(source))
+
     mentions = [
-        books.purchases.select("fechaprov"),
-        books.sales.select("fechacliente"),
-        books.payments.select(F.to_date("fecha")),
-        books.filing_times.select(F.to_date("created_at")),
-        books.followups.select(first_day(F.col("ano"), month)),
+        books.table("seguimiento").select("ano", assumed_month(F.col("mes")), F.lit("needed")),
+        month_starts("ventaestandar", "fechacliente", "sales"),
+        month_starts("compra", "fechaprov", "purchases"),
+        month_starts("bancarizacion_detalle", "fecha", "payments"),
     ]
-    return stack(days.toDF("fecha") for days in mentions).dropna().distinct()
+    deciding = (
+        stack(rows.toDF("year", "month", "source") for rows in mentions)
+        .distinct()
+        .groupBy("year", "month")
+        .agg(F.collect_set("source").alias("sources"))
+        .where(F.array_contains("sources", "needed") & ~F.array_contains("sources", "sales"))
+        .select(F.explode("sources"))
+        .distinct()
+    )
+    may_matter = {source for (source,) in deciding.collect()}
+    return observed_days(books, leaving_out={"purchases", "payments"} - may_matter)
 
 
 def calendar(books: Books) -> DataFrame:

@@ -225,14 +225,14 @@ def fact_fiscal_control(
 ) -> DataFrame:
     """Load ``fact_control_fiscal_ventas`` with its monthly and daily rows under one key."""
     books = Books.open(spark, source)
-    rows = fiscal_control(books, dimensions.observed_days(books))
+    rows = fiscal_control(books, dimensions.days_for_followups(books))
     return model.store(Lake.at(spark, target), model.FISCAL_CONTROL, rows).select(rows.columns)
 
 
 def fact_fiscal_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly rows of the fiscal control fact: each tax follow-up with period and status."""
     books = Books.open(spark, source)
-    return monthly_control(books, dimensions.observed_days(books)).drop("id_fact_control")
+    return monthly_control(books, dimensions.days_for_followups(books)).drop("id_fact_control")
 
 
 def fact_fiscal_daily_sales(
@@ -247,5 +247,5 @@ def warehouse_lost_rows(
 ) -> DataFrame:
     """Quarantine the source rows that the fact loads leave out, with reason and amount."""
     books = Books.open(spark, source)
-    rows = lost_rows(books, dimensions.observed_days(books))
+    rows = lost_rows(books, dimensions.days_for_followups(books))
     return Lake.at(spark, target).replace("lost_rows", rows)

@@ -135,7 +135,7 @@ def _stored(spark: SparkSession, tables: model.Tables) -> model.Tables:
 
 def fiscal_control_entries(spark: SparkSession, books: Books) -> DataFrame:
     """The rows of the fiscal control view, straight from the books."""
-    control = facts.fiscal_control(books, dimensions.observed_days(books))
+    control = facts.fiscal_control(books, dimensions.days_for_followups(books))
     tables = _stored(spark, {model.COMPANY: dimensions.companies(books)}) | {
         model.STAFF: dimensions.named_staff(books),
         model.FISCAL_CONTROL: model.with_year(control),

@@ -40,6 +40,28 @@ def test_a_month_in_digits_needs_another_source_for_its_first_day(spark, make_bo
     assert facts.fact_fiscal_monthly(spark, helped).where("id_fecha = 20260701").count() == 1
 
 
+def test_purchases_are_not_shuffled_for_a_day_that_sales_mention(spark, make_books):
+    books = make_books(
+        seguimiento=[{"ano": 2026, "mes": "7"}],
+        compra=[PURCHASE],
+        ventaestandar=[{"fechacliente": "2026-07-01"}],
+    )
+    monthly = facts.fact_fiscal_monthly(spark, books)
+    assert "idcompra" not in executed_plan(monthly)
+    assert rows_of(monthly, "id_fecha") == [(20260701,)]
+
+
+def test_only_a_payments_latest_state_supplies_a_first_day(spark, make_books):
+    books = make_books(
+        seguimiento=[{"ano": 2026, "mes": "7"}, {"ano": 2026, "mes": "8"}],
+        bancarizacion_detalle=[
+            {"iddetalle": 1, "fecha": "2026-07-01 10:00:00", "updated_at": "2026-07-02"},
+            {"iddetalle": 1, "fecha": "2026-08-01 10:00:00", "updated_at": "2026-08-02"},
+        ],
+    )
+    assert rows_of(facts.fact_fiscal_monthly(spark, books), "id_fecha") == [(20260801,)]
+
+
 def test_a_real_person_keeps_the_placeholders_id(spark, make_books):
     staff = dimensions.dim_staff(spark, make_books(persona=[{"idpersona": 1, "fullname": "Ana"}]))
     assert rows_of(staff, "id_personal", "nombre_completo") == [(1, "Ana")]
