@@ -59,6 +59,15 @@ def test_no_task_gets_the_whole_of_a_large_group(rows):
     assert max(size["rows"] for size in sizes) <= 200
 
 
+def test_the_result_is_the_same_after_all_shuffle_output_is_lost(spark, rows):
+    ordered = Sequences.of(rows, ["owner"], "value")
+    counted = ordered.with_earlier(ahead=Earlier.count()).rows
+    before = rows_of(counted)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(counted) == before
+
+
 def test_ties_longer_than_a_slice_share_a_rank(rows):
     ranked = with_rank(rows, "rank", ["owner"], F.col("value"), "id")
     expected = rows.select("*", F.rank().over(Window.partitionBy("owner").orderBy("value")))
