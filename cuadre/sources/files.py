@@ -50,6 +50,10 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())
 
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._files.deleteOnExit(self._path)

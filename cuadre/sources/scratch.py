@@ -11,11 +11,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cuadre.sources.files import Folder
 
+_FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -39,13 +42,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once and read them back from storage until the application ends."""
+    """Compute the rows once and read them back from storage.
+
+    The table lasts until it is released or the application ends.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    # Plain encoding is quicker, and keeps the file size closer to the size in memory.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    Folder(spark, path).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[stored] = Folder(spark, path)
+    _FOLDERS[stored].remove_on_exit()
+    return stored
 
 
 def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
@@ -55,6 +62,16 @@ def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[
     return stored, observation.get["measure"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again.
+
+    Any other DataFrame is left alone, so only folders made by this module can be removed.
+    """
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a few actions use them. Lost blocks are recomputed."""
