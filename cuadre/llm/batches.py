@@ -87,6 +87,11 @@ def to_binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
+def joined_runs(values: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """Runs of binary values, each joined into one."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths), values), b"")
+
+
 def from_binary(column: pa.Array | pa.ChunkedArray, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in a binary column laid end to end, and how many each row holds."""
     values = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), dtype)

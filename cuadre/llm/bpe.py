@@ -12,28 +12,25 @@ Token ids are stored as binary values of little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 from base64 import b64decode
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from itertools import chain, pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.batches import from_binary, offsets_of, ranges, text_slices, to_binary
+from cuadre.llm.batches import from_binary, joined_runs, offsets_of, ranges, text_slices, to_binary
 from cuadre.llm.corpus import store, texts
-
-# The usual byte-level split: contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from cuadre.llm.splitting import SPLIT_PATTERN, Splitter, splitter
 
 _LONGEST_DICTIONARY_WORD = 32
-_WORDS_COUNTED_AT_ONCE = 500_000
+_BLOCK_BYTES = 4 << 20
+_MEGABYTES_COUNTED_AT_ONCE = 24
 _ROWS_DECODED_AT_ONCE = 128
 _NONE = -1
 
@@ -67,7 +64,7 @@ class Vocabulary:
         }
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, dictionary_size: int = 400_000) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, dictionary_size: int = 1_000_000) -> DataFrame:
     """``doc_id`` and ``token_ids`` for every row. Special tokens are ordinary text.
 
     A null or empty text has no ids. Texts of any length are encoded whole, and of equal pairs the
@@ -89,7 +86,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def round_trip(
-    docs: DataFrame, vocabulary: Vocabulary, dictionary_size: int = 400_000
+    docs: DataFrame, vocabulary: Vocabulary, dictionary_size: int = 1_000_000
 ) -> DataFrame:
     """``decode`` of ``encode``, in one Python worker per task instead of two."""
     rows = texts(docs)
@@ -149,57 +146,47 @@ def _encoder(
     rows: DataFrame, vocabulary: Vocabulary, dictionary_size: int
 ) -> Callable[[Batches], Batches]:
     context = rows.sparkSession.sparkContext
-    split = regex.compile(vocabulary.pattern)
+    split = splitter(vocabulary.pattern)
     tables = context.broadcast((vocabulary.ranks, vocabulary.merges()))
 
-    def replay(words: list[str]) -> list[bytes]:
-        return replay_merges([word.encode() for word in words], *tables.value)
+    def replay(words: pa.Array) -> pa.Array:
+        return pa.array(replay_merges(words.to_pylist(), *tables.value), pa.binary())
 
     def encode_words(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = pa.array(replay(batch["word"].to_pylist()), pa.binary())
-            yield batch.append_column("token_ids", ids)
+        return (batch.append_column("token_ids", replay(batch["word"])) for batch in batches)
 
     frequent = _frequent_words(rows, split, dictionary_size)
-    entries = frequent.mapInArrow(encode_words, "word string, token_ids binary").toArrow()
-    dictionary = context.broadcast(dict(zip(*entries.to_pydict().values())))
+    frequent = frequent.repartition(context.defaultParallelism)
+    entries = frequent.mapInArrow(encode_words, "word binary, token_ids binary").toArrow()
+    dictionary = context.broadcast(entries)
 
     def encode_texts(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block in text_slices(batches, 1 << 20):
-            documents = [split.findall(text) for text in block["text"].to_pylist()]
-            words = list(chain.from_iterable(documents))
-            ids = list(map(dictionary.value.get, words))
-            missing = [place for place, found in enumerate(ids) if found is None]
-            rare = list({words[place] for place in missing})
-            replayed = dict(zip(rare, replay(rare)))
-            for place in missing:
-                ids[place] = replayed[words[place]]
-            bounds = pairwise(offsets_of([len(document) for document in documents]))
-            joined = pa.array([b"".join(ids[start:end]) for start, end in bounds], pa.binary())
+        known_words, known_ids = (column.combine_chunks() for column in dictionary.value.columns)
+        for block in text_slices(batches, _BLOCK_BYTES):
+            words, counts = split(block["text"])
+            words = words.dictionary_encode()
+            entry = np.full(len(words.dictionary) + 1, -1)
+            in_block = pc.index_in(known_words, words.dictionary).fill_null(-1).to_numpy()
+            entry[in_block] = np.arange(len(known_words))
+            rare = np.flatnonzero(entry[:-1] < 0)
+            entry[rare] = len(known_words) + np.arange(len(rare))
+            ids = pa.concat_arrays([known_ids, replay(words.dictionary.take(rare))])
+            joined = joined_runs(ids.take(entry[words.indices.to_numpy()]), counts)
             yield pa.record_batch({"doc_id": block["doc_id"], "token_ids": joined})
 
     return encode_texts
 
 
-def _frequent_words(rows: DataFrame, split: regex.Pattern, most: int) -> DataFrame:
+def _frequent_words(rows: DataFrame, split: Splitter, most: int) -> DataFrame:
     """At most ``most`` short, repeated words, taken in whole bands from the most frequent down."""
 
     def count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-
-        def drained() -> pa.RecordBatch:
-            columns = [pa.array(list(counts), pa.string()), pa.array(counts.values(), pa.int64())]
-            counts.clear()
-            return pa.record_batch(columns, ["word", "count"])
-
-        for block in text_slices(batches):
-            for text in block["text"].to_pylist():
-                counts.update(split.findall(text))
-            if len(counts) > _WORDS_COUNTED_AT_ONCE:
-                yield drained()
-        yield drained()
+        blocks = (split(block["text"])[0] for block in text_slices(batches, 1 << 20))
+        while words := list(islice(blocks, _MEGABYTES_COUNTED_AT_ONCE)):
+            counts = pc.value_counts(pa.chunked_array(words))
+            yield pa.record_batch(counts.flatten(), ["word", "count"])
 
-    partial = rows.select("text").mapInArrow(count_words, "word string, count long")
+    partial = rows.select("text").mapInArrow(count_words, "word binary, count long")
     short = partial.where(F.octet_length("word") <= _LONGEST_DICTIONARY_WORD)
     totals = short.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
     counted = store(totals.select("word", F.floor(8 * F.log2("count")).alias("band")), "words")
