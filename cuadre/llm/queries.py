@@ -9,15 +9,29 @@ from pyspark.sql import functions as F
 
 from cuadre.llm.bpe import Vocabulary, round_trip
 from cuadre.llm.corpus import read_table
+from cuadre.llm.jaccard import jaccard_classes
 from cuadre.llm.language import identify_language, train_language_model
 from cuadre.llm.licenses import scan_licenses
+from cuadre.llm.line_dedup import remove_repeated_lines
 from cuadre.llm.neighbours import VectorIndex
 from cuadre.llm.packing import pack_by_retrieval
+from cuadre.llm.quality import judge_quality
 from cuadre.llm.sharding import numbered_shards, write_shards
 from cuadre.sources.files import Folder
 from cuadre.sources.scratch import new_folder
 
 
+def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class under links of 85% Jaccard similarity over four-word shingles."""
+    classes = jaccard_classes(read_table(spark, source, "documents"), width=4, percent=85)
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's statistics, and whether it is usual for its language and source."""
+    return judge_quality(read_table(spark, source, "documents")).drop("text_hash", "group")
+
+
 def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
     """The 20 vectors with the largest inner product for every twentieth embedding."""
     embeddings = read_table(spark, source, "embeddings")
@@ -69,6 +83,12 @@ def sharded_documents(
     return written.select("doc_id", "slot", "shard", F.crc32("text").alias("text_crc32"))
 
 
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's text without later copies of repeated runs of lines, and what was cut."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """A file in ``folder``, or by default in the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
