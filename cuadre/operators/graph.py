@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.operators.dedup import first_per_key
-from cuadre.operators.joins import lookup, stack
+from cuadre.operators.joins import skew_join, stack
 from cuadre.sources.scratch import materialize, materialize_measured
 
 # Hops between two stored results. They share one shuffle of the edges.
@@ -45,8 +45,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
             F.min(F.when(F.col("way") == 0, F.col("label"))).alias("upstream"),
             F.min(F.when(F.col("way") == 1, F.col("label"))).alias("downstream"),
         )
-        inner = lookup(
-            lookup(edges, ends.withColumnRenamed("vertex", "source"), "source", "inner"),
+        inner = skew_join(
+            skew_join(edges, ends.withColumnRenamed("vertex", "source"), "source", "inner"),
             ends.withColumnRenamed("vertex", "target"),
             ["target", "upstream", "downstream"],
             "left_semi",
@@ -70,7 +70,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     reached = origins.groupBy("vertex").agg(F.lit(0).alias("hops"), F.min("origin").alias("origin"))
     for hops in count(1):
         offers = (
-            lookup(links, reached.withColumnRenamed("vertex", "source"), "source", "inner")
+            skew_join(links, reached.withColumnRenamed("vertex", "source"), "source", "inner")
             .where(_is_loop() | (F.col("hops") == hops - 1))
             .select("target", F.when(_is_loop(), F.col("hops")).otherwise(hops), "origin")
         )
@@ -96,7 +96,7 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
     """Drop edges that start where none arrives, or end where none leaves."""
     entered = edges.select(F.col("target").alias("source")).distinct()
     left = edges.select(F.col("source").alias("target")).distinct()
-    return lookup(lookup(edges, entered, "source", "left_semi"), left, "target", "left_semi")
+    return skew_join(skew_join(edges, entered, "source", "left_semi"), left, "target", "left_semi")
 
 
 def _spread_least_label(links: DataFrame, *, undirected: bool) -> DataFrame:
@@ -128,7 +128,7 @@ def _spread_least_label(links: DataFrame, *, undirected: bool) -> DataFrame:
 def _hop(links: DataFrame, labels: DataFrame, other_offers: list[DataFrame]) -> DataFrame:
     """Give each vertex the least label that it is offered. ``former`` is carried along its loop."""
     senders = labels.withColumnRenamed("vertex", "source")
-    offers = lookup(links, senders, ["source", "way"], "inner").withColumns(
+    offers = skew_join(links, senders, ["source", "way"], "inner").withColumns(
         {"vertex": F.col("target"), "former": F.when(_is_loop(), F.col("former"))}
     )
     least = F.min_by("label", F.xxhash64("label"))
@@ -143,4 +143,4 @@ def _labels_of_labels(labels: DataFrame) -> DataFrame:
     """Give each vertex the label of the vertex that is its label, which becomes its ``former``."""
     own = labels.selectExpr("way", "vertex", "label AS former")
     theirs = labels.selectExpr("way", "vertex AS former", "label")
-    return lookup(own, theirs, ["former", "way"], "inner")
+    return skew_join(own, theirs, ["former", "way"], "inner")

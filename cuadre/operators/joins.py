@@ -18,18 +18,71 @@ def lookup(
     *,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Join ``rows``, where one key may be very common, to ``table`` on columns of equal name.
+    """Join ``rows`` to ``table`` on columns of equal name, keeping the columns in their order.
 
     No broadcast is forced: Spark broadcasts ``table`` only if its size is under the session's
-    threshold, and otherwise shuffles both sides and splits oversized partitions of ``rows``
-    over many tasks. It cannot split a join that shares its shuffle with a grouping on the same
-    keys just before or after it, which is how totals are usually joined back. Matching on a
-    mirror image of the first key gives the join a shuffle of its own, which Spark may split.
+    threshold, and otherwise shuffles both sides and splits oversized partitions of ``rows``.
     """
+    return _join(rows, table, keys, how, match_nulls, mirror=False)
+
+
+def skew_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
+) -> DataFrame:
+    """A ``lookup`` that can be split even beside a grouping on its keys, as of totals joined back.
+
+    Spark cannot split a dominant key in a join that shares its shuffle with such a grouping.
+    Matching on a mirror image of the first key gives the join a shuffle of its own, at the price
+    that a filter on that key no longer reaches the other side.
+    """
+    return _join(rows, table, keys, how, match_nulls, mirror=True)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile: int = 512) -> DataFrame:
+    """An inner join for keys that may have very many rows on both sides.
+
+    Spark splits a join by the bytes that go in, so it misses a few rows that make very many
+    pairs. Here a key's pairs are cut into tiles of about ``tile`` rows of each side.
+    """
+    sides = {"_left_block": left, "_right_block": right}
+    sizes = (
+        stack(rows.select(*keys, F.lit(1).alias(block)) for block, rows in sides.items())
+        .groupBy(keys)
+        .agg(*(F.ceil(F.count(block) / tile).alias(block) for block in sides))
+        .where(F.least(*sides) > 0)
+    )
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_tiles(own: str, other: str) -> DataFrame:
+        return (
+            skew_join(sides[own], sizes, keys, "inner")
+            .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(partitions, *keys, *sides)
+        )
+
+    pairs = in_tiles(*sides).join(in_tiles(*reversed(sides)).hint("merge"), [*keys, *sides])
+    return pairs.drop(*sides)
+
+
+def _join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str,
+    match_nulls: bool,
+    mirror: bool,
+) -> DataFrame:
     keys = [keys] if isinstance(keys, str) else keys
     theirs = {key: f"_{key}_in_table" for key in keys}
     pairs = list(theirs.items())
-    pairs[0] = [_mirrored(side, table.schema[keys[0]].dataType) for side in pairs[0]]
+    if mirror:
+        pairs[0] = [_mirrored(side, table.schema[keys[0]].dataType) for side in pairs[0]]
     equals = " <=> " if match_nulls else " = "
     condition = F.expr(" AND ".join(equals.join(pair) for pair in pairs))
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import skew_join
 from cuadre.operators.keys import SurrogateKey
 from cuadre.operators.sequences import Earlier, Sequences
 from cuadre.sources.scratch import materialize
@@ -41,7 +41,7 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
         .distinct()
     )
     for side in "ab":
-        candidates = lookup(candidates, _side(numbered, side, "id", "text"), f"id_{side}", "inner")
+        candidates = skew_join(candidates, _side(numbered, side, "id", "text"), f"id_{side}", "inner")
     return candidates.where(F.levenshtein("text_a", "text_b", 1) == 1).select("text_a", "text_b")
 
 
@@ -62,8 +62,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     members = materialize(members, "members")
     candidates = _candidate_sets(_rarest_first(members, min_size), least)
 
-    items_of_a = lookup(candidates, _side(members, "a", "owner"), "owner_a", "inner")
-    in_both = lookup(items_of_a, _side(members, "b", "owner"), ["owner_b", "item"], "left_semi")
+    items_of_a = skew_join(candidates, _side(members, "a", "owner"), "owner_a", "inner")
+    in_both = skew_join(items_of_a, _side(members, "b", "owner"), ["owner_b", "item"], "left_semi")
     shared, either = F.col("shared"), F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
         in_both.groupBy(candidates.columns)
@@ -82,8 +82,8 @@ def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
     """The shared items of each set, with its ``size`` and how many commoner items follow."""
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
     holders = members.groupBy("item").agg(F.count("*").alias("holders"))
-    shared = lookup(members, holders.where(F.col("holders") > 1), "item", "inner")
-    shared = lookup(shared, sizes.where(F.col("size") >= min_size), "owner", "inner")
+    shared = skew_join(members, holders.where(F.col("holders") > 1), "item", "inner")
+    shared = skew_join(shared, sizes.where(F.col("size") >= min_size), "owner", "inner")
     commonest_first = Sequences.of(shared, ["owner"], F.desc("holders"), "item")
     return commonest_first.with_earlier(following=Earlier.count()).rows.drop("holders")
 
@@ -100,7 +100,7 @@ def _candidate_sets(items: DataFrame, least: Fraction) -> DataFrame:
     larger = items.where(following + 2 >= _at_least(size, least))
     needed = _at_least(F.col("size_a") + F.col("size_b"), least / (1 + least))
     return (
-        lookup(_side(larger, "b", *columns), _side(smaller, "a", *columns), "item", "inner")
+        skew_join(_side(larger, "b", *columns), _side(smaller, "a", *columns), "item", "inner")
         .where(F.struct("size_a", "owner_a") < F.struct("size_b", "owner_b"))
         .where(F.col("size_a") >= needed)
         .where(F.least("following_a", "following_b") + 2 >= needed)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import MONEY_TOTAL
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import skew_join
 from cuadre.operators.sequences import Earlier, Sequences
 from cuadre.sources.books import Books, Source
 
@@ -34,14 +34,14 @@ def far_above_usual(purchases: DataFrame, min_invoices: int) -> DataFrame:
         return F.max(F.when(F.col("below") + 1 == F.ceil(size * number / 4), amount))
 
     quartiles = (
-        lookup(placed, sizes.where(size >= min_invoices), "nitprov", "inner")
+        skew_join(placed, sizes.where(size >= min_invoices), "nitprov", "inner")
         .groupBy("nitprov")
         .agg(
             quartile(1).alias("q1"), quartile(3).alias("q3"), F.max(size).alias("supplier_invoices")
         )
     )
     fence = F.col("q3") + 3 * (F.col("q3") - F.col("q1"))
-    return lookup(ordered.rows, quartiles, "nitprov", "inner").where(amount > fence)
+    return skew_join(ordered.rows, quartiles, "nitprov", "inner").where(amount > fence)
 
 
 def first_digit_fit(purchases: DataFrame, min_invoices: int) -> DataFrame:

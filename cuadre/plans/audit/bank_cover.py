@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import BANK_THRESHOLD, MONEY_TOTAL, or_zero, total
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import skew_join
 from cuadre.sources.books import Books, Source
 
 # A company's dealings with one other party, in one direction.
@@ -46,7 +46,7 @@ def _paid_per_citation(payments: DataFrame) -> DataFrame:
 
 def with_citing_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """Add the number of ``payments`` that cite each invoice, what they ``paid``, and when last."""
-    return lookup(invoices, _paid_per_citation(payments), _CITATION).withColumns(
+    return skew_join(invoices, _paid_per_citation(payments), _CITATION).withColumns(
         {"payments": or_zero("payments"), "paid": or_zero("paid")}
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import MONEY_TOTAL, VAT_RATE, or_zero, tax_on
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import lookup, skew_join
 from cuadre.operators.sequences import Earlier, Sequences
 from cuadre.sources.books import Books, Source
 from cuadre.sources.scratch import materialize
@@ -33,7 +33,7 @@ def repeated_invoices(purchases: DataFrame, outlets: DataFrame) -> DataFrame:
         )
         .where(F.col("entries") > 1)
     )
-    repeats = lookup(entries, originals, invoice, "inner").where("idcompra <> original_id")
+    repeats = skew_join(entries, originals, invoice, "inner").where("idcompra <> original_id")
     original_outlets = outlets.toDF("original_outlet", "original_company")
     repeats = lookup(lookup(repeats, outlets, "idpuntoventa"), original_outlets, "original_outlet")
     same_company = F.col("idempresa") == F.col("original_company")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import MONEY, MONEY_TOTAL, or_zero
-from cuadre.operators.joins import lookup, stack
+from cuadre.operators.joins import skew_join, stack
 from cuadre.operators.sequences import Earlier, Sequences
 from cuadre.plans.audit.bank_cover import ACCOUNT, all_invoices, with_citing_payments, with_kind
 from cuadre.sources.books import Books, Source
@@ -69,7 +69,7 @@ def match_by_amount(invoices: DataFrame, payments: DataFrame, within_days: int)
     """
     same_amount = [*ACCOUNT, "funds"]
     wanted = payments.select(same_amount).distinct()
-    offers = materialize(lookup(_offers(invoices), wanted, same_amount, "left_semi"), "offers")
+    offers = materialize(skew_join(_offers(invoices), wanted, same_amount, "left_semi"), "offers")
     claims = (
         Sequences.of(stack([offers, payments]), same_amount, *_INVOICES_FIRST)
         .with_earlier(best=Earlier.latest(F.col("offer")))
@@ -93,7 +93,7 @@ def match_oldest_first(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """
     spans = materialize(_spans(invoices, payments), "spans")
     reach = spans.where(F.isnotnull("iddetalle")).groupBy(ACCOUNT).agg(F.max("end").alias("reach"))
-    reached = lookup(spans, reach, ACCOUNT, "inner").where(F.col("start") < F.least("end", "reach"))
+    reached = skew_join(spans, reach, ACCOUNT, "inner").where(F.col("start") < F.least("end", "reach"))
     applied = _overlaps(reached).withColumn("method", F.lit("oldest_first"))
     unapplied = spans.where(F.col("unapplied") > 0).withColumns(
         {"allocated": F.col("unapplied"), "method": F.lit("unapplied")}
@@ -155,7 +155,7 @@ def allocate_payments(invoices: DataFrame, payments: DataFrame, within_days: int
     """
     payments = materialize(payments, "uncited-payments")
     accounts = payments.select(ACCOUNT).distinct()
-    invoices = materialize(lookup(invoices, accounts, ACCOUNT, "left_semi"), "open-invoices")
+    invoices = materialize(skew_join(invoices, accounts, ACCOUNT, "left_semi"), "open-invoices")
     by_amount = materialize(match_by_amount(invoices, payments, within_days), "matched-by-amount")
 
     taken = by_amount.groupBy("kind", "invoice_id").agg(F.sum("allocated").alias("taken"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import or_zero
-from cuadre.operators.joins import lookup, stack
+from cuadre.operators.joins import lookup, skew_join, stack
 from cuadre.sources.books import Books, Source
 from cuadre.sources.scratch import materialize
 
@@ -16,7 +16,7 @@ def book_differences(purchases: DataFrame, standard: DataFrame) -> DataFrame:
     invoice = ["idpuntoventa", "nitprov", "numfact"]
     keep_both = standard.select("idpuntoventa").distinct()
     books = {
-        "compra": lookup(purchases, keep_both, "idpuntoventa", "left_semi"),
+        "compra": skew_join(purchases, keep_both, "idpuntoventa", "left_semi"),
         "estandar": standard,
     }
     entries = stack(
@@ -50,7 +50,7 @@ def check_against_sellers(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     purchases = materialize(
         purchases.select("idcompra", *invoice, "totalfact", "creditofiscal"), "client-purchases"
     )
-    cited = lookup(sales, purchases.select(invoice).distinct(), invoice, "left_semi")
+    cited = skew_join(sales, purchases.select(invoice).distinct(), invoice, "left_semi")
     same_amount = cited.groupBy(*invoice, F.col("importetotal").alias("totalfact")).agg(
         F.count("*").alias("sales"), F.min("idventa").alias("confirming_sale")
     )
@@ -58,7 +58,7 @@ def check_against_sellers(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     same_number = same_amount.groupBy(invoice).agg(
         F.sum("sales").alias("matches"), F.min("confirming_sale").alias("first_sale")
     )
-    checked = lookup(lookup(purchases, same_number, invoice), same_amount, [*invoice, "totalfact"])
+    checked = skew_join(skew_join(purchases, same_number, invoice), same_amount, [*invoice, "totalfact"])
     status = (
         F.when(F.isnotnull("confirming_sale"), "confirmed")
         .when(F.isnotnull("first_sale"), "amount_differs")
@@ -84,7 +84,7 @@ def client_invoice_cross_check(spark: SparkSession, source: Source) -> DataFrame
     """Check purchases from other clients against their sales, for input VAT that no sale backs."""
     books = Books.open(spark, source)
     sellers = books.companies.select("idempresa", F.col("nit").alias("nitprov"))
-    outlets = lookup(books.outlets, sellers, "idempresa", "inner")
+    outlets = skew_join(books.outlets, sellers, "idempresa", "inner")
     sales = lookup(books.sales, outlets, "idpuntoventa", "inner")
-    from_clients = lookup(books.purchases, sellers.select("nitprov").distinct(), "nitprov", "inner")
+    from_clients = skew_join(books.purchases, sellers.select("nitprov").distinct(), "nitprov", "inner")
     return check_against_sellers(from_clients, sales)

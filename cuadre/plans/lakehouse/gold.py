@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import FISCAL, MONEY, float_total
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import skew_join
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
 
@@ -59,7 +59,7 @@ def control_by_company(followups: DataFrame, companies: DataFrame) -> DataFrame:
     Companies that share a name are merged, and follow-ups of no known company have a null name.
     """
     names = companies.select("idempresa", F.col("razonsocial").alias("empresa"))
-    named = lookup(followups, names, "idempresa")
+    named = skew_join(followups, names, "idempresa")
     return named.groupBy("empresa", "ano", "mes").agg(*_totals(COMPANY_TOTALS, FISCAL.scale))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.text import folded
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import skew_join
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
 from cuadre.sources.scratch import materialize
@@ -37,7 +37,7 @@ def learn_accounts(booked: DataFrame) -> DataFrame:
     suppliers = materialize(_with_clues(bookings), "supplier-accounts")
     in_trade = suppliers.groupBy("trade", "idcuenta").agg(F.sum("count").alias("in_trade"))
     votes = (
-        lookup(suppliers, in_trade, ["idcuenta", "trade"])
+        skew_join(suppliers, in_trade, ["idcuenta", "trade"])
         .withColumn(NO_CLUE, F.lit(""))
         .unpivot(["idcuenta", "count", "in_trade"], [*CLUES, NO_CLUE], "clue", "value")
         .where(F.isnotnull("value"))
@@ -56,7 +56,7 @@ def suggest_accounts(purchases: DataFrame, learned: DataFrame) -> DataFrame:
     rows = _with_clues(purchases)
     for clue in CLUES:
         known = learned.where(F.col("clue") == clue).select("value", opinion)
-        rows = lookup(rows, known.toDF(clue, f"by_{clue}"), clue)
+        rows = skew_join(rows, known.toDF(clue, f"by_{clue}"), clue)
     fallback = learned.where(F.col("clue") == NO_CLUE).select(opinion).scalar()
     best = rows.withColumn("best", F.coalesce(*(f"by_{clue}" for clue in CLUES), fallback))
     return best.select(

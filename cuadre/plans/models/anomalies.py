@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import or_zero
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import skew_join
 from cuadre.sources.books import Books, Source
 from cuadre.sources.scratch import materialize
 
@@ -55,7 +55,7 @@ def _profiles(purchases: DataFrame) -> DataFrame:
     for level, keys in [("supplier", _SUPPLIER), ("company", _COMPANY)]:
         narrower = narrower.groupBy(keys).agg(*sums, variety.alias("variety"))
         labels = {name: f"{level}_{name}" for name in narrower.columns if name not in keys}
-        profiles = lookup(profiles, narrower.withColumnsRenamed(labels), keys, match_nulls=True)
+        profiles = skew_join(profiles, narrower.withColumnsRenamed(labels), keys, match_nulls=True)
     return profiles
 
 
@@ -96,7 +96,7 @@ def score_purchases(purchases: DataFrame) -> DataFrame:
         F.weekday("fechaprov").alias("weekday"),
     )
     described = materialize(described, "described-purchases")
-    compared = lookup(described, _profiles(described), _ACCOUNT, "inner", match_nulls=True)
+    compared = skew_join(described, _profiles(described), _ACCOUNT, "inner", match_nulls=True)
     compared = _with_deviation(_with_deviation(compared, "size", "supplier"), "delay", "company")
 
     same_weekday = F.array(*(f"company_{name}" for name in _WEEKDAYS))[F.col("weekday")]

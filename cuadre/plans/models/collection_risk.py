@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import or_zero
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import skew_join
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
 from cuadre.sources.scratch import materialize_measured
@@ -52,7 +52,7 @@ class RiskModel:
         weights = {"unpaid_share": share, "intercept": math.log(share / (1 - share))}
         if 0 < unpaid < known:
             # A follow-up's own outcome is taken out of the record that predicts it.
-            others = lookup(outcomes, records, "idempresa").withColumns(
+            others = skew_join(outcomes, records, "idempresa").withColumns(
                 {"known": F.col("known") - 1, "left_unpaid": F.col("left_unpaid") - F.col("label")}
             )
             weights |= _fit(others, _features(share))
@@ -71,7 +71,7 @@ class RiskModel:
             feature * self.weights.get(name, 0.0)
             for name, feature in _features(self.weights["unpaid_share"]).items()
         )
-        return lookup(followups, self.records, "idempresa").select(
+        return skew_join(followups, self.records, "idempresa").select(
             "idsgto", (1 / (1 + F.exp(-log_odds))).alias("risk"), _unpaid().alias("unpaid")
         )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.text import plain_name
 from cuadre.operators.graph import connected_components
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import skew_join
 from cuadre.operators.similarity import one_edit_pairs
 from cuadre.sources.books import Books, Source
 from cuadre.sources.scratch import materialize
@@ -46,10 +46,10 @@ def near_namesakes(entries: DataFrame) -> DataFrame:
     )
     matches = near.union(equal).join(blocks, "name_b")
 
-    lower = lookup(entries.toDF("nit_a", "name_a"), matches, "name_a", "inner").withColumn(
+    lower = skew_join(entries.toDF("nit_a", "name_a"), matches, "name_a", "inner").withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
-    higher = lookup(entries.toDF("nit_b", "name_b"), blocks, "name_b", "inner").select(
+    higher = skew_join(entries.toDF("nit_b", "name_b"), blocks, "name_b", "inner").select(
         "nit_b", "name_b", F.pmod(F.xxhash64("nit_b"), "blocks").alias("block")
     )
     return (
@@ -67,12 +67,12 @@ def identity_groups(entries: DataFrame) -> DataFrame:
     """
     named = entries.dropna(subset="name")
     lowest = named.groupBy("name").agg(F.min("nit").alias("target"))
-    links = lookup(named, lowest, "name", "inner").where(F.col("nit") != F.col("target"))
+    links = skew_join(named, lowest, "name", "inner").where(F.col("nit") != F.col("target"))
     members = connected_components(links.select(F.col("nit").alias("source"), "target"))
     groups = members.groupBy("component").agg(
         F.min("vertex").alias("group_nit"), F.count("*").alias("group_size")
     )
-    grouped = lookup(members, groups, "component").withColumnRenamed("vertex", "nitprov")
+    grouped = skew_join(members, groups, "component").withColumnRenamed("vertex", "nitprov")
     return (
         entries.select(F.col("nit").alias("nitprov"))
         .distinct()

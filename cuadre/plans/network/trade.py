@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cuadre.operators.dedup import first_per_key
 from cuadre.operators.graph import nearest_origins, strong_components
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import skew_join
 from cuadre.operators.similarity import similar_sets
 from cuadre.sources.books import Books, Source
 from cuadre.sources.scratch import materialize
@@ -27,8 +27,8 @@ def client_trade(suppliers: DataFrame, companies: DataFrame) -> DataFrame:
     """Each company and its ``nit``, with each client tax id (``seller``) that it buys from."""
     companies = companies.select("idempresa", "nit")
     clients = companies.select(F.col("nit").alias("seller")).distinct()
-    from_clients = lookup(suppliers.toDF("idempresa", "seller"), clients, "seller", "left_semi")
-    return materialize(lookup(from_clients, companies, "idempresa", "inner"), "client-trade")
+    from_clients = skew_join(suppliers.toDF("idempresa", "seller"), clients, "seller", "left_semi")
+    return materialize(skew_join(from_clients, companies, "idempresa", "inner"), "client-trade")
 
 
 def _supply_edges(trade: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def invoicing_rings(trade: DataFrame) -> DataFrame:
     components = strong_components(_supply_edges(trade))
     for tax_id in ("nit", "seller"):
         part = f"{tax_id}_part"
-        trade = lookup(trade, components.toDF(tax_id, part), tax_id)
+        trade = skew_join(trade, components.toDF(tax_id, part), tax_id)
         trade = trade.withColumn(part, F.coalesce(part, tax_id))
     circular = materialize(trade.where("nit_part = seller_part"), "circular-trade")
 
@@ -54,11 +54,11 @@ def invoicing_rings(trade: DataFrame) -> DataFrame:
     )
     other_holders = F.col("holders") - (F.col("seller") == F.col("nit")).cast("int")
     supplied = (
-        lookup(circular, holders, "seller", "inner")
+        skew_join(circular, holders, "seller", "inner")
         .groupBy("idempresa", "nit_part")
         .agg(F.sum(other_holders).alias("ring_suppliers"))
     )
-    return lookup(supplied, rings.where(F.col("ring_size") > 1), "nit_part", "inner").select(
+    return skew_join(supplied, rings.where(F.col("ring_size") > 1), "nit_part", "inner").select(
         "idempresa", "ring_id", "ring_size", "ring_suppliers"
     )
 
@@ -71,13 +71,13 @@ def downstream_of(suspects: DataFrame, trade: DataFrame) -> DataFrame:
     buyers = trade.groupBy(F.col("seller").alias("nit")).agg(
         F.min("idempresa").alias("first_buyer"), F.max("idempresa").alias("last_buyer")
     )
-    origins = lookup(suspects.select("idempresa", "nit"), buyers, "nit", "inner").where(
+    origins = skew_join(suspects.select("idempresa", "nit"), buyers, "nit", "inner").where(
         "first_buyer <> idempresa OR last_buyer <> idempresa"
     )
     origins = materialize(origins.selectExpr("nit AS vertex", "idempresa AS origin"), "origins")
     sellers = nearest_origins(_supply_edges(trade), origins).withColumnRenamed("vertex", "seller")
     routes = origins.selectExpr("origin AS idempresa", "0 AS hops", "origin").union(
-        lookup(trade, sellers, "seller", "inner").selectExpr("idempresa", "hops + 1", "origin")
+        skew_join(trade, sellers, "seller", "inner").selectExpr("idempresa", "hops + 1", "origin")
     )
     return first_per_key(routes, ["idempresa"], "hops", "origin")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.money import MONEY_TOTAL, or_zero, share_of, total
 from cuadre.functions.text import folded
 from cuadre.operators.dedup import top_per_key
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import lookup, skew_join
 from cuadre.sources.books import Books, Source
 from cuadre.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def _shown_names(purchases: DataFrame) -> DataFrame:
     spellings = spellings.withColumn("name_key", folded(F.col("razonsocialprov")))
     spellings = materialize(spellings, "spellings")
     least = spellings.groupBy(supplier).agg(F.min("razonsocialprov").alias("proveedor"))
-    return materialize(lookup(spellings, least, supplier).drop("name_key"), "shown-names")
+    return materialize(skew_join(spellings, least, supplier).drop("name_key"), "shown-names")
 
 
 def monthly_input_vat(purchases: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import FISCAL_TOTAL, MONEY_TOTAL, TRANSACTION_TAX_RATE, or_zero, total
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import skew_join
 from cuadre.operators.sequences import Earlier, Sequences
 from cuadre.plans.tax.months import COMPANY_MONTH, filings, invoiced_months
 from cuadre.sources.books import Books, Source
@@ -53,7 +53,7 @@ def changes_since_filing(states: DataFrame, filed: DataFrame) -> DataFrame:
     )
     credit = F.col("creditofiscal")
     return (
-        lookup(states, filed, COMPANY_MONTH, "inner")
+        skew_join(states, filed, COMPANY_MONTH, "inner")
         .groupBy(*COMPANY_MONTH, "filed_at")
         .agg(
             F.count_if(then).alias("count_then"),

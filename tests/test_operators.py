@@ -9,7 +9,7 @@ from cuadre.functions.money import MONEY
 from cuadre.operators import constraints
 from cuadre.operators.constraints import Field, Table
 from cuadre.operators.dedup import current_rows
-from cuadre.operators.joins import lookup, with_default_row
+from cuadre.operators.joins import lookup, skew_join, with_default_row
 from cuadre.operators.keys import SurrogateKey, packed_key
 from cuadre.sources.schemas import LONG, TEXT
 from tests.support.compare import executed_plan, rows_of
@@ -59,7 +59,7 @@ def test_a_dominant_key_is_split_when_totals_are_joined_back(skewed, configure,
         }
     )
     rows = skewed.withColumn("key", F.col("key").cast(kind))
-    joined = lookup(rows, rows.groupBy("key").count(), "key")
+    joined = skew_join(rows, rows.groupBy("key").count(), "key")
     regrouped = joined.groupBy("key").agg(F.sum("count").alias("pairs"), F.sum("x"), F.sum("id"))
     assert "skew=true" in executed_plan(regrouped)
     assert regrouped.agg(F.max("pairs")).first()[0] == 20_000**2
@@ -69,8 +69,14 @@ def test_a_dominant_key_is_split_when_totals_are_joined_back(skewed, configure,
 def test_null_keys_match_only_on_request(spark, kind):
     rows = spark.createDataFrame([(1,), (None,)], "key int").select(F.col("key").cast(kind))
     table = rows.withColumn("found", F.lit(True))
-    assert lookup(rows, table, "key", "inner").count() == 1
-    assert lookup(rows, table, "key", "inner", match_nulls=True).count() == 2
+    for join in (lookup, skew_join):
+        assert join(rows, table, "key", "inner").count() == 1
+        assert join(rows, table, "key", "inner", match_nulls=True).count() == 2
+
+
+def test_a_filter_on_a_lookups_key_reaches_the_other_scan(spark, lake):
+    rows, table = (lake.replace(name, spark.range(9)) for name in ("rows", "table"))
+    assert executed_plan(lookup(rows, table.where("id = 4"), "id", "inner")).count("EqualTo(id,4)") == 2
 
 
 def test_a_default_row_is_added_only_if_its_key_is_free(spark):
