@@ -10,7 +10,7 @@ from cuadre.llm.regions import metric_join
 from cuadre.llm.shingles import describe_documents
 from cuadre.operators.dedup import first_per_key
 from cuadre.operators.graph import connected_components
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import skew_join
 from cuadre.sources.scratch import release
 
 
@@ -47,7 +47,7 @@ def jaccard_classes(
     links = metric_join(sets.select("set_id", "copies", "shingles"), percent, leaf_shingles)
 
     first = F.coalesce("first", place)
-    classes = lookup(described.drop("shingles"), _set_classes(sets, links), "fingerprint").select(
+    classes = skew_join(described.drop("shingles"), _set_classes(sets, links), "fingerprint").select(
         *DOCUMENT,
         "n_shingles",
         first["doc_id"].alias("component_id"),
@@ -74,8 +74,8 @@ def _set_classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``fingerprint``, the ``first`` document of its class and its ``n_links``."""
     components = connected_components(links.selectExpr("set_id AS source", "root AS target"))
     totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    labelled = lookup(sets.drop("shingles"), components.toDF("set_id", "component"), "set_id")
+    labelled = skew_join(sets.drop("shingles"), components.toDF("set_id", "component"), "set_id")
     labelled = labelled.withColumn("component", F.coalesce("component", "set_id"))
     firsts = labelled.groupBy("component").agg(F.min("place").alias("first"))
-    labelled = lookup(lookup(labelled, totals, "set_id"), firsts, "component", "inner")
+    labelled = skew_join(skew_join(labelled, totals, "set_id"), firsts, "component", "inner")
     return labelled.selectExpr("fingerprint", "first", "copies - 1 + ifnull(links, 0) AS n_links")

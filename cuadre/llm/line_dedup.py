@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cuadre.llm.corpus import DOCUMENT, clean_text, let, same_document, store, text_hash, texts
 from cuadre.llm.suffix_array import SuffixArray
-from cuadre.operators.joins import lookup, stack
+from cuadre.operators.joins import skew_join, stack
 from cuadre.operators.sequences import Earlier, Sequences
 from cuadre.sources.scratch import release
 
@@ -54,7 +54,7 @@ def repeated_runs(docs: DataFrame, min_chars: int = 100) -> DataFrame:
     array = SuffixArray.of(symbols, _STRETCH, "line")
     place = F.struct(F.col("doc_id").isNull().alias("last"), *DOCUMENT, "line")
     suffixes = array.suffixes.where(F.col("opening").isNotNull()).withColumn("place", place)
-    copies = lookup(suffixes, _runs_shared_with_first(array, suffixes), "rank", "inner")
+    copies = skew_join(suffixes, _runs_shared_with_first(array, suffixes), "rank", "inner")
     copies = copies.where(F.col("place") != F.col("first"))
 
     end = F.col("line") + F.col("n_lines")
@@ -97,7 +97,7 @@ def _repeated_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
     )
     lines = store(lines, "lines")
     repeated = lines.groupBy("head", "tail").count().where("count > 1").drop("count")
-    kept = lookup(lines, repeated, ["head", "tail"], "left_semi").distinct()
+    kept = skew_join(lines, repeated, ["head", "tail"], "left_semi").distinct()
 
     in_document = Window.partitionBy(DOCUMENT).orderBy("line")
     kept = kept.withColumns(
@@ -142,7 +142,7 @@ def _runs_shared_with_first(array: SuffixArray, suffixes: DataFrame) -> DataFram
     )
 
     # Walk away from the first copy on either side. An entry's lcp is with the entry before it.
-    members = lookup(members, firsts, "interval", "inner").withColumns(
+    members = skew_join(members, firsts, "interval", "inner").withColumns(
         {"above": F.expr("rank > first_rank"), "away": F.expr("abs(rank - first_rank)")}
     )
     outwards = Sequences.of(members, ["interval", "above"], "away")

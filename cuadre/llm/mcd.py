@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cuadre.llm.corpus import store_measured
 from cuadre.operators.dedup import first_per_key
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import skew_join
 from cuadre.sources.scratch import release
 
 _BANDS_PER_DOUBLING = 32
@@ -154,7 +154,7 @@ def _solved(sums: DataFrame, dimensions: int, share: float) -> DataFrame:
 
 
 def _with_distance(points: DataFrame, fits: DataFrame, dimensions: int) -> DataFrame:
-    return lookup(points, fits, "group", "inner").withColumn(
+    return skew_join(points, fits, "group", "inner").withColumn(
         "distance", squared_distance(dimensions)
     )
 

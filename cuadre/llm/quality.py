@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cuadre.llm.corpus import DOCUMENT, let, same_document, store, text_hash, texts
 from cuadre.llm.mcd import as_point, chi_squared_quantile, fit_mcd, squared_distance
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import skew_join
 
 BASE_STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -67,7 +67,7 @@ def judge_quality(
     for place, level in enumerate(levels):
         usable = fits.where(F.col("n") >= (min_group if level else 0))
         usable = usable.select("group", F.struct("centre", "precision").alias(f"fit_{level}"))
-        rows = lookup(rows.withColumn("group", F.col("scopes")[place]), usable, "group")
+        rows = skew_join(rows.withColumn("group", F.col("scopes")[place]), usable, "group")
     fit = F.coalesce(*(f"fit_{level}" for level in levels))
     rows = rows.withColumns({"centre": fit["centre"], "precision": fit["precision"]})
     rows = rows.withColumn("distance", F.round(F.sqrt(squared_distance(len(_FEATURES))), 6))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cuadre.llm.batches import owners_of
 from cuadre.llm.corpus import store, store_measured
 from cuadre.operators.dedup import first_per_key, top_per_key
-from cuadre.operators.joins import lookup, stack
+from cuadre.operators.joins import skew_join, stack
 from cuadre.sources.scratch import release
 
 _MEMBER = ["region", "set_id", "copies", "home", "shingles"]
@@ -53,21 +53,21 @@ def metric_join(sets: DataFrame, percent: int, leaf_shingles: int) -> DataFrame:
         weights = members.groupBy("region").agg(F.sum(weight).alias("weight"))
         too_large = F.col("weight") > leaf_shingles
         weights, large_count = store_measured(weights, "region-weights", F.count_if(too_large))
-        small = lookup(members, weights.where(too_large), "region", "left_anti")
+        small = skew_join(members, weights.where(too_large), "region", "left_anti")
         leaves.append(small.withColumns(dict.fromkeys(["slice", "low", "high"], F.lit(0))))
         stored.append(weights)
         if not large_count:
             break
-        large = lookup(members, weights.where(too_large), "region", "inner")
+        large = skew_join(members, weights.where(too_large), "region", "inner")
         split = store(_split(large, radius), "split-regions")
         parts = split.select("*", F.explode("cells").alias("part"))
         shares = parts.groupBy("region", "part").agg((F.sum(weight) / F.min("weight")).alias("share"))
         tight = shares.where(F.col("share") > _LARGEST_USEFUL_PART).select("region").distinct()
         tight = store(tight, "tight-regions")
-        clusters = lookup(split, tight, "region", "left_semi")
+        clusters = skew_join(split, tight, "region", "left_semi")
         leaves.append(_tiles(clusters, weight, leaf_shingles))
         links.append(_core_links(clusters))
-        members = lookup(parts, tight, "region", "left_anti").withColumns(
+        members = skew_join(parts, tight, "region", "left_anti").withColumns(
             {
                 "region": F.concat_ws("/", "region", "part"),
                 "home": F.col("home") & (F.col("part") == F.col("cell")),
@@ -93,21 +93,21 @@ def _first_regions(sets: DataFrame, percent: int) -> DataFrame:
     # Each rare shingle nominates one of its holders by lot, and each set elects one nominee by
     # the same lot. A crowd of similar sets thus has few pivots, however large it is.
     nominees = rare.groupBy("shingle").agg(_by_lot("set_id").alias("pivot"))
-    offers = lookup(rare, nominees, "shingle", "inner").select("set_id", "pivot").distinct()
+    offers = skew_join(rare, nominees, "shingle", "inner").select("set_id", "pivot").distinct()
     offers = store(offers, "nominees")
     pivots = offers.groupBy("set_id").agg(_by_lot("pivot").alias("pivot")).select("pivot")
-    near = _measured(lookup(offers, pivots.distinct(), "pivot", "left_semi"), sets)
+    near = _measured(skew_join(offers, pivots.distinct(), "pivot", "left_semi"), sets)
     homes = store(first_per_key(near, ["set_id"], "distance", "pivot"), "homes")
 
-    held = lookup(rare, homes.select("set_id", F.col("pivot").alias("own")), "set_id", "inner")
+    held = skew_join(rare, homes.select("set_id", F.col("pivot").alias("own")), "set_id", "inner")
     regions = held.select("shingle", F.col("own").alias("pivot")).distinct()
-    borders = lookup(held, regions, "shingle", "inner").where("pivot < own")
+    borders = skew_join(held, regions, "shingle", "inner").where("pivot < own")
     borders = _measured(borders.select("set_id", "pivot").distinct(), sets)
     reach = 1 - percent / 100 + _ROUNDING
     windows = homes.groupBy("pivot").agg(
         (F.min("distance") - reach).alias("nearest"), (F.max("distance") + reach).alias("farthest")
     )
-    visitors = lookup(borders, windows, "pivot", "inner")
+    visitors = skew_join(borders, windows, "pivot", "inner")
     visitors = visitors.where("distance BETWEEN nearest AND farthest")
 
     members = stack([homes.withColumn("home", F.lit(True)), visitors]).fillna({"home": False})
@@ -127,7 +127,7 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     )
     shared = held.groupBy("shingle").count().where("count > 1")
     place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "shingle"))
-    ranked = lookup(held, shared, "shingle", "inner").withColumn("place", place.cast("long"))
+    ranked = skew_join(held, shared, "shingle", "inner").withColumn("place", place.cast("long"))
     rare = ranked.where(100 * F.col("place") >= percent * F.col("size"))
     return store(rare.select("set_id", "shingle"), "rare-shingles")
 
@@ -144,7 +144,7 @@ def _distance(one: Column, other: Column) -> Column:
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add to pairs of ``set_id`` and ``pivot`` the set's own columns and their ``distance``."""
     pivots = sets.select(F.col("set_id").alias("pivot"), F.col("shingles").alias("theirs"))
-    both = lookup(lookup(pairs, sets, "set_id", "inner"), pivots, "pivot", "inner")
+    both = skew_join(skew_join(pairs, sets, "set_id", "inner"), pivots, "pivot", "inner")
     return both.withColumn("distance", _distance(F.col("shingles"), F.col("theirs"))).drop("theirs")
 
 
@@ -163,7 +163,7 @@ def _split(members: DataFrame, radius: float) -> DataFrame:
     pivots = votes.select("region", "pivots", F.expr(majority).alias("centre"))
 
     own, distances = F.col("shingles"), F.col("distances")
-    measured = lookup(members, pivots, "region", "inner").withColumns(
+    measured = skew_join(members, pivots, "region", "inner").withColumns(
         {
             "distances": F.transform("pivots", lambda pivot: _distance(own, pivot)),
             "core": F.col("home") & (_distance(own, F.col("centre")) <= radius / 2 - _ROUNDING),
@@ -183,7 +183,7 @@ def _core_links(clusters: DataFrame) -> DataFrame:
     """The links within each core, which need no comparison."""
     core = clusters.where("core")
     totals = core.groupBy("region").agg(F.min("set_id").alias("root"), F.sum("copies").alias("total"))
-    linked = lookup(core, totals, "region", "inner")
+    linked = skew_join(core, totals, "region", "inner")
     return linked.selectExpr("set_id", "root", "total - copies AS links")
 
 
@@ -200,7 +200,7 @@ def _tiles(clusters: DataFrame, weight: Column, leaf_shingles: int) -> DataFrame
             for name, role in roles.items()
         )
     )
-    sliced = lookup(clusters, counts, "region", "inner").selectExpr(
+    sliced = skew_join(clusters, counts, "region", "inner").selectExpr(
         *_MEMBER,
         """CASE WHEN core THEN pmod(xxhash64(set_id), cores)
             WHEN home THEN cores + pmod(xxhash64(set_id), rims)

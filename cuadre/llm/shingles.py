@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cuadre.llm.batches import mix, offsets_of, ranges, run_starts, text_slices, word_hashes
 from cuadre.llm.corpus import DOCUMENT, store, text_hash, texts
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import skew_join
 from cuadre.sources.scratch import release
 
 # A to Z become lower case, and only ASCII white space parts words.
@@ -82,7 +82,7 @@ def describe_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     holders = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("holder").alias("holder"))
     private = holders.where("n = 1").groupBy("holder").agg(F.count("*").alias("private"))
     private = store(private, "private-shingles")
-    described = lookup(rows, private, "holder").mapInArrow(
+    described = skew_join(rows, private, "holder").mapInArrow(
         describe,
         "doc_id long, text_hash long, n_shingles long, fingerprint binary, shingles array<long>",
     )

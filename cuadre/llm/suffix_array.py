@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.llm.corpus import store_measured
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import skew_join
 from cuadre.sources.scratch import release
 
 # The rank of what lies beyond the end of a sequence. All true ranks are larger.
@@ -43,7 +43,7 @@ class SuffixArray:
             if count == distinct:
                 release(ranks)
                 break
-            ranked = lookup(rows, ranks, ["head", "tail"], "inner")
+            ranked = skew_join(rows, ranks, ["head", "tail"], "inner")
             further = F.lead("rank", 1 << len(levels), _END).over(along)
             pairs = {"head": F.col("rank"), "tail": further}
             doubled = ranked.withColumns(pairs if levels else {**pairs, "symbol": F.col("rank")})
@@ -67,7 +67,7 @@ class SuffixArray:
         for level in range(len(self._levels) - 1, 0, -1):
             for side in ("_a", "_b"):
                 halves = self._levels[level].toDF(f"{side}_head", f"{side}_tail", side)
-                rows = lookup(rows, halves, side)
+                rows = skew_join(rows, halves, side)
             same_head = F.col("_a_head") == F.col("_b_head")
             lower = {
                 side: F.when(same_head, F.col(f"{side}_tail")).otherwise(F.col(f"{side}_head"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cuadre.llm.corpus import clean_text, let, store
 from cuadre.llm.json_values import canonical, member, parse_strict, schema_violations
 from cuadre.operators.dedup import first_per_key
-from cuadre.operators.joins import lookup, stack
+from cuadre.operators.joins import skew_join, stack
 from cuadre.operators.sequences import Earlier, Sequences
 from cuadre.sources.scratch import release
 
@@ -54,7 +54,7 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
         [
             _text_messages(turns),
             _call_messages(calls, owners, answers),
-            _result_messages(lookup(results, answers, _CALL, match_nulls=True)),
+            _result_messages(skew_join(results, answers, _CALL, match_nulls=True)),
         ]
     )
     messages = store(messages, "messages")
@@ -148,7 +148,7 @@ def _checked(calls: DataFrame, tools: DataFrame) -> DataFrame:
         .when(F.col("schema").isNull(), F.lit(["unknown_tool"]))
         .otherwise(violations)
     )
-    return lookup(calls, schemas, "name").withColumn("problems", problems).drop("schema")
+    return skew_join(calls, schemas, "name").withColumn("problems", problems).drop("schema")
 
 
 def _results(turns: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def _results(turns: DataFrame) -> DataFrame:
 
 def _with_owner(rows: DataFrame, owners: DataFrame) -> DataFrame:
     """Hash-join rows to the first call that has their id, of which there is one per key."""
-    return lookup(rows, owners.hint("shuffle_hash"), _CALL, match_nulls=True)
+    return skew_join(rows, owners.hint("shuffle_hash"), _CALL, match_nulls=True)
 
 
 def _text_messages(turns: DataFrame) -> DataFrame:
@@ -178,8 +178,8 @@ def _call_messages(calls: DataFrame, owners: DataFrame, answers: DataFrame) -> D
     one_call = ["conv_id", "at", "nth"]
     needed = _with_owner(calls.select(*one_call, F.explode("needs").alias("call_id")), owners)
     unmet = needed.where("owner IS NULL OR owner.at > at").select(one_call).distinct()
-    linked = lookup(_with_owner(calls, owners), answers, _CALL, match_nulls=True)
-    linked = lookup(linked, unmet.withColumn("unmet", F.lit(True)), one_call, match_nulls=True)
+    linked = skew_join(_with_owner(calls, owners), answers, _CALL, match_nulls=True)
+    linked = skew_join(linked, unmet.withColumn("unmet", F.lit(True)), one_call, match_nulls=True)
 
     owns = F.expr("at = owner.at AND nth = owner.nth")
     problems = _flags(
