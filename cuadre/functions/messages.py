@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ MESSAGE_FIELDS = {
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A name that no payload can know, so none can close or reopen the frame that it is parsed in.
+_MARK = f"m{uuid4().hex[:16]}"
+
 
 def encode_purchase() -> Column:
     """The JSON text of a ``compra`` row. Amounts keep their exact decimal digits."""
@@ -33,13 +37,13 @@ def parse_payload(payload: Column, fields: Iterable[str]) -> Column:
     """Parse a payload for the given fields. ``purchase_in`` takes the result apart.
 
     from_json stops after the first value, and gives the same nulls for "{}" as for garbage. So
-    the payload is put in a frame, whose closing mark the parser reaches only if all is valid.
+    the payload is put in an array before a mark, which comes second only after one valid value.
     """
     declared = ", ".join(f"{name}: {MESSAGE_FIELDS[name]}" for name in fields)
     text = F.try_validate_utf8(payload.cast("string"))
     return F.from_json(
-        F.concat(F.lit('{"body": ['), text, F.lit('], "closed": true}')),
-        f"body array<struct<{declared}>>, closed boolean",
+        F.concat(F.lit(f'{{"{_MARK}": ['), text, F.lit(f', {{"{_MARK}": true}}]}}')),
+        f"{_MARK} array<struct<{declared}, {_MARK}: boolean>>",
         _STRICT_JSON,
     )
 
@@ -50,4 +54,5 @@ def purchase_in(parsed: Column) -> Column:
     A field that is absent, or a number field that holds another type, is null while the other
     fields survive.
     """
-    return F.when(parsed["closed"] & (F.size(parsed["body"]) == 1), F.get(parsed["body"], 0))
+    body = parsed[_MARK]
+    return F.when(F.get(body, 1)[_MARK], F.get(body, 0))

@@ -22,10 +22,11 @@ def decode(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Add the payload's fields, and whether it was ``readable``, to a batch or a stream."""
     # Filters are not pushed below a generator, where each would parse the payload once more.
     parsed = F.explode(F.array(parse_payload(F.col("payload"), fields)))
+    taken = [f"purchase.{name}" for name in fields]
     return (
         messages.withColumn("parsed", parsed)
         .withColumn("purchase", purchase_in(F.col("parsed")))
-        .select(*messages.columns, "purchase.*", F.isnotnull("purchase").alias("readable"))
+        .select(*messages.columns, *taken, F.isnotnull("purchase").alias("readable"))
     )
 
 

@@ -30,6 +30,7 @@ BROKEN_PAYLOADS = [
     b"{'idcompra': 5}", b'{"idcompra": 5, "razonSocialProv": "\xff"}', b'{"IDCOMPRA": 5}',
     b' {"idcompra": 5, "extra": {"idcompra": [1]}}\n', b'{"idcompra": 99999999999999999999}',
     b'{"idcompra": 6, "totalFact": 0.123456789, "nitProv": {"a": 1}, "numfact": true}',
+    b'{"idcompra": 5}], "x": [1', b'{"idcompra": 5}], "closed": true} garbage',
 ]
 CODES = ["1", "1.2", "1.2.A", "1.2.a", "1.2.A ", "5.1.10", "5.1.1", "", ".5", "5..", "9" * 31]
 LIVES = [4.0, 0.125, 2.5, 0.0, 100.0, 100.1, -1.0, 0.04]

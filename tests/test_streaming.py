@@ -133,6 +133,10 @@ def test_decoding_keeps_good_fields_and_drops_bad_payloads_whole(spark):
         '{"idcompra": 2}, "x": 1': (None, None, False),
         '{"idcompra": 2}}': (None, None, False),
         '{"idcompra": 2,}': (None, None, False),
+        '{"idcompra": 2}], "x": [1': (None, None, False),
+        '{"idcompra": 2}], "closed": true} garbage': (None, None, False),
+        '{"idcompra": 2}], "body": [{"idcompra": 3}': (None, None, False),
+        '{"idcompra": 2}, {}]}': (None, None, False),
         '{"idcompra": 2, "totalFact": NaN}': (None, None, False),
     }
     messages = spark.createDataFrame([(text,) for text in expected], "payload string")
