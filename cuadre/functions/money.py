@@ -33,11 +33,9 @@ def total(amount: Column | str, as_type: DecimalType = MONEY_TOTAL) -> Column:
 def float_total(amount: str, decimals: int) -> Column:
     """The sum of floating-point amounts that have at most ``decimals`` places, 0 if none.
 
-    The amounts are added as whole numbers of their smallest unit. A double holds those exactly
-    up to 2**53, so the result does not change with partitioning or row order.
+    The amounts are added as decimals, so the result does not change with partitioning or order.
     """
-    units = 10**decimals
-    return or_zero(F.sum(F.rint(F.col(amount).cast("double") * units))) / units
+    return or_zero(F.sum(F.col(amount).cast(DecimalType(28, decimals)))).cast("double")
 
 
 def tax_on(amount: Column, rate: Decimal) -> Column:

@@ -6,33 +6,64 @@ aggregation, and the key can be stored or hashed.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import cache
+from itertools import filterfalse
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Latin, the combining accents, Greek and Cyrillic, with their extended blocks.
-_ALPHABETS = (range(0x00C0, 0x0500), range(0x1E00, 0x2000))
+# Hangul syllables decompose by arithmetic into a leading consonant, a vowel and perhaps a final.
+_HANGUL = range(0xAC00, 0xD7A4)
+_LEADING, _VOWELS, _FINALS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)
 
 
 @cache
-def _accent_table(keep: str) -> tuple[str, str]:
-    """Arguments for ``translate`` that strip accents from every letter not in ``keep``."""
-    characters = [chr(code) for alphabet in _ALPHABETS for code in alphabet]
-    bare = {
-        letter: base
-        for letter in characters
-        if letter.isalpha() and letter not in keep
-        if (base := unicodedata.normalize("NFD", letter)[0]) != letter
-    }
-    accents = [mark for mark in characters if unicodedata.category(mark).startswith("M")]
-    return "".join([*bare, *accents]), "".join(bare.values())
+def _bare_forms() -> dict[str, str]:
+    """All characters but Hangul that change when decomposed and stripped of their marks."""
+    changing = [
+        character
+        for character in map(chr, range(sys.maxunicode + 1))
+        if _is_mark(character) or not unicodedata.is_normalized("NFD", character)
+        if ord(character) not in _HANGUL
+    ]
+    decomposed = {character: unicodedata.normalize("NFD", character) for character in changing}
+    return {own: "".join(filterfalse(_is_mark, parts)) for own, parts in decomposed.items()}
+
+
+def _is_mark(character: str) -> bool:
+    return unicodedata.category(character)[0] == "M"
 
 
 def _fold(text: Column, keep: str = "") -> Column:
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.lower(F.when(is_ascii, text).otherwise(F.translate(text, *_accent_table(keep))))
+    forms = {own: bare for own, bare in _bare_forms().items() if own not in keep}
+    single = {own: bare for own, bare in forms.items() if len(bare) == 1}
+    marks = [own for own, bare in forms.items() if not bare]
+    stripped = _without_syllables(text)
+    for own in sorted(forms.keys() - {*single, *marks}):
+        stripped = F.replace(stripped, F.lit(own), F.lit(forms[own]))
+    stripped = F.translate(stripped, "".join([*single, *marks]), "".join(single.values()))
+    return F.lower(F.when(F.octet_length(text) == F.length(text), text).otherwise(stripped))
+
+
+def _without_syllables(text: Column) -> Column:
+    def nth(letters: range, place: Column) -> Column:
+        return F.substr(F.lit("".join(map(chr, letters))), place.cast("int") + 1, F.lit(1))
+
+    def spelled_out(character: Column) -> Column:
+        number, endings = F.ascii(character) - _HANGUL.start, len(_FINALS) + 1
+        letters = F.concat_ws(
+            "",
+            nth(_LEADING, number / (endings * len(_VOWELS))),
+            nth(_VOWELS, number / endings % len(_VOWELS)),
+            F.when(number % endings > 0, nth(_FINALS, number % endings - 1)),
+        )
+        return F.when(number.between(0, len(_HANGUL) - 1), letters).otherwise(character)
+
+    has_syllable = text.rlike(f"[{chr(_HANGUL[0])}-{chr(_HANGUL[-1])}]")
+    spelled = F.array_join(F.transform(F.split(text, ""), spelled_out), "")
+    return F.when(has_syllable, spelled).otherwise(text)
 
 
 def folded(text: Column) -> Column:

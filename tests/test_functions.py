@@ -27,13 +27,19 @@ def test_folding_drops_case_and_accents_but_not_spacing(check):
     check(text.folded, cases)
 
 
-def test_every_letter_folds_like_its_decomposed_form(spark):
-    letters = [chr(code) for code in (*range(0x500), *range(0x1E00, 0x2000)) if chr(code).isalpha()]
-    forms = [(letter, unicodedata.normalize("NFD", letter)) for letter in letters]
-    both = spark.createDataFrame(forms, "composed string, decomposed string")
+def test_every_character_folds_like_its_decomposed_form(spark):
+    forms = [(own, unicodedata.normalize("NFD", own)) for own in map(chr, range(0x110000))]
+    both = spark.createDataFrame(
+        [pair for pair in forms if pair[0] != pair[1]], "composed string, decomposed string"
+    )
     assert both.where(text.folded(both.composed) != text.folded(both.decomposed)).collect() == []
 
 
+def test_folding_covers_other_scripts_within_a_name(check):
+    cases = {"\u212bngel": "angel", "A\u30ac": "a\u30ab", "É😀\ud55c ": "e😀\u1112\u1161\u11ab "}
+    check(text.folded, cases)
+
+
 def test_spanish_folding_keeps_enye_and_leading_spaces(check):
     cases = {
         "1-Ñ  ": "1-ñ", "1-N\u0303": "1-ñ", "1-N": "1-n", " 1-Á": " 1-a", "1\t": "1\t", None: None
@@ -89,3 +95,10 @@ def test_tax_halves_go_away_from_zero(check):
 def test_float_total_is_exact_to_the_cent(spark):
     amounts = spark.createDataFrame([(0.1,), (0.2,), (None,)], "amount double")
     assert amounts.agg(money.float_total("amount", 2)).first()[0] == 0.3
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_a_large_float_total_is_the_same_under_any_partitioning(spark, partitions):
+    ids = spark.range(20_000, numPartitions=partitions)
+    amounts = ids.selectExpr("CAST(10000000 + id * 0.00001 AS DOUBLE) AS amount")
+    assert amounts.agg(money.float_total("amount", 5)).first()[0] == 200_000_001_999.9
