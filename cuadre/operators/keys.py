@@ -12,11 +12,6 @@ from cuadre.operators.joins import lookup
 from cuadre.sources.scratch import materialize
 
 
-def packed_key(source_id: Column, variant: Column | int, bits: int) -> Column:
-    """A key for rows that share a source id: the id, followed by ``variant`` in the low bits."""
-    return F.shiftleft(source_id, bits) + variant
-
-
 @dataclass(frozen=True)
 class SurrogateKey:
     """A unique number for each value of a natural key.
@@ -36,6 +31,19 @@ class SurrogateKey:
         hashed = dimension.withColumn(self.name, self._hash())
         return hashed.withColumn(self.name, F.col(self.name) + (F.row_number().over(sharing) - 1))
 
+    def extend(self, rows: DataFrame, known: DataFrame, taken: DataFrame) -> DataFrame:
+        """Like ``assign``, but rows that are ``known`` keep their key and none ``taken`` is reused."""
+        keys = list(self.natural_key)
+        matched = lookup(rows, known.select(*keys, self.name), keys, match_nulls=True)
+        matched = matched.withColumn("_hash", self._hash())
+        used = taken.select(self._high_bits(F.col(self.name)).alias("_hash"), self.name)
+        used = lookup(used, matched.select("_hash"), "_hash", "left_semi")
+        highest = used.groupBy("_hash").agg(F.max(self.name).alias("_highest"))
+        newcomers = Window.partitionBy("_hash").orderBy(F.isnotnull(self.name), *keys)
+        fresh = F.coalesce("_highest", F.col("_hash") - 1) + F.row_number().over(newcomers)
+        keyed = lookup(matched, highest, "_hash").withColumn(self.name, F.coalesce(self.name, fresh))
+        return keyed.drop("_hash", "_highest")
+
     def resolve(self, facts: DataFrame, dimension: DataFrame) -> DataFrame:
         """Add the key to facts whose natural keys are all in the stored ``dimension``."""
         exceptions = dimension.where(F.col(self.name) != self._high_bits(F.col(self.name)))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import MONEY_TOTAL, or_zero, share_of, total
-from cuadre.functions.text import folded
 from cuadre.operators.dedup import top_per_key
-from cuadre.operators.joins import lookup, skew_join
+from cuadre.operators.joins import lookup
+from cuadre.plans.warehouse.dimensions import shown_names
 from cuadre.sources.books import Books, Source
 from cuadre.sources.scratch import materialize
 
@@ -21,16 +21,6 @@ _MONTHLY_TOTALS = {
 }
 
 
-def _shown_names(purchases: DataFrame) -> DataFrame:
-    """Each tax id and spelling with ``proveedor``, the least spelling of the same supplier."""
-    supplier = ["nitprov", "name_key"]
-    spellings = purchases.select("nitprov", "razonsocialprov").distinct()
-    spellings = spellings.withColumn("name_key", folded(F.col("razonsocialprov")))
-    spellings = materialize(spellings, "spellings")
-    least = spellings.groupBy(supplier).agg(F.min("razonsocialprov").alias("proveedor"))
-    return materialize(skew_join(spellings, least, supplier).drop("name_key"), "shown-names")
-
-
 def monthly_input_vat(purchases: DataFrame) -> DataFrame:
     """Monthly totals per company and supplier, with the input VAT accumulated in the year.
 
@@ -38,16 +28,23 @@ def monthly_input_vat(purchases: DataFrame) -> DataFrame:
     """
     spelling = ["nitprov", "razonsocialprov"]
     supplier = ["idempresa", "nitprov", "proveedor"]
-    purchases = purchases.select("idempresa", *spelling, "fechaprov", *_MONTHLY_TOTALS)
-    purchases = materialize(purchases, "reported-purchases")
+    period = [F.year("fechaprov").alias("anio"), F.month("fechaprov").alias("mes")]
+    per_spelling = purchases.groupBy("idempresa", *spelling, *period).agg(
+        F.count("*").alias("facturas"),
+        *(total(amount).alias(name) for amount, name in _MONTHLY_TOTALS.items()),
+    )
+    per_spelling = materialize(per_spelling, "monthly-purchases")
+    names = shown_names(per_spelling).withColumnRenamed("razon_social", "proveedor")
     year_so_far = Window.partitionBy(*supplier, "anio").orderBy("mes")
     accumulated = F.sum("credito_fiscal").over(year_so_far).cast(MONEY_TOTAL)
+    # A supplier's year is twelve rows per spelling, so one shuffle serves the sums and the window.
     return (
-        lookup(purchases, _shown_names(purchases), spelling)
-        .groupBy(*supplier, F.year("fechaprov").alias("anio"), F.month("fechaprov").alias("mes"))
+        lookup(per_spelling, names, spelling)
+        .repartition(*supplier, "anio")
+        .groupBy(*supplier, "anio", "mes")
         .agg(
-            F.count("*").alias("facturas"),
-            *(total(amount).alias(name) for amount, name in _MONTHLY_TOTALS.items()),
+            F.sum("facturas").alias("facturas"),
+            *(total(name).alias(name) for name in _MONTHLY_TOTALS.values()),
         )
         .withColumn("credito_acumulado", accumulated)
     )

@@ -189,14 +189,15 @@ def check_required_and_lengths(
     and needs no table to be loaded first.
     """
     books = Books.open(spark, source)
+    payments = facts.loadable_payments(books)
     loads = {
         "dim_company": (model.COMPANY, dimensions.companies(books)),
         "dim_supplier": (model.SUPPLIER, dimensions.distinct_suppliers(books.supplier_mentions)),
         "dim_account": (model.ACCOUNT, dimensions.accounts(books)),
         "dim_bank": (model.BANK, dimensions.banks(books)),
         "dim_staff": (model.STAFF, dimensions.staff(books)),
-        "fact_purchases": (model.PURCHASES, facts.loadable_purchases(books).drop("name_key")),
-        "fact_bank_payments": (model.BANK_PAYMENTS, facts.bank_payments(books)),
+        "fact_purchases": (model.PURCHASES, facts.loadable_purchases(books)),
+        "fact_bank_payments": (model.BANK_PAYMENTS, payments.drop(model.BANK_PAYMENTS.key)),
     }
     violations = stack(
         constraints.value_violations(table, rows).withColumn("table_name", F.lit(job))

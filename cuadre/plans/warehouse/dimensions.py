@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Container
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuadre.functions.dates import assumed_month, date_key, first_day, named_month
+from cuadre.functions.dates import date_key, first_day, named_month
 from cuadre.functions.money import or_zero
 from cuadre.functions.text import folded, person_name
-from cuadre.operators.dedup import first_per_key
+from cuadre.operators.dedup import current_rows, first_per_key
 from cuadre.operators.joins import lookup, stack, with_default_row
 from cuadre.operators.keys import SurrogateKey
 from cuadre.plans.warehouse import model
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
+from cuadre.sources.schemas import id_column
 
 SUPPLIER_KEY = SurrogateKey("id_proveedor", ["nit_proveedor", "name_key"])
 
@@ -36,52 +35,39 @@ _PLACEHOLDER = {
 }
 
 
-def observed_days(books: Books, leaving_out: Container[str] = ()) -> DataFrame:
+def observed_days(books: Books) -> DataFrame:
     """Each day that the sources mention, once, as ``fecha``.
 
     A follow-up mentions day 1 of its month. Only month names are read here: any other text,
     digits included, stands for January.
     """
     month = F.when(F.isnotnull("mes"), F.coalesce(named_month(F.col("mes")), F.lit(1)))
-    mentions = {
-        "purchases": books.purchases.select("fechaprov"),
-        "sales": books.sales.select("fechacliente"),
-        "payments": books.payments.select(F.to_date("fecha")),
-        "filings": books.filing_times.select(F.to_date("created_at")),
-        "periods": books.followups.select(first_day(F.col("ano"), month)),
-    }
-    days = stack(rows.toDF("fecha") for name, rows in mentions.items() if name not in leaving_out)
-    return days.dropna().distinct()
+    mentions = [
+        books.purchases.select("fechaprov"),
+        books.sales.select("fechacliente"),
+        books.payments.select(F.to_date("fecha")),
+        books.filing_times.select(F.to_date("created_at")),
+        books.followups.select(first_day(F.col("ano"), month)),
+    ]
+    return stack(rows.toDF("fecha") for rows in mentions).dropna().distinct()
 
 
-def days_for_followups(books: Books) -> DataFrame:
-    """Enough of the observed days to tell whether each follow-up's month begins on one.
+def observed_month_starts(books: Books) -> DataFrame:
+    """The observed days that begin a month, which are all that dating a follow-up needs.
 
-    Sales nearly always mention those days already. So purchases and payments, whose latest
-    states cost a shuffle, are left out unless a scan of their dates shows that they may matter.
+    Latest states are worked out only for the purchases and payments that ever had such a day.
     """
 
-    def month_starts(table: str, day: str, source: str) -> DataFrame:
-        first_days = books.table(table).where(F.dayofmonth(day) == 1)
-        return first_days.select(F.year(day), F.month(day), F.lit(source))
+    def candidates(table: str, day: str) -> DataFrame:
+        states, key = books.table(table), id_column(table)
+        ids = states.where(F.dayofmonth(day) == 1).select(key)
+        return current_rows(states.join(ids, key, "left_semi"), key)
 
-    mentions = [
-        books.table("seguimiento").select("ano", assumed_month(F.col("mes")), F.lit("needed")),
-        month_starts("ventaestandar", "fechacliente", "sales"),
-        month_starts("compra", "fechaprov", "purchases"),
-        month_starts("bancarizacion_detalle", "fecha", "payments"),
-    ]
-    deciding = (
-        stack(rows.toDF("year", "month", "source") for rows in mentions)
-        .distinct()
-        .groupBy("year", "month")
-        .agg(F.collect_set("source").alias("sources"))
-        .where(F.array_contains("sources", "needed") & ~F.array_contains("sources", "sales"))
-        .select(F.explode("sources"))
-        .distinct()
+    narrowed = books.replacing(
+        purchases=candidates("compra", "fechaprov"),
+        payments=candidates("bancarizacion_detalle", "fecha"),
     )
-    may_matter = {source for (source,) in deciding.collect()}
-    return observed_days(books, leaving_out={"purchases", "payments"} - may_matter)
+    return observed_days(narrowed).where(F.dayofmonth("fecha") == 1)
 
 
 def calendar(books: Books) -> DataFrame:
@@ -131,6 +117,13 @@ def distinct_suppliers(mentions: DataFrame) -> DataFrame:
     ).agg(F.min("razonsocialprov").alias("razon_social"))
 
 
+def shown_names(mentions: DataFrame) -> DataFrame:
+    """Each tax id and spelling, with the least spelling of the same supplier as ``razon_social``."""
+    spellings = mentions.select("nitprov", "razonsocialprov").dropna().distinct()
+    supplier = Window.partitionBy("nitprov", folded(F.col("razonsocialprov")))
+    return spellings.withColumn("razon_social", F.min("razonsocialprov").over(supplier))
+
+
 def suppliers(books: Books) -> DataFrame:
     """The suppliers of both purchase books. One tax id under two names is two suppliers."""
     return model.SUPPLIER.coerce(SUPPLIER_KEY.assign(distinct_suppliers(books.supplier_mentions)))

@@ -14,7 +14,7 @@ from cuadre.functions.followups import APPROVED, followup_status
 from cuadre.functions.money import TRANSACTION_TAX_RATE, or_zero, total
 from cuadre.functions.text import folded, folded_spanish
 from cuadre.operators.joins import lookup, stack
-from cuadre.operators.keys import packed_key
+from cuadre.operators.keys import SurrogateKey
 from cuadre.plans.warehouse import dimensions, model
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
@@ -41,8 +41,11 @@ FOLLOWUP_AMOUNTS = {
     "total": "monto_total",
 }
 
-# Room in a payment's key for up to 1024 banks that share one tax id.
-_BANK_BITS = 10
+PAYMENT_KEY = SurrogateKey("id_fact_bancarizacion", ["id_detalle_oltp", "id_entidad"])
+
+# A follow-up and a day of sales may have the same id. Both are keyed by it, and daily rows are
+# told apart by storing the complement of their key, which is negative.
+CONTROL_KEY = SurrogateKey("id_fact_control", ["id_registro_oltp"])
 
 
 def loadable_purchases(books: Books) -> DataFrame:
@@ -55,7 +58,7 @@ def loadable_purchases(books: Books) -> DataFrame:
         F.col("idempresa").alias("id_empresa"),
         F.col("idcuenta").alias("id_cuenta"),
         F.col("nitprov").alias("nit_proveedor"),
-        folded(F.col("razonsocialprov")).alias("name_key"),
+        "razonsocialprov",
         *(F.col(amount).alias(measure) for amount, measure in PURCHASE_AMOUNTS.items()),
     )
 
@@ -63,8 +66,8 @@ def loadable_purchases(books: Books) -> DataFrame:
 def purchases(books: Books, suppliers: DataFrame) -> DataFrame:
     """The purchases fact, keyed to the stored ``suppliers``. Missing amounts stay null."""
     dimension = suppliers.withColumn("name_key", folded(F.col("razon_social")))
-    keyed = dimensions.SUPPLIER_KEY.resolve(loadable_purchases(books), dimension)
-    return model.PURCHASES.coerce(keyed)
+    rows = loadable_purchases(books).withColumn("name_key", folded(F.col("razonsocialprov")))
+    return model.PURCHASES.coerce(dimensions.SUPPLIER_KEY.resolve(rows, dimension))
 
 
 def with_bank(payments: DataFrame, banks: DataFrame) -> DataFrame:
@@ -83,11 +86,13 @@ def with_bank(payments: DataFrame, banks: DataFrame) -> DataFrame:
 
 def bank_payments(books: Books) -> DataFrame:
     """The bank payments fact. No payment is dropped."""
+    return PAYMENT_KEY.assign(loadable_payments(books))
+
+
+def loadable_payments(books: Books) -> DataFrame:
+    """Each payment once per bank that it matches, or once with no bank, still without its key."""
     rows = with_bank(books.payments, dimensions.banks(books)).withColumns(
         {
-            "id_fact_bancarizacion": packed_key(
-                F.col("iddetalle"), F.col("bank_number"), _BANK_BITS
-            ),
             "id_detalle_oltp": F.col("iddetalle"),
             "id_fecha": date_key("fecha"),
             "id_empresa": F.col("idempresa"),
@@ -102,7 +107,6 @@ def monthly_control(books: Books, days: DataFrame) -> DataFrame:
     """Fiscal control rows for the follow-ups whose month begins on one of the ``days``."""
     dated = _with_calendar_day(books.followups, days).where(F.isnotnull("fecha"))
     rows = with_person_in_charge(dated, books).select(
-        packed_key(F.col("idsgto"), 0, bits=1).alias("id_fact_control"),
         F.col("idsgto").alias("id_registro_oltp"),
         date_key("fecha").alias("id_fecha"),
         _company_or_default(),
@@ -130,7 +134,6 @@ def daily_sales_control(books: Books, tax_rate: Decimal = TRANSACTION_TAX_RATE)
     )
     rows = days.select(
         "*",
-        packed_key(F.col("id_registro_oltp"), 1, bits=1).alias("id_fact_control"),
         date_key("fechacliente").alias("id_fecha"),
         _company_or_default(),
         (F.col("total_ventas") * F.lit(tax_rate)).alias("monto_it"),
@@ -141,8 +144,14 @@ def daily_sales_control(books: Books, tax_rate: Decimal = TRANSACTION_TAX_RATE)
 
 
 def fiscal_control(books: Books, days: DataFrame) -> DataFrame:
-    """The fiscal control fact: monthly rows under even keys and daily rows under odd ones."""
-    return monthly_control(books, days).unionByName(daily_sales_control(books))
+    """The fiscal control fact: monthly rows, and daily rows under negative keys."""
+    daily = with_complemented_key(CONTROL_KEY.assign(daily_sales_control(books)))
+    return CONTROL_KEY.assign(monthly_control(books, days)).unionByName(daily)
+
+
+def with_complemented_key(control: DataFrame) -> DataFrame:
+    """Turn daily rows' ``CONTROL_KEY`` into its stored form, or back."""
+    return control.withColumn(CONTROL_KEY.name, F.bitwise_not(CONTROL_KEY.name))
 
 
 def lost_rows(books: Books, days: DataFrame) -> DataFrame:
@@ -225,14 +234,14 @@ def fact_fiscal_control(
 ) -> DataFrame:
     """Load ``fact_control_fiscal_ventas`` with its monthly and daily rows under one key."""
     books = Books.open(spark, source)
-    rows = fiscal_control(books, dimensions.days_for_followups(books))
+    rows = fiscal_control(books, dimensions.observed_month_starts(books))
     return model.store(Lake.at(spark, target), model.FISCAL_CONTROL, rows).select(rows.columns)
 
 
 def fact_fiscal_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly rows of the fiscal control fact: each tax follow-up with period and status."""
     books = Books.open(spark, source)
-    return monthly_control(books, dimensions.days_for_followups(books)).drop("id_fact_control")
+    return monthly_control(books, dimensions.observed_month_starts(books)).drop("id_fact_control")
 
 
 def fact_fiscal_daily_sales(
@@ -247,5 +256,5 @@ def warehouse_lost_rows(
 ) -> DataFrame:
     """Quarantine the source rows that the fact loads leave out, with reason and amount."""
     books = Books.open(spark, source)
-    rows = lost_rows(books, dimensions.days_for_followups(books))
+    rows = lost_rows(books, dimensions.observed_month_starts(books))
     return Lake.at(spark, target).replace("lost_rows", rows)

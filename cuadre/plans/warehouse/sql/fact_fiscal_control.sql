@@ -1,4 +1,4 @@
 -- uses: fact_fiscal_monthly, fact_fiscal_daily_sales
-SELECT id_registro_oltp * 2 AS id_fact_control, * FROM fact_fiscal_monthly
+SELECT * FROM fact_fiscal_monthly
 UNION ALL
-SELECT id_registro_oltp * 2 + 1, * FROM fact_fiscal_daily_sales
+SELECT * FROM fact_fiscal_daily_sales

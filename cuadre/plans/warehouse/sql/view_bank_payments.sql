@@ -1,5 +1,5 @@
 -- uses: fact_bank_payments, dim_calendar, dim_company, dim_bank
-SELECT id_fact_bancarizacion, fecha, anio, nombre_mes, razon_social AS empresa,
+SELECT fecha, anio, nombre_mes, razon_social AS empresa,
        coalesce(nombre, 'Sin Banco Registrado') AS banco_entidad,
        coalesce(sigla, 'S/B') AS sigla_banco,
        monto_percibido, tipo_transaccion, forma_pago, es_excluido

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cuadre.plans.warehouse import dimensions, facts, model
 from cuadre.session import run_together
@@ -135,7 +136,7 @@ def _stored(spark: SparkSession, tables: model.Tables) -> model.Tables:
 
 def fiscal_control_entries(spark: SparkSession, books: Books) -> DataFrame:
     """The rows of the fiscal control view, straight from the books."""
-    control = facts.fiscal_control(books, dimensions.days_for_followups(books))
+    control = facts.fiscal_control(books, dimensions.observed_month_starts(books))
     tables = _stored(spark, {model.COMPANY: dimensions.companies(books)}) | {
         model.STAFF: dimensions.named_staff(books),
         model.FISCAL_CONTROL: model.with_year(control),
@@ -144,26 +145,44 @@ def fiscal_control_entries(spark: SparkSession, books: Books) -> DataFrame:
     return FISCAL_CONTROL_VIEW.over(spark, tables)
 
 
+def purchase_entries(spark: SparkSession, books: Books) -> DataFrame:
+    """The rows of the purchases view, straight from the books.
+
+    The view shows no supplier key, so the exact spelling stands in for it and no invoice's name
+    has to be folded.
+    """
+    shown = books.purchases.drop("numfact", "updated_at")
+    tables = _stored(spark, {model.COMPANY: dimensions.companies(books), model.PURCHASES: shown})
+    books = books.replacing(purchases=tables[model.PURCHASES])
+    spelling = {"id_proveedor": F.concat_ws(":", "nit_proveedor", "razonsocialprov")}
+    names = dimensions.shown_names(books.supplier_mentions)
+    tables |= {
+        model.SUPPLIER: names.withColumnRenamed("nitprov", "nit_proveedor").withColumns(spelling),
+        model.ACCOUNT: dimensions.accounts(books),
+        model.PURCHASES: model.with_year(facts.loadable_purchases(books).withColumns(spelling)),
+    }
+    return PURCHASES_VIEW.over(spark, tables)
+
+
+def payment_entries(spark: SparkSession, books: Books, fact: DataFrame) -> DataFrame:
+    """The rows of the bank payments view for rows of its ``fact``, straight from the books."""
+    tables = _stored(spark, {model.COMPANY: dimensions.companies(books)}) | {
+        model.BANK: dimensions.banks(books),
+        model.BANK_PAYMENTS: model.with_year(fact),
+    }
+    return BANK_PAYMENTS_VIEW.over(spark, tables)
+
+
 def view_purchases(spark: SparkSession, source: Source) -> DataFrame:
     """Create ``v_compras_fiscal``: each purchase with date, company, supplier and account."""
-    books = Books.open(spark, source)
-    tables = _stored(
-        spark,
-        {model.COMPANY: dimensions.companies(books), model.SUPPLIER: dimensions.suppliers(books)},
-    )
-    tables[model.ACCOUNT] = dimensions.accounts(books)
-    tables[model.PURCHASES] = model.with_year(facts.purchases(books, tables[model.SUPPLIER]))
-    return PURCHASES_VIEW.create_in_session(PURCHASES_VIEW.over(spark, tables))
+    return PURCHASES_VIEW.create_in_session(purchase_entries(spark, Books.open(spark, source)))
 
 
 def view_bank_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Create ``v_bancarizacion``: each bank payment with its date, company and bank."""
     books = Books.open(spark, source)
-    tables = _stored(spark, {model.COMPANY: dimensions.companies(books)}) | {
-        model.BANK: dimensions.banks(books),
-        model.BANK_PAYMENTS: model.with_year(facts.bank_payments(books)),
-    }
-    return BANK_PAYMENTS_VIEW.create_in_session(BANK_PAYMENTS_VIEW.over(spark, tables))
+    entries = payment_entries(spark, books, facts.bank_payments(books))
+    return BANK_PAYMENTS_VIEW.create_in_session(entries)
 
 
 def view_fiscal_control(spark: SparkSession, source: Source) -> DataFrame:

@@ -123,9 +123,13 @@ class Books:
             name: partial(materialize, getattr(self, name), name)
             for name in ("purchases", "payments", "followups")
         }
-        stored = copy(self)
-        vars(stored).update(run_together(spark, writes))
-        return stored
+        return self.replacing(**run_together(spark, writes))
+
+    def replacing(self, **attributes: DataFrame) -> Books:
+        """These books with other rows under some attributes, such as ``purchases``."""
+        changed = copy(self)
+        vars(changed).update(attributes)
+        return changed
 
     @cached_property
     def _code_lists(self) -> DataFrame:

@@ -8,6 +8,9 @@ import duckdb
 from cuadre.sources.schemas import SOURCE_SCHEMAS
 from cuadre.statements import statement
 
+# Hashed keys, which the statements leave out. They only have to be unique and never null.
+OPEN_KEYS = ("id_fact_bancarizacion", "id_fact_control", "id_transaccion")
+
 
 def run_sql(folder, sql):
     """Column names and rows of a DuckDB query over a source folder."""
@@ -43,8 +46,12 @@ def assert_same_rows(actual, expected):
 def assert_as_stated(frame, name, folder):
     """The DataFrame holds what the SQL statement of that name gives for the source folder."""
     columns, expected = run_sql(folder, statement(name))
+    rows = frame.collect()
+    if frame.columns[0] in OPEN_KEYS:
+        assert len({row[0] for row in rows} - {None}) == len(rows)
+        rows, columns = [row[1:] for row in rows], [frame.columns[0], *columns]
     assert frame.columns == columns
-    assert_same_rows(frame.collect(), expected)
+    assert_same_rows(rows, expected)
 
 
 def executed_plan(frame):

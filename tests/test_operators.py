@@ -10,7 +10,7 @@ from cuadre.operators import constraints
 from cuadre.operators.constraints import Field, Table
 from cuadre.operators.dedup import current_rows
 from cuadre.operators.joins import lookup, skew_join, with_default_row
-from cuadre.operators.keys import SurrogateKey, packed_key
+from cuadre.operators.keys import SurrogateKey
 from cuadre.sources.schemas import LONG, TEXT
 from tests.support.compare import executed_plan, rows_of
 
@@ -94,10 +94,12 @@ def test_surrogate_keys_are_unique_and_facts_find_them(spark, spare_bits):
     assert rows_of(key.resolve(spark.range(500), dimension)) == rows_of(dimension)
 
 
-def test_packed_keys_stay_apart_for_the_largest_ids(spark):
-    rows = [(number, variant) for number in (0, 2**62, 2**63 - 1) for variant in (0, 1)]
-    ids = spark.createDataFrame(rows, "id bigint, variant int")
-    assert ids.select(packed_key(F.col("id"), F.col("variant"), 1)).distinct().count() == 6
+def test_extending_keeps_known_keys_and_reuses_none_even_when_hashes_collide(spark):
+    key = SurrogateKey("key", ["id"], spare_bits=58)
+    stored = key.assign(spark.range(100, 300))
+    extended = key.extend(spark.range(200), known=stored.where("id < 200"), taken=stored)
+    assert rows_of(extended.where("id >= 100")) == rows_of(stored.where("id < 200"))
+    assert extended.union(stored).select("key").distinct().count() == 300
 
 
 def test_coercion_defaults_omitted_columns_and_keeps_nulls_and_long_text(spark):

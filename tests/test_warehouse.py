@@ -40,17 +40,30 @@ def test_a_month_in_digits_needs_another_source_for_its_first_day(spark, make_bo
     assert facts.fact_fiscal_monthly(spark, helped).where("id_fecha = 20260701").count() == 1
 
 
-def test_purchases_are_not_shuffled_for_a_day_that_sales_mention(spark, make_books):
+def test_planning_the_monthly_rows_starts_no_job(spark, make_books):
     books = make_books(
-        seguimiento=[{"ano": 2026, "mes": "7"}],
-        compra=[PURCHASE],
-        ventaestandar=[{"fechacliente": "2026-07-01"}],
+        seguimiento=[{"ano": 2026, "mes": "7"}], ventaestandar=[{"fechacliente": "2026-07-01"}]
     )
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
     monthly = facts.fact_fiscal_monthly(spark, books)
-    assert "idcompra" not in executed_plan(monthly)
+    assert set(tracker.getJobIdsForGroup()) <= before
     assert rows_of(monthly, "id_fecha") == [(20260701,)]
 
 
+def test_fact_keys_are_unique_for_any_ids_and_any_number_of_banks(spark, make_books):
+    ids = [1, 2**54 + 1, 1 - 2**63, 2**63 - 1, -1]
+    books = make_books(
+        bancarizacion_detalle=[{"iddetalle": n, "nit_entidad_financiera": "7"} for n in ids],
+        catalogo=[{"lista": "entidad", "nit": "7"}] * 1030,
+        seguimiento=[{"idsgto": n, "ano": 2026, "mes": "Julio"} for n in ids],
+        ventaestandar=[{"idventa": n, "fechacliente": f"2026-07-1{d}"} for d, n in enumerate(ids)],
+    )
+    payments = facts.fact_bank_payments(spark, books).select("id_fact_bancarizacion")
+    assert payments.distinct().count() == 5 * 1030
+    assert facts.fact_fiscal_control(spark, books).select("id_fact_control").distinct().count() == 10
+
+
 def test_only_a_payments_latest_state_supplies_a_first_day(spark, make_books):
     books = make_books(
         seguimiento=[{"ano": 2026, "mes": "7"}, {"ano": 2026, "mes": "8"}],
