@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cuadre.operators.dedup import first_per_key
 from cuadre.operators.joins import skew_join, stack
-from cuadre.sources.scratch import materialize, materialize_measured
+from cuadre.sources.scratch import materialize, materialize_measured, release
 
 # Hops between two stored results. They share one shuffle of the edges.
 _HOPS_PER_STEP = 3
@@ -53,6 +53,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         )
         complete = F.col("upstream") == F.col("downstream")
         inner, undecided = materialize_measured(inner, "inner-edges", F.count_if(~complete))
+        release(labels, edges)
         found.append(inner.where(complete).select("source", "upstream"))
         if not undecided:
             return stack(found).toDF("vertex", "component").distinct()
@@ -65,20 +66,21 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     ``origins`` has the columns ``vertex`` and ``origin``, a label that travels along the edges.
     A vertex takes the least label among those that reach it in the fewest hops.
     """
-    links = edges.selectExpr("stack(2, source, target, target, target) AS (source, target)")
-    links = materialize(links.union(origins.select("vertex", "vertex")).distinct(), "links")
+    links = materialize(edges.select("source", "target").distinct(), "links")
     reached = origins.groupBy("vertex").agg(F.lit(0).alias("hops"), F.min("origin").alias("origin"))
-    for hops in count(1):
-        offers = (
-            skew_join(links, reached.withColumnRenamed("vertex", "source"), "source", "inner")
-            .where(_is_loop() | (F.col("hops") == hops - 1))
-            .select("target", F.when(_is_loop(), F.col("hops")).otherwise(hops), "origin")
-        )
-        reached = first_per_key(offers.toDF(*reached.columns), ["vertex"], "hops", "origin")
-        if hops % _HOPS_PER_STEP == 0:
-            reached, farthest = materialize_measured(reached, "reached", F.max("hops"))
-            if farthest != hops:
-                return reached
+    for taken in count(0, _HOPS_PER_STEP):
+        frontiers = [reached.where(F.col("hops") == taken)]
+        for _ in range(_HOPS_PER_STEP):
+            senders = frontiers[-1].withColumnRenamed("vertex", "source")
+            offers = skew_join(links, senders, "source", "inner").groupBy("target")
+            frontiers.append(offers.agg(F.min("hops") + 1, F.min("origin")).toDF(*reached.columns))
+        nearest = first_per_key(stack([reached, *frontiers[1:]]), ["vertex"], "hops", "origin")
+        former = reached
+        reached, farthest = materialize_measured(nearest, "reached", F.max("hops"))
+        release(former)
+        if farthest != taken + _HOPS_PER_STEP:
+            release(links)
+            return reached
 
 
 def _is_loop() -> Column:
@@ -112,13 +114,16 @@ def _spread_least_label(links: DataFrame, *, undirected: bool) -> DataFrame:
     labels = links.where(_is_loop()).selectExpr(
         "way", "source AS vertex", "source AS label", "source AS former"
     )
-    passed_back = []
+    passed_back, finished = [], []
     while True:
         labels = _hop(links, labels, passed_back)
         for _ in range(_HOPS_PER_STEP - 1):
             labels = _hop(links, labels, [])
         stored, changes = materialize_measured(labels, "labels", F.count_if(improved))
+        release(*finished)
+        finished = [stored]
         if not changes:
+            release(links)
             return stored
         if undirected:
             passed_back = [stored.where(improved).selectExpr("way", "former AS vertex", "label")]
