@@ -37,7 +37,7 @@ def merged_purchases(lake: Lake) -> MergedTable:
     been replaced.
     """
     schema = _as_inserted(no_rows(lake.spark, SOURCE_SCHEMAS["compra"]), 0).schema
-    return MergedTable(lake, "silver/compras_merged", schema, _latest_states)
+    return MergedTable(lake, "silver/compras_merged", schema, _latest_states, "idcompra")
 
 
 def merge_purchases(table: MergedTable, batch: DataFrame, batch_number: int) -> None:
@@ -47,7 +47,7 @@ def merge_purchases(table: MergedTable, batch: DataFrame, batch_number: int) ->
     come late or twice.
     """
     offered = _as_inserted(batch, batch_number)
-    known = table.read_matching(batch, "idcompra").select(
+    known = table.read_matching(batch).select(
         "idcompra", F.struct("updated_at", "first_batch", "updates").alias("known")
     )
     counters = {

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -21,8 +24,8 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def file_count(self) -> int:
-        return self._files.getContentSummary(self._path).getFileCount() if self.exists() else 0
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._path, name))
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries, without hidden ones such as ``_SUCCESS``."""
@@ -50,6 +53,13 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder within this one a new name, which must be free."""
+        source, target = (self._new_path(self._path, each) for each in (name, new_name))
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"cannot move {source.toString()} to {target.toString()}")
+
     def remove(self) -> None:
         self._files.cancelDeleteOnExit(self._path)
         self._files.delete(self._path, True)
@@ -57,3 +67,31 @@ class Folder:
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._files.deleteOnExit(self._path)
+
+
+class RecordLog:
+    """Small JSON records in a folder, numbered from 1. ``latest`` is None while there is none.
+
+    Opening it takes a logarithmic number of look-ups and no listing, however long it has grown.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        self._count = bisect_left(range(1, beyond), True, beyond // 2, key=self._lacks)
+        name = self._name(self._count)
+        self.latest = json.loads(self._folder.read_text(name)) if self._count else None
+
+    def append(self, record: Any) -> None:
+        """Add a record, whole or not at all. It fails if another writer has added one meanwhile."""
+        self._folder.publish_text(self._name(self._count + 1), json.dumps(record))
+        self._count, self.latest = self._count + 1, record
+
+    def _lacks(self, number: int) -> bool:
+        return not self._folder.has(self._name(number))
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:012d}.json"

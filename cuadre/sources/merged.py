@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cuadre.sources.files import Folder
+from cuadre.operators.joins import skew_join
+from cuadre.sources.files import Folder, RecordLog
 from cuadre.sources.lake import Lake, no_rows
 
 Combine = Callable[[DataFrame], DataFrame]
 
+_KEY_BUCKETS = 4096
+_MOST_KEY_RANGES = 32
+
 
 def keep_all(rows: DataFrame) -> DataFrame:
     """The ``combine`` of a table whose batches only ever bring new keys."""
@@ -31,20 +37,6 @@ class Part:
     rows: DataFrame
 
 
-@dataclass(frozen=True)
-class _Version:
-    """The table after a merge: its folders with their row counts, oldest first."""
-
-    number: int = 0
-    mark: str | None = None
-    parts: dict[str, int] = field(default_factory=dict)
-
-    @classmethod
-    def latest_in(cls, log: Folder) -> _Version:
-        names = log.names()
-        return cls(**json.loads(log.read_text(names[-1]))) if names else cls()
-
-
 class MergedTable:
     """A keyed table with one writer, which Parquet alone could not update safely.
 
@@ -55,34 +47,44 @@ class MergedTable:
 
     A small version file, written last, names the parts in force. A merge that stops midway
     therefore changes nothing, and no file is ever replaced under a reader.
+
+    With a whole-number ``lookup_key``, parts are written in ranges of it for ``read_matching``.
     """
 
-    def __init__(self, lake: Lake, name: str, schema: StructType, combine: Combine):
+    def __init__(
+        self,
+        lake: Lake,
+        name: str,
+        schema: StructType,
+        combine: Combine,
+        lookup_key: str | None = None,
+    ):
         self.name = name
         self._spark = lake.spark
         self._path = lake.path(name)
         self._schema = schema.toNullable()
         self._combine = combine
+        self._key = lookup_key
         self._log = _version_log(lake, name)
-        self._version = _Version.latest_in(self._log)
 
     @property
     def mark(self) -> str | None:
         """How far the input had been read at the last merge, as that merge recorded it."""
-        return self._version.mark
+        return self._log.latest["mark"] if self._log.latest else None
 
     def read(self) -> DataFrame:
         """The whole table."""
-        rows = self._read(self._version.parts)
-        return rows if len(self._version.parts) <= 1 else self._combine(rows).to(self._schema)
-
-    def read_matching(self, rows: DataFrame, key: str) -> DataFrame:
-        """The stored rows whose ``key`` occurs in ``rows``. Files outside its range are skipped."""
-        if not self._version.parts:
+        parts = _parts_in_force(self._log)
+        rows = self._read(parts)
+        return rows if len(parts) <= 1 else self._combine(rows).to(self._schema)
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose lookup key is in ``rows``. Files away from them are skipped."""
+        parts, keys = _parts_in_force(self._log), rows.select(self._key).dropna()
+        if not parts:
             return self.read()
-        in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
-        stored = self._read(self._version.parts).where(in_range)
-        return self._combine(stored.join(rows.select(key).distinct(), key, "left_semi"))
+        stored = self._read(parts).where(_near(keys, self._key))
+        return self._combine(skew_join(stored, keys.distinct(), self._key, "left_semi"))
 
     def merge(self, changes: DataFrame, mark: str | None = None) -> None:
         """Merge a batch that has one row per key.
@@ -95,22 +97,28 @@ class MergedTable:
     def stage(self, changes: DataFrame) -> Part:
         """The first half of ``merge``: store a batch without making it part of the table yet."""
         name, written = uuid4().hex, Observation()
-        counted = changes.to(self._schema).observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self._path}/{name}")
+        rows = changes.to(self._schema)
+        if self._key:
+            ranges = rows.repartitionByRange(self._key, F.xxhash64(*rows.columns))
+            rows = ranges.sortWithinPartitions(self._key)
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self._path}/{name}")
         return Part(name, written.get["rows"], self._read([name]))
 
+    def staged(self, name: str) -> Part:
+        """A batch that an earlier run staged."""
+        rows = self._read([name])
+        return Part(name, rows.count(), rows)
+
     def commit(self, batch: Part, mark: str | None = None) -> None:
         """The second half of ``merge``: make a staged batch part of the table."""
-        parts, newest = dict(self._version.parts), {batch.name: batch.size}
+        parts, newest = dict(_parts_in_force(self._log)), {batch.name: batch.size}
         while parts and next(reversed(parts.values())) <= 2 * sum(newest.values()):
             newest.update([parts.popitem()])
         if len(newest) > 1:
             batch = self.stage(self._combine(self._read(newest)))
         if batch.size:
             parts[batch.name] = batch.size
-        version = _Version(self._version.number + 1, mark, parts)
-        self._log.publish_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
-        self._version = version
+        self._log.append({"mark": mark, "parts": parts})
 
     def _read(self, parts: Iterable[str]) -> DataFrame:
         paths = [f"{self._path}/{part}" for part in parts]
@@ -121,10 +129,27 @@ class MergedTable:
 
 def superseded_paths(lake: Lake, name: str) -> list[str]:
     """The folders that a merged table does not use. Ask while it has no writer, to clear them."""
-    in_force = _Version.latest_in(_version_log(lake, name)).parts
+    in_force = _parts_in_force(_version_log(lake, name))
     folders = Folder(lake.spark, lake.path(name)).names()
     return [lake.path(f"{name}/{folder}") for folder in folders if folder not in in_force]
 
 
-def _version_log(lake: Lake, name: str) -> Folder:
-    return Folder(lake.spark, lake.path(f"{name}/_versions"))
+def _version_log(lake: Lake, name: str) -> RecordLog:
+    return RecordLog(lake.spark, lake.path(f"{name}/_versions"))
+
+
+def _parts_in_force(log: RecordLog) -> dict[str, int]:
+    """The table's folders with their row counts, oldest first."""
+    return log.latest["parts"] if log.latest else {}
+
+
+def _near(keys: DataFrame, key: str) -> Column:
+    """A few ranges that hold all the keys and leave out the widest gaps between them."""
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    bucket = F.shiftright(key, ((high - low) // _KEY_BUCKETS).bit_length())
+    spans = sorted(row[1:] for row in keys.groupBy(bucket).agg(F.min(key), F.max(key)).collect())
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = pairwise([0, *sorted(by_gap[: _MOST_KEY_RANGES - 1]), len(spans)])
+    return reduce(or_, (F.col(key).between(spans[at][0], spans[to - 1][1]) for at, to in cuts))

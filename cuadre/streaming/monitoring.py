@@ -136,11 +136,11 @@ def stream_threshold_alerts(
     alert = ["idcompra", "nitProv", "totalFact"]
     invoices = decode(job.messages(), alert).select(alert)
     large = invoices.where(F.isnotnull("idcompra") & (F.col("totalFact") >= threshold))
-    alerts = MergedTable(job.lake, "gold/alertas", large.schema, keep_all)
+    alerts = MergedTable(job.lake, "gold/alertas", large.schema, keep_all, "idcompra")
 
     def raise_new(batch: Batch) -> None:
         with cached(batch.rows) as due:
-            alerts.merge(due.distinct().subtract(alerts.read_matching(due, "idcompra")))
+            alerts.merge(due.distinct().subtract(alerts.read_matching(due)))
 
     job.for_each_batch(alerts.name, large, raise_new)
     return alerts.read()

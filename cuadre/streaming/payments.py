@@ -1,8 +1,8 @@
 """Matching large streamed invoices with the stream of bank payments.
 
 Either side may be any amount late, so a stream-to-stream join could never release its state.
-Instead, what arrives is appended to a table, and each batch is joined only to the rows near it
-in time.
+Instead, what arrives is kept in a table ordered by day, and each batch is joined only to the rows
+near it in time.
 """
 
 from __future__ import annotations
@@ -10,11 +10,12 @@ from __future__ import annotations
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import BANK_THRESHOLD
-from cuadre.operators.joins import lookup, stack
+from cuadre.operators.joins import stack, tiled_join
+from cuadre.sources.merged import MergedTable, keep_all
 from cuadre.sources.schemas import LONG, schema_of
 from cuadre.streaming.runner import DRAIN, MESSAGE_ID, Batch, StreamJob, StreamOptions
 from cuadre.streaming.topic import decode
@@ -33,20 +34,29 @@ def arrivals(decoded: DataFrame, payments: DataFrame, threshold: Decimal) -> Dat
     for_purchases = payments.where(F.lower("tipo_transaccion") == "compra").selectExpr(
         "iddetalle", "nit_contraparte AS nitProv", "numfact", "fecha AS moment"
     )
-    # A filter on this day number lets Parquet skip the files of other weeks.
     day = F.unix_date(F.to_date("moment"))
     return stack([invoices, for_purchases.dropna()]).withColumn("day", day)
 
 
 def matching_pairs(invoice_side: DataFrame, payment_side: DataFrame, days: int) -> DataFrame:
-    """The invoices of one set of arrivals with the payments of another that cite them in time."""
-    invoices = invoice_side.where(F.isnull("iddetalle")).select(*MESSAGE_ID, *_INVOICE, "moment")
+    """The invoices of one set of arrivals with the payments of another that cite them in time.
+
+    Time is cut into periods as long as a payment's reach, so a payment meets at most two.
+    """
+
+    def period(shift: int) -> Column:
+        return F.floor((F.col("day") + shift) / (2 * days + 1))
+
+    invoices = invoice_side.where(F.isnull("iddetalle")).select(
+        *MESSAGE_ID, *_INVOICE, "moment", period(0).alias("period")
+    )
+    periods = F.explode(F.sequence(period(-days), period(days))).alias("period")
     payments = payment_side.where(F.isnotnull("iddetalle")).select(
-        "iddetalle", *_INVOICE, F.col("moment").alias("paid_at")
+        "iddetalle", *_INVOICE, F.col("moment").alias("paid_at"), periods
     )
     sent, reach = F.col("moment"), F.lit(timedelta(days=days))
     return (
-        lookup(invoices, payments.distinct(), _INVOICE, "inner")
+        tiled_join(invoices, payments.distinct(), [*_INVOICE, "period"])
         .where(F.col("paid_at").between(sent - reach, sent + reach))
         .select(_MATCH.names)
     )
@@ -64,16 +74,23 @@ def stream_invoice_payment_match(
     job = StreamJob(spark, source, target, options)
     decoded = decode(job.messages(), ["idcompra", "totalFact", *_INVOICE])
     rows = arrivals(decoded, job.table_stream("bancarizacion_detalle"), threshold)
+    arrived = MergedTable(job.lake, _ARRIVALS, rows.schema, keep_all, "day")
 
     def match(batch: Batch) -> None:
-        new = job.lake.replace(f"{_ARRIVALS}/batch={batch.number}", batch.rows)
-        reach = new.agg(F.min("day") - within_days, F.max("day") + within_days)
-        nearby = job.lake.read(_ARRIVALS, rows.schema).where(F.col("day").between(*reach.first()))
-        found = [matching_pairs(new, nearby, within_days), matching_pairs(nearby, new, within_days)]
-        job.lake.replace(f"{_MATCHES}/batch={batch.number}", stack(found).distinct())
+        if batch.is_in(arrived):
+            return
+        new = arrived.stage(batch.rows)
+        around = F.explode(F.sequence(F.col("day") - within_days, F.col("day") + within_days))
+        earlier = arrived.read_matching(new.rows.select("day").distinct().withColumn("day", around))
+        found = [
+            matching_pairs(new.rows, stack([earlier, new.rows]), within_days),
+            matching_pairs(earlier, new.rows, within_days),
+        ]
+        job.lake.replace(f"{_MATCHES}/batch={batch.number}", stack(found))
+        arrived.commit(new, batch.mark)
 
     job.for_each_batch(_MATCHES, rows, match)
-    invoices = job.lake.read_or_empty(_ARRIVALS, rows.schema).where(F.isnull("iddetalle"))
+    invoices = arrived.read().where(F.isnull("iddetalle"))
     # A payment that is edited comes again in a later batch, and finds the same invoice.
     matches = job.lake.read_or_empty(_MATCHES, _MATCH).distinct()
     return (

@@ -77,7 +77,9 @@ def stream_supplier_totals(
     """
     job = StreamJob(spark, source, target, options)
     rows = cleaned(job.messages()).select("idcompra", *SUPPLIER, *AMOUNTS, *SENDING_ORDER)
-    counted = MergedTable(job.lake, "silver/compras_sumadas", rows.schema, latest_per_purchase)
+    counted = MergedTable(
+        job.lake, "silver/compras_sumadas", rows.schema, latest_per_purchase, "idcompra"
+    )
 
     def difference(stored: DataFrame, offered: DataFrame) -> DataFrame:
         return _SUPPLIER_TOTALS.summarize(supplier_moves(stored, offered))
@@ -91,7 +93,7 @@ def stream_supplier_totals(
         offered = counted.stage(latest_per_purchase(batch.rows))
         # The totals go first, since their difference can only be taken before the upsert.
         if not batch.is_in(totals):
-            stored = counted.read_matching(offered.rows, "idcompra")
+            stored = counted.read_matching(offered.rows)
             totals.merge(difference(stored, offered.rows), batch.mark)
         counted.commit(offered, batch.mark)
 

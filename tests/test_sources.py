@@ -9,9 +9,10 @@ from pyspark.errors import SparkRuntimeException
 from cuadre.sources.books import Books
 from cuadre.sources.catalog import attach_table, create_database
 from cuadre.sources.delimited import read_delimited, write_delimited
+from cuadre.sources.files import RecordLog
 from cuadre.sources.jdbc import JdbcDatabase
 from cuadre.sources.merged import MergedTable, superseded_paths
-from cuadre.sources.scratch import materialize, shared_folder
+from cuadre.sources.scratch import materialize, release, shared_folder
 from tests.support.awkward import NAMES
 from tests.support.compare import rows_of
 
@@ -95,10 +96,14 @@ def test_credentials_stay_out_of_the_printed_form(spark):
     assert "invented" not in repr(database)
 
 
+def distinct(rows):
+    return rows.distinct()
+
+
 @pytest.fixture
 def open_table(spark, lake):
     """Opens a table of distinct ids anew, as a later run would."""
-    return lambda: MergedTable(lake, "ids", spark.range(0).schema, lambda rows: rows.distinct())
+    return lambda: MergedTable(lake, "ids", spark.range(0).schema, distinct, "id")
 
 
 def test_a_small_batch_leaves_a_large_tables_files_alone(spark, lake, open_table):
@@ -113,7 +118,30 @@ def test_a_small_batch_leaves_a_large_tables_files_alone(spark, lake, open_table
     assert large_part < files and len({Path(file).parent for file in files}) <= 4
     assert superseded_paths(lake, "ids")
     assert not any(path in file for path in superseded_paths(lake, "ids") for file in files)
-    assert rows_of(table.read_matching(spark.range(999, 2000, 7), "id")) == [(999,), (1006,)]
+    assert rows_of(table.read_matching(spark.range(999, 2000, 7))) == [(999,), (1006,)]
+
+
+def test_a_small_batch_reads_few_files_of_a_large_table(spark, open_table, configure):
+    configure({"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"})
+    open_table().merge(spark.range(100_000).repartition(20, "id"))
+    matching = open_table().read_matching(spark.range(3).union(spark.range(99_997, 100_009)))
+    assert len(matching.collect()) == 6
+    scan = matching._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 3 * 100_000 / 20
+
+
+def test_the_latest_record_is_found_in_a_log_of_any_length(spark, lake):
+    for number in range(11):
+        log = RecordLog(spark, lake.root)
+        assert log.latest == (number or None)
+        log.append(number + 1)
+
+
+def test_only_intermediate_tables_can_be_released(spark, lake):
+    own, other = materialize(spark.range(3), "numbers"), lake.replace("kept", spark.range(3))
+    files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in (own, other)]
+    release(own, other)
+    assert [file.exists() for file in files] == [False, True]
 
 
 def test_a_merge_that_fails_changes_nothing(spark, open_table):

@@ -11,10 +11,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cuadre.jobs import all_jobs
 from cuadre.sources.merged import MergedTable
-from cuadre.streaming import ingest, monitoring, purchases, topic
+from cuadre.streaming import ingest, monitoring, payments, purchases, topic
 from cuadre.streaming.runner import StreamOptions, from_kafka_records
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_as_stated, executed_plan, rows_of
@@ -123,6 +124,18 @@ def test_a_table_refuses_a_stream_with_other_progress(spark, make_books, lake):
         )
 
 
+def test_the_pairs_of_one_supplier_and_number_are_spread_over_many_tasks(spark, lake, configure):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(8000).selectExpr(
+        "0L AS particion", "id AS posicion", "IF(id % 2 = 0, id, NULL) AS iddetalle",
+        "5L AS nitProv", "1L AS numfact", "TIMESTAMP_NTZ '1970-01-01' AS moment", "0 AS day",
+    )
+    stored = lake.replace("arrivals", rows)
+    pairs = payments.matching_pairs(stored, stored, 60).select(F.spark_partition_id().alias("task"))
+    per_task = [count for _, count in pairs.groupBy("task").count().collect()]
+    assert sum(per_task) == 4000**2 and len(per_task) > 12 and max(per_task) < 4000**2 / 5
+
+
 def test_decoding_keeps_good_fields_and_drops_bad_payloads_whole(spark):
     # Made-up payloads, most of them deliberately corrupted.
     expected = {
