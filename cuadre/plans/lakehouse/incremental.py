@@ -16,7 +16,6 @@ from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake, no_rows
 from cuadre.sources.merged import MergedTable
 from cuadre.sources.schemas import LONG, SOURCE_SCHEMAS, TEXT, schema_of
-from cuadre.sources.scratch import materialize_measured
 
 _SUPPLIER = ["nitprov", "razonsocialprov"]
 
@@ -125,20 +124,30 @@ def update_gold_suppliers(
 ) -> DataFrame:
     """Bring the stored supplier summary up to date, and list the suppliers that changed.
 
-    The summary remembers the latest ``updated_at`` that it covers, and only purchases keyed or
-    edited after that are applied. The first run starts it from those before ``since``.
+    A second table remembers the state in which each purchase was counted, so rows may arrive
+    late or twice, and the source may hold all rows or only new ones. The first run starts the
+    summary from the rows before ``since``.
     """
     states = Books.open(spark, source).table("compra")
     states = states.select("idcompra", *_SUPPLIER, "totalfact", "updated_at")
-    table = supplier_summary(Lake.at(spark, target))
-    if table.mark is None:
-        opening = _latest_states(states.where(F.col("updated_at") < start_of(since)))
-        table.merge(summarize_suppliers(opening), mark=since.isoformat())
-
-    covered = F.col("updated_at") < F.lit(table.mark).cast("timestamp_ntz")
-    next_instant = F.max("updated_at") + F.expr("INTERVAL 1 MICROSECOND")
-    added, mark = materialize_measured(
-        _latest_states(states.where(~covered)), "recent-purchases", next_instant.cast("string")
-    )
-    earlier = lookup(states.where(covered), added.select("idcompra"), "idcompra", "left_semi")
-    return update_summary(table, _latest_states(earlier), added, mark or table.mark)
+    lake = Lake.at(spark, target)
+    summary = supplier_summary(lake)
+    counted = MergedTable(lake, "silver/compras_resumidas", states.schema, _latest_states, "idcompra")
+
+    def apply(batch: DataFrame) -> DataFrame:
+        known = counted.read_matching(batch)
+        offered = lookup(
+            _latest_states(batch), known.selectExpr("idcompra", "updated_at AS known_at"), "idcompra"
+        )
+        later = counted.stage(offered.where("known_at IS NULL OR updated_at > known_at"))
+        withdrawn = known.join(later.rows, "idcompra", "left_semi")
+        changes = update_summary(summary, withdrawn, later.rows, mark=later.name)
+        counted.commit(later, mark=later.name)
+        return changes
+
+    if summary.mark is None:
+        apply(states.where(F.col("updated_at") < start_of(since)))
+    elif summary.mark != counted.mark:
+        # The last run stopped between its two tables.
+        counted.commit(counted.staged(summary.mark), summary.mark)
+    return apply(states)

@@ -50,7 +50,7 @@ def add_new_suppliers(table: MergedTable, invoices: DataFrame, load_number: int)
         "razon_social",
         F.lit(load_number).alias("load_number"),
     )
-    table.merge(numbered)
+    table.merge(numbered, mark=str(load_number))
 
 
 def extend_calendar(
@@ -67,9 +67,11 @@ def supplier_keys_extend(
     target: str | None = None,
     first_load_before: date = date(2025, 1, 1),
 ) -> DataFrame:
-    """Number the suppliers known before a day, then add later ones without renumbering."""
+    """Number the suppliers known before a day, then add all others without renumbering."""
     invoices = Books.open(spark, source).table("compra")
     table = numbered_suppliers(Lake.at(spark, target))
-    add_new_suppliers(table, invoices.where(F.col("updated_at") < start_of(first_load_before)), 1)
-    add_new_suppliers(table, invoices.where(F.col("updated_at") >= start_of(first_load_before)), 2)
+    if table.mark is None:
+        early = invoices.where(F.col("updated_at") < start_of(first_load_before))
+        add_new_suppliers(table, early, 1)
+    add_new_suppliers(table, invoices, 2)
     return table.read()

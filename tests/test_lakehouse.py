@@ -1,11 +1,13 @@
 from datetime import datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from cuadre.plans.lakehouse import bronze, export, gold, incremental, silver
 from cuadre.plans.lakehouse.refresh import lakehouse_full_refresh
 from cuadre.sources.books import Books
+from cuadre.sources.merged import MergedTable
 from tests.support.compare import assert_as_stated, rows_of
 
 
@@ -76,6 +78,32 @@ def test_the_updated_summary_equals_a_rebuild_run_after_run(spark, make_books, l
     )
     assert update() == [(None, "update"), (10, "insert")]
 
+    # Rows that arrive late: a new purchase, its correction, and a state that is already outdated.
+    states.append({"idcompra": 3, "nitprov": 20, "totalfact": 7, "updated_at": "2025-02-01"})
+    assert update() == [(20, "insert")]
+    states.append({"idcompra": 3, "nitprov": 30, "totalfact": 7, "updated_at": "2025-03-01"})
+    assert update() == [(20, "delete"), (30, "insert")]
+    states.append({"idcompra": 3, "nitprov": 40, "updated_at": "2025-02-15"})
+    assert update() == []
+
+
+def test_the_summary_survives_a_stop_between_its_two_tables(spark, make_books, lake, monkeypatch):
+    def update(supplier, day):
+        books = make_books(compra=[{"nitprov": supplier, "totalfact": 5, "updated_at": day}])
+        incremental.update_gold_suppliers(spark, books, lake.root)
+
+    def commit_summary_only(table, *arguments, commit=MergedTable.commit, **named):
+        if table.name.startswith("silver"):
+            raise OSError("the storage is unavailable")
+        commit(table, *arguments, **named)
+
+    update(10, "2025-11-01")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(MergedTable, "commit", commit_summary_only)
+        update(20, "2025-11-02")
+    update(30, "2025-11-03")
+    assert rows_of(incremental.supplier_summary(lake).read()) == [(30, None, 1, 5)]
+
 
 def test_a_new_export_replaces_the_old_one(spark, make_books, lake):
     export.purchase_book_export(spark, make_books(compra=[{"fechaprov": "2024-05-06"}]), lake.root)

@@ -163,3 +163,10 @@ def test_a_supplier_load_never_renumbers(spark, lake):
     second = load(2, (9, "JOSE"), (3, "Sol"), (None, "Sol"))
     assert second == [(1, 9, "José", 1), (2, 3, "Sol", 2)]
     assert load(3, (3, "Sol")) == second
+
+
+def test_a_supplier_that_arrives_late_joins_the_second_load(spark, make_books, lake):
+    rows = [{**PURCHASE, "nitprov": n, "updated_at": f"202{4 + n % 2}-06-01"} for n in range(3)]
+    incremental.supplier_keys_extend(spark, make_books(compra=rows[:2]), lake.root)
+    table = incremental.supplier_keys_extend(spark, make_books(compra=rows), lake.root)
+    assert rows_of(table) == [(1, 0, "Sol", 1), (2, 1, "Sol", 2), (3, 2, "Sol", 2)]
