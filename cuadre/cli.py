@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from cuadre.jobs import Job, all_jobs
+from cuadre.plans.warehouse.loads import redefine_views
 from cuadre.plans.warehouse.reload import LoadRefused
 from cuadre.session import create_session
 from cuadre.sources.books import Books, Source
@@ -23,8 +24,11 @@ from cuadre.streaming.runner import StreamOptions
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then store or show its result."""
     given = build_parser().parse_args(arguments)
-    job = all_jobs()[given.job]
     spark = create_session()
+    if given.job == redefine_views.__name__:
+        redefine_views(spark, given.database).show(truncate=False)
+        return
+    job = all_jobs()[given.job]
     try:
         result = job(spark, _open_source(spark, job, given), **_settings(job, given))
     except LoadRefused as refusal:
@@ -55,6 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="new folder for the result, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print without --output")
         _add_options(command, job)
+    command = commands.add_parser(redefine_views.__name__, help=inspect.getdoc(redefine_views))
+    command.add_argument("--database", required=True, help="warehouse database in Spark's catalog")
     return parser
 
 

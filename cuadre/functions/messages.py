@@ -8,6 +8,8 @@ from uuid import uuid4
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cuadre.functions.dates import iso_day
+
 # The fields of a purchase message. Names are case-sensitive.
 MESSAGE_FIELDS = {
     "idcompra": "bigint",
@@ -21,6 +23,12 @@ MESSAGE_FIELDS = {
     "creditoFiscal": "double",
 }
 
+# Numbers written as text, with groups for the sign and for the digits without leading zeros.
+_NUMBERS_AS_TEXT = {
+    "bigint": r"\A()0*([0-9]+)\z",
+    "double": r"\A(?:Bs )?(-?)0*([0-9]+(?:\.[0-9]+)?)\z",
+}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A name that no payload can know, so none can close or reopen the frame that it is parsed in.
@@ -56,3 +64,49 @@ def purchase_in(parsed: Column) -> Column:
     """
     body = parsed[_MARK]
     return F.when(F.get(body, 1)[_MARK], F.get(body, 0))
+
+
+def payload_members(payload: Column) -> Column:
+    """The members of a readable payload: ``name``, ``value`` as written, and whether ``quoted``."""
+    text = payload.cast("string")
+    # Putting a letter at the start of every JSON string tells text from other values.
+    marked = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', '"q$1"')
+    plain, lettered = (F.map_entries(F.from_json(t, "map<string,string>")) for t in (text, marked))
+    return F.zip_with(
+        plain,
+        lettered,
+        lambda member, twin: F.struct(
+            member["key"].alias("name"),
+            member["value"].alias("value"),
+            twin["value"].startswith("q").alias("quoted"),
+        ),
+    )
+
+
+def repaired_payload(members: Column) -> Column:
+    """A payload of the known fields among ``payload_members``, mending only their form.
+
+    An absent field is taken from the one member named like it in another ASCII case. Numbers
+    written as text, perhaps after "Bs ", become numbers, and a real dd/MM/yyyy day yyyy-MM-dd.
+    """
+
+    def field(name: str) -> Column:
+        exact = F.filter(members, lambda own: own["name"] == name)
+        alike = F.filter(members, lambda own: own["name"].rlike(rf"(?i)\A{name}\z"))
+        found = F.when(F.size(alike) == 1, alike).otherwise(exact)
+        value = F.try_element_at(F.transform(found, lambda own: _repaired(own, name)), F.lit(-1))
+        return F.concat(F.lit(f'"{name}": '), value)
+
+    return F.concat(F.lit("{"), F.concat_ws(", ", *map(field, MESSAGE_FIELDS)), F.lit("}"))
+
+
+def _repaired(member: Column, name: str) -> Column:
+    """A member's value as JSON, in the form that the field of this name should have."""
+    value = member["value"]
+    if name == "fechaProv":
+        turned = F.regexp_replace(value, r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1")
+        value = F.when(iso_day(turned).isNotNull(), turned).otherwise(value)
+    result = F.when(~member["quoted"] | value.isNull(), value)
+    if number := _NUMBERS_AS_TEXT.get(MESSAGE_FIELDS[name]):
+        result = result.when(value.rlike(number), F.regexp_replace(value, number, "$1$2"))
+    return result.otherwise(F.to_json(value.cast("variant")))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.operators.joins import lookup
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -35,3 +37,22 @@ def current_rows(states: DataFrame, key: str) -> DataFrame:
     if "updated_at" in columns:
         return first_per_key(states, [key], F.desc("updated_at"))
     return first_per_key(states, [key], *map(F.asc_nulls_last, columns))
+
+
+def later_states(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The offered records that supersede the stored ones, with ``is_new`` where there is none.
+
+    Both tables have one row per key. The later ``updated_at`` wins; without edit times, any
+    difference makes the offered row the later one.
+    """
+    timed = "updated_at" in map(str.lower, stored.columns)
+    compared = ["updated_at"] if timed else stored.columns
+    known = stored.select(*keys, F.struct(compared).alias("_known"))
+    own, theirs = F.struct(compared), F.col("_known")
+    matched = lookup(offered, known, keys).withColumn("is_new", theirs.isNull())
+    return matched.where(F.col("is_new") | (own > theirs if timed else own != theirs)).drop("_known")
+
+
+def with_replaced(stored: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``later`` rows, and the stored ones whose key is not among them."""
+    return lookup(stored, later.select(*keys), keys, "left_anti").unionByName(later)

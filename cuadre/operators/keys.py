@@ -34,15 +34,15 @@ class SurrogateKey:
     def extend(self, rows: DataFrame, known: DataFrame, taken: DataFrame) -> DataFrame:
         """Like ``assign``, but rows that are ``known`` keep their key and none ``taken`` is reused."""
         keys = list(self.natural_key)
-        matched = lookup(rows, known.select(*keys, self.name), keys, match_nulls=True)
-        matched = matched.withColumn("_hash", self._hash())
+        known = known.select(*keys, F.col(self.name).alias("_known"))
+        matched = lookup(rows, known, keys, match_nulls=True).withColumn("_hash", self._hash())
         used = taken.select(self._high_bits(F.col(self.name)).alias("_hash"), self.name)
         used = lookup(used, matched.select("_hash"), "_hash", "left_semi")
         highest = used.groupBy("_hash").agg(F.max(self.name).alias("_highest"))
-        newcomers = Window.partitionBy("_hash").orderBy(F.isnotnull(self.name), *keys)
+        newcomers = Window.partitionBy("_hash").orderBy(F.isnotnull("_known"), *keys)
         fresh = F.coalesce("_highest", F.col("_hash") - 1) + F.row_number().over(newcomers)
-        keyed = lookup(matched, highest, "_hash").withColumn(self.name, F.coalesce(self.name, fresh))
-        return keyed.drop("_hash", "_highest")
+        keyed = lookup(matched, highest, "_hash").withColumn(self.name, F.coalesce("_known", fresh))
+        return keyed.drop("_known", "_hash", "_highest")
 
     def resolve(self, facts: DataFrame, dimension: DataFrame) -> DataFrame:
         """Add the key to facts whose natural keys are all in the stored ``dimension``."""

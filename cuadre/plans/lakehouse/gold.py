@@ -5,13 +5,15 @@ Text is compared exactly here, unlike in the warehouse, and null is a group of i
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import FISCAL, MONEY, float_total
 from cuadre.operators.joins import skew_join
+from cuadre.plans.lakehouse import silver
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
 
@@ -34,55 +36,85 @@ COMPANY_TOTALS = {
 }
 
 
-def _totals(names: Mapping[str, str], decimals: int) -> list[Column]:
-    return [float_total(amount, decimals).alias(name) for amount, name in names.items()]
+@dataclass(frozen=True)
+class Summary:
+    """A gold table: sums of ``amounts`` and perhaps a count, by ``keys``.
 
+    ``combine`` makes the rows to add up from the silver tables in ``sources``.
+    """
 
-def purchases_by_supplier(purchases: DataFrame) -> DataFrame:
-    """Gross, net, input VAT and number of invoices per supplier tax id and name."""
-    return purchases.groupBy("nitprov", "razonsocialprov").agg(
-        *_totals(SUPPLIER_TOTALS, MONEY.scale), F.count("idcompra").alias("cantidad_facturas")
-    )
-
+    sources: tuple[silver.SilverTable, ...]
+    keys: list[str]
+    amounts: Mapping[str, str]
+    decimals: int
+    counts: Mapping[str, str]
+    combine: Callable[..., DataFrame] = lambda rows: rows
 
-def payments_by_bank(payments: DataFrame) -> DataFrame:
-    """Amount and number of payments per bank tax id, whatever their size or exclusion flag."""
-    return payments.groupBy("nit_entidad_financiera").agg(
-        float_total("monto_percibido", MONEY.scale).alias("total_monto_bancarizado"),
-        F.count("iddetalle").alias("total_operaciones"),
-    )
+    def rows(self, tables: Mapping[silver.SilverTable, DataFrame]) -> DataFrame:
+        return self.combine(*(tables[source] for source in self.sources))
 
+    def totals(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.keys).agg(
+            *(float_total(own, self.decimals).alias(name) for own, name in self.amounts.items()),
+            *(F.count(own).alias(name) for own, name in self.counts.items()),
+        )
 
-def control_by_company(followups: DataFrame, companies: DataFrame) -> DataFrame:
-    """Declared amounts per company name, year and month as written.
 
-    Companies that share a name are merged, and follow-ups of no known company have a null name.
-    """
+def _with_company_name(followups: DataFrame, companies: DataFrame) -> DataFrame:
     names = companies.select("idempresa", F.col("razonsocial").alias("empresa"))
-    named = skew_join(followups, names, "idempresa")
-    return named.groupBy("empresa", "ano", "mes").agg(*_totals(COMPANY_TOTALS, FISCAL.scale))
+    return skew_join(followups, names, "idempresa")
+
+
+# Payments count whatever their size or exclusion flag. Companies that share a name are merged,
+# follow-ups of no known company have a null name, and months stay as written.
+SUMMARIES = {
+    BY_SUPPLIER: Summary(
+        (silver.PURCHASES,),
+        ["nitprov", "razonsocialprov"],
+        SUPPLIER_TOTALS,
+        MONEY.scale,
+        {"idcompra": "cantidad_facturas"},
+    ),
+    BY_BANK: Summary(
+        (silver.BANK_PAYMENTS,),
+        ["nit_entidad_financiera"],
+        {"monto_percibido": "total_monto_bancarizado"},
+        MONEY.scale,
+        {"iddetalle": "total_operaciones"},
+    ),
+    BY_COMPANY: Summary(
+        (silver.FOLLOWUPS, silver.COMPANIES),
+        ["empresa", "ano", "mes"],
+        COMPANY_TOTALS,
+        FISCAL.scale,
+        {},
+        _with_company_name,
+    ),
+}
+
+
+def _load(name: str, source: Source, lake: Lake) -> DataFrame:
+    books, summary = Books.open(lake.spark, source), SUMMARIES[name]
+    rows = summary.rows({table: books.latest(table.source) for table in summary.sources})
+    return lake.replace(name, summary.totals(rows))
 
 
 def gold_purchases_by_supplier(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:
     """Store purchases, net amount and input VAT per supplier."""
-    purchases = Books.open(spark, source).purchases
-    return Lake.at(spark, target).replace(BY_SUPPLIER, purchases_by_supplier(purchases))
+    return _load(BY_SUPPLIER, source, Lake.at(spark, target, table_format))
 
 
 def gold_payments_by_bank(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:
     """Store the amount and number of payments per bank tax id."""
-    payments = Books.open(spark, source).payments
-    return Lake.at(spark, target).replace(BY_BANK, payments_by_bank(payments))
+    return _load(BY_BANK, source, Lake.at(spark, target, table_format))
 
 
 def gold_control_by_company(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:
     """Store declared sales, purchases and taxes per company name, year and month."""
-    books = Books.open(spark, source)
-    summary = control_by_company(books.followups, books.companies)
-    return Lake.at(spark, target).replace(BY_COMPANY, summary)
+    return _load(BY_COMPANY, source, Lake.at(spark, target, table_format))

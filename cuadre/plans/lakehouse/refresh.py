@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from cuadre.functions.money import FISCAL, MONEY, float_total
 from cuadre.operators.joins import stack
 from cuadre.plans.lakehouse import gold, silver
-from cuadre.plans.lakehouse.bronze import write_bronze
+from cuadre.plans.lakehouse.bronze import BRONZE_TABLES, write_bronze
 from cuadre.session import run_together
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
 
+ALL_TABLES = (
+    *(f"bronze/{name}" for name in BRONZE_TABLES),
+    *(table.path for table in silver.SILVER_TABLES),
+    *gold.SUMMARIES,
+)
+
 # The amount that is followed through the layers, and its decimal places.
 _CONTROL_AMOUNTS = {
     "bronze/compra": ("totalfact", MONEY.scale),
@@ -42,16 +48,10 @@ def refresh_lakehouse(books: Books, lake: Lake) -> dict[str, DataFrame]:
             for table in silver.SILVER_TABLES
         },
     )
-    summaries = {
-        gold.BY_SUPPLIER: gold.purchases_by_supplier(cleaned[silver.PURCHASES]),
-        gold.BY_BANK: gold.payments_by_bank(cleaned[silver.BANK_PAYMENTS]),
-        gold.BY_COMPANY: gold.control_by_company(
-            cleaned[silver.FOLLOWUPS], cleaned[silver.COMPANIES]
-        ),
-    }
+    summaries = {name: own.totals(own.rows(cleaned)) for name, own in gold.SUMMARIES.items()}
     return {
         **{f"bronze/{name}": rows for name, rows in snapshots.items()},
-        **{f"silver/{table.name}": rows for table, rows in cleaned.items()},
+        **{table.path: rows for table, rows in cleaned.items()},
         **run_together(
             lake.spark,
             {name: partial(lake.replace, name, rows) for name, rows in summaries.items()},
@@ -64,7 +64,7 @@ def largest_rows(summary: DataFrame, amount: str, count: int) -> DataFrame:
     return summary.orderBy(F.desc(amount), *summary.columns).limit(count)
 
 
-def _table_totals(path: str, rows: DataFrame) -> DataFrame:
+def table_totals(path: str, rows: DataFrame) -> DataFrame:
     layer, name = path.split("/")
     amount = float_total(*_CONTROL_AMOUNTS[path]) if path in _CONTROL_AMOUNTS else F.lit(None)
     return rows.agg(
@@ -90,4 +90,4 @@ def lakehouse_full_refresh(
     if preview_rows:
         for name in (gold.BY_SUPPLIER, gold.BY_COMPANY):
             largest_rows(tables[name], _CONTROL_AMOUNTS[name][0], preview_rows).show(preview_rows)
-    return stack(_table_totals(path, rows) for path, rows in tables.items())
+    return stack(table_totals(path, rows) for path, rows in tables.items())

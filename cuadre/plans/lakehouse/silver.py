@@ -23,6 +23,10 @@ class SilverTable:
     source: str
     zero_filled: Mapping[str, str]
 
+    @property
+    def path(self) -> str:
+        return f"silver/{self.name}"
+
     def clean(self, states: DataFrame) -> DataFrame:
         """Keep each record's latest state, and turn the listed columns' nulls into zero."""
         filled = {name: or_zero(F.col(name).cast(kind)) for name, kind in self.zero_filled.items()}
@@ -30,7 +34,7 @@ class SilverTable:
 
     def write(self, lake: Lake, states: DataFrame) -> DataFrame:
         """Replace the stored table, data and schema, with the cleaned rows."""
-        return lake.replace(f"silver/{self.name}", self.clean(states))
+        return lake.replace(self.path, self.clean(states))
 
 
 PURCHASES = SilverTable(
@@ -49,27 +53,33 @@ COMPANIES = SilverTable("empresa", "empresa", {})
 SILVER_TABLES = (PURCHASES, BANK_PAYMENTS, FOLLOWUPS, COMPANIES)
 
 
-def _load(table: SilverTable, spark: SparkSession, source: Source, target: str | None) -> DataFrame:
-    return table.write(Lake.at(spark, target), Books.open(spark, source).raw(table.source))
+def _load(table: SilverTable, source: Source, lake: Lake) -> DataFrame:
+    return table.write(lake, Books.open(lake.spark, source).raw(table.source))
 
 
-def silver_purchases(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def silver_purchases(
+    spark: SparkSession, source: Source, target: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Store one row per purchase, with a missing gross, net or input VAT as zero."""
-    return _load(PURCHASES, spark, source, target)
+    return _load(PURCHASES, source, Lake.at(spark, target, table_format))
 
 
 def silver_bank_payments(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:
     """Store one row per bank payment, with a missing amount or exclusion flag as zero."""
-    return _load(BANK_PAYMENTS, spark, source, target)
+    return _load(BANK_PAYMENTS, source, Lake.at(spark, target, table_format))
 
 
-def silver_followups(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def silver_followups(
+    spark: SparkSession, source: Source, target: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Store one row per tax follow-up, with missing sales, purchases and taxes as zero."""
-    return _load(FOLLOWUPS, spark, source, target)
+    return _load(FOLLOWUPS, source, Lake.at(spark, target, table_format))
 
 
-def silver_companies(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def silver_companies(
+    spark: SparkSession, source: Source, target: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Store one row per client company."""
-    return _load(COMPANIES, spark, source, target)
+    return _load(COMPANIES, source, Lake.at(spark, target, table_format))

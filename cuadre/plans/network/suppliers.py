@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.text import plain_name
+from cuadre.operators.dedup import first_per_key, top_per_key
 from cuadre.operators.graph import connected_components
-from cuadre.operators.joins import skew_join
+from cuadre.operators.joins import lookup, skew_join
 from cuadre.operators.similarity import one_edit_pairs
 from cuadre.sources.books import Books, Source
 from cuadre.sources.scratch import materialize
@@ -37,14 +38,10 @@ def near_namesakes(entries: DataFrame) -> DataFrame:
     """
     entries = entries.dropna(subset="name")
     names = entries.groupBy("name").agg(F.count("*").alias("holders"))
-    near = one_edit_pairs(names.select(F.col("name").alias("text"))).selectExpr(
-        "stack(2, text_a, text_b, text_b, text_a) AS (name_a, name_b)", "1 AS distance"
-    )
-    equal = names.where(F.col("holders") > 1).selectExpr("name", "name", "0")
     blocks = names.select(
         F.col("name").alias("name_b"), F.ceil(F.col("holders") / _BLOCK_SIZE).alias("blocks")
     )
-    matches = near.union(equal).join(blocks, "name_b")
+    matches = _near_names(names).join(blocks, "name_b")
 
     lower = skew_join(entries.toDF("nit_a", "name_a"), matches, "name_a", "inner").withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -59,6 +56,35 @@ def near_namesakes(entries: DataFrame) -> DataFrame:
     )
 
 
+def lowest_namesakes(entries: DataFrame) -> DataFrame:
+    """Each tax id with the lowest other one of an equal or near name, and their closest names.
+
+    That other id is among the two lowest holders of its name, so no name brings more than two
+    candidates, however many tax ids share it.
+    """
+    entries = entries.dropna(subset="name")
+    names = entries.groupBy("name").agg(F.count("*").alias("holders"))
+    lowest = top_per_key(entries, ["name"], ["nit"], 2, "place").toDF("nit_b", "name_b", "place")
+    offers = lookup(_near_names(names), lowest, "name_b", "inner")
+    offers = first_per_key(offers, ["name_a", "nit_b"], "distance", "name_b")
+    offers = top_per_key(offers, ["name_a"], ["nit_b"], 2, "place")
+    pairs = skew_join(entries.toDF("nit_a", "name_a"), offers, "name_a", "inner")
+    best = first_per_key(
+        pairs.where("nit_a <> nit_b"), ["nit_a"], "nit_b", "distance", "name_a", "name_b"
+    )
+    return best.select("nit_a", "name_a", "nit_b", "name_b", "distance").toDF(
+        "nitprov", "name", "candidate_nit", "candidate_name", "distance"
+    )
+
+
+def _near_names(names: DataFrame) -> DataFrame:
+    """Names one edit apart, both ways round, and each name of several ``holders`` with itself."""
+    near = one_edit_pairs(names.select(F.col("name").alias("text"))).selectExpr(
+        "stack(2, text_a, text_b, text_b, text_a) AS (name_a, name_b)", "1 AS distance"
+    )
+    return near.union(names.where(F.col("holders") > 1).selectExpr("name", "name", "0"))
+
+
 def identity_groups(entries: DataFrame) -> DataFrame:
     """Each tax id with the lowest id and the size of its group, linked by any chain of names.
 
@@ -90,6 +116,11 @@ def supplier_name_near_matches(spark: SparkSession, source: Source) -> DataFrame
     return near_namesakes(supplier_names(Books.open(spark, source).supplier_mentions))
 
 
+def supplier_merge_candidates(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each tax id one merge candidate: the lowest other with the same or a near name."""
+    return lowest_namesakes(supplier_names(Books.open(spark, source).supplier_mentions))
+
+
 def supplier_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the tax ids of one supplier, through names left by mistyping and re-registration."""
     return identity_groups(supplier_names(Books.open(spark, source).supplier_mentions))

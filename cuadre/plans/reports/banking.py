@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import BANK_THRESHOLD, total
@@ -13,7 +13,7 @@ from cuadre.plans.warehouse.facts import with_bank
 from cuadre.sources.books import Books, Source
 
 
-def compliance_by_bank(payments: DataFrame, banks: DataFrame) -> DataFrame:
+def compliance_by_bank(payments: DataFrame, banks: DataFrame, *groups: Column) -> DataFrame:
     """Payments per bank, document type and status: excluded, compliant or unregistered.
 
     Where banks share a tax id the first takes the payment, so that it counts once.
@@ -27,6 +27,7 @@ def compliance_by_bank(payments: DataFrame, banks: DataFrame) -> DataFrame:
         with_bank(payments, banks)
         .where(F.col("bank_number") == 0)
         .groupBy(
+            *groups,
             "id_entidad",
             F.coalesce("nombre", F.lit("Sin Banco Registrado")).alias("banco"),
             "forma_pago",
@@ -43,3 +44,14 @@ def report_bank_compliance(
     books = Books.open(spark, source)
     large = books.payments.where(F.col("monto_percibido") >= threshold)
     return compliance_by_bank(large, dimensions.banks(books))
+
+
+def report_bank_compliance_by_kind(
+    spark: SparkSession, source: Source, threshold: Decimal = BANK_THRESHOLD
+) -> DataFrame:
+    """The bank compliance report with purchases, sales and payments of neither kind kept apart."""
+    books = Books.open(spark, source)
+    large = books.payments.where(F.col("monto_percibido") >= threshold)
+    written = F.lower("tipo_transaccion")
+    kind = F.when(written.isin("compra", "venta"), written).otherwise("sin_tipo").alias("kind")
+    return compliance_by_bank(large, dimensions.banks(books), kind)

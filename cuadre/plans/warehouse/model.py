@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cuadre.functions.money import FISCAL, MONEY
 from cuadre.operators.constraints import Field, Table
 from cuadre.sources.lake import Lake
-from cuadre.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT
+from cuadre.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, schema_of
 
 # The ids that facts take when their company or person in charge is not known.
 DEFAULT_COMPANY = 1
@@ -138,6 +139,12 @@ def partition_columns(table: Table) -> list[str]:
     return ["anio"] if table in FACTS else []
 
 
+def stored_schema(table: Table) -> StructType:
+    """A table's columns followed by its partition column."""
+    partitions = dict.fromkeys(partition_columns(table), INT)
+    return schema_of(**{field.name: field.kind for field in table.fields}, **partitions)
+
+
 def with_year(facts: DataFrame) -> DataFrame:
     """Add the facts' partition column."""
     return facts.withColumn("anio", F.floor(F.col("id_fecha") / 10000).cast(INT))

@@ -2,38 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cuadre.functions.money import FISCAL_TOTAL, total
-from cuadre.operators.joins import stack
 from cuadre.plans.warehouse import checks, facts, model, views
+from cuadre.plans.warehouse.loads import SOURCE_TABLES, Load, define_views, summarize
 from cuadre.plans.warehouse.staging import stage_warehouse
 from cuadre.session import run_together
 from cuadre.sources.books import Books, Source, table_path
-from cuadre.sources.catalog import attach_table, create_database, qualified
+from cuadre.sources.catalog import attach_table, create_database
 from cuadre.sources.lake import Lake
 from cuadre.sources.schemas import SOURCE_SCHEMAS
 
-_SOURCE_TABLES = (
-    "compra", "compraestandar", "ventaestandar", "bancarizacion_detalle", "seguimiento",
-    "empresa", "puntoventa", "persona", "cuenta", "catalogo",
-)
-
-# The column that each fact and view is totalled on in the load's summary.
-_CONTROL_AMOUNTS = {
-    model.PURCHASES: "total_factura",
-    model.BANK_PAYMENTS: "monto_percibido",
-    model.FISCAL_CONTROL: "monto_total",
-    views.PURCHASES_VIEW: "total_factura",
-    views.BANK_PAYMENTS_VIEW: "monto_percibido",
-    views.FISCAL_CONTROL_VIEW: "total_impuestos_apagar",
-}
-
 
 class LoadRefused(Exception):
     """A strict reload found violations. ``violations`` is the stored table of all of them."""
@@ -50,49 +31,34 @@ class LoadRefused(Exception):
 def reload_warehouse(books: Books, lake: Lake, database: str, strict: bool = False) -> DataFrame:
     """Rebuild the warehouse in ``database``, and return the row count and total of each table.
 
-    Every reload writes to a folder of its own under the lake: the nine tables, ``violations``,
-    ``lost_rows`` and ``summary``. The database is then pointed at that folder. Until then its
-    readers see the previous load, which stays on disk, so a reload can be stopped and run again
-    at any point. A lenient reload publishes rows that break a rule; a strict one raises
+    The load's folder gets the nine tables, ``violations``, ``lost_rows``, ``summary`` and the
+    source ``states`` that later batches are compared with. Until it is published, readers see the
+    previous load. A lenient reload publishes rows that break a rule; a strict one raises
     ``LoadRefused`` instead.
     """
-    spark = lake.spark
-    started = datetime.now(timezone.utc)
-    load = Lake(spark, lake.path(f"load-{started:%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"))
-    books = books.with_stored_states(spark)
-    tables = stage_warehouse(spark, books, partial(model.store, load))
-    lost = facts.lost_rows(books, tables[model.CALENDAR])
+    spark, load = lake.spark, Load(lake)
+
+    def keep_states(name: str) -> DataFrame:
+        return load.store_states(name, books.latest(name))
+
+    states = run_together(spark, {name: partial(keep_states, name) for name in SOURCE_TABLES})
+    stored = books.with_latest(states)
+    tables = stage_warehouse(spark, stored, load.store_table)
+    lost = facts.lost_rows(stored, tables[model.CALENDAR])
     findings = run_together(
         spark,
         {
-            "violations": partial(checks.write_violations, tables, load),
-            "lost_rows": partial(load.replace, "lost_rows", lost),
+            "violations": partial(checks.write_violations, tables, load.lake),
+            "lost_rows": partial(load.lake.replace, "lost_rows", lost),
         },
     )
     if strict and not findings["violations"].isEmpty():
-        raise LoadRefused(findings["violations"], load.path("violations"))
-
-    create_database(spark, database, lake.path("database"))
-    for table, rows in tables.items():
-        partitions = model.partition_columns(table)
-        attach_table(spark, database, table.name, rows.schema, load.path(table.name), partitions)
-    for view in views.VIEWS:
-        view.create_in_database(spark, database)
-    return load.replace("summary", summarize(spark, database))
-
-
-def summarize(spark: SparkSession, database: str) -> DataFrame:
-    """The ``row_count`` of each table and view in the database, and its ``amount`` if any."""
-
-    def totals(name: str, amount: str | None) -> DataFrame:
-        return spark.table(qualified(database, name)).agg(
-            F.lit(name).alias("name"),
-            F.count("*").alias("row_count"),
-            (total(amount, FISCAL_TOTAL) if amount else F.lit(None)).alias("amount"),
-        )
+        raise LoadRefused(findings["violations"], load.lake.path("violations"))
 
+    load.publish(database)
+    define_views(spark, database)
     relations = model.DIMENSIONS + model.FACTS + views.VIEWS
-    return stack(totals(relation.name, _CONTROL_AMOUNTS.get(relation)) for relation in relations)
+    return load.lake.replace("summary", summarize(spark, database, relations))
 
 
 def warehouse_full_reload(
@@ -112,7 +78,7 @@ def warehouse_full_reload(
     if not isinstance(source, Books):
         origin = f"{database}_origen"
         create_database(spark, origin, lake.path("source_database"))
-        for name in _SOURCE_TABLES:
+        for name in SOURCE_TABLES:
             attach_table(spark, origin, name, SOURCE_SCHEMAS[name], table_path(str(source), name))
         source = Books.in_database(spark, origin)
     return reload_warehouse(source, lake, database, strict)

@@ -12,6 +12,15 @@ from cuadre.plans.warehouse import dimensions, facts, model
 from cuadre.session import run_together
 from cuadre.sources.books import Books
 
+DIMENSION_BUILDERS = {
+    model.CALENDAR: dimensions.calendar,
+    model.COMPANY: dimensions.companies,
+    model.SUPPLIER: dimensions.suppliers,
+    model.ACCOUNT: dimensions.accounts,
+    model.BANK: dimensions.banks,
+    model.STAFF: dimensions.staff,
+}
+
 
 def stage_warehouse(
     spark: SparkSession, books: Books, store: Callable[[Table, DataFrame], DataFrame]
@@ -24,16 +33,7 @@ def stage_warehouse(
 
         return run_together(spark, {table: partial(load, table) for table in builders})
 
-    staged = store_all(
-        {
-            model.CALENDAR: dimensions.calendar,
-            model.COMPANY: dimensions.companies,
-            model.SUPPLIER: dimensions.suppliers,
-            model.ACCOUNT: dimensions.accounts,
-            model.BANK: dimensions.banks,
-            model.STAFF: dimensions.staff,
-        }
-    )
+    staged = store_all(DIMENSION_BUILDERS)
     return staged | store_all(
         {
             model.PURCHASES: partial(facts.purchases, suppliers=staged[model.SUPPLIER]),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from copy import copy
 from functools import cached_property, partial
 
@@ -16,6 +16,14 @@ from cuadre.sources.catalog import qualified
 from cuadre.sources.schemas import SOURCE_SCHEMAS, conform, id_column
 from cuadre.sources.scratch import materialize
 
+# The attribute that holds the latest states of each table that has several per record.
+_LATEST_STATES = {
+    "compra": "purchases",
+    "bancarizacion_detalle": "payments",
+    "seguimiento": "followups",
+    "empresa": "companies",
+}
+
 
 class Books:
     """The source tables as lazy DataFrames, under the names of what they hold.
@@ -44,6 +52,11 @@ class Books:
         """The books in a database of Spark's catalog."""
         return cls(lambda table: spark.table(qualified(database, table)))
 
+    @staticmethod
+    def of_latest(tables: Mapping[str, DataFrame]) -> Books:
+        """The books in tables that already hold one state per record."""
+        return Books(tables.__getitem__).with_latest(tables)
+
     def raw(self, name: str) -> DataFrame:
         """A table exactly as the source has it, including columns that no job needs."""
         return self._read(name)
@@ -52,6 +65,10 @@ class Books:
         """All rows of a table, with its declared columns and types."""
         return conform(self.raw(name), name)
 
+    def latest(self, name: str) -> DataFrame:
+        """A table with each record in its latest state."""
+        return getattr(self, _LATEST_STATES[name]) if name in _LATEST_STATES else self.table(name)
+
     def code_list(self, name: str) -> DataFrame:
         """One of the small lists stacked in ``catalogo``, such as banks or jobs."""
         return self._code_lists.where(F.col("lista") == name)
@@ -125,6 +142,10 @@ class Books:
         }
         return self.replacing(**run_together(spark, writes))
 
+    def with_latest(self, tables: Mapping[str, DataFrame]) -> Books:
+        """These books with their latest states taken from the given tables."""
+        return self.replacing(**{own: tables[name] for name, own in _LATEST_STATES.items()})
+
     def replacing(self, **attributes: DataFrame) -> Books:
         """These books with other rows under some attributes, such as ``purchases``."""
         changed = copy(self)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from cuadre.session import setting
 from cuadre.sources.files import Folder
 
 
@@ -36,17 +38,25 @@ def attach_table(
 ) -> None:
     """Define, or define anew, a typed table over the Parquet files at ``path``.
 
-    Only the catalog changes: the files of an earlier definition stay where they are. A managed
-    table of that name is refused, since dropping it would delete its data.
+    Only the catalog changes: the files of an earlier definition stay where they are. A table of
+    the same columns is switched over in one step, so its readers never miss it. A managed table
+    of that name is refused, since dropping it would delete its data.
     """
-    name = qualified(database, table)
+    name, location = qualified(database, table), _location(spark, path)
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+    partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    layout = f"layout {sha256(f'{columns} {partitioning}'.encode()).hexdigest()[:16]}"
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        existing = spark.catalog.getTable(name)
+        if existing.tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
+        if existing.description == layout:
+            spark.sql(f"ALTER TABLE {name} SET {location}")
+            return
         spark.sql(f"DROP TABLE {name}")
-    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
-    partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    location = _location(spark, path)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} {location}")
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
+    # Partitions are found in the folder rather than listed in the catalog, so they move with it.
+    with setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} "
+            f"COMMENT '{layout}' {location}"
+        )

@@ -43,22 +43,20 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all. It must not exist yet."""
-        draft = self._new_path(self._path, f"_{uuid4().hex}")
-        final = self._new_path(self._path, name)
-        stream = self._files.create(draft)
+        draft = f"_{uuid4().hex}"
+        stream = self._files.create(self._new_path(self._path, draft))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(final.toString())
+        self.move(draft, name)
 
     def move(self, name: str, new_name: str) -> None:
         """Give a file or folder within this one a new name, which must be free."""
         source, target = (self._new_path(self._path, each) for each in (name, new_name))
         self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(source, target):
-            raise OSError(f"cannot move {source.toString()} to {target.toString()}")
+            raise FileExistsError(f"cannot move {source.toString()} to {target.toString()}")
 
     def remove(self) -> None:
         self._files.cancelDeleteOnExit(self._path)

@@ -2,7 +2,7 @@
 
 That form has nineteen tables: each code list is a table of its own, a bridge table links
 companies to activities, and personnel records and control records stand apart. It holds one
-state per record, and lacks some columns that only the audit jobs use.
+state per record, and lacks the bank statements and some columns that only the audit jobs use.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cuadre.operators.joins import stack
 from cuadre.sources.books import Books
+from cuadre.sources.lake import no_rows
 from cuadre.sources.schemas import SOURCE_SCHEMAS, conform
 
 # For each code list: its table, its id column, and the column that holds its name.
@@ -36,6 +37,8 @@ class NormalizedBooks(Books):
     """Presents the nineteen tables, as ``read`` returns them, in the shape that the jobs expect."""
 
     def table(self, name: str) -> DataFrame:
+        if name == "extracto_bancario":
+            return no_rows(self.raw("empresa").sparkSession, SOURCE_SCHEMAS[name])
         assemble = {"empresa": self._companies, "persona": self._people, "catalogo": self._codes}
         rows = assemble[name]() if name in assemble else self.raw(name)
         optional = _OPTIONAL_COLUMNS.intersection(SOURCE_SCHEMAS[name].names)

@@ -69,6 +69,10 @@ SOURCE_SCHEMAS = {
         idactivo=LONG, idcuenta=LONG, unidad=TEXT, estado_fisico=TEXT, fecha_alta=DATE,
         costo=MONEY,
     ),
+    "extracto_bancario": schema_of(
+        idmovimiento=LONG, fecha=TIME, idempresa=LONG, tipo_transaccion=TEXT,
+        nit_contraparte=LONG, monto_percibido=MONEY,
+    ),
     "cuenta": schema_of(idcuenta=LONG, cod=TEXT, nombre=TEXT),
     "catalogo": schema_of(
         idcatalogo=LONG, lista=TEXT, nombre=TEXT, sigla=TEXT, nit=TEXT, codigo=TEXT,
@@ -85,6 +89,11 @@ def id_column(table: str) -> str:
     return SOURCE_SCHEMAS[table].names[0]
 
 
+def record_key(table: str) -> list[str]:
+    """The columns that identify a record. Each code list may number its own entries."""
+    return [id_column(table), "lista"] if table == "catalogo" else [id_column(table)]
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Select and cast a source table's declared columns, refusing rows that lack one."""
     schema = SOURCE_SCHEMAS[table]

@@ -10,6 +10,7 @@ from cuadre.functions.money import or_zero
 from cuadre.operators.joins import lookup, stack
 from cuadre.sources.schemas import LONG, TEXT, schema_of
 from cuadre.sources.scratch import cached
+from cuadre.sources.staged import finish_changes
 from cuadre.streaming.runner import DRAIN, Batch, StreamJob, StreamOptions
 from cuadre.streaming.topic import FIELDS, SENDING_ORDER, decode
 
@@ -65,6 +66,25 @@ def with_verdict(decoded: DataFrame, outlets: DataFrame) -> DataFrame:
     return lookup(decoded, known, "idPuntoVenta").withColumn("verdict", verdict).drop("known")
 
 
+def route_messages(job: StreamJob) -> None:
+    """Send each message to the good ones or to quarantine.
+
+    Each batch has its own folder in both tables, so a replayed batch replaces itself.
+    """
+
+    def route(batch: Batch) -> None:
+        # Points of sale are read anew for each batch, so a new one is known without a restart.
+        with cached(with_verdict(decode(batch.rows), job.books.table("puntoventa"))) as checked:
+            good = F.col("verdict") == "ok"
+            accepted = checked.where(good).select(*SENDING_ORDER, *FIELDS, "verdict")
+            refused = checked.where(~good).select(*SENDING_ORDER, "idcompra", "payload", "verdict")
+            job.lake.replace(f"{ACCEPTED}/batch={batch.number}", accepted)
+            job.lake.replace(f"{QUARANTINE}/batch={batch.number}", refused)
+
+    finish_changes(job.lake)
+    job.for_each_batch(ACCEPTED, job.messages(), route)
+
+
 def purchase_stream_ingest(
     spark: SparkSession,
     source: str,
@@ -95,21 +115,8 @@ def purchase_stream_verify(
 def stream_validate_quarantine(
     spark: SparkSession, source: str, target: str | None = None, options: StreamOptions = DRAIN
 ) -> DataFrame:
-    """Pass good messages on and quarantine bad ones with a reason. Returns every verdict.
-
-    Each batch has its own folder in both tables, so a replayed batch replaces itself.
-    """
+    """Pass good messages on and quarantine bad ones with a reason. Returns every verdict."""
     job = StreamJob(spark, source, target, options)
-
-    def route(batch: Batch) -> None:
-        # Points of sale are read anew for each batch, so a new one is known without a restart.
-        with cached(with_verdict(decode(batch.rows), job.books.table("puntoventa"))) as checked:
-            good = F.col("verdict") == "ok"
-            accepted = checked.where(good).select(*SENDING_ORDER, *FIELDS, "verdict")
-            refused = checked.where(~good).select(*SENDING_ORDER, "idcompra", "payload", "verdict")
-            job.lake.replace(f"{ACCEPTED}/batch={batch.number}", accepted)
-            job.lake.replace(f"{QUARANTINE}/batch={batch.number}", refused)
-
-    job.for_each_batch(ACCEPTED, job.messages(), route)
+    route_messages(job)
     verdicts = schema_of(particion=LONG, posicion=LONG, idcompra=LONG, verdict=TEXT)
     return stack(job.lake.read_or_empty(name, verdicts) for name in (ACCEPTED, QUARANTINE))
