@@ -7,13 +7,13 @@ have none, stay apart. A null text is an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.session import setting
 from cuadre.sources.scratch import materialize, materialize_measured
 
 DOCUMENT = ["doc_id", "text_hash"]
@@ -52,21 +52,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files that it took to make them."""
-    with _freeing_shuffles(rows.sparkSession):
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows, label)
 
 
 def store_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
     """Like ``store``, and also return an aggregate taken while the rows are written."""
-    with _freeing_shuffles(rows.sparkSession):
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize_measured(rows, label, measure)
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
