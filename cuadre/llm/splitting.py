@@ -65,7 +65,8 @@ def _split_by_kind(strings: pa.Array, kinds: np.ndarray) -> tuple[pa.Array, np.n
 
 
 def _character_kinds() -> np.ndarray:
-    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
+    everything = codes.tobytes().decode("utf-32-le", "surrogatepass")
     kinds = np.full(len(everything), _OTHER, np.uint8)
     for kind, run in ((_LETTER, r"\p{L}+"), (_DIGIT, r"\p{N}+"), (_WHITE, r"\s+")):
         for match in regex.finditer(run, everything):
