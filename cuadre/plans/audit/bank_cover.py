@@ -16,6 +16,7 @@ ACCOUNT = ["idempresa", "kind", "nit_contraparte"]
 
 # How a payment names the invoice that it is for.
 _CITATION = [*ACCOUNT, "numfact"]
+_KINDS = ("compra", "venta")
 
 
 def all_invoices(books: Books) -> DataFrame:
@@ -117,15 +118,30 @@ def days_to_settle(spark: SparkSession, source: Source) -> DataFrame:
 def unbacked_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Find bank payments that cite an invoice which is not in the books, or that overpay it.
 
-    One row per cited invoice, whose ``problem`` is 'no_invoice' or 'overpaid'. An invoice booked
-    more than once counts at its greatest amount.
+    One row per citation, whose ``problem`` is 'no_invoice', 'overpaid', or 'incomplete_citation'
+    where the company or the other party is missing. A payment that does not say whether it is for
+    a purchase or a sale is tried as both, and goes with the larger. An invoice booked more than
+    once counts at its greatest amount.
     """
     books = Books.open(spark, source)
-    booked = all_invoices(books).groupBy(_CITATION).agg(F.max(or_zero("amount")).alias("amount"))
-    problem = F.when(F.isnull("amount"), "no_invoice").when(F.expr("paid > amount"), "overpaid")
+    number = ["idempresa", "nit_contraparte", "numfact"]
+    booked = all_invoices(books).groupBy(number).agg(
+        *(F.max(F.when(F.col("kind") == kind, or_zero("amount"))).alias(kind) for kind in _KINDS)
+    )
+    cited = _paid_per_citation(books.payments.where(F.isnotnull("numfact")))
+    larger = F.coalesce(*(F.when(F.col(kind) == F.greatest(*_KINDS), kind) for kind in _KINDS))
+    kind = F.coalesce(F.when(F.col("kind").isin(*_KINDS), F.col("kind")), larger, "kind")
+    amount = F.coalesce(*(F.when(kind == own, F.col(own)) for own in _KINDS))
+    problem = (
+        F.when(F.isnull("idempresa") | F.isnull("nit_contraparte"), "incomplete_citation")
+        .when(F.isnull("amount"), "no_invoice")
+        .when(F.expr("paid > amount"), "overpaid")
+    )
     return (
-        _paid_per_citation(books.payments.where(F.isnotnull("numfact")))
-        .join(booked, _CITATION, "left")
+        cited.join(booked, number, "left")
+        .withColumns({"kind": kind, "amount": amount})
+        .groupBy(*_CITATION, "amount")
+        .agg(F.sum("payments").alias("payments"), total("paid").alias("paid"))
         .select(*_CITATION, "payments", "paid", "amount", problem.alias("problem"))
         .where(F.isnotnull("problem"))
     )

@@ -6,25 +6,34 @@ read off against each other, so an account of any size costs a sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import MONEY, MONEY_TOTAL, or_zero
+from cuadre.operators.dedup import first_per_key
 from cuadre.operators.joins import skew_join, stack
 from cuadre.operators.sequences import Earlier, Sequences
 from cuadre.plans.audit.bank_cover import ACCOUNT, all_invoices, with_citing_payments, with_kind
 from cuadre.sources.books import Books, Source
+from cuadre.sources.schemas import id_column
 from cuadre.sources.scratch import materialize
 
 WALK_IN_BUYER = 0
 
-# Invoices are commonly paid in this many equal instalments.
-_INSTALMENTS = (2, 3)
+# The share of an amount that a bank commonly keeps as its fee.
+BANK_FEE_RATE = Decimal("0.01")
+
+# By day, and within a day invoices before payments, since their null payment sorts first.
+_INVOICES_FIRST = ["day", "payment", "invoice_id"]
 
-# By day, and within a day invoices before payments, since their null iddetalle sorts first.
-_INVOICES_FIRST = ["day", "iddetalle", "invoice_id"]
+# From the surest to the least sure.
+_METHODS = ["same_amount", "whole_month", "several_invoices", "less_fee", "instalment"]
 
-_ALLOCATION = ["iddetalle", *ACCOUNT, "invoice_id", "allocated", "method"]
+_INVOICE = ["kind", "invoice_id"]
+_OFFER = ["kind", "method", "offer"]
+_ALLOCATION = ["payment", *ACCOUNT, "invoice_id", "allocated", "method"]
 
 
 def open_invoices(invoices: DataFrame, payments: DataFrame) -> DataFrame:
@@ -37,52 +46,104 @@ def open_invoices(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     return unsettled.select(*ACCOUNT, "invoice_id", "day", "amount", owed.cast(MONEY).alias("owed"))
 
 
-def uncited_payments(payments: DataFrame) -> DataFrame:
-    """Payments of a positive amount, their ``funds``, that give no invoice number."""
-    uncited = with_kind(payments).where(F.isnull("numfact") & (F.col("monto_percibido") > 0))
-    return uncited.selectExpr(
-        *ACCOUNT, "iddetalle", "to_date(fecha) AS day", "monto_percibido AS funds"
-    )
+def uncited_payments(books: Books) -> DataFrame:
+    """Statement lines, and payments that give no invoice number, with positive ``funds``.
 
-
-def _offers(invoices: DataFrame) -> DataFrame:
-    """Each invoice under every amount, as ``funds``, that a payment for it is likely to have."""
-    likely = [F.col("owed")]
-    for parts in _INSTALMENTS:
-        each = f"one_of_{parts}"
-        invoices = invoices.withColumn(each, (F.col("amount") / parts).cast(MONEY))
-        # The last instalment takes up what rounding the others to cents left over.
-        likely += [F.col(each), (F.col("amount") - F.col(each) * (parts - 1)).cast(MONEY)]
+    The two tables' ids may coincide, so ``payment`` holds the ``source`` and the ``payment_id``.
+    """
+    sources = {
+        "bancarizacion_detalle": books.payments.where(F.isnull("numfact")),
+        "extracto_bancario": books.table("extracto_bancario"),
+    }
+    return stack(
+        with_kind(rows).selectExpr(
+            *ACCOUNT,
+            f"struct('{name}' AS source, {id_column(name)} AS payment_id) AS payment",
+            "to_date(fecha) AS day",
+            "monto_percibido AS funds",
+        )
+        for name, rows in sources.items()
+    ).where(F.col("funds") > 0)
+
+
+def _offered(invoices: DataFrame, method: str, part: Column, *name: Column | str) -> DataFrame:
+    """Each invoice's ``part`` in an offer. An offer is the invoices that share its ``name``."""
     return invoices.select(
         *ACCOUNT,
-        "day",
         "invoice_id",
-        F.explode(F.array(*likely)).alias("funds"),
-        F.struct("invoice_id", "day", "owed").alias("offer"),
-    ).where(F.col("funds") <= F.col("offer.owed"))
+        "day",
+        "owed",
+        F.lit(method).alias("method"),
+        F.concat_ws("/", *name).alias("offer"),
+        part.cast(MONEY).alias("part"),
+    ).where((F.col("part") > 0) & (F.col("part") <= F.col("owed")))
+
+
+def _exact_offers(invoices: DataFrame) -> DataFrame:
+    return _offered(invoices, "same_amount", F.col("owed"), "invoice_id")
+
+
+def _other_offers(invoices: DataFrame, most_parts: int, fee_rate: Decimal) -> DataFrame:
+    """A month's invoices, some that follow one another, one less a fee, or an instalment of one."""
+    owed, amount, parts = F.col("owed"), F.col("amount"), F.col("parts")
+    numbered = Sequences.of(invoices, ACCOUNT, "day", "invoice_id")
+    split = (
+        numbered.with_earlier(place=Earlier.count())
+        .rows.withColumn("parts", F.explode(F.sequence(F.lit(1), F.lit(most_parts))))
+        .where(parts > 1)
+        .withColumn("nth", F.explode(F.sequence(F.lit(1), parts)))
+    )
+    # The last instalment takes up what rounding the others down to cents left over.
+    each = F.floor(amount / parts, 2).cast(MONEY)
+    instalment = F.when(F.col("nth") < parts, each).otherwise(amount - each * (parts - 1))
+    return stack(
+        [
+            _offered(invoices, "whole_month", owed, *ACCOUNT, F.trunc("day", "month")),
+            _offered(split, "several_invoices", owed, *ACCOUNT, parts, F.expr("place - nth")),
+            _offered(invoices, "less_fee", owed * (1 - fee_rate), "invoice_id"),
+            _offered(split, "instalment", instalment, "invoice_id", parts, "nth"),
+        ]
+    )
 
 
-def match_by_amount(invoices: DataFrame, payments: DataFrame, within_days: int) -> DataFrame:
-    """Give each payment to the latest earlier invoice that it settles, or is an instalment of.
+def match_by_amount(parts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Give each payment the latest earlier offer of its very amount that no other has taken.
 
-    An invoice takes such payments in order of date for as long as it has anything owing.
+    Offers may overlap. An invoice grants claims from the surest method down and then by date, for
+    as long as it has anything owing, and a claim stands only if all its invoices grant it.
     """
-    same_amount = [*ACCOUNT, "funds"]
-    wanted = payments.select(same_amount).distinct()
-    offers = materialize(skew_join(_offers(invoices), wanted, same_amount, "left_semi"), "offers")
-    claims = (
-        Sequences.of(stack([offers, payments]), same_amount, *_INVOICES_FIRST)
-        .with_earlier(best=Earlier.latest(F.col("offer")))
-        .rows.where(F.isnotnull("iddetalle") & (F.datediff("day", "best.day") <= within_days))
-        .select(*payments.columns, "best.invoice_id", "best.owed")
+    parts = materialize(parts, "offered-parts")
+    offers = parts.groupBy(*ACCOUNT, "method", "offer").agg(
+        F.sum("part").alias("funds"), F.max("day").alias("day")
     )
-    queued = Sequences.of(claims, ["kind", "invoice_id"], "day", "iddetalle")
-    return (
-        queued.with_earlier(taken=Earlier.total(F.col("funds")))
-        .rows.where(F.col("taken") + F.col("funds") <= F.col("owed"))
-        .withColumns({"allocated": F.col("funds"), "method": F.lit("same_amount")})
-        .select(_ALLOCATION)
+    sureness = F.array_position(F.lit(_METHODS), F.col("method"))
+    claims = first_per_key(_paired_off(offers, payments), ["payment"], sureness)
+    claimed = skew_join(parts.drop("day"), claims, _OFFER, "inner")
+    queued = Sequences.of(claimed.withColumn("sure", sureness), _INVOICE, "sure", "day", "payment")
+    queued = queued.with_earlier(taken=Earlier.total(F.col("part"))).rows
+    refused = queued.where("taken + part > owed").select("payment")
+    granted = skew_join(queued, refused.distinct(), "payment", "left_anti")
+    return granted.withColumnRenamed("part", "allocated").select(_ALLOCATION)
+
+
+def _paired_off(offers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Pair the offers and payments of one account, amount and method like nested brackets.
+
+    An offer raises a running count and a payment lowers it, so a payment's offer is the last one
+    that raised the count to the level from which the payment lowers it.
+    """
+    amount, line = [*ACCOUNT, "funds"], [*ACCOUNT, "funds", "method"]
+    offers = skew_join(offers, payments.select(amount).distinct(), amount, "left_semi")
+    offers = materialize(offers, "offers")
+    bidders = skew_join(payments, offers.select(line).distinct(), amount, "inner")
+    order, step = ["day", "payment", "offer"], F.when(F.isnull("payment"), 1).otherwise(-1)
+    counted = Sequences.of(stack([offers, bidders]), line, *order)
+    levelled = counted.with_earlier(level=Earlier.total(step)).rows.withColumn(
+        "level", F.col("level") + F.greatest(step, F.lit(0))
     )
+    paired = Sequences.of(levelled, [*line, "level"], *order)
+    paired = paired.with_earlier(taken=Earlier.latest(F.col("offer"))).rows
+    return paired.selectExpr("kind", "method", "taken AS offer", "payment", "day").dropna()
 
 
 def match_oldest_first(invoices: DataFrame, payments: DataFrame) -> DataFrame:
@@ -92,7 +153,7 @@ def match_oldest_first(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     of an invoice and a payment is an allocation.
     """
     spans = materialize(_spans(invoices, payments), "spans")
-    reach = spans.where(F.isnotnull("iddetalle")).groupBy(ACCOUNT).agg(F.max("end").alias("reach"))
+    reach = spans.where(F.isnotnull("payment")).groupBy(ACCOUNT).agg(F.max("end").alias("reach"))
     reached = skew_join(spans, reach, ACCOUNT, "inner").where(F.col("start") < F.least("end", "reach"))
     applied = _overlaps(reached).withColumn("method", F.lit("oldest_first"))
     unapplied = spans.where(F.col("unapplied") > 0).withColumns(
@@ -119,7 +180,7 @@ def _spans(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     length = F.coalesce(funds - F.col("unapplied"), "owed")
     return ledger.select(
         *ACCOUNT,
-        "iddetalle",
+        "payment",
         "invoice_id",
         "unapplied",
         start.cast(MONEY_TOTAL).alias("start"),
@@ -131,49 +192,61 @@ def _overlaps(spans: DataFrame) -> DataFrame:
     """Where a span starts, its overlap with the span of the other sort that is then running."""
     own = {
         key: F.when(F.isnotnull(key), F.struct(F.col(key).alias("id"), "end"))
-        for key in ("iddetalle", "invoice_id")
+        for key in ("payment", "invoice_id")
     }
-    line = Sequences.of(spans, ACCOUNT, "start", "iddetalle").with_earlier(
-        payment=Earlier.latest(own["iddetalle"]), invoice=Earlier.latest(own["invoice_id"])
+    line = Sequences.of(spans, ACCOUNT, "start", "payment").with_earlier(
+        paying=Earlier.latest(own["payment"]), invoice=Earlier.latest(own["invoice_id"])
     )
-    payment = F.coalesce(own["iddetalle"], "payment")
+    payment = F.coalesce(own["payment"], "paying")
     invoice = F.coalesce(own["invoice_id"], "invoice")
     overlap = F.least(payment["end"], invoice["end"]) - F.col("start")
     return line.rows.where(payment.isNotNull() & (overlap > 0)).select(
         *ACCOUNT,
-        payment["id"].alias("iddetalle"),
+        payment["id"].alias("payment"),
         invoice["id"].alias("invoice_id"),
         overlap.cast(MONEY).alias("allocated"),
     )
 
 
-def allocate_payments(invoices: DataFrame, payments: DataFrame, within_days: int = 90) -> DataFrame:
+def allocate_payments(
+    invoices: DataFrame, payments: DataFrame, most_parts: int, fee_rate: Decimal
+) -> DataFrame:
     """Allocate ``uncited_payments`` to ``open_invoices``: by amount first, then oldest first.
 
     A payment's rows add up to exactly its amount, no invoice gets more than it has owing, and
     none is paid before its date.
     """
     payments = materialize(payments, "uncited-payments")
-    accounts = payments.select(ACCOUNT).distinct()
-    invoices = materialize(skew_join(invoices, accounts, ACCOUNT, "left_semi"), "open-invoices")
-    by_amount = materialize(match_by_amount(invoices, payments, within_days), "matched-by-amount")
-
-    taken = by_amount.groupBy("kind", "invoice_id").agg(F.sum("allocated").alias("taken"))
-    still_open = (
-        invoices.join(taken, ["kind", "invoice_id"], "left")
-        .select(*ACCOUNT, "invoice_id", "day", (F.col("owed") - or_zero("taken")).alias("owed"))
-        .where(F.col("owed") > 0)
-    )
-    unmatched = payments.join(by_amount, "iddetalle", "left_anti")
-    return by_amount.unionByName(match_oldest_first(still_open, unmatched))
-
-
-def payment_auto_matching(spark: SparkSession, source: Source, within_days: int = 90) -> DataFrame:
-    """Assign bank payments that cite no invoice to the open invoices they most likely settle.
+    invoices = skew_join(invoices, payments.select(ACCOUNT).distinct(), ACCOUNT, "left_semi")
+    matches = []
+    for offers_of in (_exact_offers, lambda rest: _other_offers(rest, most_parts, fee_rate)):
+        invoices = materialize(invoices, "open-invoices")
+        matched = materialize(match_by_amount(offers_of(invoices), payments), "matched-by-amount")
+        matches.append(matched)
+        taken = matched.groupBy(_INVOICE).agg(
+            F.sum("allocated").alias("taken"), F.expr("bool_or(method = 'less_fee') AS closed")
+        )
+        invoices = (
+            invoices.join(taken, _INVOICE, "left")
+            .withColumn("owed", (F.col("owed") - or_zero("taken")).cast(MONEY))
+            .where("owed > 0 AND closed IS NOT TRUE")
+            .drop("taken", "closed")
+        )
+        payments = payments.join(matched.select("payment").distinct(), "payment", "left_anti")
+    return stack([*matches, match_oldest_first(invoices, payments)])
+
+
+def payment_auto_matching(
+    spark: SparkSession, source: Source, most_parts: int = 4, fee_rate: Decimal = BANK_FEE_RATE
+) -> DataFrame:
+    """Assign payments and statement lines that cite no invoice to those they most likely settle.
 
     One row per payment and invoice, with the amount ``allocated`` and the ``method``, from the
-    surest down: 'same_amount', 'oldest_first', or 'unapplied' with no invoice.
+    surest down: 'same_amount', 'whole_month', 'several_invoices' that follow one another,
+    'less_fee', 'instalment', 'oldest_first', or 'unapplied' with no invoice. Runs of invoices and
+    instalments are recognised up to ``most_parts``. A payment may come any time after its invoice.
     """
     books = Books.open(spark, source)
     invoices = open_invoices(all_invoices(books), books.payments)
-    return allocate_payments(invoices, uncited_payments(books.payments), within_days)
+    allocated = allocate_payments(invoices, uncited_payments(books), most_parts, fee_rate)
+    return allocated.select("payment.*", *_ALLOCATION[1:])

@@ -199,4 +199,5 @@ def awkward_tables(seed):
             {"particion": n % 3, "posicion": n // 3, "enviado": v.moment(), "payload": v.payload()}
             for n in range(400)
         ],
+        "extracto_bancario": [payment() for _ in range(80)],
     }

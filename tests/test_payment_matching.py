@@ -41,10 +41,10 @@ def test_oldest_first_equals_going_through_the_payments_one_by_one(spark):
 
     invoices, payments = entries(150), entries(150)
     found = payment_matching.match_oldest_first(
-        table(invoices, "invoice_id", "owed"), table(payments, "iddetalle", "funds")
+        table(invoices, "invoice_id", "owed"), table(payments, "payment", "funds")
     )
     expected = in_order(oldest_first_by_hand(invoices, payments))
-    assert rows_of(found, "iddetalle", "invoice_id", "allocated") == expected
+    assert rows_of(found, "payment", "invoice_id", "allocated") == expected
 
 
 def test_amounts_are_matched_before_the_rest_goes_to_the_oldest(spark, make_books):
@@ -62,26 +62,54 @@ def test_amounts_are_matched_before_the_rest_goes_to_the_oldest(spark, make_book
         ],
     )
     found = payment_matching.payment_auto_matching(spark, books)
-    assert rows_of(found, "iddetalle", "invoice_id", F.col("allocated").cast("int"), "method") == [
-        (2, 2, 33, "same_amount"),
-        (3, 2, 33, "same_amount"),
-        (4, 2, 33, "same_amount"),
+    assert rows_of(found, "payment_id", "invoice_id", F.col("allocated").cast("int"), "method") == [
+        (2, 2, 33, "instalment"),
+        (3, 2, 33, "instalment"),
+        (4, 2, 33, "instalment"),
         (5, None, 10, "unapplied"),
         (5, 1, 70, "oldest_first"),
         (6, None, 100, "unapplied"),
     ]
 
 
+def test_equal_amounts_pair_off_and_sums_settle_several_invoices(spark, make_books):
+    invoices = {
+        "2023-03-01": [5000], "2025-03-01": [700], "2025-03-02": [700], "2025-04-07": [11, 12, 14],
+        "2025-05-31": [101, 103], "2025-06-01": [107, 2000], "2024-01-01": [333],
+    }
+    line = {"idempresa": 1, "nit_contraparte": 5, "tipo_transaccion": "COMPRA", "fecha": "2025-07-01"}
+    books = make_books(
+        puntoventa=[{"idempresa": 1}],
+        compra=[
+            {"idpuntoventa": 1, "nitprov": 5, "fechaprov": day, "totalfact": amount}
+            for day, amounts in invoices.items()
+            for amount in amounts
+        ],
+        bancarizacion_detalle=[{**line, "monto_percibido": 700}],
+        extracto_bancario=[{**line, "monto_percibido": paid} for paid in (700, 37, 210, 1980, 333)],
+    )
+    found = payment_matching.payment_auto_matching(spark, books)
+    assert rows_of(found, "invoice_id", "payment_id", "allocated", "method") == [
+        (2, 1, 700, "same_amount"),
+        (3, 1, 700, "same_amount"),
+        *((invoice, 2, amount, "whole_month") for invoice, amount in [(4, 11), (5, 12), (6, 14)]),
+        (8, 3, 103, "several_invoices"),
+        (9, 3, 107, "several_invoices"),
+        (10, 4, 1980, "less_fee"),
+        (11, 5, 333, "same_amount"),
+    ]
+
+
 def test_no_money_is_lost_and_no_invoice_is_overpaid(spark, awkward_books):
     books = Books.open(spark, awkward_books)
     paid, settled = Counter(), Counter()
     for row in payment_matching.payment_auto_matching(spark, books).collect():
         assert row["allocated"] > 0
-        paid[row["iddetalle"]] += row["allocated"]
+        paid[row["source"], row["payment_id"]] += row["allocated"]
         if row["method"] != "unapplied":
             settled[row["kind"], row["invoice_id"]] += row["allocated"]
-    uncited = payment_matching.uncited_payments(books.payments)
-    assert paid == dict(rows_of(uncited, "iddetalle", "funds"))
+    uncited = payment_matching.uncited_payments(books)
+    assert paid == dict(rows_of(uncited, "payment", "funds"))
     invoices = payment_matching.open_invoices(all_invoices(books), books.payments).collect()
     assert settled and settled <= Counter(
         {(i["kind"], i["invoice_id"]): i["owed"] for i in invoices}
@@ -95,7 +123,13 @@ def test_hidden_invoice_numbers_are_recovered(spark, sample_books):
     expected = set(rows_of(truth, "iddetalle", "invoice_id"))
 
     books.payments = books.payments.withColumn("numfact", F.lit(None).cast("bigint"))
-    found = payment_matching.payment_auto_matching(spark, books).where("method = 'same_amount'")
-    guessed = set(rows_of(found, "iddetalle", "invoice_id"))
+    found = payment_matching.payment_auto_matching(spark, books)
+    found = found.where("source = 'bancarizacion_detalle' AND invoice_id IS NOT NULL")
+    hidden = {payment for payment, _ in expected}
+    guessed = {pair for pair in rows_of(found, "payment_id", "invoice_id") if pair[0] in hidden}
     assert len(guessed & expected) >= 0.9 * len(expected)
     assert len(guessed & expected) >= 0.95 * len(guessed)
+
+    by_amount = set(rows_of(found.where("method <> 'oldest_first'"), "payment_id", "invoice_id"))
+    assert len(by_amount & expected) >= 0.9 * len(expected)
+    assert len(by_amount & expected) >= 0.95 * len(by_amount)
