@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -11,9 +12,16 @@ from tests.support.compare import assert_as_stated, executed_plan
 
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
+# The columns that readers of each job's result rely on.
+RESULT_TYPES = dict(
+    line.split(": ")
+    for line in (Path(__file__).parent / "support" / "result_types.txt").read_text().splitlines()
+)
+
 
 def check_job(spark, name, folder):
     result = all_jobs()[name](spark, folder)
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_TYPES[name]
     assert not UNSCALABLE_STEPS.search(executed_plan(result))
     if name in statement_files():
         assert_as_stated(result, name, folder)

@@ -26,6 +26,17 @@ def test_a_refresh_replaces_older_data_and_shows_previews(spark, awkward_books,
     assert "cantidad_facturas" in shown and "monto_total_impuestos" in shown
 
 
+def test_each_layers_own_job_takes_a_table_format(spark, make_books, lake):
+    books = make_books(compra=[{}])
+    for job, name in [
+        (bronze.bronze_snapshots, "bronze/compra"),
+        (silver.silver_purchases, "silver/compras"),
+        (gold.gold_purchases_by_supplier, gold.BY_SUPPLIER),
+    ]:
+        job(spark, books, lake.root, table_format="orc")
+        assert spark.read.orc(lake.path(name)).count() == 1
+
+
 def test_silver_keeps_unknown_columns_and_cleaning_twice_changes_nothing(spark, awkward_books):
     raw = Books.open(spark, awkward_books).raw("compra").withColumn("note", F.lit("kept"))
     once = silver.PURCHASES.clean(raw)
