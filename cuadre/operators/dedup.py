@@ -50,7 +50,8 @@ def later_states(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     known = stored.select(*keys, F.struct(compared).alias("_known"))
     own, theirs = F.struct(compared), F.col("_known")
     matched = lookup(offered, known, keys).withColumn("is_new", theirs.isNull())
-    return matched.where(F.col("is_new") | (own > theirs if timed else own != theirs)).drop("_known")
+    supersedes = own > theirs if timed else own != theirs
+    return matched.where(F.col("is_new") | supersedes).drop("_known")
 
 
 def with_replaced(stored: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:

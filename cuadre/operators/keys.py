@@ -32,7 +32,7 @@ class SurrogateKey:
         return hashed.withColumn(self.name, F.col(self.name) + (F.row_number().over(sharing) - 1))
 
     def extend(self, rows: DataFrame, known: DataFrame, taken: DataFrame) -> DataFrame:
-        """Like ``assign``, but rows that are ``known`` keep their key and none ``taken`` is reused."""
+        """Like ``assign``, but ``known`` rows keep their key, and none ``taken`` is reused."""
         keys = list(self.natural_key)
         known = known.select(*keys, F.col(self.name).alias("_known"))
         matched = lookup(rows, known, keys, match_nulls=True).withColumn("_hash", self._hash())

@@ -41,7 +41,9 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
         .distinct()
     )
     for side in "ab":
-        candidates = skew_join(candidates, _side(numbered, side, "id", "text"), f"id_{side}", "inner")
+        candidates = skew_join(
+            candidates, _side(numbered, side, "id", "text"), f"id_{side}", "inner"
+        )
     return candidates.where(F.levenshtein("text_a", "text_b", 1) == 1).select("text_a", "text_b")
 
 

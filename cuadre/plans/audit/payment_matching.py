@@ -154,7 +154,9 @@ def match_oldest_first(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """
     spans = materialize(_spans(invoices, payments), "spans")
     reach = spans.where(F.isnotnull("payment")).groupBy(ACCOUNT).agg(F.max("end").alias("reach"))
-    reached = skew_join(spans, reach, ACCOUNT, "inner").where(F.col("start") < F.least("end", "reach"))
+    reached = skew_join(spans, reach, ACCOUNT, "inner").where(
+        F.col("start") < F.least("end", "reach")
+    )
     applied = _overlaps(reached).withColumn("method", F.lit("oldest_first"))
     unapplied = spans.where(F.col("unapplied") > 0).withColumns(
         {"allocated": F.col("unapplied"), "method": F.lit("unapplied")}

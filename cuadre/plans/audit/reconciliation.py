@@ -58,7 +58,9 @@ def check_against_sellers(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     same_number = same_amount.groupBy(invoice).agg(
         F.sum("sales").alias("matches"), F.min("confirming_sale").alias("first_sale")
     )
-    checked = skew_join(skew_join(purchases, same_number, invoice), same_amount, [*invoice, "totalfact"])
+    checked = skew_join(
+        skew_join(purchases, same_number, invoice), same_amount, [*invoice, "totalfact"]
+    )
     status = (
         F.when(F.isnotnull("confirming_sale"), "confirmed")
         .when(F.isnotnull("first_sale"), "amount_differs")
@@ -86,5 +88,7 @@ def client_invoice_cross_check(spark: SparkSession, source: Source) -> DataFrame
     sellers = books.companies.select("idempresa", F.col("nit").alias("nitprov"))
     outlets = skew_join(books.outlets, sellers, "idempresa", "inner")
     sales = lookup(books.sales, outlets, "idpuntoventa", "inner")
-    from_clients = skew_join(books.purchases, sellers.select("nitprov").distinct(), "nitprov", "inner")
+    from_clients = skew_join(
+        books.purchases, sellers.select("nitprov").distinct(), "nitprov", "inner"
+    )
     return check_against_sellers(from_clients, sales)

@@ -132,12 +132,16 @@ def update_gold_suppliers(
     states = states.select("idcompra", *_SUPPLIER, "totalfact", "updated_at")
     lake = Lake.at(spark, target)
     summary = supplier_summary(lake)
-    counted = MergedTable(lake, "silver/compras_resumidas", states.schema, _latest_states, "idcompra")
+    counted = MergedTable(
+        lake, "silver/compras_resumidas", states.schema, _latest_states, "idcompra"
+    )
 
     def apply(batch: DataFrame) -> DataFrame:
         known = counted.read_matching(batch)
         offered = lookup(
-            _latest_states(batch), known.selectExpr("idcompra", "updated_at AS known_at"), "idcompra"
+            _latest_states(batch), known.selectExpr(
+                "idcompra", "updated_at AS known_at"
+            ), "idcompra"
         )
         later = counted.stage(offered.where("known_at IS NULL OR updated_at > known_at"))
         withdrawn = known.join(later.rows, "idcompra", "left_semi")

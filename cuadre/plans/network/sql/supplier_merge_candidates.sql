@@ -1,7 +1,8 @@
 -- uses: supplier_name_near_matches
 SELECT *
 FROM (
-    SELECT nit_a AS nitprov, name_a AS name, nit_b AS candidate_nit, name_b AS candidate_name, distance
+    SELECT nit_a AS nitprov, name_a AS name, nit_b AS candidate_nit,
+           name_b AS candidate_name, distance
     FROM supplier_name_near_matches
     UNION ALL
     SELECT nit_b, name_b, nit_a, name_a, distance FROM supplier_name_near_matches

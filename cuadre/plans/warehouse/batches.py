@@ -94,7 +94,9 @@ class _Batch:
         if any(counts):
             replaced = stack(revision.old.select(table.key) for revision in revisions)
             others = lookup(self._before[table], replaced, table.key, "left_anti")
-            self._load.store_table(table, stack([others, *(revision.new for revision in revisions)]))
+            self._load.store_table(
+                table, stack([others, *(revision.new for revision in revisions)])
+            )
         return counts
 
     def _merge(self, offered: Books, name: str) -> tuple[DataFrame, int]:
@@ -108,7 +110,9 @@ class _Batch:
     def _citing(self, rows: DataFrame, **columns: str) -> DataFrame:
         """The rows whose column holds the id of a changed record of the source named for it."""
         return stack(
-            lookup(rows, self._changed[source].select(record_key(source)).toDF(own), own, "left_semi")
+            lookup(
+                rows, self._changed[source].select(record_key(source)).toDF(own), own, "left_semi"
+            )
             for own, source in columns.items()
         )
 
@@ -138,7 +142,8 @@ class _Batch:
         """Besides edited ones, a follow-up changes with its person, or its month's first day."""
         days = self._load.table(model.CALENDAR)
         both = stack([days, self._before[model.CALENDAR]]).where(F.dayofmonth("fecha") == 1)
-        months = both.groupBy("anio", "mes").count().where("count = 1").toDF("ano", "month", "count")
+        months = both.groupBy("anio", "mes").count().where("count = 1")
+        months = months.selectExpr("anio AS ano", "mes AS month")
         followups = self._books.followups
         dated = followups.withColumn("month", assumed_month(F.col("mes")))
         redated = lookup(dated, months, ["ano", "month"], "left_semi").drop("month")
@@ -168,7 +173,9 @@ class _Batch:
         return _Revision(old, materialize(new, "new-facts"), ["id_registro_oltp"])
 
     def _stored(self, table: Table, keys: DataFrame) -> DataFrame:
-        return materialize(lookup(self._before[table], keys, keys.columns, "left_semi"), "old-facts")
+        return materialize(
+            lookup(self._before[table], keys, keys.columns, "left_semi"), "old-facts"
+        )
 
 
 def apply_batch(books: Books, load: Load, database: str) -> dict[Table, tuple[int, int, int]]:
@@ -178,7 +185,9 @@ def apply_batch(books: Books, load: Load, database: str) -> dict[Table, tuple[in
     steps = {table: partial(batch.update_dimension, table) for table in model.DIMENSIONS}
     run_together(spark, {table: step for table, step in steps.items() if table in affected})
     steps = {table: partial(batch.update_fact, table) for table in model.FACTS}
-    counts = run_together(spark, {table: step for table, step in steps.items() if table in affected})
+    counts = run_together(
+        spark, {table: step for table, step in steps.items() if table in affected}
+    )
     load.publish(database)
     return counts
 

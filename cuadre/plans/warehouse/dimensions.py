@@ -118,7 +118,7 @@ def distinct_suppliers(mentions: DataFrame) -> DataFrame:
 
 
 def shown_names(mentions: DataFrame) -> DataFrame:
-    """Each tax id and spelling, with the least spelling of the same supplier as ``razon_social``."""
+    """Each tax id and spelling, with its supplier's least spelling as ``razon_social``."""
     spellings = mentions.select("nitprov", "razonsocialprov").dropna().distinct()
     supplier = Window.partitionBy("nitprov", folded(F.col("razonsocialprov")))
     return spellings.withColumn("razon_social", F.min("razonsocialprov").over(supplier))

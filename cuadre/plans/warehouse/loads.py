@@ -68,7 +68,8 @@ class Load:
         spark = self.lake.spark
         create_database(spark, database, self._home.path("database"))
         for table in model.DIMENSIONS + model.FACTS:
-            path, partitions = self._home.path(self._place(table.name)), model.partition_columns(table)
+            path = self._home.path(self._place(table.name))
+            partitions = model.partition_columns(table)
             attach_table(spark, database, table.name, model.stored_schema(table), path, partitions)
 
     def _place(self, name: str) -> str:

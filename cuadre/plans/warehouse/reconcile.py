@@ -11,7 +11,9 @@ from cuadre.plans.warehouse import dimensions, facts, views
 from cuadre.sources.books import Books, Source
 
 
-def _explained(source: str, records: DataFrame, fact_ids: DataFrame, view_ids: DataFrame) -> DataFrame:
+def _explained(
+    source: str, records: DataFrame, fact_ids: DataFrame, view_ids: DataFrame
+) -> DataFrame:
     """Totals per company and year, from each record's id, company, year and amount.
 
     The other two tables hold a record's id once for each of its fact rows and view rows.
@@ -47,7 +49,9 @@ def warehouse_lakehouse_reconcile(spark: SparkSession, source: Source) -> DataFr
     payment_facts = facts.loadable_payments(books)
     payment_facts = payment_facts.withColumn("id_fact_bancarizacion", F.col("id_detalle_oltp"))
     # The fiscal control view has only outer joins, so it shows each monthly row once.
-    monthly = facts.monthly_control(books, dimensions.observed_days(books)).select("id_registro_oltp")
+    monthly = facts.monthly_control(
+        books, dimensions.observed_days(books)
+    ).select("id_registro_oltp")
     sources = {
         "compra": (
             purchases.select("idcompra", "idempresa", F.year("fechaprov"), "totalfact"),

@@ -8,7 +8,8 @@ SELECT source, idempresa, anio::INT AS anio,
 FROM (
     SELECT 'compra' AS source, idempresa, year(fechaprov) AS anio,
            coalesce(totalfact, 0)::DECIMAL(21, 5) AS amount,
-           (SELECT count(*) FROM purchase_facts_with_supplier WHERE id_compra_oltp = idcompra) AS facts,
+           (SELECT count(*) FROM purchase_facts_with_supplier
+            WHERE id_compra_oltp = idcompra) AS facts,
            (SELECT count(*) FROM view_purchases WHERE id_fact_compra = idcompra) AS shown
     FROM company_purchases
     UNION ALL

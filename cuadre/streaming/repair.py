@@ -21,7 +21,7 @@ _REPORT = [*MESSAGE_ID, "old_verdict", "new_verdict", *FIELDS]
 
 
 def judge_repaired(messages: DataFrame, outlets: DataFrame) -> DataFrame:
-    """Add ``old_verdict`` on the payload as sent, and the fields and ``new_verdict`` once repaired."""
+    """Add ``old_verdict`` on the payload as sent, and the repaired fields and ``new_verdict``."""
     judged = with_verdict(decode(messages), outlets)
     judged = judged.select(*messages.columns, F.col("verdict").alias("old_verdict"), "readable")
     members = F.when(F.col("readable"), payload_members(F.col("payload")))

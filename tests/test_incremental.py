@@ -62,7 +62,9 @@ def test_an_extract_that_is_stopped_and_repeated_equals_a_refresh(
 
 def test_a_renamed_company_takes_its_followups_to_a_new_group(spark, make_books, lake):
     first = make_books(
-        empresa=[{"razonsocial": "Alfa"}], seguimiento=[{"idempresa": n, "total": n} for n in (1, 2)]
+        empresa=[{"razonsocial": "Alfa"}], seguimiento=[
+            {"idempresa": n, "total": n} for n in (1, 2)
+        ]
     )
     second = make_books(empresa=[{"razonsocial": "Beta", "updated_at": "2025-02-01"}] * 2)
     lakehouse_apply_extract(spark, first, lake.root)
@@ -98,7 +100,9 @@ def test_a_batch_of_every_source_equals_a_reload_despite_a_stop_while_publishing
 
 
 def test_edits_move_and_remove_facts_and_redefined_views_show_them(spark, make_books, lake, capsys):
-    purchase = {"idpuntoventa": 1, "nitprov": 5, "razonsocialprov": "Sol", "fechaprov": "2026-07-01"}
+    purchase = {
+        "idpuntoventa": 1, "nitprov": 5, "razonsocialprov": "Sol", "fechaprov": "2026-07-01"
+    }
     first = make_books(
         empresa=[{}],
         puntoventa=[{"idempresa": 1}],
@@ -127,10 +131,13 @@ def test_edits_move_and_remove_facts_and_redefined_views_show_them(spark, make_b
     ]
     again = warehouse_apply_batch(spark, first, lake.root, "edited")
     assert again.where("inserted + deleted + updated > 0").count() == 0
-    assert rows_of(spark.newSession().table("edited.v_compras_fiscal"), "proveedor") == [("SOL",)] * 3
+    elsewhere = spark.newSession().table("edited.v_compras_fiscal")
+    assert rows_of(elsewhere, "proveedor") == [("SOL",)] * 3
 
 
-def test_repaired_messages_are_released_once_and_the_rest_stay(spark, make_books, lake, monkeypatch):
+def test_repaired_messages_are_released_once_and_the_rest_stay(
+    spark, make_books, lake, monkeypatch
+):
     # Made-up messages, deliberately written in the wrong form.
     good = {
         "idPuntoVenta": 1, "nitProv": 5, "razonSocialProv": 'q"Sol" \\ ñ', "fechaProv": "2025-02-03",
@@ -157,7 +164,9 @@ def test_repaired_messages_are_released_once_and_the_rest_stay(spark, make_books
 
     accepted = lake.read(ingest.ACCEPTED)
     assert rows_of(accepted, "idcompra", "razonSocialProv", "fechaProv", "totalFact") == [
-        (n, good["razonSocialProv"], "2025-02-03", total) for n, total in [(-3, 1.5), (1, 1.5), (2, -1.5)]
+        (n, good["razonSocialProv"], "2025-02-03", total) for n, total in [
+            (-3, 1.5), (1, 1.5), (2, -1.5)
+        ]
     ]
     held = rows_of(lake.read(ingest.QUARANTINE), "posicion", "verdict", "payload")
     assert [row[1] for row in held] == [*["no_id"] * 4, "bad_date", "no_amount", "unreadable"]

@@ -76,7 +76,8 @@ def test_null_keys_match_only_on_request(spark, kind):
 
 def test_a_filter_on_a_lookups_key_reaches_the_other_scan(spark, lake):
     rows, table = (lake.replace(name, spark.range(9)) for name in ("rows", "table"))
-    assert executed_plan(lookup(rows, table.where("id = 4"), "id", "inner")).count("EqualTo(id,4)") == 2
+    joined = lookup(rows, table.where("id = 4"), "id", "inner")
+    assert executed_plan(joined).count("EqualTo(id,4)") == 2
 
 
 def test_a_default_row_is_added_only_if_its_key_is_free(spark):

@@ -77,7 +77,9 @@ def test_equal_amounts_pair_off_and_sums_settle_several_invoices(spark, make_boo
         "2023-03-01": [5000], "2025-03-01": [700], "2025-03-02": [700], "2025-04-07": [11, 12, 14],
         "2025-05-31": [101, 103], "2025-06-01": [107, 2000], "2024-01-01": [333],
     }
-    line = {"idempresa": 1, "nit_contraparte": 5, "tipo_transaccion": "COMPRA", "fecha": "2025-07-01"}
+    line = {
+        "idempresa": 1, "nit_contraparte": 5, "tipo_transaccion": "COMPRA", "fecha": "2025-07-01"
+    }
     books = make_books(
         puntoventa=[{"idempresa": 1}],
         compra=[

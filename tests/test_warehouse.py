@@ -61,7 +61,8 @@ def test_fact_keys_are_unique_for_any_ids_and_any_number_of_banks(spark, make_bo
     )
     payments = facts.fact_bank_payments(spark, books).select("id_fact_bancarizacion")
     assert payments.distinct().count() == 5 * 1030
-    assert facts.fact_fiscal_control(spark, books).select("id_fact_control").distinct().count() == 10
+    control = facts.fact_fiscal_control(spark, books).select("id_fact_control")
+    assert control.distinct().count() == 10
 
 
 def test_only_a_payments_latest_state_supplies_a_first_day(spark, make_books):

@@ -58,7 +58,9 @@ def test_view_purchases(run):
 
 
 def test_report_purchases_input_vat(run):
-    changes = [{"razonsocialprov": "PENA"}, {"fechaprov": "2025-05-01"}, {"fechaprov": "2026-01-01"}]
+    changes = [
+        {"razonsocialprov": "PENA"}, {"fechaprov": "2025-05-01"}, {"fechaprov": "2026-01-01"}
+    ]
     assert run(
         "report_purchases_input_vat",
         "proveedor anio mes facturas total_compras total_ice credito_fiscal credito_acumulado",
@@ -78,7 +80,9 @@ def test_report_fixed_assets(run):
         "activos valor_total depreciacion_acumulada costo_neto",
         activos=[{"idcuenta": 1, "costo": 1000, "fecha_alta": day} for day in days],
         cuenta=[{"cod": "1.a"}],
-        catalogo=[{"lista": "af_cuentas", "codigo": "1.A", "vidautil": life} for life in (4.0, 9.0)],
+        catalogo=[
+            {"lista": "af_cuentas", "codigo": "1.A", "vidautil": life} for life in (4.0, 9.0)
+        ],
     ) == [(3, 3000, Decimal("1229.17"), Decimal("1770.83"))]
 
 
@@ -95,7 +99,8 @@ def test_report_staffing(run):
 
 
 def test_company_history(run):
-    assert run("company_history", "version razonsocial valid_from valid_to", empresa=RENAMED * 2) == [
+    columns = "version razonsocial valid_from valid_to"
+    assert run("company_history", columns, empresa=RENAMED * 2) == [
         (1, "A", datetime(2025, 1, 1), datetime(2025, 3, 1)),
         (2, "B", datetime(2025, 3, 1), datetime(2025, 4, 1)),
         (3, "A", datetime(2025, 4, 1), None),
