@@ -107,7 +107,8 @@ def _concentrate(measured: DataFrame, dimensions: int, support: float) -> DataFr
     band = F.floor(_BANDS_PER_DOUBLING * F.log2(1 + F.col("distance")))
     banded = measured.withColumns({"band": band, "former": F.col("log_det")})
     bands = banded.groupBy(*fit, "band").agg(*(F.sum(t).alias(n) for n, t in moments.items()))
-    nearer = F.sum("mass").over(Window.partitionBy("group", "start").orderBy("band")) - F.col("mass")
+    outwards = Window.partitionBy("group", "start").orderBy("band")
+    nearer = F.sum("mass").over(outwards) - F.col("mass")
     part = (F.ceil(support * F.col("n")) - nearer) / F.col("mass")
     taken = bands.withColumn("part", F.least(part, F.lit(1.0))).where("part > 0")
     sums = taken.groupBy(fit).agg(*(F.sum(F.col("part") * F.col(n)).alias(n) for n in moments))

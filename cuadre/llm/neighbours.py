@@ -132,7 +132,7 @@ class VectorIndex:
         return dict(nearest.groupBy("query_id").agg(F.collect_list("leaf")).collect())
 
     def _members(self, shard_size: int) -> DataFrame:
-        """Lay the leaves end to end, hash each vector to a spot in its leaf, and cut up the line."""
+        """Lay the leaves end to end, hash each vector to a spot in its leaf, and cut the line."""
         starts, sizes = (
             F.from_json(F.lit(str(numbers.tolist())), "array<long>")[F.col("leaf")]
             for numbers in (offsets_of(self.leaf_sizes), self.leaf_sizes)

@@ -29,7 +29,7 @@ Batches = Iterable[pa.RecordBatch]
 
 
 def shingle_sets(strings: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's distinct shingles, sorted. Fewer than ``width`` words, if any, are one shingle."""
+    """Each text's distinct shingles, sorted. From one to ``width`` words are a single shingle."""
     hashes, words = word_hashes(strings, _FOLDING)
     starts = offsets_of(words + width)
     spaced = np.zeros(starts[-1] + width, np.uint64)

@@ -75,7 +75,9 @@ class SuffixArray:
             }
             rows = rows.withColumns(
                 {
-                    **{side: F.when(to > _END, to).otherwise(settled) for side, to in lower.items()},
+                    **{
+                        side: F.when(to > _END, to).otherwise(settled) for side, to in lower.items()
+                    },
                     "lcp": F.col("lcp") + F.when(same_head, 1 << (level - 1)).otherwise(0),
                 }
             ).drop("_a_head", "_a_tail", "_b_head", "_b_tail")

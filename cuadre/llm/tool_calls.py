@@ -108,7 +108,9 @@ def _calls(turns: DataFrame) -> DataFrame:
 
     blocks = F.regexp_extract_all("text", F.lit(_CALL_BLOCK), 1)
     described = F.transform(blocks, lambda raw: let(parse_strict(raw), lambda c: describe(raw, c)))
-    levelled = let(described, lambda own: F.arrays_zip(own.alias("call"), _levels(own).alias("level")))
+    levelled = let(
+        described, lambda own: F.arrays_zip(own.alias("call"), _levels(own).alias("level"))
+    )
     callers = turns.where((F.col("role") == "assistant") & F.col("text").contains("<tool_call>"))
     listed = callers.select(
         "conv_id", "at", F.size(blocks).alias("count"), F.posexplode(levelled).alias("nth", "entry")
@@ -138,7 +140,9 @@ def _levels(calls: Column) -> Column:
 
 def _checked(calls: DataFrame, tools: DataFrame) -> DataFrame:
     """Add the ``problems`` that a call has by itself. Of tools that share a name, one counts."""
-    schemas = tools.groupBy("name").agg(F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema"))
+    schemas = tools.groupBy("name").agg(
+        F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")
+    )
     violations = let(
         F.struct(F.parse_json("arguments").alias("value"), F.parse_json("schema").alias("schema")),
         lambda parsed: schema_violations(parsed["value"], parsed["schema"]),

@@ -72,10 +72,14 @@ def test_classes_and_links_equal_comparing_all_pairs(spark):
 def test_a_large_region_is_split_again_and_every_pair_meets_once(spark, monkeypatch):
     chance = random.Random(2)
     sets = {frozenset(range(start, start + 40)) for start in range(0, 300, 2)}
-    sets |= {frozenset({*range(1000, 1060), *chance.sample(range(2000, 2030), 3)}) for _ in range(60)}
+    sets |= {
+        frozenset({*range(1000, 1060), *chance.sample(range(2000, 2030), 3)}) for _ in range(60)
+    }
     sets = sorted(map(sorted, sets))
     table = spark.createDataFrame(
-        [(n, 2, own) for n, own in enumerate(sets)], "set_id long, copies long, shingles array<long>"
+        [
+            (n, 2, own) for n, own in enumerate(sets)
+        ], "set_id long, copies long, shingles array<long>"
     )
     one_region = table.selectExpr("'all' AS region", "set_id", "copies", "true AS home", "shingles")
     monkeypatch.setattr(regions, "_first_regions", lambda *_: one_region)

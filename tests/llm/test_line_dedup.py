@@ -24,7 +24,9 @@ def without_copies_by_hand(rows, min_chars):
 
 def test_ranks_and_common_prefixes_equal_sorting_the_suffixes(spark):
     chance = random.Random(5)
-    sequences = [[1] * 11, [1, 2] * 5, [1, 2] * 5, *(chance.choices([1, 2, 3], k=9) for _ in "abcd")]
+    sequences = [
+        [1] * 11, [1, 2] * 5, [1, 2] * 5, *(chance.choices([1, 2, 3], k=9) for _ in "abcd")
+    ]
     symbols = [(n, at, own, 0) for n, row in enumerate(sequences) for at, own in enumerate(row)]
     table = spark.createDataFrame(symbols, "n int, at int, head long, tail long")
     array = SuffixArray.of(table, ["n"], "at")
@@ -50,7 +52,9 @@ def test_texts_equal_comparing_every_position_with_its_first_copy(spark):
 
 def test_runs_name_their_first_copy_and_odd_rows_are_left_alone(spark):
     passage = f"{prose('passage')}\nshort"
-    rows = [(2, f"own\n{passage}\nend"), (1, f"a\nb\n{passage}"), (3, "short\nend"), (None, passage)]
+    rows = [
+        (2, f"own\n{passage}\nend"), (1, f"a\nb\n{passage}"), (3, "short\nend"), (None, passage)
+    ]
     docs = documents(spark, rows + odd_rows())
     found = remove_repeated_lines(docs)
     assert found.columns == docs.columns

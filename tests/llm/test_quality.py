@@ -34,7 +34,9 @@ def test_chi_squared_quantiles_agree_with_the_tables():
 def test_estimates_ignore_a_third_of_outliers_and_survive_equal_points(spark):
     covariance = np.array([[100.0, 80.0], [80.0, 100.0]])
     clean = np.random.default_rng(3).multivariate_normal([5, -5], covariance, 2000)
-    rows = [*((1, x, y) for x, y in clean.tolist()), *[(1, 45.0, -45.0)] * 1000, *[(2, 1.0, 1.0)] * 9]
+    rows = [
+        *((1, x, y) for x, y in clean.tolist()), *[(1, 45.0, -45.0)] * 1000, *[(2, 1.0, 1.0)] * 9
+    ]
     points = spark.createDataFrame(rows, "group long, x double, y double")
     points = points.select("group", as_point(F.col("x"), F.col("y")).alias("point"))
     mixed, constant = sorted(fit_mcd(points, 2, support=0.6).collect())

@@ -99,7 +99,9 @@ def test_every_defect_is_named_and_nothing_is_dropped(messages):
 
 
 def test_null_repeated_and_tied_turns(messages):
-    assert outline(messages, None) == [("text", None), ("call", "a"), ("result", "a"), ("text", None)]
+    assert outline(messages, None) == [
+        ("text", None), ("call", "a"), ("result", "a"), ("text", None)
+    ]
     assert outline(messages, 5) == [("text", None)] * 2
 
 
