@@ -140,8 +140,8 @@ def test_repaired_messages_are_released_once_and_the_rest_stay(
 ):
     # Made-up messages, deliberately written in the wrong form.
     good = {
-        "idPuntoVenta": 1, "nitProv": 5, "razonSocialProv": 'q"Sol" \\ ñ', "fechaProv": "2025-02-03",
-        "totalFact": 1.5, "importeNeto": 1e3, "creditoFiscal": 0,
+        "idPuntoVenta": 1, "nitProv": 5, "razonSocialProv": 'q"Sol" \\ ñ',
+        "fechaProv": "2025-02-03", "totalFact": 1.5, "importeNeto": 1e3, "creditoFiscal": 0,
     }
     payloads = [
         good | {"idcompra": 1},
