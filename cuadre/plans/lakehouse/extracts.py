@@ -23,7 +23,7 @@ from cuadre.sources.files import Folder
 from cuadre.sources.lake import Lake
 from cuadre.sources.schemas import record_key
 from cuadre.sources.scratch import materialize, materialize_measured
-from cuadre.sources.staged import StagedChanges
+from cuadre.sources.staged import StagedChanges, finish_changes
 
 Silver = dict[silver.SilverTable, DataFrame]
 
@@ -106,7 +106,8 @@ def lakehouse_apply_extract(
     appeared or vanished. Where there is no lakehouse yet, the extract starts one.
     """
     books, lake = Books.open(spark, source), Lake.at(spark, target, table_format)
-    started = Folder(spark, lake.root).has("gold")
+    finish_changes(lake)
+    started = all(Folder(spark, lake.path(name)).names() for name in gold.SUMMARIES)
     if started:
         key_changes = apply_extract(books, lake)
         tables = run_together(spark, {path: partial(lake.read, path) for path in ALL_TABLES})

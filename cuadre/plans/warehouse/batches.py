@@ -19,7 +19,7 @@ from cuadre.operators.constraints import Table
 from cuadre.operators.dedup import later_states, with_replaced
 from cuadre.operators.joins import lookup, stack
 from cuadre.plans.warehouse import dimensions, facts, model
-from cuadre.plans.warehouse.loads import SOURCE_TABLES, Load, summarize
+from cuadre.plans.warehouse.loads import SOURCE_TABLES, Load, in_database, summarize
 from cuadre.plans.warehouse.reload import reload_warehouse
 from cuadre.plans.warehouse.staging import DIMENSION_BUILDERS
 from cuadre.session import run_together
@@ -212,6 +212,6 @@ def warehouse_apply_batch(
         name: F.coalesce(*(F.when(F.col("name") == t.name, own[nth]) for t, own in counts.items()))
         for nth, name in enumerate(_COUNTS)
     }
-    totals = summarize(spark, database, model.DIMENSIONS + model.FACTS)
+    totals = summarize(in_database(spark, database, *model.DIMENSIONS, *model.FACTS))
     totals = totals.withColumns({name: count.cast("bigint") for name, count in columns.items()})
     return materialize(totals, "warehouse-totals")

@@ -37,6 +37,9 @@ _CONTROL_AMOUNTS = {
     views.FISCAL_CONTROL_VIEW: "total_impuestos_apagar",
 }
 
+Relation = Table | views.View
+Relations = dict[Relation, DataFrame]
+
 
 class Load:
     """One load into a lake. ``folders`` says which load wrote each table in force."""
@@ -82,22 +85,26 @@ def define_views(spark: SparkSession, database: str) -> None:
         view.create_in_database(spark, database)
 
 
-def summarize(
-    spark: SparkSession, database: str, relations: tuple[Table | views.View, ...], *groups: str
-) -> DataFrame:
-    """The ``row_count`` and any ``amount`` of tables or views of the database, by ``groups``."""
+def in_database(spark: SparkSession, database: str, *relations: Relation) -> Relations:
+    """Tables or views of a warehouse database, read by name."""
+    return {relation: spark.table(qualified(database, relation.name)) for relation in relations}
+
+
+def summarize(relations: Relations, *groups: str) -> DataFrame:
+    """The ``row_count`` and any ``amount`` of each table or view, by ``groups``."""
 
-    def totals(name: str, amount: str | None) -> DataFrame:
-        counted = spark.table(qualified(database, name)).groupBy(*groups).agg(
+    def totals(relation: Relation) -> DataFrame:
+        amount = _CONTROL_AMOUNTS.get(relation)
+        counted = relations[relation].groupBy(*groups).agg(
             F.count("*").alias("row_count"),
             (total(amount, FISCAL_TOTAL) if amount else F.lit(None)).alias("amount"),
         )
-        return counted.select(F.lit(name).alias("name"), "*")
+        return counted.select(F.lit(relation.name).alias("name"), "*")
 
-    return stack(totals(relation.name, _CONTROL_AMOUNTS.get(relation)) for relation in relations)
+    return stack(map(totals, relations))
 
 
 def redefine_views(spark: SparkSession, database: str) -> DataFrame:
     """Create or replace the three views without a reload, and total each by year and month."""
     define_views(spark, database)
-    return summarize(spark, database, views.VIEWS, "anio", "nombre_mes")
+    return summarize(in_database(spark, database, *views.VIEWS), "anio", "nombre_mes")

@@ -44,12 +44,18 @@ def reload_warehouse(books: Books, lake: Lake, database: str, strict: bool = Fal
     states = run_together(spark, {name: partial(keep_states, name) for name in SOURCE_TABLES})
     stored = books.with_latest(states)
     tables = stage_warehouse(spark, stored, load.store_table)
+
+    def write_summary() -> DataFrame:
+        shown = {view: view.over(spark, tables) for view in views.VIEWS}
+        return load.lake.replace("summary", summarize(tables | shown))
+
     lost = facts.lost_rows(stored, tables[model.CALENDAR])
     findings = run_together(
         spark,
         {
             "violations": partial(checks.write_violations, tables, load.lake),
             "lost_rows": partial(load.lake.replace, "lost_rows", lost),
+            "summary": write_summary,
         },
     )
     if strict and not findings["violations"].isEmpty():
@@ -57,8 +63,7 @@ def reload_warehouse(books: Books, lake: Lake, database: str, strict: bool = Fal
 
     load.publish(database)
     define_views(spark, database)
-    relations = model.DIMENSIONS + model.FACTS + views.VIEWS
-    return load.lake.replace("summary", summarize(spark, database, relations))
+    return findings["summary"]
 
 
 def warehouse_full_reload(

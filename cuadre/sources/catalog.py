@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from hashlib import sha256
+from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 from cuadre.session import setting
 from cuadre.sources.files import Folder
 
+# Creating a table changes a session setting for a moment, which other threads must not undo.
+_CREATING = Lock()
+
 
 def qualified(*parts: str) -> str:
     """A dotted SQL name with every part quoted."""
@@ -55,7 +59,7 @@ def attach_table(
             return
         spark.sql(f"DROP TABLE {name}")
     # Partitions are found in the folder rather than listed in the catalog, so they move with it.
-    with setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+    with _CREATING, setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
         spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} "
             f"COMMENT '{layout}' {location}"
