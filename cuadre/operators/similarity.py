@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.operators.joins import skew_join
+from cuadre.operators.joins import skew_join, tiled_join
 from cuadre.operators.keys import SurrogateKey
 from cuadre.operators.sequences import Earlier, Sequences
 from cuadre.sources.scratch import materialize
@@ -102,7 +102,7 @@ def _candidate_sets(items: DataFrame, least: Fraction) -> DataFrame:
     larger = items.where(following + 2 >= _at_least(size, least))
     needed = _at_least(F.col("size_a") + F.col("size_b"), least / (1 + least))
     return (
-        skew_join(_side(larger, "b", *columns), _side(smaller, "a", *columns), "item", "inner")
+        tiled_join(_side(larger, "b", *columns), _side(smaller, "a", *columns), ["item"])
         .where(F.struct("size_a", "owner_a") < F.struct("size_b", "owner_b"))
         .where(F.col("size_a") >= needed)
         .where(F.least("following_a", "following_b") + 2 >= needed)
