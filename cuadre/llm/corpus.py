@@ -39,10 +39,14 @@ def text_hash(docs: DataFrame) -> Column:
     return F.xxhash64(clean_text(docs)).alias("text_hash")
 
 
-def same_document(docs: DataFrame, results: DataFrame) -> Column:
-    """The condition that joins input rows, whatever their other columns, to stored results."""
+def join_results(docs: DataFrame, results: DataFrame, how: str, *also: Column) -> DataFrame:
+    """Join input rows, whatever their other columns, to stored results for the same document.
+
+    Results grow with the corpus, so they are not broadcast. A hash join spares sorting the texts.
+    """
     same_id = docs["doc_id"].cast("long").eqNullSafe(results["doc_id"])
-    return same_id & (text_hash(docs) == results["text_hash"])
+    same_text = text_hash(docs) == results["text_hash"]
+    return docs.join(results.hint("shuffle_hash"), [same_id, same_text, *also], how)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

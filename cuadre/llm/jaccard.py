@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.corpus import DOCUMENT, same_document, store
+from cuadre.llm.corpus import DOCUMENT, join_results, store
 from cuadre.llm.regions import metric_join
 from cuadre.llm.shingles import describe_documents
 from cuadre.operators.dedup import first_per_key
@@ -63,9 +63,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """The rows, unchanged, that link with nothing, and the one with the least id of each class."""
     linked = jaccard_classes(docs, width, percent).where("n_links > 0")
     linked = store(linked.select(*DOCUMENT, "is_first").distinct(), "linked")
-    marked = docs.join(linked, same_document(docs, linked), "left").select(
-        F.struct(docs["*"]).alias("row"), linked["*"]
-    )
+    marked = join_results(docs, linked, "left").select(F.struct(docs["*"]).alias("row"), linked["*"])
     firsts = first_per_key(marked.where("is_first"), DOCUMENT, F.to_json("row"))
     return marked.where("is_first IS NULL").union(firsts).select("row.*")
 

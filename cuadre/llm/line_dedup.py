@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.llm.corpus import DOCUMENT, clean_text, let, same_document, store, text_hash, texts
+from cuadre.llm.corpus import DOCUMENT, clean_text, join_results, let, store, text_hash, texts
 from cuadre.llm.suffix_array import SuffixArray
 from cuadre.operators.joins import skew_join, stack
 from cuadre.operators.sequences import Earlier, Sequences
@@ -76,7 +76,7 @@ def _shortened(docs: DataFrame, min_chars: int) -> DataFrame:
     cut = let(F.split(clean_text(docs), "\n"), lambda lines: _without(lines, removed))
     text = F.when(removed.isNull(), docs["text"]).otherwise(cut)
     row = F.struct(docs["*"]).withField("text", text).alias("row")
-    return docs.join(runs, same_document(docs, runs), "left").select(row, removed)
+    return join_results(docs, runs, "left").select(row, removed)
 
 
 def _repeated_stretches(docs: DataFrame, min_chars: int) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.corpus import DOCUMENT, let, same_document, store, text_hash, texts
+from cuadre.llm.corpus import DOCUMENT, join_results, let, store, text_hash, texts
 from cuadre.llm.mcd import as_point, chi_squared_quantile, fit_mcd, squared_distance
 from cuadre.operators.joins import skew_join
 
@@ -82,8 +82,7 @@ def keep_good(docs: DataFrame, groups: Sequence[str] = ("lang", "source"), **rul
     """The rows, unchanged, that ``judge_quality`` keeps under the same arguments."""
     rejected = judge_quality(docs, groups, **rules).where("NOT kept")
     rejected = store(rejected.select(*DOCUMENT, "group").distinct(), "rejected")
-    same_row = same_document(docs, rejected) & (_scope(docs, groups) == rejected["group"])
-    return docs.join(rejected, same_row, "left_anti")
+    return join_results(docs, rejected, "left_anti", _scope(docs, groups) == rejected["group"])
 
 
 def text_statistics(rows: DataFrame) -> DataFrame:
