@@ -89,31 +89,29 @@ def metric_join(sets: DataFrame, percent: int, leaf_shingles: int) -> DataFrame:
 def _first_regions(sets: DataFrame, percent: int) -> DataFrame:
     """The members of the first regions. A set that shares no rare shingle is in none."""
     rare = _rare_shingles(sets, percent)
+    pivots = _pivots_in_reach(rare)
+    homes = store(first_per_key(_measured(pivots, sets), ["set_id"], "distance", "pivot"), "homes")
 
-    # Each rare shingle nominates one of its holders by lot, and each set elects one nominee by
-    # the same lot. A crowd of similar sets thus has few pivots, however large it is.
-    nominees = rare.groupBy("shingle").agg(_by_lot("set_id").alias("pivot"))
-    offers = skew_join(rare, nominees, "shingle", "inner").select("set_id", "pivot").distinct()
-    offers = store(offers, "nominees")
-    pivots = offers.groupBy("set_id").agg(_by_lot("pivot").alias("pivot")).select("pivot")
-    near = _measured(skew_join(offers, pivots.distinct(), "pivot", "left_semi"), sets)
-    homes = store(first_per_key(near, ["set_id"], "distance", "pivot"), "homes")
-
-    held = skew_join(rare, homes.select("set_id", F.col("pivot").alias("own")), "set_id", "inner")
-    regions = held.select("shingle", F.col("own").alias("pivot")).distinct()
-    borders = skew_join(held, regions, "shingle", "inner").where("pivot < own")
-    borders = _measured(borders.select("set_id", "pivot").distinct(), sets)
+    # A set within the radius of a member is as far from the pivot as that member, give or take
+    # the radius. Between two regions the smaller one visits, so a crowd stays where it is.
     reach = 1 - percent / 100 + _ROUNDING
     windows = homes.groupBy("pivot").agg(
-        (F.min("distance") - reach).alias("nearest"), (F.max("distance") + reach).alias("farthest")
+        F.struct(F.count("*"), "pivot").alias("host"),
+        (F.min("distance") - reach).alias("nearest"),
+        (F.max("distance") + reach).alias("farthest"),
     )
+    placed = skew_join(homes, windows, "pivot", "inner").selectExpr("set_id", "host AS own")
+    held = store(skew_join(rare, placed, "set_id", "inner"), "placed-shingles")
+    hosts = held.selectExpr("shingle", "own AS host").distinct()
+    borders = skew_join(held, hosts, "shingle", "inner").where("own < host")
+    borders = _measured(borders.select("set_id", "host.pivot").distinct(), sets)
     visitors = skew_join(borders, windows, "pivot", "inner")
     visitors = visitors.where("distance BETWEEN nearest AND farthest")
 
     members = stack([homes.withColumn("home", F.lit(True)), visitors]).fillna({"home": False})
     members = members.withColumn("region", F.col("pivot").cast("string")).select(_MEMBER)
     members = store(members, "regions")
-    release(rare, offers, homes)
+    release(rare, pivots, homes, held)
     return members
 
 
@@ -132,8 +130,28 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return store(rare.select("set_id", "shingle"), "rare-shingles")
 
 
+def _pivots_in_reach(rare: DataFrame) -> DataFrame:
+    """Each ``set_id`` with every elected ``pivot`` that one of its rare shingles nominates.
+
+    A shingle nominates one of its holders' votes by lot, and a set votes for one of its shingles'
+    nominees by the same lot. After two ballots a crowd of similar sets has few pivots, however
+    large it is.
+    """
+    votes, ballots = rare.withColumn("pivot", F.col("set_id")), []
+    for _ in range(2):
+        nominees = votes.groupBy("shingle").agg(_by_lot("pivot"))
+        offers = skew_join(rare, nominees, "shingle", "inner").select("set_id", "pivot")
+        ballots.append(store(offers.distinct(), "nominees"))
+        chosen = ballots[-1].groupBy("set_id").agg(_by_lot("pivot"))
+        votes = skew_join(rare, chosen, "set_id", "inner")
+    elected = skew_join(ballots[-1], chosen.select("pivot").distinct(), "pivot", "left_semi")
+    elected = store(elected, "pivots")
+    release(*ballots)
+    return elected
+
+
 def _by_lot(name: str) -> Column:
-    return F.min_by(name, F.xxhash64(name))
+    return F.min_by(name, F.xxhash64(name)).alias(name)
 
 
 def _distance(one: Column, other: Column) -> Column:
