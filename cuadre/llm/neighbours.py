@@ -20,7 +20,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,12 +28,13 @@ from cuadre.llm.batches import offsets_of, ranges, run_starts
 from cuadre.llm.corpus import store
 from cuadre.llm.kmeans_tree import KMeansTree
 from cuadre.operators.dedup import first_per_key, top_per_key
+from cuadre.operators.joins import skew_join
 from cuadre.sources.scratch import release
 
 _PAIRS = pa.schema(
     {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "leaf": pa.int32()}
 )
-_QUERIES_PER_TASK = 4096
+_PROBES_PER_TASK = 2048
 _SCORES_AT_ONCE = 1 << 20
 _WIDENING = 1.15
 
@@ -78,7 +79,7 @@ class VectorIndex:
         k: int = 20,
         recall: float = 0.95,
         calibration_size: int = 256,
-        shard_size: int = 8192,
+        shard_size: int = 4096,
     ) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best found.
 
@@ -89,18 +90,27 @@ class VectorIndex:
         """
         usable = _usable(queries).where(F.size("vector") == self.tree.centres.shape[1])
         usable = store(usable, "queries")
-        count = usable.count()
-        visits = self.calibrate(_draw(usable, count, calibration_size), k, recall)[0]
-        groups = max(1, ceil(count / _QUERIES_PER_TASK))
+        visits = self.calibrate(_draw(usable, usable.count(), calibration_size), k, recall)[0]
 
         def search_shard(probes: pa.Table, members: pa.Table) -> pa.Table:
             return _search_shard(probes, members, k)
 
-        probes = self._probes(usable, visits, k, shard_size)
-        probes = probes.withColumn("group", F.pmod(F.hash("id"), F.lit(groups)))
-        members = self._members(shard_size)
-        members = members.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        together = probes.groupBy("shard", "group").cogroup(members.groupBy("shard", "group"))
+        # Walking the tree costs far more than a query's size suggests.
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = usable.repartition(tasks, "id")
+        probes = store(self._probes(spread, visits, k, shard_size), "probes")
+        release(usable)
+        # A shard is copied once for each group of the queries that come to it.
+        count = F.ceil(F.count("*") / _PROBES_PER_TASK).alias("groups")
+        groups = probes.groupBy("shard").agg(count)
+
+        def grouped(rows: DataFrame, group: str) -> GroupedData:
+            numbered = skew_join(rows, groups, "shard", "inner").withColumn("group", F.expr(group))
+            return numbered.drop("groups").groupBy("shard", "group")
+
+        together = grouped(probes, "pmod(xxhash64(id), groups)").cogroup(
+            grouped(self._members(shard_size), "explode(sequence(0, groups - 1))")
+        )
         found = together.applyInArrow(search_shard, from_arrow_schema(_PAIRS))
         return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
