@@ -47,7 +47,8 @@ def jaccard_classes(
     links = metric_join(sets.select("set_id", "copies", "shingles"), percent, leaf_shingles)
 
     first = F.coalesce("first", place)
-    classes = skew_join(described.drop("shingles"), _set_classes(sets, links), "fingerprint").select(
+    rows = skew_join(described.drop("shingles"), _set_classes(sets, links), "fingerprint")
+    classes = rows.select(
         *DOCUMENT,
         "n_shingles",
         first["doc_id"].alias("component_id"),
@@ -63,7 +64,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """The rows, unchanged, that link with nothing, and the one with the least id of each class."""
     linked = jaccard_classes(docs, width, percent).where("n_links > 0")
     linked = store(linked.select(*DOCUMENT, "is_first").distinct(), "linked")
-    marked = join_results(docs, linked, "left").select(F.struct(docs["*"]).alias("row"), linked["*"])
+    marked = join_results(docs, linked, "left").select(
+        F.struct(docs["*"]).alias("row"), linked["*"]
+    )
     firsts = first_per_key(marked.where("is_first"), DOCUMENT, F.to_json("row"))
     return marked.where("is_first IS NULL").union(firsts).select("row.*")
 

@@ -63,7 +63,9 @@ def judge_quality(
     rows = measured.withColumns({"base_failed": failed, "point": F.when(~failed, point)})
 
     points = store(rows.where(~failed).select("scopes", "point"), "points")
-    fits = fit_mcd(points.select(F.explode("scopes").alias("group"), "point"), len(_FEATURES), support)
+    fits = fit_mcd(
+        points.select(F.explode("scopes").alias("group"), "point"), len(_FEATURES), support
+    )
     for place, level in enumerate(levels):
         usable = fits.where(F.col("n") >= (min_group if level else 0))
         usable = usable.select("group", F.struct("centre", "precision").alias(f"fit_{level}"))
@@ -117,7 +119,9 @@ def _words_in_repeats(words: Column) -> Column:
     )
 
     def window(at: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, at, _WINDOW), " ").alias("text"), at.alias("at"))
+        return F.struct(
+            F.array_join(F.slice(words, at, _WINDOW), " ").alias("text"), at.alias("at")
+        )
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(own: Column, place: Column) -> Column:

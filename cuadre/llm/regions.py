@@ -61,7 +61,9 @@ def metric_join(sets: DataFrame, percent: int, leaf_shingles: int) -> DataFrame:
         large = skew_join(members, weights.where(too_large), "region", "inner")
         split = store(_split(large, radius), "split-regions")
         parts = split.select("*", F.explode("cells").alias("part"))
-        shares = parts.groupBy("region", "part").agg((F.sum(weight) / F.min("weight")).alias("share"))
+        shares = parts.groupBy("region", "part").agg(
+            (F.sum(weight) / F.min("weight")).alias("share")
+        )
         tight = shares.where(F.col("share") > _LARGEST_USEFUL_PART).select("region").distinct()
         tight = store(tight, "tight-regions")
         clusters = skew_join(split, tight, "region", "left_semi")
@@ -120,8 +122,8 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
     Two linked sets both keep the rarest shingle that they have in common.
     """
-    held = sets.select(
-        "set_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
+    held = sets.selectExpr(
+        "set_id", "CAST(size(shingles) AS BIGINT) AS size", "explode(shingles) AS shingle"
     )
     shared = held.groupBy("shingle").count().where("count > 1")
     place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "shingle"))
@@ -177,8 +179,8 @@ def _split(members: DataFrame, radius: float) -> DataFrame:
     chosen = top_per_key(members.where("home"), ["region"], [lot], _PIVOTS_PER_SPLIT, "place")
     pivots = chosen.groupBy("region").agg(F.sort_array(F.collect_list("shingles")).alias("pivots"))
     votes = pivots.withColumn("votes", F.sort_array(F.flatten("pivots")))
-    majority = "array_distinct(filter(votes, (own, at) -> own = get(votes, at + size(pivots) div 2)))"
-    pivots = votes.select("region", "pivots", F.expr(majority).alias("centre"))
+    majority = F.expr("filter(votes, (own, at) -> own = get(votes, at + size(pivots) div 2))")
+    pivots = votes.select("region", "pivots", F.array_distinct(majority).alias("centre"))
 
     own, distances = F.col("shingles"), F.col("distances")
     measured = skew_join(members, pivots, "region", "inner").withColumns(
@@ -200,7 +202,9 @@ def _split(members: DataFrame, radius: float) -> DataFrame:
 def _core_links(clusters: DataFrame) -> DataFrame:
     """The links within each core, which need no comparison."""
     core = clusters.where("core")
-    totals = core.groupBy("region").agg(F.min("set_id").alias("root"), F.sum("copies").alias("total"))
+    totals = core.groupBy("region").agg(
+        F.min("set_id").alias("root"), F.sum("copies").alias("total")
+    )
     linked = skew_join(core, totals, "region", "inner")
     return linked.selectExpr("set_id", "root", "total - copies AS links")
 
