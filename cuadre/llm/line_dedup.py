@@ -3,8 +3,8 @@
 Every document is a sequence of line ids. The *opening* of a position is the fewest lines from
 there that hold ``min_chars`` characters, line ends included. Suffixes with the same opening form
 an interval of the suffix array, in which no longest common prefix is shorter than that opening.
-The earliest of them is the first copy. Each of the others is a later copy, as long as the least
-common prefix between it and the first, and that whole run is deleted.
+All but the earliest of them start a later copy. It is as long as the prefix of the innermost
+interval that the suffix shares with any earlier one, and that whole run is deleted.
 
 A line that occurs once can be in no repeat, so only the stretches between such lines are sorted.
 """
@@ -54,8 +54,9 @@ def repeated_runs(docs: DataFrame, min_chars: int = 100) -> DataFrame:
     array = SuffixArray.of(symbols, _STRETCH, "line")
     place = F.struct(F.col("doc_id").isNull().alias("last"), *DOCUMENT, "line")
     suffixes = array.suffixes.where(F.col("opening").isNotNull()).withColumn("place", place)
-    copies = skew_join(suffixes, _runs_shared_with_first(array, suffixes), "rank", "inner")
-    copies = copies.where(F.col("place") != F.col("first"))
+    entries = _with_intervals(array, suffixes)
+    matches = array.longest_earlier_matches(_in_shared_intervals(entries))
+    copies = _later_copies(suffixes, entries, matches)
 
     end = F.col("line") + F.col("n_lines")
     before = Window.partitionBy(DOCUMENT).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
@@ -64,7 +65,7 @@ def repeated_runs(docs: DataFrame, min_chars: int = 100) -> DataFrame:
     first = [F.col(f"first.{name}").alias(f"first_{name}") for name in ("doc_id", "line")]
     listed = F.sort_array(F.collect_list(F.struct("line", "n_lines", *first)))
     runs = store(maximal.groupBy(DOCUMENT).agg(listed.alias("removed_runs")), "repeated-runs")
-    release(symbols)
+    release(symbols, entries, matches)
     array.release()
     return runs
 
@@ -122,11 +123,9 @@ def _repeated_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
     return symbols
 
 
-def _runs_shared_with_first(array: SuffixArray, suffixes: DataFrame) -> DataFrame:
-    """For each ``rank``, the place of its opening's ``first`` copy and the ``n_lines`` shared."""
-    entries = suffixes.groupBy("rank", "symbol", "opening", "remaining").agg(
-        F.min("place").alias("place")
-    )
+def _with_intervals(array: SuffixArray, suffixes: DataFrame) -> DataFrame:
+    """Each ``rank`` with its earliest ``place`` and the ``interval`` of its opening."""
+    entries = suffixes.groupBy("rank", "symbol", "opening").agg(F.min("place").alias("place"))
     ordered = Sequences.of(entries, ["symbol"], "rank")
     paired = store(ordered.with_earlier(previous=Earlier.latest(F.col("rank"))).rows, "adjacent")
     follows = F.col("previous").isNotNull()
@@ -136,20 +135,31 @@ def _runs_shared_with_first(array: SuffixArray, suffixes: DataFrame) -> DataFram
     opens = F.when(F.zeroifnull("lcp") < F.col("opening"), F.col("rank"))
     ordered = Sequences.of(stack([compared, paired.where(~follows)]), ["symbol"], "rank")
     members = ordered.with_earlier(opened=Earlier.maximum(opens)).rows
-    members = store(members.withColumn("interval", F.coalesce(opens, "opened")), "intervals")
-    firsts = members.groupBy("interval").agg(
-        F.min("place").alias("first"), F.min_by("rank", "place").alias("first_rank")
-    )
+    interval = F.coalesce(opens, "opened").alias("interval")
+    members = store(members.select("rank", "place", interval), "intervals")
+    release(paired, compared)
+    return members
+
+
+def _in_shared_intervals(entries: DataFrame) -> DataFrame:
+    """The entries that are not alone in their interval, with its ``first`` place."""
+    firsts = entries.groupBy("interval").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    return skew_join(entries, firsts.where("n > 1"), "interval", "inner")
+
 
-    # Walk away from the first copy on either side. An entry's lcp is with the entry before it.
-    members = skew_join(members, firsts, "interval", "inner").withColumns(
-        {"above": F.expr("rank > first_rank"), "away": F.expr("abs(rank - first_rank)")}
+def _later_copies(suffixes: DataFrame, entries: DataFrame, matches: DataFrame) -> DataFrame:
+    """The suffixes that start a later copy, with its ``n_lines`` and the place of the ``first``.
+
+    Of equal suffixes the earliest has only its match, if any. The others are copies to their end.
+    """
+    ranks = skew_join(entries.selectExpr("rank", "place AS earliest"), matches, "rank")
+    rows = skew_join(suffixes, ranks, "rank", "inner").where("place != earliest OR lcp IS NOT NULL")
+    return rows.selectExpr(
+        *DOCUMENT,
+        "line",
+        "IF(place = earliest, lcp, remaining) AS n_lines",
+        "IF(place = earliest OR lcp = remaining, first, earliest) AS first",
     )
-    outwards = Sequences.of(members, ["interval", "above"], "away")
-    walked = outwards.with_earlier(passed=Earlier.maximum(-F.col("lcp"))).rows
-    release(paired, compared)
-    shared = F.least("remaining", -F.col("passed"), F.when(F.col("above"), F.col("lcp")))
-    return walked.select("rank", "first", shared.alias("n_lines"))
 
 
 def _without(lines: Column, runs: Column) -> Column:

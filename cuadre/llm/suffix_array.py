@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.llm.corpus import store_measured
+from cuadre.llm.corpus import store, store_measured
 from cuadre.operators.joins import skew_join
 from cuadre.sources.scratch import release
 
@@ -83,11 +83,55 @@ class SuffixArray:
             ).drop("_a_head", "_a_tail", "_b_head", "_b_tail")
         return rows.drop("_a", "_b")
 
+    def longest_earlier_matches(self, members: DataFrame) -> DataFrame:
+        """Find the innermost interval that each suffix shares with one at an earlier ``place``.
+
+        ``members`` has one row for each ``rank`` of some intervals, with the least place of its
+        interval as ``first``. Every other member gets a row with the longest prefix ``lcp`` that
+        it shares with an earlier one, and the ``first`` place of that prefix. The length is
+        searched by halving, so the steps do not depend on how deeply intervals are nested.
+        """
+        rows = members.selectExpr("rank", "place", "first", "0 AS lcp", "rank AS ahead")
+        stored = []
+        for level in range(len(self._levels) - 1, 0, -1):
+            rows = store(_narrowed(rows, self._levels[level], 1 << (level - 1)), "inner-intervals")
+            release(*stored)
+            stored = [rows]
+        matches = store(rows.where("place != first").select("rank", "first", "lcp"), "matches")
+        release(*stored)
+        return matches
+
     def release(self) -> None:
         """Remove the array's stored tables."""
         release(self._stored, *self._levels)
 
 
+def _narrowed(rows: DataFrame, pairs: DataFrame, half: int) -> DataFrame:
+    """Move the members that agree on ``half`` more symbols into an inner interval.
+
+    An interval is known by ``first`` and ``lcp``, and ``ahead`` ranks the ``2 * half`` symbols
+    after its prefix. The earliest member of an inner interval also stays in the outer one, where
+    it stands for them all.
+    """
+    halved = skew_join(rows, pairs.toDF("head", "tail", "ahead"), "ahead")
+    halved = halved.withColumn("head", F.coalesce("head", "ahead"))
+    inner = ["head", "first", "lcp"]
+    leaders = halved.groupBy(inner).agg(F.min("place").alias("leader"), F.count("*").alias("size"))
+    led = skew_join(halved, leaders.where("size > 1"), inner)
+
+    # A suffix that has ended moves on under a key of its own, which matches nothing.
+    rest = F.when(F.col("tail") > _END, F.col("tail")).otherwise(_END - 1 - F.col("rank"))
+    stays = F.struct("first", "lcp", F.col("head").alias("ahead"))
+    moves = F.struct(
+        F.col("leader").alias("first"), (F.col("lcp") + half).alias("lcp"), rest.alias("ahead")
+    )
+    ways = F.array(
+        F.when(F.expr("leader IS NULL OR leader = place"), stays),
+        F.when(F.col("leader").isNotNull(), moves),
+    )
+    return led.select("rank", "place", F.inline(F.array_compact(ways)))
+
+
 def _rank_pairs(rows: DataFrame) -> tuple[DataFrame, int]:
     """The distinct pairs with ranks in their order, and how many there are."""
     pairs = rows.select("head", "tail").distinct()

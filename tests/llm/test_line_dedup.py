@@ -1,5 +1,5 @@
 import random
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from os.path import commonprefix
 
 from cuadre.llm.line_dedup import keep_first_copies, remove_repeated_lines
@@ -9,16 +9,15 @@ from tests.support.compare import assert_same_rows, rows_of
 
 
 def without_copies_by_hand(rows, min_chars):
-    first_copies = {}
+    earlier = []
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
         for start in range(len(lines)):
             suffix = lines[start:]
-            opening = sum(size < min_chars for size in accumulate(len(s) + 1 for s in suffix)) + 1
-            if opening <= len(suffix):
-                first = first_copies.setdefault(tuple(suffix[:opening]), suffix)
-                if first is not suffix:
-                    removed.update(range(start, start + len(commonprefix([first, suffix]))))
+            run = max((commonprefix([other, suffix]) for other in earlier), key=len, default=[])
+            if sum(len(line) + 1 for line in run) >= min_chars:
+                removed.update(range(start, start + len(run)))
+            earlier.append(suffix)
         yield doc_id, "\n".join(line for n, line in enumerate(lines) if n not in removed)
 
 
@@ -38,7 +37,7 @@ def test_ranks_and_common_prefixes_equal_sorting_the_suffixes(spark):
     assert rows_of(array.with_common_prefix(asked, "a", "b"), "a", "b", "lcp") == pairs
 
 
-def test_texts_equal_comparing_every_position_with_its_first_copy(spark):
+def test_texts_equal_comparing_every_position_with_all_earlier_ones(spark):
     chance = random.Random(6)
     lines = ["", "a", "bb", "cccc", "d" * 9, "e" * 14]
     texts = ["\n".join(chance.choices(lines, k=chance.randrange(1, 14))) for _ in range(70)]
@@ -50,6 +49,20 @@ def test_texts_equal_comparing_every_position_with_its_first_copy(spark):
     assert rows_of(found, "doc_id", "text") == list(without_copies_by_hand(rows, 12))
 
 
+def test_each_version_of_a_growing_text_keeps_only_its_new_line(spark):
+    lines = [prose("heading"), *(f"entry {n}" for n in range(1, 40))]
+    rows = [(n, "\n".join(lines[: n + 1])) for n in range(40)]
+    found = remove_repeated_lines(documents(spark, [*rows, (40, rows[5][1])]))
+    assert_same_rows(
+        [(row.doc_id, row.text, list(map(tuple, row.removed_runs))) for row in found.collect()],
+        [
+            (0, lines[0], []),
+            *((n, lines[n], [(0, n, n - 1, 0)]) for n in range(1, 40)),
+            (40, "", [(0, 6, 5, 0)]),
+        ],
+    )
+
+
 def test_runs_name_their_first_copy_and_odd_rows_are_left_alone(spark):
     passage = f"{prose('passage')}\nshort"
     rows = [
