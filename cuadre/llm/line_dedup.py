@@ -6,7 +6,9 @@ an interval of the suffix array, in which no longest common prefix is shorter th
 All but the earliest of them start a later copy. It is as long as the prefix of the innermost
 interval that the suffix shares with any earlier one, and that whole run is deleted.
 
-A line that occurs once can be in no repeat, so only the stretches between such lines are sorted.
+A line that occurs once can be in no repeat, so only the stretches between such lines matter. One
+that equals an earlier stretch is a later copy as a whole. Only the others are sorted, without the
+lines that occur once among them, so a group of exact copies adds nothing to the suffix array.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from cuadre.operators.sequences import Earlier, Sequences
 from cuadre.sources.scratch import release
 
 _STRETCH = [*DOCUMENT, "stretch"]
+_ID = ["head", "tail"]
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = 100) -> DataFrame:
@@ -50,23 +53,15 @@ def repeated_runs(docs: DataFrame, min_chars: int = 100) -> DataFrame:
     """The ``removed_runs`` of each document that holds a later copy."""
     if min_chars < 1:
         raise ValueError("min_chars must be at least 1")
-    symbols = _repeated_stretches(docs, min_chars)
-    array = SuffixArray.of(symbols, _STRETCH, "line")
-    place = F.struct(F.col("doc_id").isNull().alias("last"), *DOCUMENT, "line")
-    suffixes = array.suffixes.where(F.col("opening").isNotNull()).withColumn("place", place)
-    entries = _with_intervals(array, suffixes)
-    matches = array.longest_earlier_matches(_in_shared_intervals(entries))
-    copies = _later_copies(suffixes, entries, matches)
+    stretches = _repeated_stretches(docs, min_chars)
+    originals = stretches.where(_place() == F.col("original")).select(*DOCUMENT, F.inline("lines"))
+    partial = _maximal_copies(originals, min_chars)
+    maximal = stack([partial, _whole_copies(stretches, partial)])
 
-    end = F.col("line") + F.col("n_lines")
-    before = Window.partitionBy(DOCUMENT).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    maximal = copies.withColumn("covered", F.max(end).over(before))
-    maximal = maximal.where(end > F.zeroifnull("covered"))
     first = [F.col(f"first.{name}").alias(f"first_{name}") for name in ("doc_id", "line")]
     listed = F.sort_array(F.collect_list(F.struct("line", "n_lines", *first)))
     runs = store(maximal.groupBy(DOCUMENT).agg(listed.alias("removed_runs")), "repeated-runs")
-    release(symbols, entries, matches)
-    array.release()
+    release(stretches, partial)
     return runs
 
 
@@ -80,47 +75,103 @@ def _shortened(docs: DataFrame, min_chars: int) -> DataFrame:
     return join_results(docs, runs, "left").select(row, removed)
 
 
-def _repeated_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The lines of all long enough stretches of lines that occur more than once.
+def _place() -> Column:
+    """Where a row's ``line`` comes in the order of copies."""
+    return F.struct(F.col("doc_id").isNull().alias("last"), *DOCUMENT, "line")
 
-    ``head`` and ``tail`` are a line's 128-bit id. ``remaining`` counts the lines from it to the
-    end of its stretch, and ``opening`` those of its opening, if the stretch has room for one.
-    """
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` of each row, with its 128-bit id ``head`` and ``tail`` and its ``chars``."""
     split = texts(docs, text_hash(docs)).select(
         *DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "content")
     )
-    lines = split.select(
+    return split.select(
         *DOCUMENT,
         "line",
         F.xxhash64("content").alias("head"),
         F.xxhash64(F.lit("tail"), "content").alias("tail"),
         (F.length("content") + 1).alias("chars"),
     )
-    lines = store(lines, "lines")
-    repeated = lines.groupBy("head", "tail").count().where("count > 1").drop("count")
-    kept = skew_join(lines, repeated, ["head", "tail"], "left_semi").distinct()
 
-    in_document = Window.partitionBy(DOCUMENT).orderBy("line")
-    kept = kept.withColumns(
-        {
-            "stretch": F.col("line") - F.row_number().over(in_document),
-            "offset": F.sum("chars").over(in_document) - F.col("chars"),
-        }
+
+def _in_stretches(lines: DataFrame) -> DataFrame:
+    """The lines that may occur twice, with a ``stretch`` number that consecutive ones share.
+
+    Half an id is enough here, since a line that is kept in vain matches nothing later.
+    """
+    repeated = lines.groupBy("head").count().where("count > 1").select("head")
+    kept = skew_join(lines, repeated.hint("shuffle_hash"), "head", "left_semi")
+    nth = F.row_number().over(Window.partitionBy(DOCUMENT).orderBy("line"))
+    return kept.distinct().withColumn("stretch", F.col("line") - nth)
+
+
+def _repeated_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Each long enough stretch: its first ``line``, its ``n_lines`` and those ``lines``.
+
+    ``original`` is the place of the earliest equal stretch, which may be its own.
+    """
+    lines = store(_lines(docs), "lines")
+    gathered = _in_stretches(lines).groupBy(_STRETCH).agg(
+        F.min("line").alias("line"),
+        F.count("*").cast("int").alias("n_lines"),
+        F.sum("chars").alias("chars"),
+        F.sort_array(F.collect_list(F.struct("line", *_ID, "chars"))).alias("lines"),
     )
+    named = gathered.withColumns({half: F.xxhash64(f"lines.{half}") for half in _ID})
+    named = store(named.where(F.col("chars") >= min_chars), "named-stretches")
+    originals = named.groupBy(_ID).agg(F.min(_place()).alias("original"))
+    stretches = store(skew_join(named, originals, _ID, "inner").drop(*_ID), "stretches")
+    release(lines, named)
+    return stretches
+
+
+def _whole_copies(stretches: DataFrame, partial: DataFrame) -> DataFrame:
+    """The stretches that equal an earlier one, with the place of their ``first`` copy.
+
+    That is their original, unless all of it is in turn a ``partial`` copy of a longer stretch.
+    """
+    sources = partial.select(_place().alias("original"), "n_lines", "first")
+    later = stretches.where(_place() != F.col("original"))
+    return skew_join(later, sources, ["n_lines", "original"]).select(
+        *DOCUMENT, "line", "n_lines", F.coalesce("first", "original").alias("first")
+    )
+
+
+def _maximal_copies(lines: DataFrame, min_chars: int) -> DataFrame:
+    """The later copies that lie within no other, with their ``n_lines`` and their ``first``."""
+    symbols = store(_with_openings(_in_stretches(lines), min_chars), "symbols")
+    array = SuffixArray.of(symbols, _STRETCH, "line")
+    suffixes = array.suffixes.where(F.col("opening").isNotNull()).withColumn("place", _place())
+    entries = _with_intervals(array, suffixes)
+    matches = array.longest_earlier_matches(_in_shared_intervals(entries))
+
+    end = F.col("line") + F.col("n_lines")
+    before = Window.partitionBy(DOCUMENT).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    copies = _later_copies(suffixes, entries, matches)
+    copies = copies.withColumn("covered", F.zeroifnull(F.max(end).over(before)))
+    maximal = store(copies.where(end > F.col("covered")).drop("covered"), "maximal-copies")
+    release(symbols, entries, matches)
+    array.release()
+    return maximal
+
+
+def _with_openings(lines: DataFrame, min_chars: int) -> DataFrame:
+    """The lines of long enough stretches, with the number ``remaining`` from each to the end.
+
+    ``opening`` counts the lines of its opening, if the stretch has room for one.
+    """
     whole = Window.partitionBy(_STRETCH)
-    room = F.max(F.col("offset") + F.col("chars")).over(whole) - F.col("offset")
+    lines = lines.withColumn("offset", F.sum("chars").over(whole.orderBy("line")) - F.col("chars"))
+    total = F.sum("chars").over(whole)
     opening = F.count("*").over(whole.orderBy("offset").rangeBetween(0, min_chars - 1))
-    measured = kept.withColumns(
+    measured = lines.withColumns(
         {
-            "total": F.sum("chars").over(whole),
+            "total": total,
             "remaining": F.max("line").over(whole) - F.col("line") + 1,
-            "opening": F.when(room >= min_chars, opening),
+            "opening": F.when(total - F.col("offset") >= min_chars, opening),
         }
     )
-    long_enough = measured.where(F.col("total") >= min_chars).drop("total", "offset", "chars")
-    symbols = store(long_enough, "stretches")
-    release(lines)
-    return symbols
+    return measured.where(F.col("total") >= min_chars).drop("total", "offset", "chars")
 
 
 def _with_intervals(array: SuffixArray, suffixes: DataFrame) -> DataFrame:

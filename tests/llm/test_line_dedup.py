@@ -81,6 +81,22 @@ def test_runs_name_their_first_copy_and_odd_rows_are_left_alone(spark):
     )
 
 
+def test_equal_stretches_name_a_first_copy_that_lies_inside_a_longer_one(spark):
+    a, b, c, d = map(prose, "abcd")
+    texts = [[a, b, c], [b], [a, b, c], ["own", b], [b, d], [b, d, "between", b, d]]
+    rows = [(n, "\n".join(lines)) for n, lines in enumerate(texts)]
+    found = remove_repeated_lines(documents(spark, [*rows, (None, b)]))
+    assert {row.doc_id: list(map(tuple, row.removed_runs)) for row in found.collect()} == {
+        0: [],
+        1: [(0, 1, 0, 1)],
+        2: [(0, 3, 0, 0)],
+        3: [(1, 1, 0, 1)],
+        4: [(0, 1, 0, 1)],
+        5: [(0, 2, 4, 0), (3, 2, 4, 0)],
+        None: [(0, 1, 0, 1)],
+    }
+
+
 def test_only_texts_that_lose_everything_are_dropped(spark):
     rows = [(1, prose(1)), (2, prose(1)), (3, ""), (4, None), (5, prose(1) + "\nrest")]
     docs = documents(spark, rows)
