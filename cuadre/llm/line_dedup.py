@@ -1,10 +1,10 @@
 """Deleting later copies of repeated runs of lines, found through a suffix array.
 
 Every document is a sequence of line ids. The *opening* of a position is the fewest lines from
-there that hold ``min_chars`` characters, line ends included. Suffixes with the same opening form
-an interval of the suffix array, in which no longest common prefix is shorter than that opening.
-All but the earliest of them start a later copy. It is as long as the prefix of the innermost
-interval that the suffix shares with any earlier one, and that whole run is deleted.
+there that hold a non-blank line and ``min_chars`` characters, line ends included. Suffixes with the
+same opening form an interval of the suffix array, in which no longest common prefix is shorter than
+that opening. All but the earliest of them start a later copy. It is as long as the prefix of the
+innermost interval that the suffix shares with any earlier one, and that whole run is deleted.
 
 A line that occurs once can be in no repeat, so only the stretches between such lines matter. One
 that equals an earlier stretch is a later copy as a whole. Only the others are sorted, without the
@@ -26,13 +26,16 @@ _STRETCH = [*DOCUMENT, "stretch"]
 _ID = ["head", "tail"]
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 100) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     """Every row with later copies cut out of its ``text``, plus ``removed_runs``.
 
     Lines are parted by ``\\n`` and compared exactly, within a document as well as across them.
     A removed run has its ``line`` (from 0) and ``n_lines``, and the ``first_doc_id`` and
     ``first_line`` of its first copy. Runs may overlap, but none lies within another.
 
+    A run of any length counts, unless the caller asks for at least ``min_chars`` characters. Blank
+    lines only part paragraphs, so they are cut only within a run that also has a non-blank line.
+
     Copies are ordered by ``doc_id``, nulls last, and then by line; texts that share an id are
     ordered by their hash. Rows that repeat both id and text are one document, and all get its
     result. A null text stays null, one that loses all its lines becomes empty, and texts of any
@@ -43,13 +46,13 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 100) -> DataFrame:
     return _shortened(docs, min_chars).select(row.alias("row")).select("row.*")
 
 
-def keep_first_copies(docs: DataFrame, min_chars: int = 100) -> DataFrame:
+def keep_first_copies(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     """Like ``remove_repeated_lines``, but adding no column and dropping texts it leaves blank."""
     remains = F.col("removed_runs").isNull() | F.col("row.text").rlike(r"\S")
     return _shortened(docs, min_chars).where(remains).select("row.*")
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = 100) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     """The ``removed_runs`` of each document that holds a later copy."""
     if min_chars < 1:
         raise ValueError("min_chars must be at least 1")
@@ -81,7 +84,10 @@ def _place() -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each ``line`` of each row, with its 128-bit id ``head`` and ``tail`` and its ``chars``."""
+    """Each ``line`` of each row, with its 128-bit id ``head`` and ``tail`` and its ``chars``.
+
+    It is ``visible`` unless it is blank.
+    """
     split = texts(docs, text_hash(docs)).select(
         *DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "content")
     )
@@ -91,6 +97,7 @@ def _lines(docs: DataFrame) -> DataFrame:
         F.xxhash64("content").alias("head"),
         F.xxhash64(F.lit("tail"), "content").alias("tail"),
         (F.length("content") + 1).alias("chars"),
+        F.col("content").rlike(r"\S").alias("visible"),
     )
 
 
@@ -106,7 +113,7 @@ def _in_stretches(lines: DataFrame) -> DataFrame:
 
 
 def _repeated_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Each long enough stretch: its first ``line``, its ``n_lines`` and those ``lines``.
+    """Each stretch that has an opening: its first ``line``, its ``n_lines`` and those ``lines``.
 
     ``original`` is the place of the earliest equal stretch, which may be its own.
     """
@@ -115,10 +122,12 @@ def _repeated_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
         F.min("line").alias("line"),
         F.count("*").cast("int").alias("n_lines"),
         F.sum("chars").alias("chars"),
-        F.sort_array(F.collect_list(F.struct("line", *_ID, "chars"))).alias("lines"),
+        F.bool_or("visible").alias("visible"),
+        F.sort_array(F.collect_list(F.struct("line", *_ID, "chars", "visible"))).alias("lines"),
     )
     named = gathered.withColumns({half: F.xxhash64(f"lines.{half}") for half in _ID})
-    named = store(named.where(F.col("chars") >= min_chars), "named-stretches")
+    counts = F.col("visible") & (F.col("chars") >= min_chars)
+    named = store(named.where(counts).drop("visible"), "named-stretches")
     originals = named.groupBy(_ID).agg(F.min(_place()).alias("original"))
     stretches = store(skew_join(named, originals, _ID, "inner").drop(*_ID), "stretches")
     release(lines, named)
@@ -164,14 +173,17 @@ def _with_openings(lines: DataFrame, min_chars: int) -> DataFrame:
     lines = lines.withColumn("offset", F.sum("chars").over(whole.orderBy("line")) - F.col("chars"))
     total = F.sum("chars").over(whole)
     opening = F.count("*").over(whole.orderBy("offset").rangeBetween(0, min_chars - 1))
+    onwards = whole.orderBy(F.desc("line"))
+    to_visible = F.min(F.when(F.col("visible"), F.col("line"))).over(onwards) - F.col("line") + 1
+    has_room = to_visible.isNotNull() & (total - F.col("offset") >= min_chars)
     measured = lines.withColumns(
         {
             "total": total,
             "remaining": F.max("line").over(whole) - F.col("line") + 1,
-            "opening": F.when(total - F.col("offset") >= min_chars, opening),
+            "opening": F.when(has_room, F.greatest(opening, to_visible)),
         }
     )
-    return measured.where(F.col("total") >= min_chars).drop("total", "offset", "chars")
+    return measured.where(F.col("total") >= min_chars).drop("total", "offset", "chars", "visible")
 
 
 def _with_intervals(array: SuffixArray, suffixes: DataFrame) -> DataFrame:

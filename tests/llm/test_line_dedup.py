@@ -15,7 +15,7 @@ def without_copies_by_hand(rows, min_chars):
         for start in range(len(lines)):
             suffix = lines[start:]
             run = max((commonprefix([other, suffix]) for other in earlier), key=len, default=[])
-            if sum(len(line) + 1 for line in run) >= min_chars:
+            if sum(len(line) + 1 for line in run) >= min_chars and "".join(run).strip():
                 removed.update(range(start, start + len(run)))
             earlier.append(suffix)
         yield doc_id, "\n".join(line for n, line in enumerate(lines) if n not in removed)
@@ -49,6 +49,21 @@ def test_texts_equal_comparing_every_position_with_all_earlier_ones(spark):
     assert rows_of(found, "doc_id", "text") == list(without_copies_by_hand(rows, 12))
 
 
+def test_a_short_line_that_many_documents_share_is_kept_once(spark):
+    rows = [(n, f"{prose(n, 5)}\nOk.\nown {n}\n\nend {n}") for n in range(30)]
+    assert rows_of(keep_first_copies(documents(spark, rows)), "doc_id", "text") == [
+        rows[0], *((n, text.replace("\nOk.", "")) for n, text in rows[1:])
+    ]
+
+
+def test_runs_of_any_length_are_cut_unless_they_are_all_blank(spark):
+    chance = random.Random(7)
+    lines = ["", "", "", " ", *"abcdef"]
+    rows = [(n, "\n".join(chance.choices([*lines, f"own {n}"], k=1 + n % 12))) for n in range(80)]
+    found = remove_repeated_lines(documents(spark, rows))
+    assert rows_of(found, "doc_id", "text") == list(without_copies_by_hand(rows, 1))
+
+
 def test_each_version_of_a_growing_text_keeps_only_its_new_line(spark):
     lines = [prose("heading"), *(f"entry {n}" for n in range(1, 40))]
     rows = [(n, "\n".join(lines[: n + 1])) for n in range(40)]
@@ -76,7 +91,8 @@ def test_runs_name_their_first_copy_and_odd_rows_are_left_alone(spark):
         [
             (2, "own\nend", [(1, 2, 1, 2)]),
             (None, "", [(0, 2, 1, 2)]),
-            *((*row, []) for row in [rows[1], rows[2], *odd_rows()]),
+            (3, "", [(0, 2, 2, 2)]),
+            *((*row, []) for row in [rows[1], *odd_rows()]),
         ],
     )
 
