@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -101,7 +103,17 @@ def _notices(*names: str) -> list[str]:
     return [f"{verb} under {name}" for name in names for verb in verbs]
 
 
-LICENSE_TEMPLATES: dict[str, list[str]] = {
+def _full_texts(key: str) -> list[str]:
+    """A licence's whole text if it is on file, and its terms alone if an appendix follows them."""
+    path = Path(__file__).parent / "license_texts" / f"{key}.txt"
+    if not path.exists():
+        return []
+    text = path.read_text(encoding="utf-8")
+    terms, end, appendix = text.partition("END OF TERMS AND CONDITIONS")
+    return [text, terms + end] if appendix.strip() else [text]
+
+
+_SHORT_WORDINGS = {
     "MIT": [_MIT, *_notices("the MIT License")],
     "ISC": [_ISC, *_notices("the ISC License")],
     "BSD-2-Clause": [_BSD.format(""), *_notices("the BSD 2-Clause License")],
@@ -122,3 +134,7 @@ LICENSE_TEMPLATES: dict[str, list[str]] = {
         for short, full in _COMMONS_CONDITIONS.items()
     },
 }
+
+LICENSE_TEMPLATES: dict[str, list[str]] = {
+    key: [*wordings, *_full_texts(key)] for key, wordings in _SHORT_WORDINGS.items()
+}

@@ -1,4 +1,5 @@
 from collections import Counter
+from importlib.resources import files
 from itertools import combinations, pairwise
 
 import pyarrow as pa
@@ -57,6 +58,17 @@ def test_reworded_buried_and_multiple_licences_are_found(spark):
     )
 
 
+@pytest.mark.parametrize(
+    "name", "Apache-2.0 MPL-2.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 CC0-1.0 CC-BY-SA-4.0".split()
+)
+def test_the_body_of_a_long_licence_is_found_without_its_notice(name):
+    text = (files("cuadre.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+    body = text.partition("END OF TERMS")[0].partition("Exhibit A - ")[0]
+    [found] = TemplateIndex(LICENSE_TEMPLATES, 0.8).scan(pa.array([f"{prose(1)} {body}"]))
+    assert [match.license for match in found] == [name]
+    assert found[0].dice > 0.95 and found[0].n_words > 1000
+
+
 def test_a_template_without_a_bigram_is_refused():
     with pytest.raises(ValueError):
         TemplateIndex({"short": ["free"]}, 0.8)
