@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _MIT = """
@@ -113,6 +114,20 @@ def _full_texts(key: str) -> list[str]:
     return [text, terms + end] if appendix.strip() else [text]
 
 
+def _renamed(key: str, name: str, new_name: str) -> list[str]:
+    return [re.sub(name, new_name, text, flags=re.IGNORECASE) for text in _full_texts(key)]
+
+
+# These share most of their text with a licence on file, and would be taken for it. Where their own
+# text is not on file, that relative's text under their own name tells them apart.
+_NEAR_TEXTS = {
+    "AGPL-3.0": _renamed("GPL-3.0", r"GNU\s+General", "GNU Affero General"),
+    **{
+        f"CC-{short}-4.0": _renamed("CC-BY-SA-4.0", "Attribution-ShareAlike", full)
+        for short, full in _COMMONS_CONDITIONS.items()
+    },
+}
+
 _SHORT_WORDINGS = {
     "MIT": [_MIT, *_notices("the MIT License")],
     "ISC": [_ISC, *_notices("the ISC License")],
@@ -136,5 +151,6 @@ _SHORT_WORDINGS = {
 }
 
 LICENSE_TEMPLATES: dict[str, list[str]] = {
-    key: [*wordings, *_full_texts(key)] for key, wordings in _SHORT_WORDINGS.items()
+    key: [*wordings, *(_full_texts(key) or _NEAR_TEXTS.get(key, []))]
+    for key, wordings in _SHORT_WORDINGS.items()
 }

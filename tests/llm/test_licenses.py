@@ -69,6 +69,22 @@ def test_the_body_of_a_long_licence_is_found_without_its_notice(name):
     assert found[0].dice > 0.95 and found[0].n_words > 1000
 
 
+@pytest.mark.parametrize(
+    "name, relative, old, new",
+    [
+        ("AGPL-3.0", "GPL-3.0", "GNU General", "GNU Affero General"),
+        ("CC-BY-4.0", "CC-BY-SA-4.0", "-ShareAlike", ""),
+        ("CC-BY-NC-4.0", "CC-BY-SA-4.0", "ShareAlike", "NonCommercial"),
+    ],
+)
+def test_a_licence_is_not_taken_for_a_relative_with_much_the_same_text(name, relative, old, new):
+    text = (files("cuadre.llm") / "license_texts" / f"{relative}.txt").read_text(encoding="utf-8")
+    # This licence text is made up for the test: the relative's, renamed and with one part replaced.
+    body = f"{text[:8000]} {prose(1)} {text[8600:]}".replace(old, new)
+    [found] = TemplateIndex(LICENSE_TEMPLATES, 0.8).scan(pa.array([body]))
+    assert [match.license for match in found] == [name]
+
+
 def test_a_template_without_a_bigram_is_refused():
     with pytest.raises(ValueError):
         TemplateIndex({"short": ["free"]}, 0.8)
