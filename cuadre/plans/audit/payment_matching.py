@@ -1,14 +1,15 @@
 """Assigning bank payments that cite no invoice to the invoices that they most likely settle.
 
 Payments and invoices are never paired within an account. They are sorted into one sequence and
-read off against each other, so an account of any size costs a sort.
+read off against each other, so an account of any size costs a sort. An invoice could be paid in
+many ways, so nearly all offers of an amount that nobody paid are dropped where they are made.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import MONEY, MONEY_TOTAL, or_zero
@@ -35,6 +36,9 @@ _INVOICE = ["kind", "invoice_id"]
 _OFFER = ["kind", "method", "offer"]
 _ALLOCATION = ["payment", *ACCOUNT, "invoice_id", "allocated", "method"]
 
+_MARK_WORDS = 32
+_INVOICES_PER_BLOCK = 1024
+
 
 def open_invoices(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """Dated invoices of a known account, with what is ``owed`` after the payments citing them."""
@@ -66,7 +70,9 @@ def uncited_payments(books: Books) -> DataFrame:
     ).where(F.col("funds") > 0)
 
 
-def _offered(invoices: DataFrame, method: str, part: Column, *name: Column | str) -> DataFrame:
+def _offered(
+    invoices: DataFrame, method: Column | str, part: Column, *name: Column | str
+) -> DataFrame:
     """Each invoice's ``part`` in an offer. An offer is the invoices that share its ``name``."""
     return invoices.select(
         *ACCOUNT,
@@ -79,33 +85,102 @@ def _offered(invoices: DataFrame, method: str, part: Column, *name: Column | str
     ).where((F.col("part") > 0) & (F.col("part") <= F.col("owed")))
 
 
+def _mark(funds: Column) -> tuple[Column, Column]:
+    """The word and the bit in it that stand for an amount."""
+    hashed = F.xxhash64(funds.try_cast(MONEY))
+    word = F.pmod(F.shiftright(hashed, 6), _MARK_WORDS).cast("int")
+    return word, F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+
+
+def _paid_amounts(payments: DataFrame) -> DataFrame:
+    """The ``marks`` of the amounts paid on each account, in a fixed number of bits."""
+    word, bit = _mark(F.col("funds"))
+    marked = payments.select(*ACCOUNT, word.alias("word"), bit.alias("bit"))
+    words = ", ".join(f"bit_or(IF(word = {nth}, bit, 0))" for nth in range(_MARK_WORDS))
+    return marked.groupBy(ACCOUNT).agg(F.expr(f"array({words}) AS marks"))
+
+
+def _is_marked(funds: Column) -> Column:
+    """True for every amount that was paid, and for those that only share a mark with one."""
+    word, bit = _mark(funds)
+    return F.col("marks")[word].bitwiseAND(bit) != 0
+
+
 def _exact_offers(invoices: DataFrame) -> DataFrame:
     return _offered(invoices, "same_amount", F.col("owed"), "invoice_id")
 
 
-def _other_offers(invoices: DataFrame, most_parts: int, fee_rate: Decimal) -> DataFrame:
+def _other_offers(
+    invoices: DataFrame, payments: DataFrame, most_parts: int, fee_rate: Decimal
+) -> DataFrame:
     """A month's invoices, some that follow one another, one less a fee, or an instalment of one."""
-    owed, amount, parts = F.col("owed"), F.col("amount"), F.col("parts")
-    numbered = Sequences.of(invoices, ACCOUNT, "day", "invoice_id")
-    split = (
-        numbered.with_earlier(place=Earlier.count())
-        .rows.withColumn("parts", F.explode(F.sequence(F.lit(1), F.lit(most_parts))))
-        .where(parts > 1)
-        .withColumn("nth", F.explode(F.sequence(F.lit(1), parts)))
+    owed, amount, place = F.col("owed"), F.col("amount"), F.col("place")
+    splits = [(parts, nth) for parts in range(2, most_parts + 1) for nth in range(1, parts + 1)]
+
+    def way(method: str, funds: Column, *name: Column | int) -> Column:
+        numbers = F.array(*map(F.lit, name)).cast("array<bigint>").alias("numbers")
+        return F.struct(F.lit(method).alias("way"), funds.cast(MONEY_TOTAL).alias("funds"), numbers)
+
+    ways = [way("less_fee", (owed * (1 - fee_rate)).cast(MONEY))]
+    for parts, nth in splits:
+        # The last instalment takes up what rounding the others down to cents left over.
+        each = F.floor(amount / parts, 2).cast(MONEY)
+        instalment = each if nth < parts else (amount - each * (parts - 1)).cast(MONEY)
+        ways.append(way("instalment", instalment, parts, nth))
+        ways.append(way("several_invoices", F.col(f"run_{parts}_{nth}"), parts, place - nth))
+    likely = (
+        _with_runs(invoices, payments, splits)
+        .select("*", F.inline(F.array(*ways)))
+        .where(_is_marked(F.col("funds")))
     )
-    # The last instalment takes up what rounding the others down to cents left over.
-    each = F.floor(amount / parts, 2).cast(MONEY)
-    instalment = F.when(F.col("nth") < parts, each).otherwise(amount - each * (parts - 1))
+    in_run = F.col("way") == "several_invoices"
+    whose = F.when(in_run, F.concat_ws("/", *ACCOUNT)).otherwise(F.col("invoice_id").cast("string"))
+    part, numbers = F.when(in_run, owed).otherwise(F.col("funds")), F.col("numbers")
     return stack(
         [
-            _offered(invoices, "whole_month", owed, *ACCOUNT, F.trunc("day", "month")),
-            _offered(split, "several_invoices", owed, *ACCOUNT, parts, F.expr("place - nth")),
-            _offered(invoices, "less_fee", owed * (1 - fee_rate), "invoice_id"),
-            _offered(split, "instalment", instalment, "invoice_id", parts, "nth"),
+            _offered(_of_paid_months(invoices, payments), "whole_month", owed, *ACCOUNT, "month"),
+            _offered(likely, F.col("way"), part, whose, numbers.cast("array<string>")),
         ]
     )
 
 
+def _of_paid_months(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """The invoices of each ``month`` whose total is the amount of a payment on their account."""
+    month, amount = [*ACCOUNT, "month"], [*ACCOUNT, "funds"]
+    dated = invoices.withColumn("month", F.trunc("day", "month"))
+    totals = dated.groupBy(month).agg(F.sum("owed").alias("funds"))
+    paid = skew_join(totals, payments.select(amount).distinct(), amount, "left_semi")
+    return skew_join(dated, paid.select(month), month, "left_semi")
+
+
+def _with_runs(
+    invoices: DataFrame, payments: DataFrame, splits: list[tuple[int, int]]
+) -> DataFrame:
+    """Add each invoice's ``place`` in its account, the account's ``marks``, and totals of runs.
+
+    ``run_<parts>_<nth>`` is owed on the ``parts`` invoices in a row of which this is the ``nth``.
+    Accounts are cut into blocks, and each block borrows the invoices that its runs reach.
+    """
+    reach = max((parts - 1 for parts, _ in splits), default=0)
+    size, block = max(_INVOICES_PER_BLOCK, reach + 1), [*ACCOUNT, "block"]
+    numbered = Sequences.of(invoices, ACCOUNT, "day", "invoice_id")
+    lent = numbered.with_earlier(place=Earlier.count()).rows.withColumn(
+        "block",
+        F.expr(f"explode(sequence((place - {reach}) DIV {size}, (place + {reach}) DIV {size}))"),
+    )
+    in_block = Window.partitionBy(block).orderBy("place")
+    totals = {
+        f"run_{parts}_{nth}": F.sum("owed").over(in_block.rowsBetween(1 - nth, parts - nth))
+        for parts, nth in splits
+    }
+    own = lent.withColumns(totals).where(f"block = place DIV {size}")
+
+    # With one row of marks per block, the join needs no further shuffle of the invoices.
+    marks = invoices.groupBy(ACCOUNT).count().join(_paid_amounts(payments), ACCOUNT)
+    marks = marks.withColumn("block", F.expr(f"explode(sequence(0L, (count - 1) DIV {size}))"))
+    return own.join(marks.drop("count"), block)
+
+
 def match_by_amount(parts: DataFrame, payments: DataFrame) -> DataFrame:
     """Give each payment the latest earlier offer of its very amount that no other has taken.
 
@@ -219,23 +294,34 @@ def allocate_payments(
     none is paid before its date.
     """
     payments = materialize(payments, "uncited-payments")
-    invoices = skew_join(invoices, payments.select(ACCOUNT).distinct(), ACCOUNT, "left_semi")
-    matches = []
-    for offers_of in (_exact_offers, lambda rest: _other_offers(rest, most_parts, fee_rate)):
-        invoices = materialize(invoices, "open-invoices")
-        matched = materialize(match_by_amount(offers_of(invoices), payments), "matched-by-amount")
-        matches.append(matched)
-        taken = matched.groupBy(_INVOICE).agg(
-            F.sum("allocated").alias("taken"), F.expr("bool_or(method = 'less_fee') AS closed")
-        )
-        invoices = (
-            invoices.join(taken, _INVOICE, "left")
-            .withColumn("owed", (F.col("owed") - or_zero("taken")).cast(MONEY))
-            .where("owed > 0 AND closed IS NOT TRUE")
-            .drop("taken", "closed")
-        )
-        payments = payments.join(matched.select("payment").distinct(), "payment", "left_anti")
-    return stack([*matches, match_oldest_first(invoices, payments)])
+    invoices = skew_join(invoices, _paid_amounts(payments), ACCOUNT, "inner")
+    invoices = invoices.withColumn("marked", _is_marked(F.col("owed"))).drop("marks")
+    invoices = materialize(invoices, "open-invoices")
+    offers = _exact_offers(invoices.where("marked"))
+    exact, invoices, payments = _settle(offers, invoices.drop("marked"), payments)
+
+    invoices = materialize(invoices, "open-invoices")
+    offers = _other_offers(invoices, payments, most_parts, fee_rate)
+    others, invoices, payments = _settle(offers, invoices, payments)
+    return stack([exact, others, match_oldest_first(invoices, payments)])
+
+
+def _settle(
+    offers: DataFrame, invoices: DataFrame, payments: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The allocations that the offers lead to, and the invoices and payments that remain."""
+    matched = materialize(match_by_amount(offers, payments), "matched-by-amount")
+    taken = matched.groupBy(_INVOICE).agg(
+        F.sum("allocated").alias("taken"), F.expr("bool_or(method = 'less_fee') AS closed")
+    )
+    invoices = (
+        invoices.join(taken, _INVOICE, "left")
+        .withColumn("owed", (F.col("owed") - or_zero("taken")).cast(MONEY))
+        .where("owed > 0 AND closed IS NOT TRUE")
+        .drop("taken", "closed")
+    )
+    payments = payments.join(matched.select("payment").distinct(), "payment", "left_anti")
+    return matched, invoices, materialize(payments, "unmatched-payments")
 
 
 def payment_auto_matching(

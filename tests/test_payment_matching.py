@@ -9,6 +9,7 @@ from cuadre.plans.audit import payment_matching
 from cuadre.plans.audit.bank_cover import ACCOUNT, all_invoices, with_kind
 from cuadre.sources.books import Books
 from tests.support.compare import in_order, rows_of
+from tests.support.work import shuffled_rows
 
 
 def oldest_first_by_hand(invoices, payments):
@@ -102,6 +103,31 @@ def test_equal_amounts_pair_off_and_sums_settle_several_invoices(spark, make_boo
     ]
 
 
+def test_runs_are_found_all_along_an_account_without_shuffling_unpaid_offers(spark, make_books):
+    amounts = random.Random(5).sample(range(10**6, 10**9), 3000)
+    runs = [range(0, 2), range(1021, 1025), range(2047, 2051), range(2997, 3000)]
+    invoice = {"idpuntoventa": 1, "nitprov": 5, "fechaprov": "2025-03-01"}
+    line = {
+        "idempresa": 1, "nit_contraparte": 5, "tipo_transaccion": "compra", "fecha": "2025-07-01"
+    }
+    books = make_books(
+        puntoventa=[{"idempresa": 1}],
+        compra=[{**invoice, "totalfact": amount} for amount in amounts],
+        extracto_bancario=[
+            {**line, "monto_percibido": sum(amounts[n] for n in run)} for run in runs
+        ],
+    )
+    with shuffled_rows(spark) as shuffled:
+        found = payment_matching.payment_auto_matching(spark, books)
+        found = rows_of(found, "payment_id", "invoice_id", "allocated", "method")
+    assert found == [
+        (payment, n + 1, amounts[n], "several_invoices")
+        for payment, run in enumerate(runs, start=1)
+        for n in run
+    ]
+    assert sum(shuffled) < 12 * len(amounts)
+
+
 def test_no_money_is_lost_and_no_invoice_is_overpaid(spark, awkward_books):
     books = Books.open(spark, awkward_books)
     paid, settled = Counter(), Counter()
