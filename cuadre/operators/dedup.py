@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import lookup, not_among
 
 
 def top_per_key(
@@ -56,4 +56,4 @@ def later_states(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
 
 def with_replaced(stored: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``later`` rows, and the stored ones whose key is not among them."""
-    return lookup(stored, later.select(*keys), keys, "left_anti").unionByName(later)
+    return not_among(stored, later.select(*keys), keys).unionByName(later)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
 
+# The most 64-bit words in a Bloom filter of keys, which bounds what is broadcast.
+_FILTER_WORDS = 1 << 19
+
 
 def lookup(
     rows: DataFrame,
@@ -43,6 +46,47 @@ def skew_join(
     return _join(rows, table, keys, how, match_nulls, mirror=True)
 
 
+def maybe_among(rows: DataFrame, table: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """All rows whose keys are in ``table``, and a few others, without shuffling ``rows``."""
+    probed, passes = _probed(rows, table, keys)
+    return probed.where(passes).drop("_filter_bits")
+
+
+def among(rows: DataFrame, table: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """A semi join to a much smaller stored table. Only the rows that may match are shuffled."""
+    return lookup(maybe_among(rows, table, keys), table, keys, "left_semi")
+
+
+def not_among(rows: DataFrame, table: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """The anti join that goes with ``among``. It reads ``rows`` twice instead of shuffling all."""
+    probed, passes = _probed(rows, table, keys)
+    doubtful = lookup(probed.where(passes), table, keys, "left_anti")
+    return probed.where(~passes).union(doubtful).drop("_filter_bits")
+
+
+def _probed(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str]
+) -> tuple[DataFrame, Column]:
+    """The rows beside their word of a Bloom filter of the table's keys, and whether they pass it.
+
+    No match fails the filter. With tens of millions of keys, ever more other rows pass it too.
+    """
+    keys = [keys] if isinstance(keys, str) else keys
+    # Equal values of different types hash differently, so such keys are widened or left out.
+    hashed = ["0"]
+    for key, *fields in zip(keys, rows.select(*keys).schema, table.select(*keys).schema):
+        if all(isinstance(field.dataType, IntegralType) for field in fields):
+            hashed.append(f"CAST({key} AS BIGINT)")
+        elif fields[0].dataType == fields[1].dataType:
+            hashed.append(key)
+    hashed = f"xxhash64({', '.join(hashed)})"
+    word = F.expr(f"pmod({hashed} >> 12, {_FILTER_WORDS})")
+    bits = F.expr(f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(({hashed} >> 6) & 63))")
+    words = table.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_filter_word"), "left")
+    return probed.drop("_filter_word"), F.zeroifnull("_filter_bits").bitwiseAND(bits) == bits
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile: int = 512) -> DataFrame:
     """An inner join for keys that may have very many rows on both sides.
 

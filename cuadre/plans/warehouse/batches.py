@@ -2,7 +2,7 @@
 
 The batch is compared with the source states that the last load kept. A dimension is derived again
 only if one of its sources changed, and a fact only for the source records that the changes
-reach. All other rows are carried over, and so are the keys of the rows that stay.
+reach. All other rows are carried over without a shuffle, and rows that stay keep their keys.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from cuadre.functions.dates import assumed_month, date_key
 from cuadre.functions.text import folded
 from cuadre.operators.constraints import Table
 from cuadre.operators.dedup import later_states, with_replaced
-from cuadre.operators.joins import lookup, stack
+from cuadre.operators.joins import among, lookup, maybe_among, not_among, stack
 from cuadre.plans.warehouse import dimensions, facts, model
 from cuadre.plans.warehouse.loads import SOURCE_TABLES, Load, in_database, summarize
 from cuadre.plans.warehouse.reload import reload_warehouse
@@ -93,7 +93,7 @@ class _Batch:
         counts = outcomes.agg(*map(F.count_if, _COUNTS)).first()
         if any(counts):
             replaced = stack(revision.old.select(table.key) for revision in revisions)
-            others = lookup(self._before[table], replaced, table.key, "left_anti")
+            others = not_among(self._before[table], replaced, table.key)
             self._load.store_table(
                 table, stack([others, *(revision.new for revision in revisions)])
             )
@@ -101,7 +101,9 @@ class _Batch:
 
     def _merge(self, offered: Books, name: str) -> tuple[DataFrame, int]:
         stored, key = self._former[name], record_key(name)
-        later = later_states(offered.latest(name).dropDuplicates(key), stored, key).drop("is_new")
+        rows = offered.latest(name)
+        known = maybe_among(stored, rows, key)
+        later = later_states(rows.dropDuplicates(key), known, key).drop("is_new")
         later, count = materialize_measured(later, "changed-rows", F.count("*"))
         if count:
             self._load.store_states(name, with_replaced(stored, later, key))
@@ -109,16 +111,16 @@ class _Batch:
 
     def _citing(self, rows: DataFrame, **columns: str) -> DataFrame:
         """The rows whose column holds the id of a changed record of the source named for it."""
-        return stack(
-            lookup(
-                rows, self._changed[source].select(record_key(source)).toDF(own), own, "left_semi"
-            )
+        citing = [
+            among(rows, self._changed[source].select(record_key(source)).toDF(own), own)
             for own, source in columns.items()
-        )
+            if source in self.sources
+        ]
+        return stack(citing) if citing else rows.limit(0)
 
     def _suppliers(self, books: Books) -> DataFrame:
         stored = self._before[model.SUPPLIER].withColumn("name_key", folded(F.col("razon_social")))
-        current = dimensions.distinct_suppliers(books.supplier_mentions)
+        current = materialize(dimensions.distinct_suppliers(books.supplier_mentions), "suppliers")
         return model.SUPPLIER.coerce(dimensions.SUPPLIER_KEY.extend(current, stored, stored))
 
     def _purchases(self) -> _Revision:
@@ -146,7 +148,8 @@ class _Batch:
         months = months.selectExpr("anio AS ano", "mes AS month")
         followups = self._books.followups
         dated = followups.withColumn("month", assumed_month(F.col("mes")))
-        redated = lookup(dated, months, ["ano", "month"], "left_semi").drop("month")
+        # At most twelve rows per calendar year, whatever the size of the books.
+        redated = lookup(dated, F.broadcast(months), ["ano", "month"], "left_semi").drop("month")
         edited = self._citing(followups, idsgto="seguimiento", idresponsable="persona")
         reached = materialize(edited.union(redated).distinct(), "reached-followups")
 
@@ -173,9 +176,7 @@ class _Batch:
         return _Revision(old, materialize(new, "new-facts"), ["id_registro_oltp"])
 
     def _stored(self, table: Table, keys: DataFrame) -> DataFrame:
-        return materialize(
-            lookup(self._before[table], keys, keys.columns, "left_semi"), "old-facts"
-        )
+        return materialize(among(self._before[table], keys, keys.columns), "old-facts")
 
 
 def apply_batch(books: Books, load: Load, database: str) -> dict[Table, tuple[int, int, int]]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,7 +47,7 @@ class Lake:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table's data and schema, and return the stored table."""
         (
-            rows.write.format(self.table_format)
+            self._writer(rows)
             .partitionBy(*partition_by)
             .options(overwriteSchema="true", partitionOverwriteMode="static")
             .save(self.path(name), mode="overwrite")
@@ -56,7 +56,7 @@ class Lake:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return the stored table."""
-        rows.write.format(self.table_format).save(self.path(name), mode="append")
+        self._writer(rows).save(self.path(name), mode="append")
         return self.read(name, rows.schema)
 
     def insert_missing(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -65,6 +65,14 @@ class Lake:
         missing = rows.dropDuplicates(keys).join(stored, keys, "left_anti")
         return self.append(name, missing.select(rows.columns))
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Loads keep earlier versions, so Parquet is packed tightly unless a codec has been set."""
+        writer = rows.write.format(self.table_format)
+        if self.table_format != "parquet":
+            return writer
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        return writer.option("compression", codec)
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""

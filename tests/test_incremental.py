@@ -17,6 +17,7 @@ from cuadre.streaming import ingest
 from cuadre.streaming.repair import quarantine_repair
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_as_stated, rows_of
+from tests.support.work import shuffled_rows
 
 TABLES = model.DIMENSIONS + model.FACTS
 
@@ -135,6 +136,30 @@ def test_edits_move_and_remove_facts_and_redefined_views_show_them(spark, make_b
     assert rows_of(elsewhere, "proveedor") == [("SOL",)] * 3
 
 
+@pytest.fixture
+def many_then_few(make_books, configure):
+    """10,000 purchases, and then an edit and a new one that count as too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    purchase = {
+        "idpuntoventa": 1, "nitprov": 5, "razonsocialprov": "Sol", "fechaprov": "2026-07-01",
+        "totalfact": 1,
+    }
+    edit = purchase | {"totalfact": 3, "updated_at": "2026-08-01"}
+    return (
+        make_books(empresa=[{}], puntoventa=[{"idempresa": 1}], compra=[purchase] * 10_000),
+        make_books(compra=[edit, edit | {"idcompra": 10_001}]),
+    )
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_warehouse(spark, many_then_few, lake):
+    warehouse_apply_batch(spark, many_then_few[0], lake.root, "grown")
+    with shuffled_rows(spark) as shuffled:
+        report = warehouse_apply_batch(spark, many_then_few[1], lake.root, "grown")
+    counts = ["row_count", "amount", "inserted", "deleted", "updated"]
+    assert rows_of(report.where("name = 'fact_compras'"), *counts) == [(10_001, 10_005, 1, 0, 1)]
+    assert sum(shuffled) < 1000
+
+
 def test_repaired_messages_are_released_once_and_the_rest_stay(
     spark, make_books, lake, monkeypatch
 ):

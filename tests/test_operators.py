@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import MONEY
-from cuadre.operators import constraints
+from cuadre.operators import constraints, joins
 from cuadre.operators.constraints import Field, Table
 from cuadre.operators.dedup import current_rows
 from cuadre.operators.joins import lookup, skew_join, with_default_row
@@ -127,3 +127,15 @@ def test_each_kind_of_violation_is_reported(spark):
         [("id", "repeated", "1")],
         [("parent_id", "orphan", "9")] * 2,
     ]
+
+
+@pytest.mark.parametrize("words", [1, 1 << 19], ids=["full filter", "sparse filter"])
+def test_filtered_joins_equal_plain_ones(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+    keys = [(n, name) for n in (None, *range(-50, 50)) for name in ("a", None)]
+    rows = spark.createDataFrame(keys * 2, "id int, name string")
+    table = spark.createDataFrame(keys[::3] * 2, "id bigint, name string")
+    for join, how in ((joins.among, "left_semi"), (joins.not_among, "left_anti")):
+        expected = rows_of(lookup(rows, table, rows.columns, how))
+        assert rows_of(join(rows, table, rows.columns)) == expected
+    assert set(rows_of(joins.maybe_among(rows, table, rows.columns))) >= set(keys[::3])
