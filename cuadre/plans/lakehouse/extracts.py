@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.operators.dedup import later_states, with_replaced
-from cuadre.operators.joins import lookup, stack
+from cuadre.operators.joins import among, lookup, maybe_among, stack
 from cuadre.plans.lakehouse import gold, silver
 from cuadre.plans.lakehouse.bronze import BRONZE_TABLES, batch_digest, batch_note
 from cuadre.plans.lakehouse.refresh import ALL_TABLES, refresh_lakehouse, table_totals
@@ -62,8 +62,8 @@ def _merge_silver(
     books: Books, changes: StagedChanges, table: silver.SilverTable, stored: DataFrame
 ) -> tuple[DataFrame, DataFrame, int] | None:
     """The table's next version, the ids that changed, and how many are new. None if none did."""
-    key = record_key(table.source)
-    later = later_states(table.clean(books.raw(table.source)), stored, key)
+    key, offered = record_key(table.source), books.raw(table.source)
+    later = later_states(table.clean(offered), maybe_among(stored, offered, key), key)
     counts = F.struct(F.count("*"), F.count_if("is_new"))
     later, (count, added) = materialize_measured(later, "later-states", counts)
     if not count:
@@ -76,11 +76,13 @@ def _regroup(
     lake: Lake, changes: StagedChanges, before: Silver, after: Silver, touched: Silver, name: str
 ) -> tuple[int, int]:
     summary = gold.SUMMARIES[name]
+    # The rows that are added up come from the first source, and cite the ids of any other.
+    summed = summary.sources[0]
     moved = [
-        lookup(summary.rows(version), touched[table], touched[table].columns, "left_semi")
+        summary.rows(version | {summed: among(version[summed], ids, ids.columns)})
         for version in (before, after)
-        for table in summary.sources
-        if table in touched
+        for table, ids in touched.items()
+        if table in summary.sources
     ]
     if not moved:
         return 0, 0
@@ -90,7 +92,7 @@ def _regroup(
         return lookup(rows, groups, summary.keys, how, match_nulls=True)
 
     stored = lake.read(name)
-    fresh = summary.totals(affected(summary.rows(after)))
+    fresh = affected(summary.totals(maybe_among(summary.rows(after), groups, summary.keys)))
     fresh, remaining = materialize_measured(fresh, "regrouped", F.count("*"))
     changes.replace(name, affected(stored, "left_anti").unionByName(fresh))
     either = groups.count()

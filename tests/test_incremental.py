@@ -160,6 +160,17 @@ def test_a_small_batch_does_not_shuffle_the_stored_warehouse(spark, many_then_fe
     assert sum(shuffled) < 1000
 
 
+def test_a_small_extract_does_not_shuffle_the_stored_lakehouse(spark, many_then_few, lake):
+    lakehouse_apply_extract(spark, many_then_few[0], lake.root)
+    with shuffled_rows(spark) as shuffled:
+        report = lakehouse_apply_extract(spark, many_then_few[1], lake.root)
+    purchases = report.where("name LIKE 'compras%'")
+    assert rows_of(purchases, "layer", "row_count", "amount", "keys_added") == [
+        ("gold", 1, 10_005, 0), ("silver", 10_001, 10_005, 1),
+    ]
+    assert sum(shuffled) < 1000
+
+
 def test_repaired_messages_are_released_once_and_the_rest_stay(
     spark, make_books, lake, monkeypatch
 ):
