@@ -72,12 +72,8 @@ def train_language_model(
     examples = store(_with_ngrams(drawn, longest_ngram), "language-examples")
     chosen = examples.where(F.col("place") <= landmarks // len(languages)).toArrow()
     basis = _packed_rows(chosen.sort_by([("lang", "ascending"), ("place", "ascending")])["ngrams"])
-    gram, targets = np.hsplit(_normal_equations(examples, basis, languages), [len(basis)])
+    weights = _fit_weights(examples, basis, languages, ridge)
     release(examples)
-
-    coefficients = np.linalg.lstsq(gram + ridge * presence_kernel(basis, basis), targets)[0]
-    scaled = (coefficients / _norms(basis)[:, None]).astype(np.float32)
-    weights = np.vstack([block.T @ scaled for block in _column_blocks(basis)])
     return LanguageModel(languages, weights, longest_ngram)
 
 
@@ -145,8 +141,13 @@ def _with_ngrams(examples: DataFrame, longest_ngram: int) -> DataFrame:
     return examples.mapInArrow(describe, "lang string, place int, ngrams binary")
 
 
-def _normal_equations(examples: DataFrame, basis: np.ndarray, languages: list[str]) -> np.ndarray:
-    """KᵀK beside KᵀY, for the examples' kernel K with the landmarks and 0/1 labels Y."""
+def _fit_weights(
+    examples: DataFrame, basis: np.ndarray, languages: list[str], ridge: float
+) -> np.ndarray:
+    """Solve the normal equations in a task, so that only the weights are collected.
+
+    They are KᵀK beside KᵀY, for the examples' kernel K with the landmarks and 0/1 labels Y.
+    """
     landmarks = examples.sparkSession.sparkContext.broadcast(basis)
     shape = (len(basis), len(basis) + len(languages))
 
@@ -158,8 +159,20 @@ def _normal_equations(examples: DataFrame, basis: np.ndarray, languages: list[st
             total += kernel.T @ np.hstack([kernel, np.eye(len(languages))[labels]])
         yield pa.record_batch({"sums": [total.tobytes()]})
 
-    parts = examples.repartition(_TRAINING_TASKS).mapInArrow(add_up, "sums binary").collect()
-    return sum(np.frombuffer(part.sums).reshape(shape) for part in parts)
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        basis, parts = landmarks.value, pa.Table.from_batches(batches).sort_by("task")
+        total = sum(np.frombuffer(part.as_py()).reshape(shape) for part in parts["sums"])
+        gram, targets = np.hsplit(total, [len(basis)])
+        coefficients = np.linalg.lstsq(gram + ridge * presence_kernel(basis, basis), targets)[0]
+        scaled = (coefficients / _norms(basis)[:, None]).astype(np.float32)
+        weights = np.vstack([block.T @ scaled for block in _column_blocks(basis)])
+        yield pa.record_batch({"weights": [weights.tobytes()]})
+
+    parts = examples.repartition(_TRAINING_TASKS).mapInArrow(add_up, "sums binary")
+    parts = parts.withColumn("task", F.spark_partition_id()).repartition(1)
+    (solved,) = parts.mapInArrow(solve, "weights binary").collect()
+    landmarks.destroy()
+    return np.frombuffer(solved.weights, np.float32).reshape(_FEATURES, len(languages)).copy()
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:

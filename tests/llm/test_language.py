@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,19 @@ def test_mixed_and_unwanted_texts_are_rejected(spark, model):
     assert rows_of(keep_identified(docs, model, languages=["bb"]), "doc_id") == [(1,)]
 
 
+def test_training_does_not_collect_the_normal_equations(spark):
+    rows = [(n, speak(lang, n), lang) for n, lang in enumerate(list(SYLLABLES) * 200)]
+    docs = documents(spark, rows)
+    tracemalloc.start()
+    try:
+        trained = train_language_model(docs, landmarks=512)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert identify_language(docs, trained).where("lang != lang_pred").count() == 0
+    assert peak < 10 << 20
+
+
 def test_an_empty_table_teaches_nothing_and_stays_empty(spark, model):
     ignorant = train_language_model(documents(spark, []))
     found = identify_language(documents(spark, [(1, "some text")]), ignorant)
