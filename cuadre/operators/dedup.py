@@ -54,6 +54,11 @@ def later_states(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     return matched.where(F.col("is_new") | supersedes).drop("_known")
 
 
-def with_replaced(stored: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``later`` rows, and the stored ones whose key is not among them."""
-    return not_among(stored, later.select(*keys), keys).unionByName(later)
+def with_replaced(
+    stored: DataFrame, later: DataFrame, keys: Sequence[str], candidates: DataFrame | None = None
+) -> DataFrame:
+    """The ``later`` rows, and the stored ones whose key is not among them.
+
+    ``candidates`` saves a read of ``stored``, as in ``among``.
+    """
+    return not_among(stored, later.select(*keys), keys, candidates).unionByName(later)

@@ -52,16 +52,33 @@ def maybe_among(rows: DataFrame, table: DataFrame, keys: str | Sequence[str]) ->
     return probed.where(passes).drop("_filter_bits")
 
 
-def among(rows: DataFrame, table: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """A semi join to a much smaller stored table. Only the rows that may match are shuffled."""
-    return lookup(maybe_among(rows, table, keys), table, keys, "left_semi")
+def among(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    candidates: DataFrame | None = None,
+) -> DataFrame:
+    """A semi join to a much smaller stored table. Only the rows that may match are shuffled.
+
+    A caller that has stored those can pass them as ``candidates``, which saves reading ``rows``.
+    They must be what ``maybe_among`` gave for this table, or for one that holds all its keys.
+    """
+    if candidates is None:
+        candidates = maybe_among(rows, table, keys)
+    return lookup(candidates, table, keys, "left_semi")
 
 
-def not_among(rows: DataFrame, table: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """The anti join that goes with ``among``. It reads ``rows`` twice instead of shuffling all."""
+def not_among(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    candidates: DataFrame | None = None,
+) -> DataFrame:
+    """The anti join that goes with ``among``. Without ``candidates`` it reads ``rows`` twice."""
     probed, passes = _probed(rows, table, keys)
-    doubtful = lookup(probed.where(passes), table, keys, "left_anti")
-    return probed.where(~passes).union(doubtful).drop("_filter_bits")
+    doubtful = maybe_among(rows if candidates is None else candidates, table, keys)
+    cleared = probed.where(~passes).drop("_filter_bits")
+    return cleared.union(lookup(doubtful, table, keys, "left_anti"))
 
 
 def _probed(

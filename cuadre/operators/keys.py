@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.operators.joins import among, lookup
+from cuadre.operators.joins import lookup, maybe_among
 from cuadre.sources.scratch import materialize
 
 
@@ -37,7 +37,7 @@ class SurrogateKey:
         known = known.select(*keys, F.col(self.name).alias("_known"))
         matched = lookup(rows, known, keys, match_nulls=True).withColumn("_hash", self._hash())
         used = taken.select(self._high_bits(F.col(self.name)).alias("_hash"), self.name)
-        used = among(used, rows.select(self._hash().alias("_hash")), "_hash")
+        used = maybe_among(used, rows.select(self._hash().alias("_hash")), "_hash")
         highest = used.groupBy("_hash").agg(F.max(self.name).alias("_highest"))
         newcomers = Window.partitionBy("_hash").orderBy(F.isnotnull("_known"), *keys)
         fresh = F.coalesce("_highest", F.col("_hash") - 1) + F.row_number().over(newcomers)

@@ -1,8 +1,8 @@
 """Applying a batch of new and edited source rows to the stored warehouse.
 
 The batch is compared with the source states that the last load kept. A dimension is derived again
-only if one of its sources changed, and a fact only for the source records that the changes
-reach. All other rows are carried over without a shuffle, and rows that stay keep their keys.
+only if one of its sources changed, and suppliers and facts only as far as the changes reach. All
+other rows are carried over without a shuffle, and rows that stay keep their keys.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from cuadre.plans.warehouse import dimensions, facts, model
 from cuadre.plans.warehouse.loads import SOURCE_TABLES, Load, in_database, summarize
 from cuadre.plans.warehouse.reload import reload_warehouse
 from cuadre.plans.warehouse.staging import DIMENSION_BUILDERS
-from cuadre.session import run_together
+from cuadre.session import return_freed_memory, run_together
 from cuadre.sources.books import Books, Source
 from cuadre.sources.lake import Lake
 from cuadre.sources.schemas import record_key
@@ -44,10 +44,19 @@ _SOURCES = {
 _COUNTS = ("inserted", "deleted", "updated")
 
 
+@dataclass(frozen=True)
+class _Change:
+    """The stored states of a source that a batch supersedes, and the states that it brings."""
+
+    old: DataFrame
+    new: DataFrame
+
+
 @dataclass(frozen=True)
 class _Revision:
-    """Stored fact rows that a batch reaches, the rows to replace them, and what identifies one."""
+    """Fact rows that a batch leaves alone, replaces and puts in, and what identifies one."""
 
+    kept: DataFrame
     old: DataFrame
     new: DataFrame
     identity: list[str]
@@ -70,13 +79,12 @@ class _Batch:
     def __init__(self, offered: Books, load: Load):
         self._load = load
         self._before = {table: load.table(table) for table in _SOURCES}
-        self._former = {name: load.states(name) for name in SOURCE_TABLES}
         merged = run_together(
             load.lake.spark, {name: partial(self._merge, offered, name) for name in SOURCE_TABLES}
         )
-        self._changed = {name: rows for name, (rows, _) in merged.items()}
+        self._changes = {name: change for name, change in merged.items() if change}
         self._books = Books.of_latest({name: load.states(name) for name in SOURCE_TABLES})
-        self.sources = {name for name, (_, count) in merged.items() if count}
+        self.sources = set(self._changes)
 
     def update_dimension(self, table: Table) -> None:
         build = self._suppliers if table == model.SUPPLIER else DIMENSION_BUILDERS[table]
@@ -92,53 +100,75 @@ class _Batch:
         outcomes = stack(revision.outcomes() for revision in revisions)
         counts = outcomes.agg(*map(F.count_if, _COUNTS)).first()
         if any(counts):
-            replaced = stack(revision.old.select(table.key) for revision in revisions)
-            others = not_among(self._before[table], replaced, table.key)
-            self._load.store_table(
-                table, stack([others, *(revision.new for revision in revisions)])
-            )
+            parts = (rows for revision in revisions for rows in (revision.kept, revision.new))
+            self._load.store_table(table, stack(parts))
         return counts
 
-    def _merge(self, offered: Books, name: str) -> tuple[DataFrame, int]:
-        stored, key = self._former[name], record_key(name)
+    def _merge(self, offered: Books, name: str) -> _Change | None:
+        """Store a source's next states and say what changed. None if nothing did."""
+        stored, key = self._load.states(name), record_key(name)
         rows = offered.latest(name)
-        known = maybe_among(stored, rows, key)
-        later = later_states(rows.dropDuplicates(key), known, key).drop("is_new")
+        rows, count = materialize_measured(rows.dropDuplicates(key), "offered-rows", F.count("*"))
+        if not count:
+            return None
+        known = materialize(maybe_among(stored, rows, key), "known-rows")
+        later = later_states(rows, known, key).drop("is_new")
         later, count = materialize_measured(later, "changed-rows", F.count("*"))
-        if count:
-            self._load.store_states(name, with_replaced(stored, later, key))
-        return later if count else later.limit(0), count
+        if not count:
+            return None
+        self._load.store_states(name, with_replaced(stored, later, key, known))
+        return _Change(among(stored, later.select(key), key, known), later)
+
+    def _citing(self, name: str, **columns: str) -> DataFrame:
+        """A source's changed records, and those whose column cites a changed record of another.
 
-    def _citing(self, rows: DataFrame, **columns: str) -> DataFrame:
-        """The rows whose column holds the id of a changed record of the source named for it."""
+        ``columns`` names the source that each column cites. A record may come more than once.
+        """
+        rows = self._books.latest(name)
         citing = [
-            among(rows, self._changed[source].select(record_key(source)).toDF(own), own)
+            among(rows, self._changes[source].new.select(record_key(source)).toDF(own), own)
             for own, source in columns.items()
             if source in self.sources
         ]
+        if name in self.sources:
+            citing.append(self._changes[name].new.dropna(subset=record_key(name)))
         return stack(citing) if citing else rows.limit(0)
 
     def _suppliers(self, books: Books) -> DataFrame:
-        stored = self._before[model.SUPPLIER].withColumn("name_key", folded(F.col("razon_social")))
-        current = materialize(dimensions.distinct_suppliers(books.supplier_mentions), "suppliers")
-        return model.SUPPLIER.coerce(dimensions.SUPPLIER_KEY.extend(current, stored, stored))
+        """Only a tax id that a changed invoice has or had can gain, lose or respell a supplier."""
+        stored = self._before[model.SUPPLIER]
+        changes = [self._changes[name] for name in sorted(_SOURCES[model.SUPPLIER] & self.sources)]
+        cited = stack(rows.select("nitprov") for own in changes for rows in (own.old, own.new))
+        cited = materialize(cited.distinct(), "reached-tax-ids")
+        keys = cited.toDF("nit_proveedor")
+
+        mentions = maybe_among(books.supplier_mentions, cited, "nitprov")
+        new = lookup(dimensions.distinct_suppliers(mentions), keys, "nit_proveedor", "left_semi")
+        kept, old = _split(stored, keys)
+        old = old.withColumn("name_key", folded(F.col("razon_social")))
+        new = dimensions.SUPPLIER_KEY.extend(materialize(new, "suppliers"), old, stored)
+        return kept.union(model.SUPPLIER.coerce(new))
 
     def _purchases(self) -> _Revision:
-        reached = self._citing(self._books.purchases, idcompra="compra", idpuntoventa="puntoventa")
-        reached = materialize(reached.distinct(), "reached-purchases")
+        reached = self._citing("compra", idpuntoventa="puntoventa")
+        if "puntoventa" in self.sources:
+            reached = materialize(reached.distinct(), "reached-purchases")
         books = self._books.replacing(purchases=reached)
         new = facts.purchases(books, self._load.table(model.SUPPLIER))
-        old = self._stored(model.PURCHASES, reached.selectExpr("idcompra AS id_compra_oltp"))
-        return _Revision(old, new, ["id_compra_oltp"])
+        ids = reached.selectExpr("idcompra AS id_compra_oltp")
+        kept, old = _split(self._before[model.PURCHASES], ids)
+        return _Revision(kept, old, new, ["id_compra_oltp"])
 
     def _payments(self) -> _Revision:
-        reached = self._changed["bancarizacion_detalle"]
         if "catalogo" in self.sources:
             reached = self._books.payments
+        else:
+            reached = self._changes["bancarizacion_detalle"].new
         new = facts.loadable_payments(self._books.replacing(payments=reached))
-        old = self._stored(model.BANK_PAYMENTS, reached.selectExpr("iddetalle AS id_detalle_oltp"))
-        new = facts.PAYMENT_KEY.extend(new, old, self._before[model.BANK_PAYMENTS])
-        return _Revision(old, materialize(new, "new-facts"), list(facts.PAYMENT_KEY.natural_key))
+        stored = self._before[model.BANK_PAYMENTS]
+        kept, old = _split(stored, reached.selectExpr("iddetalle AS id_detalle_oltp"))
+        new = materialize(facts.PAYMENT_KEY.extend(new, old, stored), "new-facts")
+        return _Revision(kept, old, new, list(facts.PAYMENT_KEY.natural_key))
 
     def _followups(self) -> _Revision:
         """Besides edited ones, a follow-up changes with its person, or its month's first day."""
@@ -146,37 +176,40 @@ class _Batch:
         both = stack([days, self._before[model.CALENDAR]]).where(F.dayofmonth("fecha") == 1)
         months = both.groupBy("anio", "mes").count().where("count = 1")
         months = months.selectExpr("anio AS ano", "mes AS month")
-        followups = self._books.followups
-        dated = followups.withColumn("month", assumed_month(F.col("mes")))
+        dated = self._books.followups.withColumn("month", assumed_month(F.col("mes")))
         # At most twelve rows per calendar year, whatever the size of the books.
         redated = lookup(dated, F.broadcast(months), ["ano", "month"], "left_semi").drop("month")
-        edited = self._citing(followups, idsgto="seguimiento", idresponsable="persona")
+        edited = self._citing("seguimiento", idresponsable="persona")
         reached = materialize(edited.union(redated).distinct(), "reached-followups")
 
         new = facts.monthly_control(self._books.replacing(followups=reached), days)
-        old = self._stored(model.FISCAL_CONTROL, reached.selectExpr("idsgto AS id_registro_oltp"))
-        old = old.where("id_fact_control >= 0")
-        new = facts.CONTROL_KEY.extend(new, old, self._before[model.FISCAL_CONTROL])
-        return _Revision(old, materialize(new, "new-facts"), ["id_registro_oltp"])
+        stored = self._before[model.FISCAL_CONTROL].where("id_fact_control >= 0")
+        kept, old = _split(stored, reached.selectExpr("idsgto AS id_registro_oltp"))
+        new = facts.CONTROL_KEY.extend(new, old, stored)
+        return _Revision(kept, old, materialize(new, "new-facts"), ["id_registro_oltp"])
 
     def _sales_days(self) -> _Revision:
         """A day is added up again if a sale enters or leaves it, or changes company or person."""
-        either = stack([self._books.sales, self._former["ventaestandar"]])
-        reached = self._citing(
-            either, idventa="ventaestandar", idpuntoventa="puntoventa", idresponsable="persona"
-        )
+        reached = self._citing("ventaestandar", idpuntoventa="puntoventa", idresponsable="persona")
+        if "ventaestandar" in self.sources:
+            reached = reached.union(self._changes["ventaestandar"].old)
         days = materialize(reached.select("fechacliente").distinct(), "reached-days")
         sales = lookup(self._books.sales, days, "fechacliente", "left_semi")
 
         new = facts.daily_sales_control(self._books.replacing(sales=sales))
-        keys = days.select(date_key("fechacliente").alias("id_fecha"))
-        old = self._stored(model.FISCAL_CONTROL, keys).where("id_fact_control < 0")
-        known, taken = map(facts.with_complemented_key, [old, self._before[model.FISCAL_CONTROL]])
+        new = materialize(new, "sales-days")
+        stored = self._before[model.FISCAL_CONTROL].where("id_fact_control < 0")
+        kept, old = _split(stored, days.select(date_key("fechacliente").alias("id_fecha")))
+        known, taken = map(facts.with_complemented_key, [old, stored])
         new = facts.with_complemented_key(facts.CONTROL_KEY.extend(new, known, taken))
-        return _Revision(old, materialize(new, "new-facts"), ["id_registro_oltp"])
+        return _Revision(kept, old, materialize(new, "new-facts"), ["id_registro_oltp"])
+
 
-    def _stored(self, table: Table, keys: DataFrame) -> DataFrame:
-        return materialize(among(self._before[table], keys, keys.columns), "old-facts")
+def _split(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that hold none of the keys, and those that hold one."""
+    candidates = materialize(maybe_among(stored, keys, keys.columns), "old-rows")
+    kept = not_among(stored, keys, keys.columns, candidates)
+    return kept, among(stored, keys, keys.columns, candidates)
 
 
 def apply_batch(books: Books, load: Load, database: str) -> dict[Table, tuple[int, int, int]]:
@@ -185,6 +218,7 @@ def apply_batch(books: Books, load: Load, database: str) -> dict[Table, tuple[in
     affected = [table for table, sources in _SOURCES.items() if sources & batch.sources]
     steps = {table: partial(batch.update_dimension, table) for table in model.DIMENSIONS}
     run_together(spark, {table: step for table, step in steps.items() if table in affected})
+    return_freed_memory(spark)
     steps = {table: partial(batch.update_fact, table) for table in model.FACTS}
     counts = run_together(
         spark, {table: step for table, step in steps.items() if table in affected}
@@ -203,16 +237,18 @@ def warehouse_apply_batch(
     deleted and updated. Where there is no warehouse yet, the batch starts one.
     """
     books, lake = Books.open(spark, source), Lake.at(spark, target)
-    load = Load(lake)
+    load, tables = Load(lake), model.DIMENSIONS + model.FACTS
     if load.folders:
         counts = dict.fromkeys(model.FACTS, (0, 0, 0)) | apply_batch(books, load, database)
+        totals = summarize(in_database(spark, database, *tables))
     else:
-        reload_warehouse(books, lake, database)
+        summary = reload_warehouse(books, lake, database)
+        totals = summary.where(F.col("name").isin([table.name for table in tables]))
         counts = dict.fromkeys(model.FACTS, (F.col("row_count"), 0, 0))
     columns = {
         name: F.coalesce(*(F.when(F.col("name") == t.name, own[nth]) for t, own in counts.items()))
         for nth, name in enumerate(_COUNTS)
     }
-    totals = summarize(in_database(spark, database, *model.DIMENSIONS, *model.FACTS))
     totals = totals.withColumns({name: count.cast("bigint") for name, count in columns.items()})
+    return_freed_memory(spark)
     return materialize(totals, "warehouse-totals")

@@ -4,9 +4,18 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 
-@contextmanager
 def shuffled_rows(spark):
     """Yields a list that, after the block, holds the rows that each of its stages shuffled."""
+    return _per_stage(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def read_rows(spark):
+    """Yields a list that, after the block, holds the rows that each stage read from files."""
+    return _per_stage(spark, lambda stage: stage.inputRecords())
+
+
+@contextmanager
+def _per_stage(spark, measure):
     context, group, counts = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -17,5 +26,5 @@ def shuffled_rows(spark):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    counts.extend(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    counts.extend(measure(store.lastStageAttempt(stage)) for stage in stages)
     assert counts

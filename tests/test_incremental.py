@@ -17,7 +17,7 @@ from cuadre.streaming import ingest
 from cuadre.streaming.repair import quarantine_repair
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_as_stated, rows_of
-from tests.support.work import shuffled_rows
+from tests.support.work import read_rows, shuffled_rows
 
 TABLES = model.DIMENSIONS + model.FACTS
 
@@ -160,6 +160,42 @@ def test_a_small_batch_does_not_shuffle_the_stored_warehouse(spark, many_then_fe
     assert sum(shuffled) < 1000
 
 
+def test_a_batch_reads_a_stored_table_once_to_search_it_and_once_to_copy_it(
+    spark, many_then_few, lake
+):
+    warehouse_apply_batch(spark, many_then_few[0], lake.root, "scanned")
+    with read_rows(spark) as read:
+        warehouse_apply_batch(spark, many_then_few[1], lake.root, "scanned")
+    # The states and the fact twice each, and once more for calendar, suppliers and totals.
+    assert sum(read) // 10_000 == 7
+
+
+def test_a_batch_with_null_and_repeated_ids_and_a_moved_sale(spark, make_books, lake):
+    purchase = {"idpuntoventa": 1, "nitprov": 5, "razonsocialprov": "Sol", "totalfact": 1}
+    sale = {"idventa": 1, "fechacliente": "2026-07-05", "importetotal": 1}
+    first = make_books(
+        puntoventa=[{"idempresa": 1}],
+        compra=[purchase, purchase | {"nitprov": 6}, purchase | {"idcompra": None}],
+        compraestandar=[purchase | {"idcompraestandar": 1, "nitprov": n} for n in (7, 8)],
+        ventaestandar=[sale, sale | {"fechacliente": "2026-07-06"}, sale | {"idventa": 2}],
+    )
+    edit = purchase | {"idcompra": 2, "razonsocialprov": None, "updated_at": "2026-08-01"}
+    moved = sale | {"fechacliente": "2026-07-07"}
+    second = make_books(
+        compra=[edit, edit, purchase | {"idcompra": None, "nitprov": 9}],
+        compraestandar=[purchase | {"nitprov": None}],
+        ventaestandar=[moved, moved, sale | {"idventa": None, "fechacliente": "2026-07-08"}],
+    )
+    for books in (first, second, make_books()):
+        warehouse_apply_batch(spark, books, lake.root, "odd")
+    assert rows_of(spark.table("odd.d_proveedor"), "nit_proveedor") == [(5,), (9,)]
+    purchases = rows_of(spark.table("odd.fact_compras"), "id_compra_oltp")
+    assert len(purchases) == 2 and set(purchases) == {(1,), (None,)}
+    days = rows_of(spark.table("odd.fact_control_fiscal_ventas"), "id_fecha", "total_ventas")
+    # Both stored rows of sale 1 move to the new day.
+    assert days == [(20260705, 1), (20260707, 2)]
+
+
 def test_a_small_extract_does_not_shuffle_the_stored_lakehouse(spark, many_then_few, lake):
     lakehouse_apply_extract(spark, many_then_few[0], lake.root)
     with shuffled_rows(spark) as shuffled:

@@ -139,3 +139,7 @@ def test_filtered_joins_equal_plain_ones(spark, monkeypatch, words):
         expected = rows_of(lookup(rows, table, rows.columns, how))
         assert rows_of(join(rows, table, rows.columns)) == expected
     assert set(rows_of(joins.maybe_among(rows, table, rows.columns))) >= set(keys[::3])
+
+    candidates, fewer = joins.maybe_among(rows, table, rows.columns), table.where("id > 0")
+    expected = rows_of(lookup(rows, fewer, rows.columns, "left_anti"))
+    assert rows_of(joins.not_among(rows, fewer, rows.columns, candidates)) == expected
