lakehouse_incremental_refresh: read an extract once and reuse what it finds

Symptom: Every extract was read from its source four times, and each silver table it touched six times or more.
Evidence: The digest, bronze, the key filter and the merge each scanned the source, and silver was searched again for records that the merge had just found. On 0.01 GB: 6,845,968 rows read in 317 stages and 253 scans.
Fix: Take the digest while the bronze rows are staged and feed silver from that copy. Reuse the merge's old and new states for the silver copy and the affected gold groups, count replaced groups while gold is written, and return freed native memory after each extract.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1782 -> 1484 s, shuffle 3.05 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 14.82 -> 9.79 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 6507 -> 4738 s, shuffle 27.30 -> 23.65 GB, spill 0.00 -> 0.00 GB, read 89.44 -> 61.58 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1554 -> 1403 s, shuffle 3.09 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 14.74 -> 9.74 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,15 +1,16 @@
 """Applying an extract to the twelve tables that a full refresh wrote.
 
 Bronze gains the extract's rows. Silver takes the records that are new or in a later state, and
-gold adds up again only the groups that those records enter or leave. Bronze is never read, and a
-table that the extract does not affect is not written.
+gold adds up again only the groups that those records enter or leave. The source is read once and
+earlier bronze rows never, and a table that the extract does not affect is not written.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.operators.dedup import later_states, with_replaced
@@ -17,7 +18,7 @@ from cuadre.operators.joins import among, lookup, maybe_among, stack
 from cuadre.plans.lakehouse import gold, silver
 from cuadre.plans.lakehouse.bronze import BRONZE_TABLES, batch_digest, batch_note
 from cuadre.plans.lakehouse.refresh import ALL_TABLES, refresh_lakehouse, table_totals
-from cuadre.session import run_together
+from cuadre.session import return_freed_memory, run_together
 from cuadre.sources.books import Books, Source
 from cuadre.sources.files import Folder
 from cuadre.sources.lake import Lake
@@ -31,72 +32,101 @@ Silver = dict[silver.SilverTable, DataFrame]
 KeyChanges = dict[str, tuple[int, int]]
 
 
+@dataclass(frozen=True)
+class _Merge:
+    """A silver table's next ``rows``, and the ``old`` and ``new`` states of its changed records."""
+
+    rows: DataFrame
+    old: DataFrame
+    new: DataFrame
+    keys_added: int
+
+
 def apply_extract(books: Books, lake: Lake) -> KeyChanges:
     """Bring all three layers up to date. Extracts may come late or again."""
     changes = StagedChanges(lake)
     before = {table: lake.read(table.path) for table in silver.SILVER_TABLES}
     steps = {name: partial(_add_to_bronze, books, lake, changes, name) for name in BRONZE_TABLES}
-    for table in silver.SILVER_TABLES:
-        steps[table] = partial(_merge_silver, books, changes, table, before[table])
-    done = run_together(lake.spark, steps)
-    merged = {table: done[table] for table in silver.SILVER_TABLES if done[table]}
-
-    after = before | {table: rows for table, (rows, _, _) in merged.items()}
-    touched = {table: ids for table, (_, ids, _) in merged.items()}
-    regroup = partial(_regroup, lake, changes, before, after, touched)
+    offered = run_together(lake.spark, steps)
+    steps = {
+        table: partial(_merge_silver, offered[table.source], changes, table, before[table])
+        for table in silver.SILVER_TABLES
+        if offered[table.source] is not None
+    }
+    merged = {table: merge for table, merge in run_together(lake.spark, steps).items() if merge}
+
+    regroup = partial(_regroup, lake, changes, before, merged)
     regrouped = run_together(lake.spark, {name: partial(regroup, name) for name in gold.SUMMARIES})
     changes.commit()
-    return {table.path: (added, 0) for table, (_, _, added) in merged.items()} | regrouped
+    return {table.path: (merge.keys_added, 0) for table, merge in merged.items()} | regrouped
 
 
-def _add_to_bronze(books: Books, lake: Lake, changes: StagedChanges, name: str) -> None:
-    """Add the rows unless the very same ones have been added together before."""
-    rows = books.raw(name)
-    digest = rows.agg(batch_digest(rows)).first()[0]
-    if digest and not Folder(lake.spark, lake.root).has(batch_note(name, digest)):
-        changes.append(f"bronze/{name}", rows)
+def _add_to_bronze(books: Books, lake: Lake, changes: StagedChanges, name: str) -> DataFrame | None:
+    """Add the rows unless the very same ones have been added together before.
+
+    Either way, return their staged copy. None if there are no rows.
+    """
+    rows, written = books.raw(name), Observation()
+
+    def is_new() -> bool:
+        digest = written.get["digest"]
+        return bool(digest) and not Folder(lake.spark, lake.root).has(batch_note(name, digest))
+
+    staged = changes.append(f"bronze/{name}", rows.observe(written, batch_digest(rows)), is_new)
+    digest = written.get["digest"]
+    if is_new():
         changes.note(batch_note(name, digest))
+    return staged if digest else None
 
 
 def _merge_silver(
-    books: Books, changes: StagedChanges, table: silver.SilverTable, stored: DataFrame
-) -> tuple[DataFrame, DataFrame, int] | None:
-    """The table's next version, the ids that changed, and how many are new. None if none did."""
-    key, offered = record_key(table.source), books.raw(table.source)
-    later = later_states(table.clean(offered), maybe_among(stored, offered, key), key)
+    offered: DataFrame, changes: StagedChanges, table: silver.SilverTable, stored: DataFrame
+) -> _Merge | None:
+    """Stage the table's next version. None if no record changes."""
+    key = record_key(table.source)
+    known = materialize(maybe_among(stored, offered, key), "known-states")
+    later = later_states(table.clean(offered), known, key)
     counts = F.struct(F.count("*"), F.count_if("is_new"))
     later, (count, added) = materialize_measured(later, "later-states", counts)
     if not count:
         return None
-    rows = with_replaced(stored, later.drop("is_new"), key)
-    return changes.replace(table.path, rows), later.select(key), added
+    old = among(stored, later.where(~F.col("is_new")).select(key), key, known)
+    later = later.drop("is_new")
+    rows = changes.replace(table.path, with_replaced(stored, later, key, known))
+    return _Merge(rows, old, later.dropna(subset=key), added)
 
 
 def _regroup(
-    lake: Lake, changes: StagedChanges, before: Silver, after: Silver, touched: Silver, name: str
+    lake: Lake,
+    changes: StagedChanges,
+    before: Silver,
+    merged: dict[silver.SilverTable, _Merge],
+    name: str,
 ) -> tuple[int, int]:
     summary = gold.SUMMARIES[name]
+    after = before | {table: merge.rows for table, merge in merged.items()}
     # The rows that are added up come from the first source, and cite the ids of any other.
-    summed = summary.sources[0]
-    moved = [
-        summary.rows(version | {summed: among(version[summed], ids, ids.columns)})
-        for version in (before, after)
-        for table, ids in touched.items()
-        if table in summary.sources
-    ]
+    summed, moved = summary.sources[0], []
+    for table in (table for table in summary.sources if table in merged):
+        old, new = merged[table].old, merged[table].new
+        if table is not summed:
+            ids = new.select(record_key(table.source))
+            old, new = (among(version[summed], ids, ids.columns) for version in (before, after))
+        moved += [summary.rows(before | {summed: old}), summary.rows(after | {summed: new})]
     if not moved:
         return 0, 0
-    groups = materialize(stack(moved).select(summary.keys).distinct(), "affected-groups")
+    groups = stack(moved).select(summary.keys).distinct()
+    groups, either = materialize_measured(groups, "affected-groups", F.count("*"))
 
-    def affected(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-        return lookup(rows, groups, summary.keys, how, match_nulls=True)
-
-    stored = lake.read(name)
-    fresh = affected(summary.totals(maybe_among(summary.rows(after), groups, summary.keys)))
+    fresh = summary.totals(maybe_among(summary.rows(after), groups, summary.keys))
+    fresh = lookup(fresh, groups, summary.keys, "left_semi", match_nulls=True)
     fresh, remaining = materialize_measured(fresh, "regrouped", F.count("*"))
-    changes.replace(name, affected(stored, "left_anti").unionByName(fresh))
-    either = groups.count()
-    return either - affected(stored).count(), either - remaining
+
+    flags, replaced = groups.withColumn("affected", F.lit(True)), Observation()
+    stored = lookup(lake.read(name), flags, summary.keys, match_nulls=True)
+    stored = stored.observe(replaced, F.count("affected").alias("groups"))
+    changes.replace(name, stored.where(F.isnull("affected")).drop("affected").unionByName(fresh))
+    return either - replaced.get["groups"], either - remaining
 
 
 def lakehouse_apply_extract(
@@ -124,4 +154,5 @@ def lakehouse_apply_extract(
             {"keys_added": added, "keys_removed": removed}
         )
 
+    return_freed_memory(spark)
     return materialize(stack(map(totals, tables)), "lakehouse-totals")

@@ -207,6 +207,34 @@ def test_a_small_extract_does_not_shuffle_the_stored_lakehouse(spark, many_then_
     assert sum(shuffled) < 1000
 
 
+def test_an_extract_reads_silver_once_to_search_it_and_once_to_copy_it(spark, many_then_few, lake):
+    lakehouse_apply_extract(spark, many_then_few[0], lake.root)
+    with read_rows(spark) as read:
+        lakehouse_apply_extract(spark, many_then_few[1], lake.root)
+    # Besides those two, silver once for gold, and bronze and silver for the totals.
+    assert sum(read) // 10_000 == 5
+
+
+def test_an_extract_with_null_and_repeated_ids_and_null_groups(spark, make_books, lake, configure):
+    def apply(**tables):
+        report = lakehouse_apply_extract(spark, make_books(**tables), lake.root)
+        changed = report.where("keys_added + keys_removed > 0 OR name = 'compra'")
+        return rows_of(changed, "name", "row_count", "keys_added", "keys_removed")
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    apply(compra=[{"nitprov": 5}, {"nitprov": None}, {"idcompra": None, "nitprov": 5}])
+    edit = {"idcompra": 2, "nitprov": 6, "updated_at": "2026-08-01"}
+    purchases = [edit, edit, {"idcompra": None, "nitprov": 9}]
+    assert apply(compra=purchases, bancarizacion_detalle=[{}]) == [
+        ("bancarizacion", 1, 1, 0),
+        ("bancarizacion_por_banco", 1, 1, 0),
+        ("compra", 6, None, None),
+        ("compras", 4, 1, 0),
+        ("compras_por_proveedor", 2, 1, 1),
+    ]
+    assert apply() == [("compra", 6, None, None)]
+
+
 def test_repaired_messages_are_released_once_and_the_rest_stay(
     spark, make_books, lake, monkeypatch
 ):
