@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,10 +62,11 @@ def repeated_ids(books: Books) -> dict[str, DataFrame]:
     return found
 
 
-def find_orphans(tables: model.Tables) -> tuple[DataFrame, DataFrame]:
+def find_orphans(tables: model.Tables, with_values: bool = False) -> tuple[DataFrame, DataFrame]:
     """How often each foreign key value is used and whether it is an orphan; and the orphan rows.
 
-    A fact is read a second time only for a key that it breaks.
+    A fact that breaks any keys is read once more for all of them. ``with_values`` adds every
+    fact's missing values and overlong texts to the orphans, from that same read.
     """
     used = stack(constraints.foreign_key_usage(fact, tables[fact]) for fact in model.FACTS)
     parents = {dimension: tables[dimension] for dimension in model.DIMENSIONS}
@@ -74,12 +74,13 @@ def find_orphans(tables: model.Tables) -> tuple[DataFrame, DataFrame]:
     bad_keys, broken = materialize_measured(
         usage.where("orphan"), "orphan-keys", F.collect_set(F.struct("table_name", "column_name"))
     )
-    orphans = [
-        constraints.orphan_violations(fact, tables[fact], field.name, bad_keys)
-        for fact in model.FACTS
-        for field in fact.foreign_keys
-        if (fact.name, field.name) in broken
-    ]
+    orphans = []
+    for fact in model.FACTS:
+        columns = [field.name for field in fact.foreign_keys if (fact.name, field.name) in broken]
+        if columns or with_values:
+            orphans.append(
+                constraints.orphan_violations(fact, tables[fact], columns, bad_keys, with_values)
+            )
     return usage, stack([no_rows(usage.sparkSession, constraints.VIOLATION), *orphans])
 
 
@@ -118,16 +119,20 @@ def write_violations(tables: model.Tables, lake: Lake) -> DataFrame:
         F.lit("repeated").alias("problem"),
         F.col("key_value").alias("value"),
     )
-    checks = {
-        "values": lambda: stack(starmap(constraints.value_violations, tables.items())),
-        "keys": lambda: stack([constraints.key_violations(tables), shared_tax_ids]),
-        "orphans": lambda: find_orphans(tables)[1],
-    }
 
-    def write(name: str) -> DataFrame:
-        return lake.replace(f"violations/check={name}", checks[name]())
+    def write(check: str, *found: DataFrame) -> None:
+        lake.replace(f"violations/check={check}", stack(found))
+
+    def check_keys() -> None:
+        write("keys", constraints.key_violations(tables), shared_tax_ids)
+
+    def check_rows() -> None:
+        in_dimensions = [constraints.value_violations(own, tables[own]) for own in model.DIMENSIONS]
+        in_facts = materialize(find_orphans(tables, with_values=True)[1], "fact-violations")
+        write("values", *in_dimensions, in_facts.where("problem != 'orphan'"))
+        write("orphans", in_facts.where("problem = 'orphan'"))
 
-    run_together(lake.spark, {name: partial(write, name) for name in checks})
+    run_together(lake.spark, {"keys": check_keys, "rows": check_rows})
     return lake.read("violations", constraints.VIOLATION)
 
 

@@ -3,14 +3,17 @@
 import json
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from cuadre.plans.warehouse import checks, dimensions, facts, incremental, model, views
 from cuadre.plans.warehouse.reload import LoadRefused, warehouse_full_reload
+from cuadre.plans.warehouse.staging import stage_warehouse
 from cuadre.sources.books import Books
 from tests.support.compare import assert_as_stated, executed_plan, rows_of
+from tests.support.work import read_rows
 
 PURCHASE = {
     "idpuntoventa": 1, "nitprov": 5, "razonsocialprov": "Sol", "fechaprov": "2026-07-01",
@@ -116,6 +119,33 @@ def test_checks_store_the_rows_at_fault(spark, make_books, lake):
         assert json.loads(stored["record"])["id_compra_oltp"] == 2
 
 
+def test_one_read_of_a_fact_finds_its_bad_values_and_all_its_orphans(spark, make_books, lake):
+    sound = {**PURCHASE, "idcuenta": 1}
+    stray = {**PURCHASE, "idpuntoventa": 2, "idcuenta": 77, "totalfact": None}
+    books = make_books(
+        compra=[stray, {**stray, "idcompra": None, "idcuenta": None}, *[sound] * 10_000],
+        cuenta=[{}],
+        empresa=COMPANY["empresa"],
+        puntoventa=[{"idempresa": 1}, *[{"idpuntoventa": 2, "idempresa": 9}] * 2],
+    )
+    tables = stage_warehouse(spark, Books.open(spark, books), partial(model.store, lake))
+    with read_rows(spark) as read:
+        violations = checks.write_violations(tables, lake)
+
+    assert rows_of(lake.read("violations").groupBy("check", "column_name", "problem").count()) == [
+        ("keys", "id_fact_compra", "repeated", 2),
+        ("orphans", "id_cuenta", "orphan", 2),
+        ("orphans", "id_empresa", "orphan", 4),
+        ("values", "id_compra_oltp", "missing", 2),
+        ("values", "id_fact_compra", "missing", 2),
+        ("values", "total_factura", "missing", 4),
+    ]
+    for (record,) in rows_of(violations.where("problem != 'repeated'"), "record"):
+        assert set(json.loads(record)) <= set(tables[model.PURCHASES].columns)
+    # The other two reads count its primary keys and its foreign keys.
+    assert sum(read) // 10_000 == 3
+
+
 def test_a_strict_reload_keeps_the_old_tables_and_a_lenient_one_replaces_them(
     spark, make_books, lake
 ):
